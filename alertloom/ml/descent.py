@@ -1,0 +1,93 @@
+"""Limited-memory BFGS for several objectives whose values come from the same pass over the data."""
+
+from collections import deque
+from collections.abc import Callable, Generator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+Evaluation = tuple[float, np.ndarray]
+
+_REMEMBERED_STEPS = 20
+_SUFFICIENT_DECREASE = 1e-4
+_SHORTEST_STEP = 1e-10
+
+
+class Minimum(NamedTuple):
+    """Where a descent ended, and whether the gradient had vanished there."""
+
+    point: np.ndarray
+    iterations: int
+    converged: bool
+
+
+def minimize_together(
+    evaluate: Callable[[dict[int, np.ndarray]], dict[int, Evaluation]],
+    starts: Sequence[np.ndarray],
+    tolerance: float,
+    max_iterations: int,
+) -> list[Minimum]:
+    """Minimize convex objectives in step, until their gradients are shorter than ``tolerance``.
+
+    ``evaluate`` gets a point for each unfinished objective, by its position in ``starts``, and
+    returns the value and gradient there.
+    """
+    descents = [_descend(start, tolerance, max_iterations) for start in starts]
+    asked = {number: next(descent) for number, descent in enumerate(descents)}
+    minima = {}
+    while asked:
+        answers, asked = evaluate(asked), {}
+        for number, answer in answers.items():
+            try:
+                asked[number] = descents[number].send(answer)
+            except StopIteration as finished:
+                minima[number] = finished.value
+    return [minima[number] for number in range(len(starts))]
+
+
+def _descend(
+    point: np.ndarray, tolerance: float, max_iterations: int
+) -> Generator[np.ndarray, Evaluation, Minimum]:
+    """One descent, which yields each point to evaluate and is sent the result."""
+    value, gradient = yield point
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    iterations = 0
+    while _dot(gradient, gradient) > tolerance**2:
+        if iterations == max_iterations:
+            return Minimum(point, iterations, converged=False)
+        direction = _direction(gradient, history)
+        slope, length = _dot(gradient, direction), 1.0
+        while True:
+            new_value, new_gradient = yield point + length * direction
+            if new_value <= value + _SUFFICIENT_DECREASE * length * slope:
+                break
+            parabola_minimum = -slope * length / (2 * (new_value - value - slope * length))
+            length *= min(0.5, max(0.1, parabola_minimum))
+            if length < _SHORTEST_STEP:
+                return Minimum(point, iterations, converged=False)
+
+        step, change = length * direction, new_gradient - gradient
+        if _dot(step, change) > 0:
+            history.append((step, change))
+        point, value, gradient = point + step, new_value, new_gradient
+        iterations += 1
+    return Minimum(point, iterations, converged=True)
+
+
+def _direction(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The two-loop recursion (Nocedal and Wright, Numerical Optimization, algorithm 7.4)."""
+    direction = -gradient
+    shares = []
+    for step, change in reversed(history):
+        shares.append(_dot(step, direction) / _dot(step, change))
+        direction -= shares[-1] * change
+    if history:
+        step, change = history[-1]
+        direction *= _dot(step, change) / _dot(change, change)
+    for step, change in history:
+        direction += (shares.pop() - _dot(change, direction) / _dot(step, change)) * step
+    return direction
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    return float(np.einsum("i,i", a.ravel(), b.ravel()))

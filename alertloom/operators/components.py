@@ -1,0 +1,98 @@
+"""Connected components by repeated contraction.
+
+Each pass lets every task merge the nodes that its own share of the links connects. A node that
+turns up in several shares ties their roots together, and those ties are the links of the next
+pass. Links are grouped by the end that comes later in a fresh pseudo-random order of the nodes,
+so at most the first node of each neighbourhood survives a pass. That removes a constant share of
+the nodes, and even a long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor,
+"In-database connected component analysis", ICDE 2020).
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from alertloom.operators.joins import salted_join
+from alertloom.operators.reuse import materialize
+
+LINKS_PER_SHARE = 1_000_000
+
+# Tasks carry this module's functions with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def connected_components(links: DataFrame, near: Sequence[str] = ()) -> DataFrame:
+    """One row (node, component) for each end of the links (node_a, node_b), all bigint.
+
+    A component is named by one of its nodes. ``near`` names columns that tend to be equal along
+    a chain of links; grouping by them lets the first pass do nearly all of the work.
+    """
+    return _contract(links, near, depth=0)
+
+
+def _contract(links: DataFrame, near: Sequence[str], depth: int) -> DataFrame:
+    rank_a, rank_b = (F.xxhash64(F.lit(depth), end) for end in ("node_a", "node_b"))
+    shares = (
+        links.withColumn("share", F.xxhash64(*near) if near else F.greatest(rank_a, rank_b))
+        .hint("rebalance", "share")
+        .select("node_a", "node_b", rank_a.alias("rank_a"), rank_b.alias("rank_b"))
+    )
+    merge = partial(_merge_in_shares, links_per_share=LINKS_PER_SHARE)
+    local_roots = materialize(shares.mapInArrow(merge, "node bigint, root bigint"))
+
+    roots = local_roots.groupBy("node").agg(
+        F.min("root").alias("component"), F.max("root").alias("last"), F.count("*").alias("shares")
+    )
+    split = materialize(roots.where(F.col("component") != F.col("last")))
+    if split.isEmpty():
+        return roots.select("node", "component")
+
+    ties = (
+        salted_join(local_roots, split, ["node"], rows_per_key="shares")
+        .where(F.col("root") != F.col("component"))
+        .select(F.col("root").alias("node_a"), F.col("component").alias("node_b"))
+        .distinct()
+    )
+    merged = _contract(ties, (), depth + 1).toDF("component", "merged")
+    renamed = salted_join(roots.select("node", "component"), merged, ["component"], "left")
+    return materialize(renamed.select("node", F.coalesce("merged", "component").alias("component")))
+
+
+def _merge_in_shares(
+    batches: Iterator[pa.RecordBatch], links_per_share: int
+) -> Iterator[pa.RecordBatch]:
+    """Merge a task's links in portions, so that its memory is bounded whatever it is sent."""
+    share: list[pa.RecordBatch] = []
+    for batch in batches:
+        share.append(batch)
+        if sum(map(len, share)) >= links_per_share:
+            yield _local_roots(pa.Table.from_batches(share))
+            share = []
+    if share:
+        yield _local_roots(pa.Table.from_batches(share))
+
+
+def _local_roots(links: pa.Table) -> pa.RecordBatch:
+    """Map each node to the lowest-ranked node that these links connect it with."""
+    ends, ranks = (
+        np.concatenate([links[f"{name}_a"].to_numpy(), links[f"{name}_b"].to_numpy()])
+        for name in ("node", "rank")
+    )
+    nodes, first_use, numbered = np.unique(ends, return_index=True, return_inverse=True)
+    by_rank = np.argsort(ranks[first_use], kind="stable")
+    nodes = nodes[by_rank]
+    a, b = np.argsort(by_rank)[numbered].reshape(2, -1)
+
+    parent = np.arange(len(nodes))
+    while (apart := parent[a] != parent[b]).any():
+        a, b = parent[a[apart]], parent[b[apart]]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while (parent != (grandparent := parent[parent])).any():
+            parent = grandparent
+    return pa.record_batch({"node": nodes, "root": nodes[parent]})

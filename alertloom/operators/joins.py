@@ -1,0 +1,99 @@
+"""Equi-joins that hold up when one key has a large share of the rows."""
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+ROWS_PER_SALT = 100_000
+MAX_SALTED_KEYS = 10_000
+STREAM_SALTS = 32
+
+_WORD_BYTES = 8
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The uncompressed size of a table, measured in one pass."""
+    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_WORD_BYTES))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    table_bytes: int | None = None,
+) -> DataFrame:
+    """Join rows to a table that is broadcast if it proves small, and salted otherwise.
+
+    ``table_bytes`` is a known bound on the table's size; without one the table is measured.
+    ``how`` is inner, left, left_semi or left_anti.
+    """
+    if table_bytes is None:
+        table_bytes = measured_bytes(table)
+    if table_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_key: str | None = None,
+) -> DataFrame:
+    """A shuffle join that deals the rows of each hot key out to as many tasks as they need.
+
+    Only the table rows of hot keys are copied. If the table has one row per key with the number
+    of that key's rows, name that column as ``rows_per_key`` to save counting them. A stream
+    cannot be counted ahead, so all its keys get the same number of salts. A row's salt is a
+    hash of its content, so a task that is run again sends it to the same place.
+    """
+    if rows.isStreaming:
+        left, right = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
+    else:
+        if rows_per_key:
+            counts = table.select(*keys, F.col(rows_per_key).alias("count"))
+        else:
+            counts = rows.groupBy(*keys).count()
+        hot_keys = _hot_keys(counts, keys)
+        left, right = (_with_salt_count(side, hot_keys, keys) for side in (rows, table))
+
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts").cast("int"))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The largest keys. Any other has under 1/MAX_SALTED_KEYS of the rows and joins unsalted."""
+    return (
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_SALTED_KEYS)
+        .select(
+            *(F.col(key).alias(f"_hot_{key}") for key in keys),
+            F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("_salts"),
+        )
+    )
+
+
+def _with_salt_count(side: DataFrame, hot_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    is_hot = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
+    marked = side.join(F.broadcast(hot_keys), is_hot, "left")
+    return marked.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
+
+
+def _field_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = F.col(field.name)
+    elif isinstance(field.dataType, ArrayType | MapType | StructType):
+        content = F.to_json(field.name)
+    else:
+        return _WORD_BYTES
+    return F.coalesce(F.octet_length(content), F.lit(0)) + 2 * _WORD_BYTES

@@ -1,0 +1,40 @@
+"""The best rows of each group, without ever sending a whole group to one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Per key, the row that is greatest in ``order``, with nulls lowest.
+
+    This is an aggregate, so each task passes on one row per key.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+
+
+def top_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    count: int,
+    rank: str = "rank_no",
+) -> DataFrame:
+    """Per key, the first ``count`` rows in ``order``, numbered from 1 in the column ``rank``.
+
+    Spark cuts each task's rows down to ``count`` per key before the shuffle, but only up to a
+    configured count. Beyond it the same is achieved by ranking within salted groups first.
+    """
+
+    def first_within(candidates: DataFrame, group: Sequence[str | Column]) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(rank, position).where(F.col(rank) <= count)
+
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(spark.sparkContext.defaultParallelism))
+        rows = first_within(rows, [*keys, salt])
+    return first_within(rows, keys)

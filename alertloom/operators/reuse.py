@@ -1,0 +1,34 @@
+"""Computing rows once for several uses, in ways that survive the loss of an executor."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from alertloom import folders
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared checkpoint folder, without lineage."""
+    folders.shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while a block runs. Lost ones are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row even if later filters test it.
+
+    Spark copies a projected expression into every filter that it pushes past the projection,
+    but it cannot push a filter past the generator that makes the tested column.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

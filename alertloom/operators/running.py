@@ -1,0 +1,39 @@
+"""A running maximum over groups that are too large for one window."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+# Bits of a position that each level of blocks spans; 23 bits of a bigint are left for the top.
+BLOCK_BITS = (18, 22)
+
+
+def with_earlier_max(
+    rows: DataFrame, key: str, position: str, value: str, block_bits: Sequence[int] = BLOCK_BITS
+) -> DataFrame:
+    """Add ``earlier_max``: the greatest value at a lower position of the same key, or null.
+
+    Positions are whole numbers, unique within a key. Windows cover blocks of consecutive
+    positions, and what came before a block is found in the same way from the blocks' maxima. So
+    every window has a fixed bound, however many positions there are and however they are spaced.
+    ``rows`` is read twice.
+    """
+    if not block_bits:
+        return rows.withColumn("earlier_max", F.max(value).over(_earlier_rows([key], position)))
+
+    blocked = rows.withColumn("_block", F.shiftright(position, block_bits[0]))
+    maxima = blocked.groupBy(key, F.col("_block").alias(position)).agg(F.max(value).alias(value))
+    before_block = with_earlier_max(maxima, key, position, value, block_bits[1:]).select(
+        key, F.col(position).alias("_block"), F.col("earlier_max").alias("_before_block")
+    )
+    in_block = F.max(value).over(_earlier_rows([key, "_block"], position))
+    return (
+        blocked.withColumn("_in_block", in_block)
+        .join(before_block, [key, "_block"])
+        .select(*rows.columns, F.greatest("_in_block", "_before_block").alias("earlier_max"))
+    )
+
+
+def _earlier_rows(keys: Sequence[str], position: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
