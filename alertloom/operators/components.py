@@ -41,6 +41,7 @@ def _contract(links: DataFrame, near: Sequence[str], depth: int) -> DataFrame:
     shares = (
         links.withColumn("share", F.xxhash64(*near) if near else F.greatest(rank_a, rank_b))
         .hint("rebalance", "share")
+        .sortWithinPartitions("share")
         .select("node_a", "node_b", rank_a.alias("rank_a"), rank_b.alias("rank_b"))
     )
     merge = partial(_merge_in_shares, links_per_share=LINKS_PER_SHARE)

@@ -19,7 +19,12 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained SELECT over the standard tables."""
-    return _CHAIN.sub(_as_subquery, _FILES[name].read_text(encoding="utf-8"))
+    return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """The SQL with each chain of steps written out as a subquery."""
+    return _CHAIN.sub(_as_subquery, sql)
 
 
 def _as_subquery(chain: re.Match) -> str:

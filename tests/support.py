@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with SQL or with plain Python."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from alertloom import schemas
-from alertloom.plans.statements import statement
+from alertloom.plans.statements import expand, statement
 from alertloom.sources.tables import table_path
 
 
@@ -52,7 +53,7 @@ def run_sql(data_dir, sql):
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return database.sql(sql).to_arrow_table().to_pylist()
+        return database.sql(expand(sql)).to_arrow_table().to_pylist()
 
 
 def stated_rows(data_dir, name):
@@ -68,6 +69,19 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings while a block runs."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
