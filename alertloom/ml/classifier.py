@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.common import _py2java
 from pyspark.ml.feature import IDFModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseVector, SparseMatrix
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +68,7 @@ class Classifier:
     def _as_mllib_model(self, spark: SparkSession) -> LogisticRegressionModel:
         """With the IDF folded into the coefficients. Only the JVM class has a constructor."""
         folded = self.weights * self.idf[:, None]
-        buckets, classes = np.nonzero(folded)
-        bucket_starts = np.searchsorted(buckets, np.arange(BUCKETS + 1))
-        coefficients = SparseMatrix(
-            len(CLASS_NAMES), BUCKETS, bucket_starts, classes, folded[buckets, classes]
-        )
+        coefficients = DenseMatrix(len(CLASS_NAMES), BUCKETS, folded.ravel())
         model = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
             "incident_classifier",
             _py2java(spark.sparkContext, coefficients),
