@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from alertloom.jobs import archive, index, labels, training
+from alertloom.jobs import archive, index, labels, snapshots, training
 from alertloom.plans.catalog import QUERIES
 from alertloom.session import get_session
 from alertloom.sinks.console import preview
@@ -61,11 +61,58 @@ JOBS = (
     index.refresh_dashboard,
     index.build_tiles,
     index.conform_index,
+    index.export_index,
     index.compact_index,
     index.rescore_index,
+    snapshots.snapshot_table,
     query,
 )
 
+# A parameter of a given name means the same in every job.
+OPTION_HELP = {
+    "account": "the account whose posts are sent",
+    "bus": "the message bus: a folder, or kafka://host:port/topic",
+    "checkpoint": "the job's own folder for its progress; name it again to resume",
+    "compacted": "the versioned table of the compacted index",
+    "counts": "the table of counts that the job keeps current",
+    "data_dir": "a folder with the standard tables as NAME.parquet",
+    "dataset": "a CSV file of labelled messages, or a folder of them",
+    "documents": "the table of stored documents that the index starts from",
+    "episodes": "the table of episodes that the job keeps current",
+    "figures": "the table of accuracy figures that the job keeps current",
+    "folder": "a folder that does not exist yet",
+    "forget_after": "close counts this far behind the newest, such as '7 days', to bound the state",
+    "gazetteer": "the table of place names and coordinates",
+    "index": "the table of search documents",
+    "interval_seconds": "start a batch this often and keep running",
+    "kind": f"which table it is: {', '.join(snapshots.KEPT_TABLES)}",
+    "label_files": "the table of delivered CSV files",
+    "labels": "a folder in which Parquet files of hand labels arrive",
+    "late_after_seconds": "a record is late if it was sent longer than this after its post",
+    "late_records": "the side table for late records",
+    "location": "the folder of a model in MLlib's own format",
+    "max_files": "the most files that a batch takes from a folder",
+    "max_records": "the most records in a batch",
+    "max_zoom": "the finest zoom level",
+    "merged": "the versioned table of the merged training set",
+    "models": "the folder of saved models; the newest is in service",
+    "name": "the name of a query, as the command 'queries' lists it",
+    "output": "the folder to write to",
+    "penalty": "the strength of the L2 penalty",
+    "posts": "the archive of scraped posts",
+    "quarantine": "the folder for rows that the job cannot use",
+    "records": "a table of bus records",
+    "responses": "a folder in which Parquet files of search responses arrive",
+    "rows": "how many rows to show",
+    "search_url": "also send the documents to http[s]://host:port/index",
+    "step": "how far apart the windows start",
+    "table": "the location of the table",
+    "test_from": "labels from this ISO time on judge the candidate; UTC unless it has an offset",
+    "topic": "the topic named in the records of a bus folder",
+    "training_set": "the table of hand labels",
+    "window": "how long a window lasts",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. A streaming job is awaited."""
@@ -86,13 +133,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser whose commands, options and help come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="alertloom")
+    """A parser whose commands and options come from the jobs' signatures and docstrings."""
+    parser = argparse.ArgumentParser(
+        prog="alertloom", description="Collect, locate, classify and index public alerts."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("queries", help="List the named queries.").set_defaults(job=None)
     for job in JOBS:
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
+            job.__name__.replace("_", "-"), help=_summary(job), description=_description(job)
         )
         command.set_defaults(job=job)
         _add_options(command, job)
@@ -103,15 +152,15 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for name, parameter in inspect.signature(target).parameters.items():
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         if kind is Pace:
-            _add_options(command.add_argument_group("pace", inspect.getdoc(Pace)), Pace)
+            _add_options(command.add_argument_group("pace", _description(Pace)), Pace)
         elif kind is not SparkSession:
-            required = parameter.default is parameter.empty
+            has_default = parameter.default not in (parameter.empty, None)
             command.add_argument(
                 "--" + name.replace("_", "-"),
                 type=_instant if kind is datetime else kind,
-                required=required,
+                required=parameter.default is parameter.empty,
                 default=parameter.default,
-                help=None if required else "default: %(default)s",
+                help=OPTION_HELP[name] + (" (default: %(default)s)" if has_default else ""),
             )
 
 
@@ -120,5 +169,9 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "'")
+
+
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).partition("\n")[0]
+    return _description(function).partition("\n")[0]

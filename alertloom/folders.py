@@ -1,12 +1,24 @@
-"""Folders on whatever file system the cluster uses, and the shared working folder."""
+"""Folders on whatever file system the cluster uses, and the shared working folder.
+
+PySpark has no file system API of its own, so this module calls Hadoop's in the JVM. A location
+therefore means here exactly what it means to Spark's readers and writers.
+"""
 
-import re
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-_SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
+# Spark's readers skip names that start with an underscore or a dot.
+_VISIBLE = "[!_.]*"
+
+
+class Contents(NamedTuple):
+    """How much is stored at or below a location."""
+
+    files: int
+    bytes: int
 
 
 def child(folder: str, *names: str) -> str:
@@ -20,31 +32,21 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """The number of files and directories directly in a folder, without hidden ones."""
-    file_system, pattern = _resolve(spark, child(folder, "[!_.]*"))
-    return len(file_system.globStatus(pattern) or ())
-
-
-def count_files(spark: SparkSession, location: str) -> int:
-    """The number of files at or below a location."""
+def contents(spark: SparkSession, location: str) -> Contents:
+    """The number of files at or below a location, and their total size."""
     file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getFileCount()
+    summary = file_system.getContentSummary(path)
+    return Contents(summary.getFileCount(), summary.getLength())
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of files and directories directly in a folder, without hidden ones."""
+    return len(_entries(spark, folder, _VISIBLE))
 
 
-def size_of(spark: SparkSession, location: str) -> int:
-    """The bytes stored in a file or below a folder."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+def list_names(spark: SparkSession, folder: str, pattern: str = _VISIBLE) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -83,7 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not _SINGLE_MACHINE_MASTER.fullmatch(context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="alertloom-")
     if not context.getCheckpointDir():
@@ -96,6 +98,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(spark, shared_folder(spark), f"alertloom-{purpose}").location
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    """Names are matched in the JVM, so a folder of very many files costs Python nothing."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.isDirectory(path):
+        return ()
+    return file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -46,7 +46,9 @@ def address_words(text: Column) -> Column:
 
     usual = _SHORT_FORMS | _CROSSING_WORDS
     usual_form = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))
-    words = F.transform(F.split(text, " "), lambda w: F.coalesce(F.try_element_at(usual_form, w), w))
+    words = F.transform(
+        F.split(text, " "), lambda word: F.coalesce(F.try_element_at(usual_form, word), word)
+    )
     return F.array_join(words, " ")
 
 

@@ -1,5 +1,8 @@
 """What counts as noise in a post, and which posts are not worth keeping."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,15 +15,39 @@ EMOJI = r"[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}\x{FE0F}\x{200D}]"
 _RETWEET = r"\ART @\w"
 _SCREEN_NAME_ONLY = r"\A\s*@\w+\s*\z"
 
+
+class Noise(NamedTuple):
+    """A kind of noise, with a cheap test that spares most texts the search for its pattern."""
+
+    name: str
+    pattern: str
+    may_occur: Callable[[Column], Column]
+
+    def removed_from(self, text: Column) -> Column:
+        """The text without this noise. Pass a plain column, as ``text`` is used repeatedly."""
+        without = F.regexp_replace(text, self.pattern, "")
+        return F.when(self.may_occur(text), without).otherwise(text)
+
+    def count_in(self, text: Column) -> Column:
+        """How many pieces ``removed_from`` takes out of the text."""
+        return F.when(self.may_occur(text), F.regexp_count(text, F.lit(self.pattern))).otherwise(0)
+
+
+_LINKS = Noise("link", LINK, lambda text: text.contains("://") | text.contains("www."))
+
 # In the order of removal. Links go first, because a link's fragment is not a hashtag.
-NOISE = {"link": LINK, "markup": MARKUP, "mention": MENTION, "hashtag": HASHTAG, "emoji": EMOJI}
+NOISE = (
+    _LINKS,
+    Noise("markup", MARKUP, lambda text: text.contains(">") | text.contains(";")),
+    Noise("mention", MENTION, lambda text: text.contains("@")),
+    Noise("hashtag", HASHTAG, lambda text: text.contains("#")),
+    Noise("emoji", EMOJI, lambda text: F.length(text) < F.octet_length(text)),
+)
 
 
-def clean_text(text: Column) -> Column:
-    """The text without noise and surplus spaces. Tabs and line breaks stay."""
-    for pattern in NOISE.values():
-        text = F.regexp_replace(text, pattern, "")
-    return F.trim(F.regexp_replace(text, "  +", " "))
+def single_spaced(text: Column) -> Column:
+    """The text trimmed and with each run of spaces made one. Tabs and line breaks stay."""
+    return F.trim(F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text))
 
 
 def cleaning_outcome(text: Column, lang: Column) -> Column:
@@ -41,4 +68,5 @@ def is_kept(text: Column, lang: Column) -> Column:
 
 def is_tagged(text: Column) -> Column:
     """Whether the text holds a mention or hashtag outside its links."""
-    return F.regexp_replace(text, LINK, "").rlike(r"[@#]\w")
+    has_sign = text.contains("@") | text.contains("#")
+    return has_sign & _LINKS.removed_from(text).rlike(r"[@#]\w")

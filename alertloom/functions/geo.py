@@ -15,6 +15,13 @@ def geo_point(lat: Column, lng: Column) -> Column:
     return F.array(lng.cast("float"), lat.cast("float"))
 
 
+def is_geo_point(geo: Column) -> Column:
+    """Whether an array is a longitude and a latitude on the globe, and nothing more."""
+    lng, lat = F.get(geo, 0), F.get(geo, 1)
+    fits = (F.array_size(geo) == 2) & lng.between(-180, 180) & lat.between(-90, 90)
+    return F.coalesce(fits, F.lit(False))
+
+
 def is_located(lat: Column, lng: Column) -> Column:
     """Whether a point is on the globe and is not (0, 0), which stands for an unknown place."""
     return lat.between(-90, 90) & lng.between(-180, 180) & ((lat != 0) | (lng != 0))

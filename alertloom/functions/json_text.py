@@ -12,18 +12,19 @@ def utf8_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def json_objects(text: Column, schema: str) -> Column:
-    """An array with the text's object if it is exactly one JSON object; else empty or null.
+def parse_marked(text: Column, schema: str) -> Column:
+    """Parse a text that should be exactly one JSON object; ``sole_object`` unpacks the result.
 
     Spark's parser stops at the end of the first value and would accept ``{...} rubbish``. The
     text is therefore read as the first element of an array whose second must be an end mark.
-    Unpack the result with ``explode_outer``: filters do not move below that, so the text is
-    parsed once however many conditions test its fields.
     """
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    values = F.from_json(marked, f"array<struct<{schema}, {_END_MARK} boolean>>", _STRICT)
-    complete = F.filter(F.array(values), lambda parsed: F.get(parsed, 1)[_END_MARK])
-    return F.slice(F.get(complete, 0), 1, 1)
+    return F.from_json(marked, f"array<struct<{schema}, {_END_MARK} boolean>>", _STRICT)
+
+
+def sole_object(parsed: Column) -> Column:
+    """The object that ``parse_marked`` read; null if the text was anything else or held more."""
+    return F.when(F.get(parsed, 1)[_END_MARK], F.get(parsed, 0))
 
 
 def with_sorted_keys(message: Column, message_id: Column) -> Column:

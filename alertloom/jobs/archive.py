@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from alertloom import schemas
 from alertloom.functions.times import parse_time, utc_date
 from alertloom.ml.store import ModelStore
+from alertloom.operators.cleaning import clean
 from alertloom.operators.index import make_documents
 from alertloom.operators.messages import decode_records, encode_posts, rejected
-from alertloom.operators.posts import clean, latest_fetches
+from alertloom.operators.posts import latest_fetches
 from alertloom.operators.reuse import cached
 from alertloom.sinks.bus import DEFAULT_TOPIC, send_records
 from alertloom.sinks.tables import write_table

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
+from alertloom.functions.geo import is_geo_point
 from alertloom.ml.store import ModelStore
 from alertloom.operators import dashboard, heatmaps
 from alertloom.operators.index import check_field_types, class_changes, compact, numeric_id
 from alertloom.operators.ranking import latest_rows
 from alertloom.operators.reuse import materialize, with_costly_column
+from alertloom.sinks.search_cluster import read_bulk_files, write_bulk_files
 from alertloom.sinks.tables import create_table, write_table
 from alertloom.sinks.versioned_table import VERSION, VersionedTable
 from alertloom.sources.tables import read_parquet
@@ -52,6 +54,19 @@ def conform_index(spark: SparkSession, index: str, output: str) -> DataFrame:
     return documents.unionByName(misfits.withColumn("id", typed_id))
 
 
+def export_index(spark: SparkSession, index: str, output: str) -> DataFrame:
+    """Write the index below a new folder as a field mapping and bulk requests for a search cluster.
+
+    The cluster would refuse a document whose point is not on the globe; those go to the table
+    ``refused``.
+    """
+    documents = read_parquet(spark, index, schemas.INDEX_DOCS, spread=True)
+    has_point = is_geo_point(F.col("geo"))
+    write_bulk_files(documents.where(has_point), output)
+    write_table(documents.where(~has_point), output, "refused")
+    return read_bulk_files(spark, output)
+
+
 def compact_index(spark: SparkSession, index: str, compacted: str) -> DataFrame:
     """Write the index without repeated documents as a new version of the compacted table.
 

@@ -12,10 +12,7 @@ from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.label_files import land_label_files, read_label_folder
 from alertloom.sources.tables import read_parquet
 
-_MERGED_LABELS = (
-    "id string, created_at string, tweet string, location string, type_incident string, "
-    "sentiment int, origin string"
-)
+_MERGED_LABELS = f"{schemas.LABELS}, origin string"
 
 
 def land_deliveries(spark: SparkSession, label_files: str, folder: str) -> None:
@@ -29,7 +26,8 @@ def merge_labels(
     """Merge delivered label files into a stored copy of the training set.
 
     The copy starts from ``training_set`` and gets each merge as one new version, so a stopped run
-    loses nothing. Records without id, message or valid label go to the table ``refused_labels``.
+    loses nothing. Its location serves the training jobs as their ``training_set``. Records without
+    id, message or valid label go to the table ``refused_labels``.
     """
     landed = folders.work_folder(spark, "label-files")
     land_deliveries(spark, label_files, landed)
@@ -41,7 +39,8 @@ def merge_labels(
 
     table = merged_labels(spark, merged)
     if table.last_label() is None:
-        stored = read_parquet(spark, training_set, schemas.LABELS).withColumn("origin", F.lit("kept"))
+        stored = read_parquet(spark, training_set, schemas.LABELS)
+        stored = stored.withColumn("origin", F.lit("kept"))
     else:
         stored = table.read()
     table.replace(merge_deliveries(stored, delivered), "merge")

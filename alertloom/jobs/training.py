@@ -45,8 +45,11 @@ def train_model(spark: SparkSession, dataset: str, models: str, quarantine: str)
 
     store = ModelStore(spark, models)
     with cached(count_terms(labelled)) as counted:
-        model_id = store.add(fit_classifier(counted))
+        fitted = fit_classifier(counted)
+        model_id = store.add(fitted)
         classifier = store.load(model_id)
+        if not classifier.scores_like(fitted):
+            raise RuntimeError(f"model {model_id} at {models} is not the one that was saved")
         training_accuracy = accuracy(classifier.score(counted))
     log.info("saved model %d with training accuracy %.4f", model_id, training_accuracy)
     return classifier.classify(labelled).withColumn("accuracy", F.lit(training_accuracy))
@@ -60,8 +63,10 @@ def train_balanced_model(
     with cached(count_terms(labelled)) as counted:
         fit = fit_balanced(counted, penalty)
     model_id = ModelStore(spark, models).add(fit.classifier)
-    level = logging.INFO if fit.converged else logging.WARNING
-    log.log(level, "model %d: %d iterations, converged: %s", model_id, fit.iterations, fit.converged)
+    if fit.converged:
+        log.info("model %d converged after %d iterations", model_id, fit.iterations)
+    else:
+        log.warning("model %d had not converged after %d iterations", model_id, fit.iterations)
     return fit.classifier.classify(labelled)
 
 

@@ -1,6 +1,6 @@
 """A fitted classifier, and scoring messages with it."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Self
 
 import numpy as np
@@ -25,6 +25,7 @@ class Classifier:
 
     Its size is fixed by the numbers of classes and buckets, at about 2.6 MB, so it travels with
     the tasks: scoring needs no join, no shuffle and no Python worker, and works on streams.
+    ``intercepts`` is by class, ``idf`` by hash bucket, and ``weights`` by bucket and class.
     """
 
     intercepts: np.ndarray
@@ -37,13 +38,17 @@ class Classifier:
         coefficients = regression.coefficientMatrix.toArray()
         known = regression.numClasses
         if coefficients.shape != (known, BUCKETS) or known > len(CLASS_NAMES):
-            raise ValueError(f"expected a multinomial model of {CLASS_NAMES} over {BUCKETS} buckets")
+            raise ValueError(f"expected a multinomial model of {CLASS_NAMES} on {BUCKETS} buckets")
         intercepts = np.full(len(CLASS_NAMES), NEVER)
         intercepts[:known] = np.clip(regression.interceptVector.toArray(), NEVER, -NEVER)
         weights = np.zeros((BUCKETS, len(CLASS_NAMES)))
         weights[:, :known] = coefficients.T
         return cls(intercepts, idf.idf.toArray(), weights)
 
+    def scores_like(self, other: Self) -> bool:
+        """Whether both have exactly the same numbers, and so give every message the same scores."""
+        return all(map(np.array_equal, astuple(self), astuple(other)))
+
     def classify(self, rows: DataFrame, text: str = "tweet") -> DataFrame:
         """Add a message's ``probability`` per class, likeliest ``class_no`` and ``prediction``."""
         scored = self.score(with_terms(rows, text))
@@ -66,7 +71,10 @@ class Classifier:
         return scored.drop("_scores", "_probability", "_class_no")
 
     def _as_mllib_model(self, spark: SparkSession) -> LogisticRegressionModel:
-        """With the IDF folded into the coefficients. Only the JVM class has a constructor."""
+        """An MLlib model with the IDF folded in; only its JVM class can be built from numbers.
+
+        The matrix is dense because MLlib walks every column of a sparse one for each message.
+        """
         folded = self.weights * self.idf[:, None]
         coefficients = DenseMatrix(len(CLASS_NAMES), BUCKETS, folded.ravel())
         model = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(

@@ -46,6 +46,21 @@ def confusion_matrix(labelled: DataFrame, classifier: Classifier) -> DataFrame:
     )
 
 
+def calibration(labelled: DataFrame, classifier: Classifier) -> DataFrame:
+    """Per tenth of confidence, how sure the model is on average and how often it is right."""
+    confidence = F.array_max("probability")
+    tenth = F.least(F.floor(confidence * 10), F.lit(9))
+    return (
+        classifier.classify(labelled)
+        .groupBy((tenth * 10).cast("int").alias("from_percent"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(confidence).alias("mean_confidence"),
+            F.avg((F.col("class_no") == F.col("sentiment")).cast("double")).alias("accuracy"),
+        )
+    )
+
+
 def class_metrics(labelled: DataFrame, store: ModelStore) -> DataFrame:
     """Precision, recall and F1 per saved model and class, with the model's accuracy."""
 

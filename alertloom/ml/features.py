@@ -53,6 +53,26 @@ def one_row_each(rows: DataFrame, array: str | Column, name: str, *kept: str) ->
     return exploded.where(F.col(name).isNotNull())
 
 
+def one_row_per_distinct(rows: DataFrame, array: str, name: str, *kept: str) -> DataFrame:
+    """One row per distinct element of each row's array, with its number of ``uses`` there.
+
+    The counts are the lengths of the runs in the sorted array, so nothing is shuffled. A row with
+    an empty array is kept, with the element null.
+    """
+    ordered, ends = F.col("_ordered"), F.col("_ends")
+    run_ends = F.transform(
+        ordered, lambda element, at: F.when(~element.eqNullSafe(F.get(ordered, at + 1)), at)
+    )
+    end_before = F.coalesce(F.get(ends, F.col("_run") - 1), F.lit(-1))
+    return (
+        rows.select(*kept, F.sort_array(array).alias("_ordered"))
+        .withColumn("_ends", F.array_compact(run_ends))
+        .select("*", F.posexplode_outer(ends).alias("_run", "_end"))
+        .withColumns({name: F.get(ordered, "_end"), "uses": F.col("_end") - end_before})
+        .select(*kept, name, "uses")
+    )
+
+
 def sparse_indices(vector: str) -> Column:
     """The ascending positions that a sparse vector stores."""
     return F.unwrap_udt(vector)["indices"]

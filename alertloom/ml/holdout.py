@@ -1,4 +1,4 @@
-"""A repeatable split of the labels that keeps each post on one side and each class in proportion."""
+"""A repeatable split of the labels, with each post on one side and each class in proportion."""
 
 import numpy as np
 from pyspark.sql import DataFrame

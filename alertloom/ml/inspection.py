@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.classes import CLASS_NUMBERS, class_name, is_class_number
 from alertloom.ml.classifier import Classifier
-from alertloom.ml.features import BUCKETS, with_bucket, with_terms
+from alertloom.ml.features import BUCKETS, one_row_per_distinct, with_bucket, with_terms
 from alertloom.ml.store import WEIGHT_COLUMNS, ModelStore
 from alertloom.operators.index import current_documents
 from alertloom.operators.joins import lookup_join
@@ -62,27 +62,25 @@ def uncertain_alerts(
 
 
 def leading_terms(documents: DataFrame, store: ModelStore) -> DataFrame:
-    """Each document's class by the model in service, with the term that adds most to its score."""
+    """Each document's class by the model in service, with the term that adds most to its score.
+
+    A document's terms stay in its task, so only one row per document is shuffled.
+    """
     model_id = store.newest_id()
     scored = store.load(model_id).score(with_terms(documents.select("doc_no", "tweet")))
-    uses = (
-        scored.select("doc_no", "class_no", F.explode_outer("terms").alias("term"))
-        .groupBy("doc_no", "class_no", "term")
-        .count()
-    )
+    terms = with_bucket(one_row_per_distinct(scored, "terms", "term", "doc_no", "class_no"))
     weights = (
         store.weights()
         .where(F.col("model_id") == model_id)
         .select("bucket_no", "idf", F.array(*WEIGHT_COLUMNS).alias("weights"))
     )
-    contribution = F.col("count") * F.col("idf") * F.get("weights", F.col("class_no"))
-    support = F.when(
-        F.col("term").isNotNull() & (contribution > 0), F.struct((-contribution).alias("lack"), "term")
-    )
+    contribution = F.col("uses") * F.col("idf") * F.get("weights", F.col("class_no"))
+    support = F.when(contribution > 0, F.struct((-contribution).alias("lack"), "term"))
     return (
-        lookup_join(with_bucket(uses), weights, ["bucket_no"], "left", _MAX_WEIGHTS_BYTES)
-        .groupBy("doc_no", "class_no")
-        .agg(F.min(support).alias("best"))
+        lookup_join(terms, weights, ["bucket_no"], "left", _MAX_WEIGHTS_BYTES)
+        .select("doc_no", "class_no", support.alias("support"))
+        .groupBy("doc_no")
+        .agg(F.max("class_no").alias("class_no"), F.min("support").alias("best"))
         .select(
             "doc_no",
             class_name(F.col("class_no")).alias("prediction"),

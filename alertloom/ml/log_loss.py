@@ -1,7 +1,7 @@
-"""What a task does in a penalized fit: the log loss and its gradient over a block of messages."""
+"""What a task does in a penalized fit: the log loss and its gradient over its share of messages."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,9 @@ from pyspark import cloudpickle
 
 BLOCK_SCHEMA = "folds binary, labels binary, lengths binary, columns binary, counts binary"
 
+# A sum is an array of doubles that holds, trial after trial, the loss and then the gradient.
+SUM_SCHEMA = "sum binary"
+
 # Tasks carry this module's functions with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,13 +44,32 @@ def pack_blocks(batches: Iterator[pa.RecordBatch], used: np.ndarray) -> Iterator
         )
 
 
-def block_loss(block: tuple[bytes, ...], trials: list[Trial]) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted log loss of each trial over one block, and its gradient."""
+def sum_over_blocks(
+    batches: Iterator[pa.RecordBatch], trials: list[Trial]
+) -> Iterator[pa.RecordBatch]:
+    """One sum for all of a task's blocks."""
+    blocks = (block for batch in batches for block in batch.to_pylist())
+    return _as_one_sum(_block_sum(block.values(), trials) for block in blocks)
+
+
+def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One sum for all the sums that a task is sent."""
+    sums = (value.as_py() for batch in batches for value in batch["sum"])
+    return _as_one_sum(map(np.frombuffer, sums))
+
+
+def _as_one_sum(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    first = next(parts, None)
+    if first is not None:
+        yield pa.record_batch({"sum": [sum(parts, first).tobytes()]})
+
+
+def _block_sum(block: Iterable[bytes], trials: list[Trial]) -> np.ndarray:
     folds, labels, lengths, columns, counts = (np.frombuffer(part, np.int32) for part in block)
     messages = np.arange(len(labels))
     rows, columns, counts = np.repeat(messages, lengths), columns.astype(np.intp), counts * 1.0
 
-    losses, gradients = [], []
+    results = []
     for coefficients, row_weights in trials:
         scores = np.stack(
             [np.bincount(rows, counts * of[columns], len(labels)) + of[-1] for of in coefficients]
@@ -55,20 +77,11 @@ def block_loss(block: tuple[bytes, ...], trials: list[Trial]) -> tuple[np.ndarra
         scores -= scores.max(axis=0)
         log_probabilities = scores - np.log(np.exp(scores).sum(axis=0))
         weights = row_weights[folds, labels]
-        losses.append(-(weights * log_probabilities[labels, messages]).sum())
+        results.append(-(weights * log_probabilities[labels, messages]).sum())
 
         errors = np.exp(log_probabilities)
         errors[labels, messages] -= 1
-        errors *= weights
         width = coefficients.shape[1] - 1
-        gradients.append(
-            [np.append(np.bincount(columns, counts * of[rows], width), of.sum()) for of in errors]
-        )
-    return np.array(losses), np.array(gradients)
-
-
-def add_losses(
-    a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The losses and gradients of two sets of blocks together."""
-    return a[0] + b[0], a[1] + b[1]
+        for of_class in errors * weights:
+            results += [np.bincount(columns, counts * of_class[rows], width), of_class.sum()]
+    return np.hstack(results)

@@ -5,13 +5,13 @@ stiff there, and a fit takes hundreds of passes. Searching in the features' own
 tens, and any number of fits over the same messages can share each pass.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +19,21 @@ from alertloom.functions.classes import CLASS_NAMES
 from alertloom.ml.classifier import NEVER, Classifier
 from alertloom.ml.descent import Evaluation, minimize_together
 from alertloom.ml.features import BUCKETS, TERM_COUNTS, sparse_indices, sparse_values
-from alertloom.ml.log_loss import BLOCK_SCHEMA, Trial, add_losses, block_loss, pack_blocks
+from alertloom.ml.log_loss import (
+    BLOCK_SCHEMA,
+    SUM_SCHEMA,
+    Trial,
+    add_sums,
+    pack_blocks,
+    sum_over_blocks,
+)
+from alertloom.operators.reuse import cached
 
 MAX_ITERATIONS = 500
 
+# About this many of the tasks' sums, each at most 2 MB per fit, are added up in one place.
+SUMS_PER_TASK = 10
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -63,23 +74,17 @@ def fit_penalized(
     """One fit per setting, from cached term counts with a ``fold`` and their ``class_sizes``."""
     used, doc_freq = _document_frequencies(counted, folds=len(sizes))
     objectives = [_Objective(setting, sizes, used, doc_freq) for setting in settings]
-    blocks = (
-        counted.select(
-            "fold",
-            "sentiment",
-            sparse_indices(TERM_COUNTS).alias("buckets"),
-            sparse_values(TERM_COUNTS).alias("counts"),
-        )
-        .mapInArrow(partial(pack_blocks, used=used), BLOCK_SCHEMA)
-        .rdd.map(tuple)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    messages = counted.select(
+        "fold",
+        "sentiment",
+        sparse_indices(TERM_COUNTS).alias("buckets"),
+        sparse_values(TERM_COUNTS).alias("counts"),
     )
-    try:
+    with cached(messages.mapInArrow(partial(pack_blocks, used=used), BLOCK_SCHEMA)) as blocks:
+        tasks = blocks.select(F.spark_partition_id()).distinct().count()
         starts = [objective.start() for objective in objectives]
-        evaluate = partial(_evaluate, blocks, objectives)
+        evaluate = partial(_evaluate, blocks, tasks, objectives)
         minima = minimize_together(evaluate, starts, tolerance, max_iterations)
-    finally:
-        blocks.unpersist()
     return [
         Fit(objective.classifier(minimum.point), minimum.iterations, minimum.converged)
         for objective, minimum in zip(objectives, minima, strict=True)
@@ -147,12 +152,16 @@ def _document_frequencies(counted: DataFrame, folds: int) -> tuple[np.ndarray, n
 
 
 def _evaluate(
-    blocks: RDD, objectives: list[_Objective], points: dict[int, np.ndarray]
+    blocks: DataFrame, tasks: int, objectives: list[_Objective], points: dict[int, np.ndarray]
 ) -> dict[int, Evaluation]:
-    """One pass. Gradients are dense arrays of a fixed size, which only an RDD sums up in a tree."""
+    """One pass over the messages. The tasks' sums are added up in a tree."""
     trials = [objectives[number].trial(point) for number, point in points.items()]
-    losses, gradients = blocks.map(partial(block_loss, trials=trials)).treeReduce(add_losses)
+    sums = blocks.mapInArrow(partial(sum_over_blocks, trials=trials), SUM_SCHEMA)
+    while tasks > SUMS_PER_TASK:
+        tasks = math.ceil(tasks / SUMS_PER_TASK)
+        sums = sums.repartition(tasks).mapInArrow(add_sums, SUM_SCHEMA)
+    totals = sum(np.frombuffer(row["sum"]) for row in sums.collect()).reshape(len(trials), -1)
     return {
-        number: objectives[number].penalized(point, loss, gradient)
-        for (number, point), loss, gradient in zip(points.items(), losses, gradients, strict=True)
+        number: objectives[number].penalized(point, total[0], total[1:].reshape(point.shape))
+        for (number, point), total in zip(points.items(), totals, strict=True)
     }

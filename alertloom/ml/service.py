@@ -38,11 +38,12 @@ def classify_as_of_sending(messages: DataFrame, store: ModelStore) -> DataFrame:
         )
 
     unserved = assigned.where(F.col("model_id").isNull())
-    return store.with_models(list(periods), classify).unionByName(unserved, allowMissingColumns=True)
+    classified = store.with_models(list(periods), classify)
+    return classified.unionByName(unserved, allowMissingColumns=True)
 
 
 def service_periods(store: ModelStore) -> dict[int, tuple[int, int]]:
-    """Each model's first and last microsecond in service. Of two saved at once, the newer serves."""
+    """Each model's first and last microsecond in service. On equal times the higher id wins."""
     takeovers = store.versions().groupBy(F.unix_micros("saved_at")).agg(F.max("model_id"))
     timeline = [*sorted(takeovers.collect()), (_END_OF_TIME, None)]
     return {model_id: (start, end - 1) for (start, model_id), (end, _) in pairwise(timeline)}

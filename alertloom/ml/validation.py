@@ -78,7 +78,8 @@ def tune_penalty(
     Folds are whole days, so that alerts about one incident do not end up on both sides.
     """
     fold = F.dayofmonth(utc_date(F.col("posted"))) % folds
-    with cached(count_terms(_with_posting_time(labelled).withColumn("fold", fold), "fold")) as counted:
+    in_folds = _with_posting_time(labelled).withColumn("fold", fold)
+    with cached(count_terms(in_folds, "fold")) as counted:
         sizes = class_sizes(counted, folds)
         fold_sizes, total = sizes.sum(axis=1).tolist(), int(sizes.sum())
         trials = [(p, f) for p in penalties for f in range(folds) if 0 < fold_sizes[f] < total]

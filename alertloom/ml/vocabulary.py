@@ -9,6 +9,7 @@ from alertloom.functions.times import utc_date
 from alertloom.ml.features import (
     TERM_COUNTS,
     one_row_each,
+    one_row_per_distinct,
     sparse_indices,
     sparse_values,
     with_bucket,
@@ -55,20 +56,22 @@ def tfidf_vectors(messages: DataFrame, key: str) -> DataFrame:
 def term_frequencies(messages: DataFrame) -> DataFrame:
     """Every term with its uses, its document frequency and the smoothed inverse of that."""
     return (
-        _uses(with_terms(messages), "terms", "term")
+        one_row_per_distinct(with_terms(messages), "terms", "term")
+        .where(F.col("uses") > 0)
         .groupBy("term")
-        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("doc_freq"))
+        .agg(F.sum("uses").alias("occurrences"), F.count("*").alias("doc_freq"))
         .withColumn("idf", _idf(messages))
     )
 
 
 def top_words_per_class(labelled: DataFrame, count: int = 20) -> DataFrame:
     """The words with the greatest total TF-IDF weight in each class."""
-    per_class = F.array(*(F.count_if(F.col("sentiment") == number) for number in CLASS_NUMBERS))
+    in_class = (F.when(F.col("sentiment") == number, F.col("uses")) for number in CLASS_NUMBERS)
     scored = (
-        _uses(with_words(labelled), "words", "word", "sentiment")
+        one_row_per_distinct(with_words(labelled), "words", "word", "sentiment")
+        .where(F.col("uses") > 0)
         .groupBy("word")
-        .agg(per_class.alias("per_class"), F.count_if("is_first").alias("doc_freq"))
+        .agg(F.array(*map(F.sum, in_class)).alias("per_class"), F.count("*").alias("doc_freq"))
         .select("word", "doc_freq", F.posexplode("per_class").alias("sentiment", "occurrences"))
         .where(F.col("occurrences") > 0)
         .withColumn("score", F.col("occurrences") * _idf(labelled))
@@ -80,10 +83,11 @@ def top_words_per_class(labelled: DataFrame, count: int = 20) -> DataFrame:
 def hash_collisions(messages: DataFrame) -> DataFrame:
     """The buckets that several terms share. Each distinct term is hashed and listed once."""
     vocabulary = one_row_each(with_terms(messages), "terms", "term").groupBy("term").count()
+    terms = F.sort_array(F.collect_list("term"))
     return (
         with_bucket(vocabulary)
         .groupBy("bucket_no")
-        .agg(F.sort_array(F.collect_list("term")).alias("terms"), F.sum("count").alias("occurrences"))
+        .agg(terms.alias("terms"), F.sum("count").alias("occurrences"))
         .where(F.array_size("terms") > 1)
     )
 
@@ -119,14 +123,3 @@ def unseen_word_rate(documents: DataFrame, labelled: DataFrame) -> DataFrame:
 def _idf(messages: DataFrame) -> Column:
     size = messages.agg(F.count("*")).scalar()
     return F.log((size + 1) / (F.col("doc_freq") + 1))
-
-
-def _uses(rows: DataFrame, array: str, name: str, *kept: str) -> DataFrame:
-    """One row per element, with ``is_first`` true for one of the equal elements of a row."""
-    position, element = F.col("position"), F.col(name)
-    return (
-        rows.select(*kept, F.sort_array(array).alias("sorted"))
-        .select("*", F.posexplode_outer("sorted").alias("position", name))
-        .where(position.isNotNull())
-        .select(*kept, name, (~element.eqNullSafe(F.get("sorted", position - 1))).alias("is_first"))
-    )

@@ -30,7 +30,8 @@ def panels(documents: DataFrame) -> DataFrame:
         .when(F.grouping("hour") == 0, "hour")
         .otherwise("cell")
     )
-    counts = keyed.groupingSets([["prediction"], ["hour"], ["cell_y", "cell_x"]], *keyed.columns).agg(
+    panel_keys = [["prediction"], ["hour"], ["cell_y", "cell_x"]]
+    counts = keyed.groupingSets(panel_keys, *keyed.columns).agg(
         panel.alias("panel"), F.count("*").alias("docs")
     )
 

@@ -76,12 +76,10 @@ def resolve_lines(lines: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
 
 def _readings(lines: DataFrame) -> DataFrame:
-    """A line's address words: of all of it, and of each clause, which sheds a city or a preamble."""
+    """The address words of a whole line and of each clause, which sheds a city or a preamble."""
     clauses = F.array_union(F.array("line"), F.split("line", r"[,:;(|]|\. | - "))
-    return (
-        lines.select("line", F.explode(clauses).alias("clause"))
-        .select("line", address_words(F.col("clause")).alias("reading"))
-    )
+    each_clause = lines.select("line", F.explode(clauses).alias("clause"))
+    return each_clause.select("line", address_words(F.col("clause")).alias("reading"))
 
 
 def _aliases(gazetteer: Gazetteer) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertloom.functions.geo import is_geo_point
 from alertloom.functions.text import message_line
 from alertloom.functions.times import parse_time
 from alertloom.ml.classifier import Classifier
@@ -27,7 +28,10 @@ def current_documents(documents: DataFrame) -> DataFrame:
 
 
 def compact(documents: DataFrame) -> DataFrame:
-    """The last document of each id with its ``copies`` and text ``variants``; and all without id."""
+    """The last document of each id, and all without an id.
+
+    ``copies`` counts the documents that one stands for, and ``variants`` their distinct messages.
+    """
     fields = [name for name in documents.columns if name not in ("id", "tweet")]
     variants = (
         documents.where(F.col("id").isNotNull())
@@ -52,13 +56,10 @@ def numeric_id(stored_id: Column) -> Column:
 
 def check_field_types(documents: DataFrame) -> DataFrame:
     """Add ``status``: 'bad_id' or 'bad_geo' if the index's field types refuse it, else 'ok'."""
-    stored_id, geo = F.col("id"), F.col("geo")
-    is_point = (
-        (F.array_size(geo) == 2) & F.get(geo, 0).between(-180, 180) & F.get(geo, 1).between(-90, 90)
-    )
+    stored_id = F.col("id")
     status = (
         F.when(stored_id.isNotNull() & numeric_id(stored_id).isNull(), "bad_id")
-        .when(is_point, "ok")
+        .when(is_geo_point(F.col("geo")), "ok")
         .otherwise("bad_geo")
     )
     return documents.withColumn("status", status)

@@ -1,8 +1,6 @@
 """Equi-joins that hold up when one key has a large share of the rows."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 10_000
+MAX_SALTED_KEYS = 100_000
 STREAM_SALTS = 32
 
 _WORD_BYTES = 8
@@ -28,17 +26,18 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     table_bytes: int | None = None,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join rows to a table that is broadcast if it proves small, and salted otherwise.
 
     ``table_bytes`` is a known bound on the table's size; without one the table is measured.
-    ``how`` is inner, left, left_semi or left_anti.
+    For the other arguments see ``salted_join``.
     """
     if table_bytes is None:
         table_bytes = measured_bytes(table)
     if table_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, rows_per_key)
 
 
 def salted_join(
@@ -50,11 +49,16 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key out to as many tasks as they need.
 
-    Only the table rows of hot keys are copied. If the table has one row per key with the number
-    of that key's rows, name that column as ``rows_per_key`` to save counting them. A stream
-    cannot be counted ahead, so all its keys get the same number of salts. A row's salt is a
-    hash of its content, so a task that is run again sends it to the same place.
+    ``how`` is inner, left, left_semi or left_anti. Only the table rows of hot keys are copied. If
+    the table has one row per key with the number of that key's rows, name that column as
+    ``rows_per_key`` to save counting them. A stream cannot be counted ahead, so all its keys get
+    the same number of salts.
+
+    A row's salt is a hash of its content, so a task that is run again sends it to the same
+    place. Rows therefore need a column that tells the rows of a key apart.
     """
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     if rows.isStreaming:
         left, right = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
     else:
@@ -71,21 +75,22 @@ def salted_join(
 
 
 def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The largest keys. Any other has under 1/MAX_SALTED_KEYS of the rows and joins unsalted."""
+    """The hashes of the largest keys with their numbers of salts: a few megabytes at most.
+
+    Any other key has under 1 / ``MAX_SALTED_KEYS`` of the rows, and simply joins unsalted.
+    """
     return (
         counts.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
+        .select(F.xxhash64(*keys).alias("_key_hash"), "count")
+        .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_SALTED_KEYS)
-        .select(
-            *(F.col(key).alias(f"_hot_{key}") for key in keys),
-            F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("_salts"),
-        )
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.max("count") / ROWS_PER_SALT).cast("int").alias("_salts"))
     )
 
 
 def _with_salt_count(side: DataFrame, hot_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    is_hot = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
-    marked = side.join(F.broadcast(hot_keys), is_hot, "left")
+    marked = side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_key_hash"), "left")
     return marked.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
 
 

@@ -51,7 +51,8 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Let the last delivered record of each id replace all stored rows of that id.
 
     ``origin`` says how a row relates to the set as it was first loaded: 'kept', 'updated' or
-    'inserted'. So merging the same delivery again changes nothing.
+    'inserted'. So merging the same delivery again changes nothing. Every file numbers its records
+    anew, so a delivered row's ``columnid`` is made from its id, which only that row has.
     """
     delivery_order = ["delivered_at", "file_id", "record_no"]
     winners = materialize(
@@ -60,7 +61,10 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     untouched = lookup_join(stored, winners.select("id"), ["id"], "left_anti")
 
     loaded_ids = stored.where(F.col("origin") != "inserted").select("id").distinct()
-    replacements = winners.join(loaded_ids.withColumn("origin", F.lit("updated")), "id", "left")
-    return untouched.select(*LABEL_FIELDS, "origin").unionByName(
-        replacements.fillna({"origin": "inserted"}).select(*LABEL_FIELDS, "origin")
+    replacements = (
+        winners.join(loaded_ids.withColumn("origin", F.lit("updated")), "id", "left")
+        .fillna({"origin": "inserted"})
+        .withColumn("columnid", F.concat(F.lit("id:"), "id"))
     )
+    columns = ["columnid", *LABEL_FIELDS, "origin"]
+    return untouched.select(*columns).unionByName(replacements.select(*columns))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom import schemas
-from alertloom.functions.json_text import json_objects, utf8_text
+from alertloom.functions.json_text import parse_marked, sole_object, utf8_text
 from alertloom.functions.times import parse_time
 from alertloom.operators.reuse import with_costly_column
 
@@ -15,7 +15,8 @@ def decode_records(records: DataFrame, needs_id: bool = False) -> DataFrame:
     The status is 'no_payload', 'bad_json' (not exactly one JSON object in UTF-8), 'no_text',
     'no_id' if one is needed, or 'ok'. A bad record never fails the job.
     """
-    message = F.explode_outer(json_objects(utf8_text(F.col("payload")), schemas.MESSAGE))
+    parsed = parse_marked(utf8_text(F.col("payload")), schemas.MESSAGE)
+    read = with_costly_column(records, "parsed", parsed)
     status = (
         F.when(F.col("payload").isNull(), "no_payload")
         .when(F.col("message").isNull(), "bad_json")
@@ -23,7 +24,7 @@ def decode_records(records: DataFrame, needs_id: bool = False) -> DataFrame:
         .when(F.lit(needs_id) & F.col("message.id").isNull(), "no_id")
         .otherwise("ok")
     )
-    return records.withColumn("message", message).select(
+    return read.withColumn("message", sole_object(F.col("parsed"))).select(
         *records.columns,
         utf8_text(F.col("record_key")).alias("key_text"),
         status.alias("status"),

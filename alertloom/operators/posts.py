@@ -1,17 +1,13 @@
-"""The archive of scraped posts: choosing among fetches, cleaning and splitting."""
+"""The archive of scraped posts, which has one row for each time a post was fetched."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertloom.functions import cleaning
 from alertloom.functions.text import line_count, message_line, place_line
 from alertloom.functions.times import parse_time
-from alertloom.ml.features import with_terms
 from alertloom.operators.ranking import latest_rows, top_rows
 from alertloom.operators.responses import PAGE_SIZE
-
-# A text of unknown language is English if at least one word in this many is a stop word.
-WORDS_PER_STOP_WORD = 10
+from alertloom.operators.reuse import with_costly_column
 
 
 def latest_fetches(posts: DataFrame, *columns: str) -> DataFrame:
@@ -28,43 +24,10 @@ def split_lines(posts: DataFrame) -> DataFrame:
     )
 
 
-def clean(posts: DataFrame) -> DataFrame:
-    """The original English posts, with ``clean_text`` added."""
-    kept = posts.where(cleaning.is_kept(F.col("text"), F.col("lang")))
-    return kept.withColumn("clean_text", cleaning.clean_text(F.col("text")))
-
-
-def drop_tagged(posts: DataFrame) -> DataFrame:
-    """The posts with a text that holds neither a mention nor a hashtag."""
-    return posts.where(~cleaning.is_tagged(F.col("text")))
-
-
-def cleaning_report(posts: DataFrame) -> DataFrame:
-    """Rows and distinct posts per account and cleaning outcome."""
-    return posts.groupBy(
-        F.coalesce("author", F.lit("")).alias("author"),
-        cleaning.cleaning_outcome(F.col("text"), F.col("lang")).alias("outcome"),
-    ).agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("post_count"))
-
-
-def guess_english(posts: DataFrame) -> DataFrame:
-    """Add ``is_english``: the source's verdict if it has one, else one from the stop words."""
-    words, other_words = (F.array_size(F.array_remove(name, "")) for name in ("tokens", "terms"))
-    counted = with_terms(posts, "text").select(
-        *posts.columns, words.alias("word_count"), (words - other_words).alias("stop_count")
-    )
-    word_count, stop_count, lang = F.col("word_count"), F.col("stop_count"), F.col("lang")
-    sounds_english = (word_count > 0) & (stop_count * WORDS_PER_STOP_WORD >= word_count)
-    is_english = F.when(lang.isNull() | (lang == "und"), sounds_english).otherwise(lang == "en")
-    return counted.withColumn("is_english", is_english)
-
-
 def newest_per_account(posts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each account's page of newest posts, numbered in ``item_no``."""
-    timed = (
-        latest_fetches(posts, "author", "created_at", "text")
-        .withColumn("created_at", parse_time(F.col("created_at")))
-        .where(F.col("author").isNotNull() & F.col("created_at").isNotNull())
-    )
-    page = top_rows(timed, ["author"], [F.desc("created_at"), F.desc("id")], page_size, "item_no")
+    latest = latest_fetches(posts, "author", "created_at", "text")
+    timed = with_costly_column(latest, "created_at", parse_time(F.col("created_at")))
+    listed = timed.where(F.col("author").isNotNull() & F.col("created_at").isNotNull())
+    page = top_rows(listed, ["author"], [F.desc("created_at"), F.desc("id")], page_size, "item_no")
     return page.select("author", "item_no", "id", "created_at", "text")

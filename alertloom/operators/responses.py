@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom import schemas
-from alertloom.functions.json_text import json_objects, with_sorted_keys
+from alertloom.functions.json_text import parse_marked, sole_object, with_sorted_keys
 from alertloom.functions.times import hour_start
-from alertloom.operators.reuse import materialize
+from alertloom.operators.reuse import materialize, with_costly_column
 
 # The most posts that the search service returns for one poll.
 PAGE_SIZE = 100
@@ -17,7 +17,8 @@ _GOOD_OUTCOMES = ("ok", "empty")
 def read_responses(responses: DataFrame, item_type: str = "string") -> DataFrame:
     """Add each response's ``outcome`` and its ``items``, by default as JSON texts."""
     status = F.col("http_status")
-    answer = json_objects(F.when(status == 200, F.col("body")), f"data array<{item_type}>")
+    parsed = parse_marked(F.when(status == 200, F.col("body")), f"data array<{item_type}>")
+    read = with_costly_column(responses, "parsed", parsed)
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status == 429, "rate_limited")
@@ -26,14 +27,15 @@ def read_responses(responses: DataFrame, item_type: str = "string") -> DataFrame
         .when(F.array_size("answer.data") > 0, "ok")
         .otherwise("empty")
     )
-    return responses.withColumn("answer", F.explode_outer(answer)).select(
+    return read.withColumn("answer", sole_object(F.col("parsed"))).select(
         *responses.columns, outcome.alias("outcome"), F.col("answer.data").alias("items")
     )
 
 
 def bad_responses(read: DataFrame) -> DataFrame:
     """The responses that failed or cannot be read, with their outcome as the ``reason``."""
-    return read.where(~F.col("outcome").isin(*_GOOD_OUTCOMES)).withColumnRenamed("outcome", "reason")
+    bad = read.where(~F.col("outcome").isin(*_GOOD_OUTCOMES))
+    return bad.withColumnRenamed("outcome", "reason")
 
 
 def response_payloads(read: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def saved_search_hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
             F.max("created_at").alias("last_at"),
         )
     )
-    return searches.select("search_id").join(hits, "search_id", "left").fillna(0, ["docs", "alerts"])
+    every_search = searches.select("search_id").join(hits, "search_id", "left")
+    return every_search.fillna(0, ["docs", "alerts"])
 
 
 def ranked_search(documents: DataFrame, searches: DataFrame, count: int = 10) -> DataFrame:
@@ -66,7 +67,8 @@ def ranked_search(documents: DataFrame, searches: DataFrame, count: int = 10) ->
         .groupBy("doc_no", "length", "word")
         .agg(F.count("*").alias("tf"))
     )
-    size, mean_length = postings.where(F.col("word") == "").agg(F.count("*"), F.avg("length")).first()
+    every_document = postings.where(F.col("word") == "")
+    size, mean_length = every_document.agg(F.count("*"), F.avg("length")).first()
 
     df, tf = F.col("count"), F.col("tf")
     idf = F.log(1 + (size - df + 0.5) / (df + 0.5))

@@ -18,6 +18,8 @@ SLACK_METERS = 0.001
 _CELLS_ACROSS_DISTRICT = 4
 _SMALLEST_DISTRICT_DEGREES = 1e-6
 
+_POINT = ["lat", "lng"]
+
 
 def located(documents: DataFrame) -> DataFrame:
     """The documents that have a real point."""
@@ -34,34 +36,12 @@ def nearest_places(
 ) -> DataFrame:
     """For each located document the nearest place within ``meters``, or nulls.
 
-    A place is filed under every cube of a grid in space that its radius touches, at most three
-    along an axis, so a document need only look in its own cube.
+    Geocoded documents share few points, so the search is made once per distinct point.
     """
-    side = meters + SLACK_METERS
-    position = position_in_space(F.col("lat"), F.col("lng"))
-    places = gazetteer.places
-    for axis in AXES:
-        reach = cells_covering(position[axis] - side, position[axis] + side, side)
-        places = places.withColumn(axis, reach)
-    places = places.select(
-        F.xxhash64(*AXES).alias("cube"),
-        F.struct("place_id", "place_name", "lat", "lng").alias("place"),
-    )
-    cube = F.xxhash64(*(F.floor(position[axis] / side) for axis in AXES))
-    points = located(documents).select("doc_no", "lat", "lng", cube.alias("cube"))
-
-    distance = meters_between(F.col("lat"), F.col("lng"), F.col("place.lat"), F.col("place.lng"))
-    in_reach = (
-        gazetteer.join(points, places, ["cube"], rows_per_place=3 ** len(AXES))
-        .select("doc_no", F.struct(distance.alias("meters"), "place").alias("candidate"))
-        .where(F.col("candidate.meters") <= meters)
-    )
-    return (
-        in_reach.unionByName(points.select("doc_no"), allowMissingColumns=True)
-        .groupBy("doc_no")
-        .agg(F.min("candidate").alias("nearest"))
-        .select("doc_no", "nearest.place.place_id", "nearest.place.place_name", "nearest.meters")
-    )
+    points = located(documents).select("doc_no", *_POINT)
+    nearest = materialize(_with_nearest(points.groupBy(*_POINT).count(), gazetteer, meters))
+    named = lookup_join(points, nearest, _POINT, "left", rows_per_key="count")
+    return named.select("doc_no", "place_id", "place_name", "meters")
 
 
 def within_districts(documents: DataFrame, districts: DataFrame) -> DataFrame:
@@ -100,6 +80,40 @@ def district_class_counts(documents: DataFrame, districts: DataFrame) -> DataFra
     return panels.join(counts, ["district_id", "prediction"], "left").fillna(0, ["docs", "alerts"])
 
 
+def _with_nearest(spots: DataFrame, gazetteer: Gazetteer, meters: float) -> DataFrame:
+    """Add ``meters``, ``place_id`` and ``place_name`` to distinct points.
+
+    A place is filed under every cube of a grid in space that its radius touches, two along each
+    axis, so a point need only look in its own cube. Of places that share a point only
+    the one with the lowest id can win, and only that one is filed.
+    """
+    radius = meters + SLACK_METERS
+    side = 2 * radius + SLACK_METERS
+    position = position_in_space(F.col("lat"), F.col("lng"))
+    place = F.min(F.struct("place_id", "place_name", *_POINT)).alias("place")
+    filed = gazetteer.places.groupBy(*_POINT).agg(place)
+    for axis in AXES:
+        reach = cells_covering(position[axis] - radius, position[axis] + radius, side)
+        filed = filed.withColumn(axis, reach)
+    filed = filed.select(F.xxhash64(*AXES).alias("cube"), "place")
+
+    probes = spots.withColumn("cube", F.xxhash64(*(F.floor(position[a] / side) for a in AXES)))
+    distance = meters_between(F.col("lat"), F.col("lng"), F.col("place.lat"), F.col("place.lng"))
+    in_reach = (
+        gazetteer.join(probes, filed, ["cube"], rows_per_place=2 ** len(AXES))
+        .withColumn("meters", distance)
+        .where(F.col("meters") <= meters)
+        .withColumn("candidate", F.struct("meters", "place.place_id", "place.place_name"))
+    )
+    return (
+        in_reach.select(*spots.columns, "candidate")
+        .unionByName(spots, allowMissingColumns=True)
+        .groupBy(*spots.columns)
+        .agg(F.min("candidate").alias("nearest"))
+        .select(*spots.columns, "nearest.*")
+    )
+
+
 def _district_cover(districts: DataFrame) -> DataFrame:
     """The cells over each outline's box, with their edges. Cell sides are powers of two."""
 

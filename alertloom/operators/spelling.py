@@ -26,7 +26,10 @@ def closest_names(
     patterns = _damage_patterns()
     in_place = [pattern for pattern in patterns if not any(pattern[_INTACT:])]
     filed = _with_signatures(names, "name", in_place).drop("pattern_no")
-    probes = _with_signatures(spellings.select(column).distinct(), column, patterns)
+    # Spark sizes tasks by the bytes that they read, but each spelling makes dozens of probes.
+    cores = spellings.sparkSession.sparkContext.defaultParallelism
+    distinct = spellings.select(column).distinct().repartition(cores)
+    probes = _with_signatures(distinct, column, patterns)
 
     # The first probe is kept even without a partner, so that every spelling has a row.
     candidates = (
@@ -78,8 +81,9 @@ def _with_signatures(rows: DataFrame, column: str, patterns: list[tuple[int, ...
         return [part, F.substr(column, start + shift + 1, end - start)]
 
     pieces = [piece for position in range(_INTACT) for piece in intact_part(position)]
+    signature = F.xxhash64(original_length, *pieces).alias("signature")
     return (
         rows.withColumn("text_length", F.length(column))
         .select("*", F.posexplode(listed).alias("pattern_no", "pattern"))
-        .select(*rows.columns, "pattern_no", F.xxhash64(original_length, *pieces).alias("signature"))
+        .select(*rows.columns, "pattern_no", signature)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.times import parse_time
 from alertloom.jobs import archive
-from alertloom.operators import posts
+from alertloom.operators import cleaning, posts
 from alertloom.plans.workspace import Workspace
 from alertloom.sources.tables import read_table
 
@@ -18,18 +18,23 @@ def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, how many posts each cleaning rule drops."""
-    return posts.cleaning_report(read_table(spark, data_dir, "posts"))
+    return cleaning.cleaning_report(read_table(spark, data_dir, "posts"))
+
+
+def noise_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, how many links, tags, mentions, hashtags and emoji cleaning takes out."""
+    return cleaning.noise_report(read_table(spark, data_dir, "posts", spread=True))
 
 
 def drop_tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that hold no mention or hashtag at all."""
-    untagged = posts.drop_tagged(read_table(spark, data_dir, "posts"))
+    untagged = cleaning.drop_tagged(read_table(spark, data_dir, "posts"))
     return untagged.select("id", "author", "fetched_at", "text")
 
 
 def guess_english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each post is English, judged by its stop words where the source does not say."""
-    judged = posts.guess_english(read_table(spark, data_dir, "posts", spread=True))
+    judged = cleaning.guess_english(read_table(spark, data_dir, "posts", spread=True))
     return judged.select("id", "fetched_at", "lang", "word_count", "stop_count", "is_english")
 
 

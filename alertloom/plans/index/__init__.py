@@ -17,7 +17,9 @@ def index_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     at = Workspace(spark, data_dir, "index")
     inputs = at.table("bus_records"), at.table("gazetteer"), data_dir
     indexer.index_alerts(spark, *inputs, **at.outputs("index", "quarantine", "checkpoint"))
-    return AppendTable(spark, at.output("index"), indexer.LIVE_INDEX).read().drop("place", "located")
+    documents = AppendTable(spark, at.output("index"), indexer.LIVE_INDEX).read()
+    fields = schemas.column_names(schemas.DOCUMENT_FIELDS)
+    return documents.select("partition_no", "offset_no", "id", *fields)
 
 
 def upsert_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,12 @@ def conform_index_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("doc_no", "status", "id", *schemas.column_names(schemas.DOCUMENT_FIELDS))
 
 
+def export_search_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in the bulk files that load the index into a search cluster."""
+    at = Workspace(spark, data_dir, "bulk")
+    return upkeep.export_index(spark, at.table("index_docs"), at.output("export"))
+
+
 def compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index without the repeats that polls and restarts appended."""
     at = Workspace(spark, data_dir, "compact")

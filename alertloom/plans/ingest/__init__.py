@@ -29,6 +29,12 @@ def publish_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search responses that the collector sets aside, each with its reason."""
+    read = responses.read_responses(read_table(spark, data_dir, "search_responses", spread=True))
+    return responses.bad_responses(read).select(*schemas.column_names(collector.BAD_RESPONSES))
+
+
 def replay_account_posts(
     spark: SparkSession, data_dir: str, account: str = FOLLOWED_ACCOUNT
 ) -> DataFrame:

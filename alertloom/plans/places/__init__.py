@@ -43,7 +43,7 @@ def geocode_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest known place within 500 metres of each indexed alert."""
-    documents = read_table(spark, data_dir, "index_docs", spread=True)
+    documents = read_table(spark, data_dir, "index_docs")
     return spatial.nearest_places(documents, _gazetteer(spark, data_dir))
 
 

@@ -29,6 +29,12 @@ def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.class_metrics(labelled, ModelStore(spark, data_dir))
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the model in service is right at each level of its confidence."""
+    labelled = usable(read_table(spark, data_dir, "training_set", spread=True))
+    return evaluation.calibration(labelled, ModelStore(spark, data_dir).newest())
+
+
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each saved model departs from the one before it on the unlabelled archive."""
     posts = latest_fetches(read_table(spark, data_dir, "posts"), "text").dropna(subset="text")

@@ -29,7 +29,8 @@ def merge_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set after the valid records of the delivered files have been merged in."""
     at = Workspace(spark, data_dir, "merge-labels")
     inputs = at.table("training_set"), at.table("label_files")
-    return labels.merge_labels(spark, *inputs, **at.outputs("merged", "quarantine"))
+    merged = labels.merge_labels(spark, *inputs, **at.outputs("merged", "quarantine"))
+    return merged.drop("columnid")
 
 
 def audit_labels(spark: SparkSession, data_dir: str) -> DataFrame:

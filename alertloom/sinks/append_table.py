@@ -1,11 +1,17 @@
-"""A Parquet table that takes each named batch exactly once."""
+"""Parquet tables that take each named batch exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
 from alertloom.sinks.tables import empty_table, publish
 from alertloom.sources.tables import read_parquet
 
+# monotonically_increasing_id() counts a task's rows in its lower 33 bits.
+ROWS_PER_TASK = 2**33
+
+_TASKS_PER_BATCH = 2**20
+
 
 class AppendTable:
     """One ``batch=LABEL`` directory per batch. Any Parquet reader or file stream can read it.
@@ -38,3 +44,29 @@ class AppendTable:
 
     def _batch_location(self, label: str) -> str:
         return folders.child(self._location, f"batch={label}")
+
+
+class NumberedTable(AppendTable):
+    """An append table with one writer that fills ``column`` with a number for each row.
+
+    Numbers are unique and higher in later batches, with gaps. Each task numbers its own rows, so
+    this needs no shuffle; only a run's first batch reads the column of the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, column: str):
+        super().__init__(spark, location, schema)
+        self._column = column
+        self._highest = 0
+        self._last_added: str | None = None
+
+    def append(self, rows: DataFrame, label: str) -> bool:
+        """Number and add a batch unless the table has one with that label. Says whether it did."""
+        unseen = self.read_batch(self._last_added) if self._last_added else self.read()
+        self._highest = max(self._highest, unseen.agg(F.max(self._column)).first()[0] or 0)
+
+        row_in_task = F.monotonically_increasing_id() % ROWS_PER_TASK
+        number = self._highest + 1 + row_in_task * _TASKS_PER_BATCH + F.spark_partition_id()
+        added = super().append(rows.withColumn(self._column, number), label)
+        if added:
+            self._last_added = label
+        return added

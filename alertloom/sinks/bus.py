@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom import folders
-from alertloom.sinks.append_table import AppendTable
+from alertloom.sinks.append_table import ROWS_PER_TASK, AppendTable
 from alertloom.sources.kafka import KafkaTopic
 
 # The bus topic that carries the alerts.
 DEFAULT_TOPIC = "congestion"
 
-# monotonically_increasing_id() counts a task's rows in its lower 33 bits.
-_OFFSETS_PER_BATCH = 2**33
-
 
 def send_records(messages: DataFrame, bus: str, label: str, topic: str = DEFAULT_TOPIC) -> None:
     """Send one record without a key for each row with a JSON ``payload`` and a ``sent_at``.
@@ -30,12 +27,12 @@ def send_records(messages: DataFrame, bus: str, label: str, topic: str = DEFAULT
         return
 
     spark = records.sparkSession
-    first_offset = folders.count_entries(spark, bus) * _OFFSETS_PER_BATCH
+    first_offset = folders.count_entries(spark, bus) * ROWS_PER_TASK
     numbered = records.withColumns(
         {
             "topic": F.lit(topic),
             "partition_no": F.spark_partition_id(),
-            "offset_no": first_offset + F.monotonically_increasing_id() % _OFFSETS_PER_BATCH,
+            "offset_no": first_offset + F.monotonically_increasing_id() % ROWS_PER_TASK,
             "timestamp_type": F.lit(0),
         }
     )

@@ -1,27 +1,33 @@
-"""A copy of the index in an Elasticsearch cluster. Needs its Spark connector on the class path."""
+"""A copy of the index in an Elasticsearch cluster, by its Spark connector or as bulk files.
 
+Either way a document is keyed by its ``doc_no``, so one that is sent twice overwrites itself.
+"""
+
+import json
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertloom import folders, schemas
+
 CONNECTOR = "org.elasticsearch.spark.sql"
+DOCUMENTS_PER_REQUEST = 20_000
 
 # Field types to create the cluster's index with; a geo point is not recognised without them.
-INDEX_MAPPING = {
-    "mappings": {
-        "properties": {
-            "id": {"type": "keyword"},
-            "created_at": {"type": "date"},
-            "lat": {"type": "double"},
-            "lng": {"type": "double"},
-            "tweet": {"type": "text"},
-            "geo": {"type": "geo_point"},
-            "prediction": {"type": "keyword"},
-        }
-    }
+FIELD_TYPES = {
+    "doc_no": "long",
+    "id": "keyword",
+    "created_at": "date",
+    "lat": "double",
+    "lng": "double",
+    "tweet": "text",
+    "geo": "geo_point",
+    "prediction": "keyword",
 }
 
+_ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def connector_options(url: str) -> dict[str, str]:
     """The connector's settings for the index at ``http[s]://host:port/index``."""
@@ -33,17 +39,38 @@ def connector_options(url: str) -> dict[str, str]:
         "es.nodes": address.netloc,
         "es.net.ssl": str(address.scheme == "https").lower(),
         "es.resource": index,
-        "es.mapping.id": "bus_position",
+        "es.mapping.id": "doc_no",
     }
 
 
-def keyed_by_bus_position(documents: DataFrame) -> DataFrame:
-    """The mapped fields with a document key, so that a batch sent twice overwrites itself."""
-    position = F.concat_ws("-", "partition_no", "offset_no").alias("bus_position")
-    return documents.select(position, *INDEX_MAPPING["mappings"]["properties"])
-
-
 def send_documents(documents: DataFrame, url: str) -> None:
-    """Add documents to the cluster's index."""
-    writer = keyed_by_bus_position(documents).write.format(CONNECTOR)
+    """Add documents to the cluster's index. Needs the connector on the class path."""
+    writer = documents.select(*FIELD_TYPES).write.format(CONNECTOR)
     writer.options(**connector_options(url)).mode("append").save()
+
+
+def write_bulk_files(documents: DataFrame, folder: str) -> None:
+    """Write what it takes to load the documents over plain HTTP, below a new folder.
+
+    The file in ``mapping`` is the body for ``PUT /INDEX``, and each file in ``requests`` is one
+    for ``POST /INDEX/_bulk``.
+    """
+    key = F.struct(F.col("doc_no").cast("string").alias("_id"))
+    action = F.to_json(F.struct(key.alias("index")))
+    source = F.to_json(F.struct(*FIELD_TYPES), _ISO_TIMES)
+    (
+        documents.select(F.concat_ws("\n", action, source))
+        .write.option("maxRecordsPerFile", DOCUMENTS_PER_REQUEST)
+        .text(folders.child(folder, "requests"))
+    )
+
+    properties = {name: {"type": kind} for name, kind in FIELD_TYPES.items()}
+    mapping = F.lit(json.dumps({"mappings": {"properties": properties}}))
+    one_row = documents.sparkSession.range(1, numPartitions=1)
+    one_row.select(mapping).write.text(folders.child(folder, "mapping"))
+
+
+def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that ``write_bulk_files`` put below a folder."""
+    reader = spark.read.schema(schemas.INDEX_DOCS).options(**_ISO_TIMES)
+    return reader.json(folders.child(folder, "requests")).where(F.col("doc_no").isNotNull())

@@ -1,9 +1,7 @@
 """Upserts and atomic replacement for tables in plain Parquet folders."""
 
-import re
 from collections.abc import Callable
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +9,13 @@ from pyspark.sql import functions as F
 from alertloom import folders, schemas
 from alertloom.sinks.tables import empty_table, publish
 from alertloom.sources.tables import read_parquet
+from alertloom.sources.versions import Part, current_parts
 
 Transform = Callable[[DataFrame], DataFrame]
 
 VERSION = "table_version"
 REWRITE_BELOW_BYTES = 64 * 2**20
 
-_PART_NAME = re.compile(r"v(\d+)-(\d+)-(.+)")
-
-
-class _Part(NamedTuple):
-    """A directory with the net effect of the versions ``first`` to ``last``."""
-
-    last: int
-    first: int
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"v{self.last:08d}-{self.first:08d}-{self.label}"
-
 
 class VersionedTable:
     """A table with one writer, in which every change is a new directory that appears at once.
@@ -56,16 +41,16 @@ class VersionedTable:
         self._columns = schemas.column_names(schema)
         self._combine = combine
         self._alive = F.lit(True) if removed is None else ~removed
-        self._written: dict[_Part, folders.OwnFolder] = {}
+        self._written: dict[Part, folders.OwnFolder] = {}
 
     def last_label(self) -> str | None:
         """The label of the latest change; None if the table has not been written yet."""
-        parts = self._current_parts()
+        parts = current_parts(self._spark, self._location)
         return parts[-1].label if parts else None
 
     def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` picks the wanted keys before any rows are shuffled."""
-        parts = self._current_parts()
+        parts = current_parts(self._spark, self._location)
         if not parts:
             return empty_table(self._spark, self._schema)
         rows = narrow(reduce(DataFrame.unionByName, map(self._read_part, parts)))
@@ -75,54 +60,46 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
-        parts = self._current_parts()
-        self._write(rows, _Part(_next_version(parts), 0, label), parts)
+        parts = current_parts(self._spark, self._location)
+        self._write(rows, Part(_next_version(parts), 0, label), parts)
 
     def merge(self, changes: DataFrame, label: str) -> bool:
-        """Combine ``changes`` with the table, unless they repeat the latest label."""
-        parts = self._current_parts()
+        """Combine ``changes`` with the table; False if it has them already, by their label."""
+        parts = current_parts(self._spark, self._location)
         if parts and parts[-1].label == label:
             return False
         version = _next_version(parts)
         absorbed = self._worth_rewriting(parts)
-        part = _Part(version, absorbed[0].first if absorbed else version, label)
+        part = Part(version, absorbed[0].first if absorbed else version, label)
 
-        new_rows = changes.select(*self._columns).withColumn(VERSION, F.lit(version))
-        rows = self._combine(reduce(DataFrame.unionByName, map(self._read_part, absorbed), new_rows))
+        new = changes.select(*self._columns).withColumn(VERSION, F.lit(version))
+        rows = self._combine(reduce(DataFrame.unionByName, map(self._read_part, absorbed), new))
+        # A removal must be kept for as long as an older part may hold the row that it removes.
         self._write(rows.where(self._alive) if part.first == 0 else rows, part, parts)
         return True
 
-    def _current_parts(self) -> list[_Part]:
-        """The parts that together cover every version once, oldest first."""
-        matches = map(_PART_NAME.fullmatch, folders.list_names(self._spark, self._location))
-        stored = [_Part(int(match[1]), int(match[2]), match[3]) for match in matches if match]
-        current: list[_Part] = []
-        for part in sorted(stored, reverse=True):
-            if not current or part.last < current[0].first:
-                current.insert(0, part)
-        return current
-
-    def _worth_rewriting(self, parts: list[_Part]) -> list[_Part]:
-        sizes = [folders.size_of(self._spark, self._part_location(part)) for part in parts]
+    def _worth_rewriting(self, parts: list[Part]) -> list[Part]:
+        """The newest parts, from the first that is small or no larger than all after it."""
+        sizes = [folders.contents(self._spark, self._part_location(part)).bytes for part in parts]
         for position, size in enumerate(sizes):
             if size <= max(REWRITE_BELOW_BYTES, sum(sizes[position + 1 :])):
                 return parts[position:]
         return []
 
-    def _write(self, rows: DataFrame, part: _Part, previous: list[_Part]) -> None:
-        """Publish a part. This run's older parts go once the previous version needs them no more."""
+    def _write(self, rows: DataFrame, part: Part, previous: list[Part]) -> None:
+        """Publish a part, and remove this run's parts that not even the version before needs."""
         written = publish(rows.select(*self._columns), self._location, part.name)
         for outdated in self._written.keys() - set(previous):
             self._written.pop(outdated).remove()
         self._written[part] = written
 
-    def _read_part(self, part: _Part) -> DataFrame:
+    def _read_part(self, part: Part) -> DataFrame:
         rows = read_parquet(self._spark, self._part_location(part), self._schema)
         return rows.withColumn(VERSION, F.lit(part.last))
 
-    def _part_location(self, part: _Part) -> str:
+    def _part_location(self, part: Part) -> str:
         return folders.child(self._location, part.name)
 
 
-def _next_version(parts: list[_Part]) -> int:
+def _next_version(parts: list[Part]) -> int:
     return parts[-1].last + 1 if parts else 0

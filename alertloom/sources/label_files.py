@@ -1,15 +1,25 @@
 """Hand-labelled messages, delivered as CSV files with a header line."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertloom import schemas
+from alertloom import folders, schemas
 
 # Quoted fields may span lines and double their quotes; a backslash is an ordinary character.
 _CSV_DIALECT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
 
 _QUOTED_OR_CARRIAGE_RETURN = r'("[^"]*+")|\r(?=\n)'
-_SHELVES_PER_CORE = 2
+
+# With more than 32 directories in a folder, Spark lists all that is below them in a single job.
+_MIN_SHELVES = 40
+
+# On a mounted disk Hadoop keeps a checksum beside each file and refuses one corrected by hand.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def land_label_files(label_files: DataFrame, folder: str) -> None:
@@ -19,14 +29,15 @@ def land_label_files(label_files: DataFrame, folder: str) -> None:
     out. Records are made to end in LF, since the CSV reader expects one kind of line end in a
     file; line breaks inside quotes are left alone.
     """
-    shelves = _SHELVES_PER_CORE * label_files.sparkSession.sparkContext.defaultParallelism
+    tasks = label_files.sparkSession.sparkContext.defaultParallelism
+    shelves = tasks * math.ceil(_MIN_SHELVES / tasks)
     files = (
         label_files.where(F.col("csv_text") != "")
         .withColumn("shelf", F.pmod(F.hash("file_id"), F.lit(shelves)))
-        .repartition(shelves, "file_id")
+        .repartition(tasks, "file_id")
         .select("shelf", "file_id", F.regexp_replace("csv_text", _QUOTED_OR_CARRIAGE_RETURN, "$1"))
     )
-    files.write.partitionBy("shelf", "file_id").text(folder)
+    files.write.options(**_NO_CHECKSUM_FILES).partitionBy("shelf", "file_id").text(folder)
 
 
 def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +45,8 @@ def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Missing and empty fields are null, and so is a label that is not a 32-bit whole number.
     ``file_id`` comes from a ``file_id=N`` directory, if the file is in one. ``record_no`` rises
-    through each file, because a file with multi-line records is read by one task.
+    through each file, because a file with multi-line records is read by one task. For the same
+    reason the records of only a few files are then dealt out to all cores.
     """
     names = schemas.column_names(schemas.LABELS)
     as_text = ", ".join(f"{name} string" for name in names)
@@ -42,9 +54,19 @@ def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]*\z", 1)
     label = F.col("sentiment")
-    return (
+    records = (
         reader.csv(folder)
         .select(file_id.try_cast("bigint").alias("file_id"), *names)
         .withColumn("record_no", F.monotonically_increasing_id())
         .withColumn("sentiment", F.when(label.rlike(r"\A[+-]?\d+\z"), label.try_cast("int")))
     )
+    cores = spark.sparkContext.defaultParallelism
+    return records if _holds_files(spark, folder, cores) else records.repartition(cores)
+
+
+def _holds_files(spark: SparkSession, folder: str, at_least: int) -> bool:
+    """A look at the top level usually settles this without walking the whole folder."""
+    return (
+        folders.count_entries(spark, folder) >= at_least
+        or folders.contents(spark, folder).files >= at_least
+    )

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from alertloom import folders, schemas
+from alertloom.sources.versions import current_parts
 
+# A smaller table is done sooner than it is dealt out, and a larger one has row groups enough.
+MIN_SPREAD_BYTES = 256 * 2**10
 MAX_SPREAD_BYTES = 256 * 2**20
 
 
@@ -12,27 +15,34 @@ def table_path(data_dir: str, name: str) -> str:
     return folders.child(data_dir, f"{name}.parquet")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One of the standard tables of a data folder."""
+    return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], spread)
+
+
 def read_parquet(
     spark: SparkSession, location: str, schema: str, spread: bool = False
 ) -> DataFrame:
-    """The declared columns of the table at a location. For ``spread`` see ``spread_if_small``."""
-    table = spark.read.schema(schema).parquet(location).select(*schemas.column_names(schema))
-    return spread_if_small(table, location) if spread else table
+    """The declared columns of the table at a location; of a versioned table, its newest version.
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One of the standard tables of a data folder."""
-    return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], spread)
+    Pass ``spread`` ahead of costly work on each row; see ``spread_if_narrow``.
+    """
+    match current_parts(spark, location):
+        case [whole]:
+            location = folders.child(location, whole.name)
+        case [_, *_]:
+            raise ValueError(f"{location} has unmerged changes; read a snapshot of it instead")
+    table = spark.read.schema(schema).parquet(location).select(*schemas.column_names(schema))
+    return spread_if_narrow(table, location) if spread else table
 
 
-def spread_if_small(table: DataFrame, location: str) -> DataFrame:
-    """Deal a table of a few small files out to all cores, ahead of costly work on each row.
+def spread_if_narrow(rows: DataFrame, location: str) -> DataFrame:
+    """Deal the rows read from a location out to all cores if its scan would leave most idle.
 
-    A larger table has enough splits of its own and is returned as it is, without a shuffle.
+    One task reads a whole Parquet row group, so a modest table in a single file would otherwise
+    be worked off by one core. A table of any real size is returned as it is, without a shuffle.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    few_files = folders.count_files(spark, location) < cores
-    if few_files and folders.size_of(spark, location) <= MAX_SPREAD_BYTES:
-        return table.repartition(cores)
-    return table
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = folders.contents(rows.sparkSession, location)
+    is_narrow = files < cores and MIN_SPREAD_BYTES <= size <= MAX_SPREAD_BYTES
+    return rows.repartition(cores) if is_narrow else rows

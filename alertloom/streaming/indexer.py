@@ -9,10 +9,8 @@ from alertloom import folders, schemas
 from alertloom.functions.times import hour_start
 from alertloom.ml.store import ModelStore
 from alertloom.operators.index import current_documents, make_documents
-from alertloom.operators.messages import accepted, decode_records, rejected
 from alertloom.operators.ranking import latest_rows
-from alertloom.operators.reuse import cached
-from alertloom.sinks.append_table import AppendTable
+from alertloom.sinks.append_table import AppendTable, NumberedTable
 from alertloom.sinks.search_cluster import send_documents
 from alertloom.sinks.tables import create_table
 from alertloom.sinks.versioned_table import VersionedTable
@@ -20,12 +18,13 @@ from alertloom.sources.gazetteer import read_gazetteer
 from alertloom.sources.kafka import KafkaTopic
 from alertloom.sources.tables import read_parquet
 from alertloom.streaming.collector import start_publishing
+from alertloom.streaming.intake import good_messages
 from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob
 from alertloom.streaming.state import LiveCounts
 
+# It has the columns of ``index_docs``, so every job and report over the index can read it.
 LIVE_INDEX = (
-    f"partition_no int, offset_no bigint, id string, {schemas.DOCUMENT_FIELDS}, "
-    "place string, located boolean"
+    f"{schemas.INDEX_DOCS}, place string, located boolean, partition_no int, offset_no bigint"
 )
 
 # The bus position is null in a document that the index was loaded with, so any record beats it.
@@ -124,13 +123,12 @@ def upsert_alerts(
         table.replace(table.read().unionByName(loaded, allowMissingColumns=True), "load")
 
     places, classifier = read_gazetteer(spark, gazetteer), ModelStore(spark, models).newest()
-    set_aside = AppendTable(spark, folders.child(quarantine, "records"), schemas.REJECTED_RECORDS)
+    bad_records = folders.child(quarantine, "records")
 
     def merge(batch: DataFrame, label: str) -> None:
-        with cached(decode_records(batch, needs_id=True)) as decoded:
-            set_aside.append(rejected(decoded), label)
-            messages = accepted(decoded).select("id", "created_at", "text", *_SENDING_ORDER)
-            newest = make_documents(latest_rows(messages, ["id"], _SENDING_ORDER), places, classifier)
+        with good_messages(batch, bad_records, label, needs_id=True) as messages:
+            sent = messages.select("id", "created_at", "text", *_SENDING_ORDER)
+            newest = make_documents(latest_rows(sent, ["id"], _SENDING_ORDER), places, classifier)
             table.merge(newest.withColumn("origin", F.lit("inserted")), label)
 
     job = StreamJob(spark, checkpoint, pace)
@@ -166,13 +164,11 @@ def _start_indexing(
     spark = job.spark
     places, classifier = read_gazetteer(spark, gazetteer), ModelStore(spark, models).newest()
     create_table(spark, index, LIVE_INDEX)
-    table = AppendTable(spark, index, LIVE_INDEX)
-    set_aside = AppendTable(spark, quarantine, schemas.REJECTED_RECORDS)
+    table = NumberedTable(spark, index, LIVE_INDEX, "doc_no")
 
     def append(batch: DataFrame, label: str) -> None:
-        with cached(decode_records(batch)) as decoded:
-            set_aside.append(rejected(decoded), label)
-            table.append(make_documents(accepted(decoded), places, classifier), label)
+        with good_messages(batch, quarantine, label) as messages:
+            table.append(make_documents(messages, places, classifier), label)
         added = table.read_batch(label)
         if search_url:
             send_documents(added, search_url)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from alertloom import folders, schemas
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.kafka import KafkaTopic, as_bus_records
-from alertloom.sources.tables import spread_if_small
+from alertloom.sources.tables import spread_if_narrow
+from alertloom.sources.versions import current_parts
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -21,16 +22,21 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A larger capped batch is made of several files, so that several tasks read it.
+MAX_PORTION_RECORDS = 100_000
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How much a stream takes at a time, and how often. It may change between restarts.
+    """How much a stream takes at a time, and how often.
 
     With ``interval_seconds`` a job starts a batch that often until it is stopped; without, it
     works off what has arrived and ends. ``max_records`` caps the records of a batch, and
-    ``max_files`` the files that a batch takes from a folder.
+    ``max_files`` the files that a batch takes from a folder. All may change between restarts,
+    but a job that reads a folder can only have ``max_records`` if it had it at its first start.
     """
 
     max_records: int | None = None
@@ -63,18 +69,22 @@ class StreamJob:
         """The rows of the Parquet files that are at or below a location, or arrive there.
 
         A file stream cannot take part of a file. So a job that first starts with ``max_records``
-        copies the rows into files of at most that many and takes one of those per batch. It
-        keeps to that route for good, as the other would present old rows as new.
+        copies the rows into files of a known size, and takes as many of those per batch as fit.
+        It keeps to that route for good, as the other would present old rows as new.
         """
-        cap = self._pace.max_records
+        if current_parts(self.spark, location):
+            raise ValueError(f"{location} is rewritten in versions, so a stream cannot follow it")
+        cap, per_batch = self._pace.max_records, self._pace.max_files
         route = self.remembered(f"{name}-route", lambda: "portions" if cap else "direct")
         if route == "portions":
+            portion = min(cap or MAX_PORTION_RECORDS, MAX_PORTION_RECORDS)
             portions = folders.child(self._checkpoint, f"{name}-portions")
-            copy = self._files(location, schema, self._pace.max_files).writeStream.format("parquet")
-            self._launch(f"{name}-copy", copy.options(path=portions, maxRecordsPerFile=cap or 0))
-            location = portions
-        rows = self._files(location, schema, 1 if cap else self._pace.max_files)
-        return spread_if_small(rows, location)
+            copy = self._files(location, schema, per_batch).writeStream.format("parquet")
+            self._launch(f"{name}-copy", copy.options(path=portions, maxRecordsPerFile=portion))
+            location, per_batch = portions, cap // portion if cap else per_batch
+        elif cap:
+            raise ValueError("a job that began without max_records cannot take it up on a folder")
+        return spread_if_narrow(self._files(location, schema, per_batch), location)
 
     def start(
         self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -117,8 +127,8 @@ class StreamJob:
             query.stop()
 
     def _files(self, location: str, schema: str, per_batch: int) -> DataFrame:
-        reader = self.spark.readStream.schema(schema)
-        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch).parquet(location)
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        return reader.option("maxFilesPerTrigger", per_batch).parquet(location)
 
     def _launch(self, name: str, writer: DataStreamWriter) -> None:
         interval = self._pace.interval_seconds

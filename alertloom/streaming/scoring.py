@@ -16,13 +16,14 @@ from alertloom.ml.training import count_terms, fit_classifier
 from alertloom.operators.geocoding import locate
 from alertloom.operators.joins import lookup_join
 from alertloom.operators.labels import usable
-from alertloom.operators.messages import accepted, decode_records, read_messages, rejected
+from alertloom.operators.messages import read_messages
 from alertloom.operators.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.console import preview
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.gazetteer import read_gazetteer
 from alertloom.sources.tables import read_parquet
+from alertloom.streaming.intake import good_messages
 from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob, require_same_stream
 
 SCORED_MESSAGES = (
@@ -63,12 +64,10 @@ def train_and_score(
 
     places = read_gazetteer(spark, gazetteer)
     scores = AppendTable(spark, output, SCORED_MESSAGES)
-    set_aside = AppendTable(spark, quarantine, schemas.REJECTED_RECORDS)
 
     def score(batch: DataFrame, label: str) -> None:
-        with cached(decode_records(batch)) as decoded:
-            set_aside.append(rejected(decoded), label)
-            scored = classifier.classify(_with_tweet(locate(accepted(decoded), places)))
+        with good_messages(batch, quarantine, label) as messages:
+            scored = classifier.classify(_with_tweet(locate(messages, places)))
             scores.append(scored.withColumn("prediction", F.col("class_no")), label)
         preview(scores.read_batch(label), _PREVIEW_ROWS)
         log.info("batch %s: model %s, training accuracy %s", label, model_id, training_accuracy)

@@ -33,6 +33,10 @@ class LiveCounts:
         schema = ", ".join([keys, *(f"{name} bigint" for name in [*counters, "alerts"])])
         self._table = VersionedTable(spark, location, schema, self._combine)
 
+    def last_label(self) -> str | None:
+        """The label of the last batch that was counted; None before the first."""
+        return self._table.last_label()
+
     def read(self) -> DataFrame:
         """The counts as of the last batch."""
         return self._table.read()
@@ -45,10 +49,11 @@ class LiveCounts:
         """
         if forget_after:
             rows = rows.withWatermark(self._keys[0], forget_after)
-        # Each row is tracked under its id, and under the id null, which carries the counters.
-        tracked_as = F.explode(F.array_distinct(F.array("id", F.lit(None))))
+        if self._counters:
+            # Each row is also tracked under the id null, whose counters are then the key's.
+            rows = rows.withColumn("id", F.explode(F.array_distinct(F.array("id", F.lit(None)))))
         totals = (F.count_if(name).alias(name) for name in self._counters)
-        tracked = track_keys(rows.withColumn("id", tracked_as), [*self._keys, "id"], *totals)
+        tracked = track_keys(rows, [*self._keys, "id"], *totals)
         new_alert = F.col("is_new") & F.col("id").isNotNull()
         changes = tracked.withColumn("alerts", new_alert.cast("bigint"))
         job.start("counts", changes, self._merge, output_mode="update")

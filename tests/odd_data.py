@@ -249,7 +249,8 @@ def _documents(chance):
 
 
 def _districts():
-    notched = [(-74.01, 40.69), (-73.99, 40.69), (-73.99, 40.72), (-74.001, 40.701), (-74.01, 40.72)]
+    notch = -74.001, 40.701
+    notched = [(-74.01, 40.69), (-73.99, 40.69), (-73.99, 40.72), notch, (-74.01, 40.72)]
     outlines = [
         notched,
         notched[::-1],

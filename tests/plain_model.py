@@ -19,7 +19,8 @@ def bucket_of(term):
     data, state = term.encode(), 42
     for start in range(0, len(data), 4):
         block = data[start : start + 4]
-        state ^= rotated(int.from_bytes(block, "little") * 0xCC9E2D51 & _WORD, 15) * 0x1B873593 & _WORD
+        scrambled = rotated(int.from_bytes(block, "little") * 0xCC9E2D51 & _WORD, 15)
+        state ^= scrambled * 0x1B873593 & _WORD
         if len(block) == 4:
             state = (rotated(state, 13) * 5 + 0xE6546B64) & _WORD
     state ^= len(data)

@@ -102,7 +102,8 @@ def _order(row):
         return isinstance(value[0] if isinstance(value, list) and value else value, float)
 
     values = [row[name] for name in sorted(row)]
-    return [repr(v) for v in values if not is_inexact(v)], [repr(v) for v in values if is_inexact(v)]
+    exact = [repr(value) for value in values if not is_inexact(value)]
+    return exact, [repr(value) for value in values if is_inexact(value)]
 
 
 def _close(a, b):

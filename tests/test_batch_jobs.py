@@ -7,16 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from alertloom import cli, folders, schemas
+from alertloom import folders, schemas
 from alertloom.jobs import archive, index, labels
 from alertloom.operators.index import compact
 from alertloom.operators.ranking import latest_rows
-from alertloom.plans.catalog import QUERIES
 from alertloom.sinks import versioned_table
 from alertloom.sinks.tables import create_table
 from alertloom.sinks.versioned_table import VERSION, VersionedTable
 from alertloom.sources.tables import table_path
-from alertloom.streaming import indexer
 from tests.support import assert_same_rows, run_sql, stated_rows, stored_rows, utc, write_tables
 
 
@@ -51,9 +49,9 @@ def test_a_rerun_replaces_its_tables_and_leaves_the_rest_of_the_folder(spark, od
 
 
 def test_a_backfill_replaces_only_the_days_it_covers(spark, odd_dir, at):
-    def backfill(name, days_by_id):
+    def backfill(name, days):
         post = {"lang": "en", "text": "fire", "fetched_at": utc("2024-04-01")}
-        posts = [{**post, "id": n, "created_at": f"{day}T12:00:00Z"} for n, day in days_by_id.items()]
+        posts = [{**post, "id": n, "created_at": f"{day}T12:00:00Z"} for n, day in days.items()]
         archive_path = table_path(write_tables(at(name), posts=posts), "posts")
         gazetteer = table_path(odd_dir, "gazetteer")
         return archive.backfill_index(spark, archive_path, gazetteer, odd_dir, at("index"))
@@ -61,7 +59,8 @@ def test_a_backfill_replaces_only_the_days_it_covers(spark, odd_dir, at):
     backfill("first", {"a": "2024-03-01", "b": "2024-03-02"})
     documents = backfill("second", {"c": "2024-03-02", "d": "2024-02-30"})
     assert sorted(row.id for row in documents.collect()) == ["a", "c"]
-    assert [row.id for row in spark.read.parquet(at("index", "unreadable_times")).collect()] == ["d"]
+    undated = spark.read.parquet(at("index", "unreadable_times"))
+    assert [row.id for row in undated.collect()] == ["d"]
 
 
 def test_merging_labels_again_or_halfway_changes_nothing(spark, odd_dir, at, stop_midway):
@@ -84,7 +83,8 @@ def test_merging_labels_again_or_halfway_changes_nothing(spark, odd_dir, at, sto
 
 
 def test_a_stopped_rescore_loses_no_document_and_a_rerun_finishes(spark, odd_dir, at, stop_midway):
-    rescore = partial(index.rescore_index, spark, table_path(odd_dir, "index_docs"), odd_dir, at("index"))
+    stored = table_path(odd_dir, "index_docs")
+    rescore = partial(index.rescore_index, spark, stored, odd_dir, at("index"))
     table = index.numbered_index(spark, at("index"))
 
     stop_midway(rescore, "model")
@@ -100,7 +100,9 @@ def test_a_stopped_rescore_loses_no_document_and_a_rerun_finishes(spark, odd_dir
     )
 
 
-def test_a_stopped_compaction_leaves_the_former_index(spark, odd_dir, small_sample_dir, at, stop_midway):
+def test_a_stopped_compaction_leaves_the_former_index(
+    spark, odd_dir, small_sample_dir, at, stop_midway
+):
     def run(data_dir):
         return index.compact_index(spark, table_path(data_dir, "index_docs"), at("index"))
 
@@ -161,27 +163,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_the_command_line_runs_jobs_and_queries(spark, odd_dir, at, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "get_session", lambda name: spark)
-    bus = table_path(odd_dir, "bus_records")
-    cli.main(["land-bus", "--bus", bus, "--output", at("landed"), "--checkpoint", at("checkpoint")])
-    cli.main(["query", "--name", "poll_health", "--data-dir", odd_dir, "--output", at("reports")])
-    cli.main(["queries"])
-
-    assert spark.read.parquet(at("landed")).count() == len(stored_rows(odd_dir, "bus_records"))
-    report = spark.read.parquet(at("reports", "poll_health"))
-    assert_same_rows(report, stated_rows(odd_dir, "poll_health"))
-    assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
-
-
-def test_the_command_line_reads_paces_and_times():
-    def parse(line):
-        return cli.build_parser().parse_args(line.split())
-
-    locations = "--bus b --gazetteer g --models m --index i --quarantine q --checkpoint c"
-    live = parse(f"index-alerts {locations} --max-records 100 --interval-seconds 180")
-    assert (live.job, live.max_records, live.interval_seconds) == (indexer.index_alerts, 100, 180)
-    promotion = parse("retrain-and-promote --training-set t --models m --test-from 2024-03-18")
-    assert promotion.test_from == utc("2024-03-18")

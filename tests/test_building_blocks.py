@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +12,8 @@ from alertloom.operators import components, joins
 from alertloom.operators.ranking import top_rows
 from alertloom.operators.running import with_earlier_max
 from alertloom.plans.catalog import QUERIES
+from alertloom.sinks.append_table import NumberedTable
+from alertloom.sources import tables
 from tests.support import assert_same_rows, frame, physical_plan, settings, stated_rows
 
 NO_AUTOMATIC_HELP = {
@@ -34,7 +37,13 @@ def lookup(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(monkeypatch, skewed, lookup, how):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-    assert_same_rows(joins.salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
+    salted = joins.salted_join(skewed, lookup, ["key"], how)
+    assert_same_rows(salted, skewed.join(lookup, "key", how))
+
+
+def test_a_salted_join_refuses_keys_that_would_hash_differently(skewed, lookup):
+    with pytest.raises(TypeError, match="same types"):
+        joins.salted_join(skewed, lookup.withColumn("key", F.col("key").cast("int")), ["key"])
 
 
 def test_a_salted_join_shares_out_hot_and_null_keys(spark, monkeypatch, skewed, lookup):
@@ -75,6 +84,32 @@ def test_lookups_are_the_same_when_nothing_may_be_broadcast(spark, monkeypatch,
         assert_same_rows(QUERIES[name](spark, odd_dir), stated_rows(odd_dir, name))
 
 
+def test_only_a_modest_table_in_few_files_is_dealt_out(spark, monkeypatch, odd_dir):
+    def is_shuffled():
+        return "Exchange" in physical_plan(tables.read_table(spark, odd_dir, "posts", spread=True))
+
+    assert not is_shuffled()
+    monkeypatch.setattr(tables, "MIN_SPREAD_BYTES", 0)
+    assert is_shuffled()
+    monkeypatch.setattr(tables, "MAX_SPREAD_BYTES", 1)
+    assert not is_shuffled()
+
+
+def test_rows_get_distinct_numbers_that_rise_across_batches_and_runs(spark, at):
+    def open_table():
+        return NumberedTable(spark, at("table"), "number bigint, step int", "number")
+
+    first_run = open_table()
+    for step, size in enumerate([50, 0, 30]):
+        assert first_run.append(spark.range(size).withColumn("step", F.lit(step)), str(step))
+    second_run = open_table()
+    assert not second_run.append(spark.range(30).withColumn("step", F.lit(2)), "2")
+    assert second_run.append(spark.range(9).withColumn("step", F.lit(3)), "3")
+
+    steps = dict(sorted(second_run.read().collect()))
+    assert list(steps.values()) == [0] * 50 + [2] * 30 + [3] * 9
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, skewed):
     top = top_rows(skewed, ["key"], [F.desc("id")], 3)
     assert "3, Partial" in physical_plan(top)
@@ -89,9 +124,13 @@ def test_the_earlier_maximum_is_that_of_one_window(spark, block_bits):
     rows = frame(
         spark,
         "key int, position bigint, value int",
-        ({"key": p % 2, "position": p, "value": chance.randrange(p.bit_length() + 1)} for p in positions),
+        (
+            {"key": at % 2, "position": at, "value": chance.randrange(at.bit_length() + 1)}
+            for at in positions
+        ),
     )
-    earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(
         with_earlier_max(rows, "key", "position", "value", block_bits),
         rows.withColumn("earlier_max", F.max("value").over(earlier)),
@@ -102,9 +141,10 @@ def test_components_span_long_chains_and_hubs_across_many_shares(spark, monkeypa
     chance = random.Random(2)
     nodes = chance.sample(range(-(10**12), 10**12), 700)
     chain, hub, pair, loop = nodes[:400], nodes[400:697], nodes[697:699], nodes[699:]
-    links = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), pair, pair[::-1], loop * 2]
+    links = [*pairwise(chain), *((hub[0], spoke) for spoke in hub), pair, pair[::-1], loop * 2]
     chance.shuffle(links)
-    table = frame(spark, "node_a bigint, node_b bigint", ({"node_a": a, "node_b": b} for a, b in links))
+    rows = ({"node_a": a, "node_b": b} for a, b in links)
+    table = frame(spark, "node_a bigint, node_b bigint", rows)
 
     monkeypatch.setattr(components, "LINKS_PER_SHARE", 60)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):

@@ -36,7 +36,8 @@ def crowded_dir(spark, tmp_path_factory):
         }
         for n in range(60_000)
     ]
-    return write_tables(tmp_path_factory.mktemp("crowded"), index_docs=documents, bus_records=records)
+    folder = tmp_path_factory.mktemp("crowded")
+    return write_tables(folder, index_docs=documents, bus_records=records)
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir", "crowded_dir"])
@@ -53,7 +54,8 @@ def test_distinct_alerts_are_within_five_percent(spark, data_dir):
     estimates = dashboard.approx_distinct_alerts(spark, data_dir).collect()
     assert sorted(row[:2] for row in estimates) == sorted(groups)
     for day, prediction, docs, alerts, spots in estimates:
-        week = [row for ago in range(7) for row in groups.get((day - timedelta(ago), prediction), [])]
+        days = (day - timedelta(ago) for ago in range(7))
+        week = [row for earlier in days for row in groups.get((earlier, prediction), [])]
         points = {(row["lat"], row["lng"]) for row in week} - {(0, 0)}
         true_spots = sum(abs(lat) <= 90 and abs(lng) <= 180 for lat, lng in points)
         true_alerts = len({row["id"] for row in groups[day, prediction]} - {None})
@@ -86,7 +88,9 @@ def test_delay_quantiles_are_delays_near_the_right_position(spark, data_dir):
         FROM (
             SELECT * FROM {bus_records | messages | timed}
             WHERE id IS NOT NULL AND posted IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at, partition_no, offset_no) = 1
+            QUALIFY row_number() OVER (
+                PARTITION BY id ORDER BY sent_at, partition_no, offset_no
+            ) = 1
         )
         GROUP BY ALL""",
     )

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.addresses import address_words
 from alertloom.functions.classes import class_name
-from alertloom.functions.cleaning import clean_text
 from alertloom.functions.geo import geo_point
 from alertloom.functions.json_text import with_sorted_keys
 from alertloom.functions.text import line_count, message_line, normalized, place_line
 from alertloom.functions.times import parse_time, week_start
 from alertloom.ml.features import with_bucket, with_terms
+from alertloom.operators.cleaning import with_clean_text
 from tests.plain_model import bucket_of, stop_words, terms_of
 from tests.support import frame, rows_of, utc
 
@@ -36,7 +36,9 @@ def test_a_post_splits_into_place_and_message(spark):
         "": (0, "", ""),
         None: (0, "", ""),
     }
-    parts = answers(spark, lambda t: F.struct(line_count(t), place_line(t), message_line(t)), expected)
+    parts = answers(
+        spark, lambda t: F.struct(line_count(t), place_line(t), message_line(t)), expected
+    )
     assert {text: tuple(found.values()) for text, found in parts.items()} == expected
 
 
@@ -53,7 +55,8 @@ def test_noise_is_removed_in_order(spark):
         "ETA < 3 min\t \nHTTP://kept": "ETA < 3 min\t \nHTTP://kept",
         "#atención": "ón",
     }
-    assert answers(spark, clean_text, expected) == expected
+    texts = frame(spark, "text string", ({"text": text} for text in expected))
+    assert dict(with_clean_text(texts).collect()) == expected
 
 
 def test_only_real_iso_times_are_read(spark):

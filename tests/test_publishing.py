@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertloom import schemas
+from alertloom.jobs import index
 from alertloom.plans import ingest
 from alertloom.sinks import search_cluster
 from alertloom.sinks.bus import send_records
 from alertloom.sources.kafka import KafkaTopic, as_bus_records
-from alertloom.sources.tables import read_parquet
+from alertloom.sources.tables import read_parquet, table_path
 from alertloom.streaming.indexer import LIVE_INDEX
-from tests.support import assert_same_rows, frame, rows_of, run_sql, stored_rows
+from tests.support import assert_same_rows, frame, run_sql, stored_rows
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -109,11 +110,37 @@ def test_kafka_rows_become_bus_records(spark):
     assert records.dtypes == frame(spark, schemas.BUS_RECORDS, []).dtypes
 
 
-def test_documents_for_a_search_cluster_are_keyed_by_their_record(spark):
-    options = search_cluster.connector_options("https://search.example:9200/alerts")
-    documents = frame(spark, LIVE_INDEX, [{"partition_no": 3, "offset_no": 41, "id": "7"}])
-    [sent] = rows_of(search_cluster.keyed_by_bus_position(documents))
+def test_a_search_url_gives_the_connector_its_options():
+    assert search_cluster.connector_options("https://search.example:9200/alerts") == {
+        "es.nodes": "search.example:9200",
+        "es.net.ssl": "true",
+        "es.resource": "alerts",
+        "es.mapping.id": "doc_no",
+    }
+    with pytest.raises(ValueError, match="index"):
+        search_cluster.connector_options("https://search.example:9200")
+
+
+def test_every_field_of_a_search_document_has_a_type_and_is_in_the_live_index(spark):
+    assert list(search_cluster.FIELD_TYPES) == schemas.column_names(schemas.INDEX_DOCS)
+    assert set(search_cluster.FIELD_TYPES) < set(schemas.column_names(LIVE_INDEX))
+
+
+def test_bulk_requests_pair_each_document_with_its_key(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(search_cluster, "DOCUMENTS_PER_REQUEST", 100)
+    export = tmp_path / "export"
+    index.export_index(spark, table_path(odd_dir, "index_docs"), str(export))
+
+    sent = []
+    for request in export.glob("requests/part-*"):
+        *lines, after_last = request.read_text(encoding="utf-8").split("\n")
+        assert after_last == "" and len(lines) <= 200
+        for action, source in zip(lines[::2], lines[1::2], strict=True):
+            sent.append(json.loads(source)["doc_no"])
+            assert json.loads(action) == {"index": {"_id": str(sent[-1])}}
 
-    assert (options["es.nodes"], options["es.resource"]) == ("search.example:9200", "alerts")
-    assert sent.pop(options["es.mapping.id"]) == "3-41"
-    assert sent.keys() == search_cluster.INDEX_MAPPING["mappings"]["properties"].keys()
+    refused = [row.doc_no for row in spark.read.parquet(str(export / "refused")).collect()]
+    stored = [row["doc_no"] for row in stored_rows(odd_dir, "index_docs")]
+    assert refused and sorted(sent + refused) == sorted(stored)
+    [mapping] = export.glob("mapping/part-*")
+    assert json.loads(mapping.read_text())["mappings"]["properties"]["geo"] == {"type": "geo_point"}

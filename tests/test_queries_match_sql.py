@@ -4,6 +4,7 @@ import pytest
 
 from alertloom.plans.catalog import QUERIES
 from alertloom.plans.statements import has_statement
+from alertloom.sources import tables
 from tests.support import assert_same_rows, physical_plan, stated_rows
 
 STATED = [name for name in QUERIES if has_statement(name)]
@@ -11,7 +12,9 @@ STATED = [name for name in QUERIES if has_statement(name)]
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
-def test_query_matches_its_statement(spark, request, data, name):
+def test_query_matches_its_statement(spark, request, monkeypatch, data, name):
+    # Even these small tables are dealt out, so that a key's rows start in different tasks.
+    monkeypatch.setattr(tables, "MIN_SPREAD_BYTES", 0)
     data_dir = request.getfixturevalue(data)
     result, expected = QUERIES[name](spark, data_dir), stated_rows(data_dir, name)
 

@@ -15,7 +15,7 @@ from alertloom.ml.store import ModelStore
 from alertloom.sinks import versioned_table
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sources.tables import table_path
-from alertloom.streaming import collector, episodes, indexer, live_views, scoring
+from alertloom.streaming import collector, episodes, indexer, live_views, runner, scoring
 from alertloom.streaming.runner import Pace
 from tests.support import arrow_table, assert_same_rows, run_sql, stated_rows, stored_rows, utc
 
@@ -90,8 +90,9 @@ def test_the_chain_from_responses_to_counts_resumes_in_every_stage(
 
     counts = indexer.dashboard_counts(spark, at("counts"))
     assert_matches_statement(counts, odd_dir, "collect_to_dashboard")
+    set_aside = spark.read.parquet(at("quarantine", "responses"))
     assert_same_rows(
-        spark.read.parquet(at("quarantine", "responses")).select("response_id", "http_status", "body"),
+        set_aside.select("response_id", "http_status", "body"),
         run_sql(
             odd_dir,
             """SELECT response_id, http_status, body FROM {search_responses | answered}
@@ -120,8 +121,9 @@ def test_indexing_puts_each_record_in_the_index_or_the_quarantine_once(
 
 def test_upserts_do_not_depend_on_order_and_survive_a_replay(spark, odd_dir, at, run_with_stops):
     def upsert(checkpoint="checkpoint"):
-        inputs = table_path(odd_dir, "index_docs"), at("bus_records"), table_path(odd_dir, "gazetteer")
-        indexer.upsert_alerts(spark, *inputs, odd_dir, at("index"), at("quarantine"), at(checkpoint))
+        stored, gazetteer = table_path(odd_dir, "index_docs"), table_path(odd_dir, "gazetteer")
+        outputs = at("index"), at("quarantine"), at(checkpoint)
+        indexer.upsert_alerts(spark, stored, at("bus_records"), gazetteer, odd_dir, *outputs)
 
     index = indexer.keyed_index(spark, at("index"))
     run_with_stops(upsert, "bus_records")
@@ -145,7 +147,8 @@ def test_hourly_counts_and_late_records_are_exact(spark, odd_dir, at, run_with_s
 
     counts = live_views.hourly_counts(spark, at("counts"))
     assert_matches_statement(counts, odd_dir, "stream_hourly_class_counts")
-    assert spark.read.parquet(at("late")).count() == sum(row.late for row in counts.read().collect())
+    counted_late = sum(row.late for row in counts.read().collect())
+    assert spark.read.parquet(at("late")).count() == counted_late
 
 
 def test_the_sliding_heatmap_is_exact_and_never_counted_twice(spark, odd_dir, at, run_with_stops):
@@ -218,7 +221,8 @@ def test_batches_keep_to_the_cap_which_may_change_between_runs(spark, odd_dir, a
     deliver(at("bus"), "bus_records", records[:250])
     with caplog.at_level(logging.INFO, "alertloom"):
         collector.land_bus(spark, *locations, Pace(max_records=100)).wait()
-    assert sorted(entry.args[1] for entry in caplog.records if "landed" in entry.msg) == [50, 100, 100]
+    sizes = [entry.args[1] for entry in caplog.records if "landed" in entry.msg]
+    assert sorted(sizes) == [50, 100, 100]
 
     for rest in ([], records[250:]):
         deliver(at("bus"), "bus_records", rest)
@@ -226,12 +230,28 @@ def test_batches_keep_to_the_cap_which_may_change_between_runs(spark, odd_dir, a
     assert_same_rows(AppendTable(spark, at("landed"), schemas.BUS_RECORDS).read(), records)
 
 
+def test_a_large_capped_batch_is_made_of_several_files(spark, odd_dir, at, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_PORTION_RECORDS", 25)
+    deliver(at("bus"), "bus_records", stored_rows(odd_dir, "bus_records")[:250])
+    collector.land_bus(spark, at("bus"), at("landed"), at("checkpoint"), Pace(max_records=110))
+    sizes = spark.read.parquet(at("landed")).groupBy("batch").count().collect()
+    assert sorted(size for _, size in sizes) == [50, 100, 100]
+
+
+def test_a_cap_that_could_not_be_kept_is_refused(spark, odd_dir, at):
+    locations = table_path(odd_dir, "bus_records"), at("landed"), at("checkpoint")
+    collector.land_bus(spark, *locations)
+    with pytest.raises(ValueError, match="max_records"):
+        collector.land_bus(spark, *locations, Pace(max_records=100))
+
+
 def test_counts_can_close_hours_that_lie_far_back(spark, odd_dir, at):
     noon = utc("2024-03-01T12:00:00")
     locations = at("bus"), odd_dir, at("counts"), at("late"), at("checkpoint")
     for offset, days in enumerate([(0, 9, 10), (0, 9)]):
         times = [noon + timedelta(days=day) for day in days]
-        deliver(at("bus"), "bus_records", [record(offset, t, created_at=t.isoformat()) for t in times])
+        records = [record(offset, time, created_at=time.isoformat()) for time in times]
+        deliver(at("bus"), "bus_records", records)
         live_views.count_classes_hourly(spark, *locations, forget_after="7 days")
 
     counts = live_views.hourly_counts(spark, at("counts")).read().orderBy("hour_start")

@@ -75,7 +75,8 @@ def test_the_training_job_scores_every_usable_record_with_the_model_it_saved(
     records = stated_rows(sample_dir, "read_label_files")
     good = [row for row in records if row["tweet"] is not None and row["sentiment"] in range(4)]
     assert_same_rows([{name: row[name] for name in good[0]} for row in scored], good)
-    assert spark.read.parquet(at("quarantine", "unusable_labels")).count() == len(records) - len(good)
+    set_aside = spark.read.parquet(at("quarantine", "unusable_labels"))
+    assert set_aside.count() == len(records) - len(good)
     assert "only showing top 10 rows" in capsys.readouterr().out
 
     saved = ModelStore(spark, at("models")).newest()
@@ -139,23 +140,39 @@ def test_the_balanced_fit_reaches_the_exact_minimum(spark, tmp_path):
 
 
 def test_a_fit_that_is_cut_short_says_so(spark):
-    counted = count_terms(frame(spark, schemas.LABELS, made_up_labels(50))).selectExpr("*", "0 fold")
-    sizes = penalized.class_sizes(counted, folds=1)
-    [fit] = penalized.fit_penalized(counted, sizes, [penalized.Setting(0.01)], 1e-6, max_iterations=2)
+    labelled = frame(spark, schemas.LABELS, made_up_labels(50))
+    counted = count_terms(labelled).selectExpr("*", "0 AS fold")
+    sizes, setting = penalized.class_sizes(counted, folds=1), penalized.Setting(0.01)
+    [fit] = penalized.fit_penalized(counted, sizes, [setting], 1e-6, max_iterations=2)
     assert (fit.iterations, fit.converged) == (2, False)
 
 
+def test_adding_up_gradients_in_a_tree_gives_the_same_steps(spark, monkeypatch):
+    def weights_after_two_steps(tasks):
+        labelled = frame(spark, schemas.LABELS, made_up_labels(50)).repartition(tasks)
+        counted = count_terms(labelled).selectExpr("*", "0 AS fold")
+        sizes, setting = penalized.class_sizes(counted, folds=1), penalized.Setting(0.01)
+        [fit] = penalized.fit_penalized(counted, sizes, [setting], 1e-6, max_iterations=2)
+        return fit.classifier.weights
+
+    monkeypatch.setattr(penalized, "SUMS_PER_TASK", 2)
+    in_a_tree, in_one_task = weights_after_two_steps(7), weights_after_two_steps(1)
+    assert in_one_task.any()
+    assert np.allclose(in_a_tree, in_one_task, rtol=1e-9, atol=1e-12)
+
+
 def test_tuning_reports_the_losses_at_the_exact_minima(spark, tmp_path):
     rows = made_up_labels(300)
     undated = {"columnid": "undated", "created_at": "n/a", "tweet": "fire", "sentiment": 1}
-    report = training.tune_regularization(spark, write_tables(tmp_path, training_set=[*rows, undated]))
-    report = rows_of(report)
+    data_dir = write_tables(tmp_path, training_set=[*rows, undated])
+    report = rows_of(training.tune_regularization(spark, data_dir))
 
     assert len(report) == 9
     for line in report:
         own = [row for row in rows if int(row["created_at"][8:10]) % 3 == line["fold"]]
         other = [row for row in rows if row not in own]
-        fitted, tested = plain_model.tfidf_matrices(*([r["tweet"] for r in s] for s in (other, own)))
+        texts = ([row["tweet"] for row in side] for side in (other, own))
+        fitted, tested = plain_model.tfidf_matrices(*texts)
         labels, weights = [row["sentiment"] for row in other], np.full(len(other), 1 / len(other))
         chances = plain_model.newton_fit(fitted, labels, weights, float(line["penalty"]))(tested)
         of_label = chances[range(len(own)), [row["sentiment"] for row in own]]
@@ -231,7 +248,8 @@ def test_a_candidate_goes_into_service_only_if_it_is_better(spark, odd_dir, tmp_
 def test_a_save_that_stops_halfway_leaves_the_former_model_in_service(
     spark, odd_dir, at, monkeypatch
 ):
-    store, (former, *_, newer) = ModelStore(spark, at("models")), map(ModelStore(spark, odd_dir).load, (2, 9))
+    former, newer = map(ModelStore(spark, odd_dir).load, (2, 9))
+    store = ModelStore(spark, at("models"))
     store.add(former)
     append = ModelStore._append
 
@@ -265,7 +283,8 @@ def test_a_freshly_trained_model_agrees_with_the_labels_of_live_posts(spark, sam
 
     labels = grouped(run_sql(sample_dir, "FROM {training_set | usable} WHERE id NOT NULL"), "id")
     known = [row for row in scored.collect() if row.id in labels]
-    assert fmean(any(row.prediction == label["sentiment"] for label in labels[row.id]) for row in known) >= 0.7
+    agrees = (row.prediction in {label["sentiment"] for label in labels[row.id]} for row in known)
+    assert fmean(agrees) >= 0.7
 
 
 def test_subtypes_recover_the_kinds_of_crime(spark, sample_dir):
