@@ -93,9 +93,8 @@ def rescore_index(spark: SparkSession, documents: str, models: str, index: str)
     if table.last_label() is None:
         table.replace(stored, "load")
 
-    store = ModelStore(spark, models)
-    model_id = store.newest_id()
-    scored = store.load(model_id).classify(table.read().withColumnRenamed("prediction", "before"))
+    model_id, classifier = ModelStore(spark, models).in_service()
+    scored = classifier.classify(table.read().withColumnRenamed("prediction", "before"))
     changed = with_costly_column(scored, "prediction", F.col("prediction")).where(
         F.col("prediction") != F.col("before")
     )

@@ -79,12 +79,12 @@ def retrain_and_promote(
     ``decisions``, both below ``models``. Returns both models' classes for the test rows.
     """
     service = ModelStore(spark, models)
-    saved_id = service.newest_id()
+    saved_id, saved = service.in_service()
     is_test = F.coalesce(parse_time(F.col("created_at")) >= test_from, F.lit(False))
     labelled = _read_usable(spark, training_set).withColumn("is_test", is_test)
     with cached(count_terms(labelled, "columnid", "is_test")) as counted:
         candidate = fit_classifier(counted.where(~F.col("is_test")))
-        tested = service.load(saved_id).score(counted.where("is_test"), "saved_class")
+        tested = saved.score(counted.where("is_test"), "saved_class")
         tested = candidate.score(tested, "candidate_class")
         tested = materialize(tested.drop("is_test", "probability", TERM_COUNTS))
 

@@ -1,6 +1,7 @@
 """A fitted classifier, and scoring messages with it."""
 
 from dataclasses import astuple, dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -60,21 +61,20 @@ class Classifier:
         self, counted: DataFrame, class_no: str = "class_no", probability: str = "probability"
     ) -> DataFrame:
         """Add the class number, the lowest on ties, and the probabilities to term counts."""
-        model = self._as_mllib_model(counted.sparkSession)
-        model.setFeaturesCol(TERM_COUNTS).setRawPredictionCol("_scores")
-        model.setProbabilityCol("_probability").setPredictionCol("_class_no")
         results = {
             probability: vector_to_array("_probability"),
             class_no: F.col("_class_no").cast("int"),
         }
-        scored = model.transform(counted).withColumns(results)
+        scored = self._mllib_model.transform(counted).withColumns(results)
         return scored.drop("_scores", "_probability", "_class_no")
 
-    def _as_mllib_model(self, spark: SparkSession) -> LogisticRegressionModel:
+    @cached_property
+    def _mllib_model(self) -> LogisticRegressionModel:
         """An MLlib model with the IDF folded in; only its JVM class can be built from numbers.
 
         The matrix is dense because MLlib walks every column of a sparse one for each message.
         """
+        spark = SparkSession.active()
         folded = self.weights * self.idf[:, None]
         coefficients = DenseMatrix(len(CLASS_NAMES), BUCKETS, folded.ravel())
         model = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
@@ -84,4 +84,10 @@ class Classifier:
             len(CLASS_NAMES),
             True,
         )
-        return LogisticRegressionModel(model)
+        return (
+            LogisticRegressionModel(model)
+            .setFeaturesCol(TERM_COUNTS)
+            .setRawPredictionCol("_scores")
+            .setProbabilityCol("_probability")
+            .setPredictionCol("_class_no")
+        )

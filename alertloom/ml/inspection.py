@@ -22,11 +22,10 @@ _MAX_WEIGHTS_BYTES = BUCKETS * 100
 
 def score_documents(documents: DataFrame, store: ModelStore) -> DataFrame:
     """Each document's probabilities and class by the model in service, with that model's id."""
-    model_id = store.newest_id()
+    model_id, classifier = store.in_service()
     probability = F.transform("probability", lambda p: F.when(p < _NEGLIGIBLE, 0.0).otherwise(p))
     return (
-        store.load(model_id)
-        .classify(documents)
+        classifier.classify(documents)
         .withColumns({"model_id": F.lit(model_id).cast("bigint"), "probability": probability})
         .select("doc_no", "model_id", "probability", "class_no", "prediction")
     )
@@ -66,8 +65,8 @@ def leading_terms(documents: DataFrame, store: ModelStore) -> DataFrame:
 
     A document's terms stay in its task, so only one row per document is shuffled.
     """
-    model_id = store.newest_id()
-    scored = store.load(model_id).score(with_terms(documents.select("doc_no", "tweet")))
+    model_id, classifier = store.in_service()
+    scored = classifier.score(with_terms(documents.select("doc_no", "tweet")))
     terms = with_bucket(one_row_per_distinct(scored, "terms", "term", "doc_no", "class_no"))
     weights = (
         store.weights()

@@ -27,6 +27,7 @@ from alertloom.ml.log_loss import (
     pack_blocks,
     sum_over_blocks,
 )
+from alertloom.ml.parallel import in_large_tasks
 from alertloom.operators.reuse import cached
 
 MAX_ITERATIONS = 500
@@ -74,7 +75,7 @@ def fit_penalized(
     """One fit per setting, from cached term counts with a ``fold`` and their ``class_sizes``."""
     used, doc_freq = _document_frequencies(counted, folds=len(sizes))
     objectives = [_Objective(setting, sizes, used, doc_freq) for setting in settings]
-    messages = counted.select(
+    messages = in_large_tasks(counted, int(sizes.sum()) * len(settings)).select(
         "fold",
         "sentiment",
         sparse_indices(TERM_COUNTS).alias("buckets"),

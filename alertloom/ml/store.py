@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
@@ -42,29 +42,23 @@ class ModelStore:
         """The ids of the saved models, oldest first."""
         return sorted(row.model_id for row in self.versions().select("model_id").collect())
 
-    def newest_id(self) -> int:
-        """The id of the model in service."""
-        newest = self.versions().select("model_id").orderBy(F.desc("model_id")).first()
-        if newest is None:
+    def in_service(self) -> tuple[int, Classifier]:
+        """The newest model with its id."""
+        version = self._intercepts().orderBy(F.desc("model_id")).first()
+        if version is None:
             raise LookupError(f"no model is saved at {self._location}")
-        return newest.model_id
+        return version.model_id, self._classifier(version)
 
     def newest(self) -> Classifier:
         """The model in service."""
-        return self.load(self.newest_id())
+        return self.in_service()[1]
 
     def load(self, model_id: int) -> Classifier:
-        """One model, which has at most one row for each hash bucket."""
-        this_model = F.col("model_id") == model_id
-        intercepts = self.versions().where(this_model).select(*INTERCEPT_COLUMNS).first()
-        if intercepts is None:
+        """The model with that id."""
+        version = self._intercepts().where(F.col("model_id") == model_id).first()
+        if version is None:
             raise LookupError(f"no model {model_id} is saved at {self._location}")
-        stored = self.weights().where(this_model).toArrow()
-        buckets = stored["bucket_no"].to_numpy()
-        idf, weights = np.zeros(BUCKETS), np.zeros((BUCKETS, len(WEIGHT_COLUMNS)))
-        idf[buckets] = stored["idf"].to_numpy()
-        weights[buckets] = np.column_stack([stored[name].to_numpy() for name in WEIGHT_COLUMNS])
-        return Classifier(np.array(intercepts), idf, weights)
+        return self._classifier(version)
 
     def with_models(
         self,
@@ -117,6 +111,19 @@ class ModelStore:
         self.weights().write.parquet(table_path(location, "model_weights"))
         self.versions().write.parquet(table_path(location, "saved_models"))
 
+    def _intercepts(self) -> DataFrame:
+        return self.versions().select("model_id", *INTERCEPT_COLUMNS)
+
+    def _classifier(self, version: Row) -> Classifier:
+        """Fetch one model's weights, which are at most one row for each hash bucket."""
+        model_id, *intercepts = version
+        stored = self.weights().where(F.col("model_id") == model_id).toArrow()
+        buckets = stored["bucket_no"].to_numpy()
+        idf, weights = np.zeros(BUCKETS), np.zeros((BUCKETS, len(WEIGHT_COLUMNS)))
+        idf[buckets] = stored["idf"].to_numpy()
+        weights[buckets] = np.column_stack([stored[name].to_numpy() for name in WEIGHT_COLUMNS])
+        return Classifier(np.array(intercepts), idf, weights)
+
     def _read(self, name: str) -> DataFrame:
         if not folders.exists(self._spark, table_path(self._location, name)):
             return empty_table(self._spark, schemas.TABLES[name])

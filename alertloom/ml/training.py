@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from alertloom.ml.classifier import Classifier
 from alertloom.ml.features import TERM_COUNTS, term_stages, with_terms
+from alertloom.ml.parallel import in_large_tasks
 from alertloom.ml.vocabulary import idf_estimator
 
 # The standard model has no penalty; stopping early is what keeps it from overfitting.
@@ -34,10 +35,11 @@ def load_pipeline(location: str) -> Classifier:
 
 
 def _fit_stages(counted: DataFrame) -> list:
-    if counted.isEmpty():
+    size = counted.count()
+    if not size:
         raise ValueError("there is no usable label to learn from")
     regression = LogisticRegression(
         labelCol="sentiment", family="multinomial", maxIter=MAX_ITERATIONS
     )
-    examples = counted.select("sentiment", TERM_COUNTS)
+    examples = in_large_tasks(counted.select("sentiment", TERM_COUNTS), size)
     return Pipeline(stages=[idf_estimator(), regression]).fit(examples).stages
