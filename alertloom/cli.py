@@ -15,7 +15,7 @@ from alertloom.plans.catalog import QUERIES
 from alertloom.session import get_session
 from alertloom.sinks.console import preview
 from alertloom.sinks.tables import write_table
-from alertloom.streaming import collector, episodes, indexer, live_views, scoring
+from alertloom.streaming import collector, episodes, indexer, live_views, notifications, scoring
 from alertloom.streaming.runner import Pace, StreamJob
 
 
@@ -34,6 +34,7 @@ def query(
 
 JOBS = (
     collector.publish_responses,
+    collector.clean_bus,
     collector.land_bus,
     collector.deduplicate_messages,
     indexer.index_alerts,
@@ -43,6 +44,7 @@ JOBS = (
     live_views.slide_heatmap,
     live_views.mark_latest_per_place,
     episodes.follow_episodes,
+    notifications.notify_saved_searches,
     scoring.train_and_score,
     scoring.score_with_model_in_service,
     scoring.watch_accuracy,
@@ -73,6 +75,7 @@ OPTION_HELP = {
     "account": "the account whose posts are sent",
     "bus": "the message bus: a folder, or kafka://host:port/topic",
     "checkpoint": "the job's own folder for its progress; name it again to resume",
+    "cleaned_bus": "the bus for cleaned posts: a folder, or kafka://host:port/topic",
     "compacted": "the versioned table of the compacted index",
     "counts": "the table of counts that the job keeps current",
     "data_dir": "a folder with the standard tables as NAME.parquet",
@@ -82,6 +85,7 @@ OPTION_HELP = {
     "figures": "the table of accuracy figures that the job keeps current",
     "folder": "a folder that does not exist yet",
     "forget_after": "close counts this far behind the newest, such as '7 days', to bound the state",
+    "free_form": "also resolve reworded and misspelt places, not only exact names",
     "gazetteer": "the table of place names and coordinates",
     "index": "the table of search documents",
     "interval_seconds": "start a batch this often and keep running",
@@ -91,12 +95,14 @@ OPTION_HELP = {
     "late_after_seconds": "a record is late if it was sent longer than this after its post",
     "late_records": "the side table for late records",
     "location": "the folder of a model in MLlib's own format",
+    "markers": "the table of map markers that the job keeps current",
     "max_files": "the most files that a batch takes from a folder",
     "max_records": "the most records in a batch",
     "max_zoom": "the finest zoom level",
     "merged": "the versioned table of the merged training set",
     "models": "the folder of saved models; the newest is in service",
     "name": "the name of a query, as the command 'queries' lists it",
+    "notifications": "the table that gets a row for each search and post that meets it",
     "output": "the folder to write to",
     "penalty": "the strength of the L2 penalty",
     "posts": "the archive of scraped posts",
@@ -105,6 +111,7 @@ OPTION_HELP = {
     "responses": "a folder in which Parquet files of search responses arrive",
     "rows": "how many rows to show",
     "search_url": "also send the documents to http[s]://host:port/index",
+    "searches": "the table of saved searches",
     "step": "how far apart the windows start",
     "table": "the location of the table",
     "test_from": "labels from this ISO time on judge the candidate; UTC unless it has an offset",
@@ -151,12 +158,15 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for name, parameter in inspect.signature(target).parameters.items():
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+        flag = "--" + name.replace("_", "-")
         if kind is Pace:
             _add_options(command.add_argument_group("pace", _description(Pace)), Pace)
+        elif kind is bool:
+            command.add_argument(flag, action="store_true", help=OPTION_HELP[name])
         elif kind is not SparkSession:
             has_default = parameter.default not in (parameter.empty, None)
             command.add_argument(
-                "--" + name.replace("_", "-"),
+                flag,
                 type=_instant if kind is datetime else kind,
                 required=parameter.default is parameter.empty,
                 default=parameter.default,

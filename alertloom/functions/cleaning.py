@@ -63,7 +63,12 @@ def cleaning_outcome(text: Column, lang: Column) -> Column:
 
 def is_kept(text: Column, lang: Column) -> Column:
     """Whether no rule drops a post, as a conjunction that reaches the table scan."""
-    return (lang == "en") & ~text.rlike(_RETWEET) & ~text.rlike(_SCREEN_NAME_ONLY)
+    return (lang == "en") & is_original(text)
+
+
+def is_original(text: Column) -> Column:
+    """Whether a text is neither a retweet nor a bare screen name."""
+    return ~text.rlike(_RETWEET) & ~text.rlike(_SCREEN_NAME_ONLY)
 
 
 def is_tagged(text: Column) -> Column:

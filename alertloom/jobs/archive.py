@@ -10,7 +10,7 @@ from alertloom.functions.times import parse_time, utc_date
 from alertloom.ml.store import ModelStore
 from alertloom.operators.cleaning import clean
 from alertloom.operators.index import make_documents
-from alertloom.operators.messages import decode_records, encode_posts, rejected
+from alertloom.operators.messages import decode_records, encode_messages, rejected
 from alertloom.operators.posts import latest_fetches
 from alertloom.operators.reuse import cached
 from alertloom.sinks.bus import DEFAULT_TOPIC, send_records
@@ -31,19 +31,26 @@ def replay_account(
 ) -> None:
     """Send the latest fetch of each of an account's archived posts to the bus."""
     own_posts = read_parquet(spark, posts, schemas.POSTS).where(F.col("author") == account)
-    payloads = encode_posts(latest_fetches(own_posts, "created_at", "text"))
+    latest = latest_fetches(own_posts, "created_at", "text")
+    payloads = encode_messages(latest.withColumnRenamed("fetched_at", "sent_at"))
     send_records(payloads, bus, f"replay-{uuid.uuid4().hex}", topic)
 
 
 def backfill_index(
-    spark: SparkSession, posts: str, gazetteer: str, models: str, index: str
+    spark: SparkSession,
+    posts: str,
+    gazetteer: str,
+    models: str,
+    index: str,
+    free_form: bool = False,
 ) -> DataFrame:
     """Index the cleaned archive as the table ``documents``, divided by day of posting.
 
     Only the days that the archive covers are replaced. Posts whose time cannot be read have no
     day and go to the table ``unreadable_times``.
     """
-    places, classifier = read_gazetteer(spark, gazetteer), ModelStore(spark, models).newest()
+    places = read_gazetteer(spark, gazetteer, free_form)
+    classifier = ModelStore(spark, models).newest()
     latest = latest_fetches(read_parquet(spark, posts, schemas.POSTS), "lang", "created_at", "text")
     dated = clean(latest).select(
         "id",

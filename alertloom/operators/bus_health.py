@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.text import message_line
-from alertloom.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date
+from alertloom.functions.times import DAY, HOUR, MINUTE, period_no, seconds_between, utc_date
 from alertloom.operators.messages import read_messages, read_timed_messages
 from alertloom.operators.reuse import materialize
 from alertloom.operators.running import with_earlier_max
@@ -26,6 +26,26 @@ def offset_account(records: DataFrame) -> DataFrame:
     )
 
 
+def daily_load(records: DataFrame, interval_seconds: int = 3 * MINUTE) -> DataFrame:
+    """Per day, its records and its busiest interval, which a stream's batch cap must allow for.
+
+    Of equally busy intervals the first is named. An interval counts for the day it starts in.
+    """
+    start = F.timestamp_seconds(period_no(F.col("sent_at"), interval_seconds) * interval_seconds)
+    count = F.col("count")
+    return (
+        records.groupBy(start.alias("start"))
+        .count()
+        .groupBy(utc_date(F.col("start")).alias("sent_day"))
+        .agg(
+            F.sum(count).alias("record_count"),
+            F.count("*").alias("busy_intervals"),
+            F.min_by("start", F.struct(-count, "start")).alias("peak_start"),
+            F.max(count).alias("peak_records"),
+        )
+    )
+
+
 def lag_bands(records: DataFrame) -> DataFrame:
     """Per partition, how far records lie behind the newest post that came before them."""
     times = materialize(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from alertloom.functions.text import normalized, place_line
 from alertloom.functions.times import MINUTE, period_no, seconds_between
 from alertloom.operators.joins import salted_join
-from alertloom.operators.reuse import with_costly_column
+from alertloom.operators.reuse import materialize, with_costly_column
 
 LONGEST_PAUSE_SECONDS = 30 * MINUTE
 
@@ -23,18 +23,49 @@ def slot_of(time: Column) -> Column:
     return period_no(time, LONGEST_PAUSE_SECONDS)
 
 
-def sightings_in(messages: DataFrame) -> DataFrame:
+def sightings_in(messages: DataFrame, *kept: str) -> DataFrame:
     """The distinct places, times and ids of the timed messages that have a place line and an id."""
     placed = with_costly_column(messages, "place", normalized(place_line(F.col("text"))))
     return (
         placed.where((F.col("place") != "") & F.col("id").isNotNull())
-        .select("place", slot_of(F.col("created_at")).alias("slot"), "created_at", "id")
+        .select("place", slot_of(F.col("created_at")).alias("slot"), "created_at", "id", *kept)
         .distinct()
     )
 
 
 def find_episodes(sightings: DataFrame) -> DataFrame:
     """The start, end and distinct ids of each episode in the sightings."""
+    return (
+        with_episode_start(sightings)
+        .groupBy("place", "started_at")
+        .agg(F.max("created_at").alias("ended_at"), F.count_distinct("id").alias("alerts"))
+    )
+
+
+def first_reporters(timed_posts: DataFrame) -> DataFrame:
+    """Per account the ``episodes`` it posted in, how many it ``led``, and its mean lag in the rest.
+
+    Accounts that post in the same first instant all lead. Posts without an account still count
+    for where an episode starts.
+    """
+    sightings = materialize(sightings_in(timed_posts, "author"))
+    lag = seconds_between(F.col("started_at"), F.col("joined_at"))
+    return (
+        with_episode_start(sightings)
+        .where(F.col("author").isNotNull())
+        .groupBy("place", "started_at", "author")
+        .agg(F.min("created_at").alias("joined_at"))
+        .groupBy("author")
+        .agg(
+            F.count("*").alias("episodes"),
+            F.count_if(lag == 0).alias("led"),
+            F.avg(F.when(lag > 0, lag)).alias("mean_lag_seconds"),
+        )
+    )
+
+
+def with_episode_start(sightings: DataFrame) -> DataFrame:
+    """Add ``started_at``, the start of each sighting's episode. The sightings are read twice."""
     in_order = Window.partitionBy("place").orderBy("slot")
     pause = seconds_between(F.lag("last").over(in_order), F.col("first"))
     own_start = F.when(pause.isNull() | (pause > LONGEST_PAUSE_SECONDS), F.col("first"))
@@ -48,11 +79,8 @@ def find_episodes(sightings: DataFrame) -> DataFrame:
         .withColumn("own_start", own_start)
         .select("place", "slot", "sightings", F.max("own_start").over(in_order).alias("started_at"))
     )
-    return (
-        salted_join(sightings, slots, ["place", "slot"], rows_per_key="sightings")
-        .groupBy("place", "started_at")
-        .agg(F.max("created_at").alias("ended_at"), F.count_distinct("id").alias("alerts"))
-    )
+    started = salted_join(sightings, slots, ["place", "slot"], rows_per_key="sightings")
+    return started.drop("sightings")
 
 
 def slots_of(episodes: DataFrame) -> DataFrame:

@@ -1,93 +1,106 @@
 """Resolving freely worded places: house numbers, reversed crossings, added city names, typos."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alertloom.functions.addresses import address_words, reversed_crossing
-from alertloom.functions.text import normalized, place_line
+from alertloom.functions.addresses import CROSSING, address_words, reversed_crossing
+from alertloom.functions.geo import meters_between
 from alertloom.operators.geocoding import Gazetteer, find_names_within
-from alertloom.operators.joins import salted_join
+from alertloom.operators.joins import lookup_join
 from alertloom.operators.reuse import materialize
 from alertloom.operators.spelling import closest_names
 
-# From the surest to the loosest.
-METHODS = ("exact", "reworded", "contained", "misspelt")
+# From the surest to the loosest. 'street' knows no more than the street, and takes its middle.
+METHODS = ("exact", "reworded", "contained", "misspelt", "street")
+UNRESOLVED = "unresolved"
 
 # A typo is only assumed in a name with at least this many letters for each edit.
 _LETTERS_PER_EDIT = 6
 
+_CLAUSE_END = r"[,:;(|]|\. | - "
 
-def locate_free_form(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Each post's place line with the entry it most likely means and the ``method`` that found it.
 
-    The work is done once per distinct line. A line that no method resolves, or a post without
-    one, has the method 'unresolved' and the point (0, 0).
+class FreeFormGazetteer(Gazetteer):
+    """A gazetteer that also finds the entry which an inexact place line most likely means.
+
+    The work is done once per distinct line, so it takes tables and single batches of a stream.
     """
-    placed = posts.select("id", "fetched_at", place_line(F.col("text")).alias("place"))
-    placed = placed.withColumn("line", normalized(F.col("place")))
-    resolved = resolve_lines(placed.groupBy("line").count(), gazetteer)
-    return salted_join(placed, resolved, ["line"], rows_per_key="count").select(
-        "id",
-        "fetched_at",
-        "place",
-        F.coalesce("method", F.lit("unresolved")).alias("method"),
-        F.col("entry").isNotNull().alias("located"),
-        "entry.place_id",
-        "entry.place_name",
-        F.coalesce("entry.lat", F.lit(0.0)).alias("lat"),
-        F.coalesce("entry.lng", F.lit(0.0)).alias("lng"),
-    )
 
+    # A crossing is filed under two names.
+    _ENTRY_GROWTH = 2 * Gazetteer._ENTRY_GROWTH
 
-def resolve_lines(lines: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Add ``method`` and ``entry``, null if nothing fits, to distinct normalized place lines."""
-    exact_names = gazetteer.names().toDF("line", "exact")
-    looked_up = materialize(gazetteer.join(lines, exact_names, ["line"], "left"))
-    readings = materialize(_readings(looked_up.where(F.col("exact").isNull())))
-    aliases = materialize(_aliases(gazetteer))
+    def __init__(self, places: DataFrame):
+        super().__init__(places)
+        self._addresses = materialize(_both_ways(self.names(address_words)))
 
-    texts = readings.select("reading").distinct()
-    contained = find_names_within(texts, "reading", "reading", aliases, gazetteer).select(
-        "reading", F.lit(METHODS.index("contained")).alias("looseness"), "entry"
-    )
-    close = (
-        closest_names(texts, "reading", aliases, gazetteer)
-        .where(F.col("edits") * _LETTERS_PER_EDIT <= F.length("reading"))
-        .withColumn(
-            "looseness",
-            F.when(F.col("edits") == 0, METHODS.index("reworded")).otherwise(
-                METHODS.index("misspelt")
-            ),
+    def look_up(self, named: DataFrame) -> DataFrame:
+        """Add the ``entry`` of each row's ``name``, or null, and the ``method`` that found it."""
+        lines = materialize(super().look_up(named.groupBy("name").count()))
+        guesses = self._guess(lines.where(F.col("entry").isNull()))
+
+        looseness = F.when(F.col("entry").isNotNull(), 0).otherwise(F.col("guess.looseness"))
+        outcome = {
+            "method": F.coalesce(F.get(F.lit(list(METHODS)), looseness), F.lit(UNRESOLVED)),
+            "entry": F.coalesce("entry", "guess.entry"),
+        }
+        resolved = materialize(
+            lines.join(guesses, "name", "left").withColumns(outcome).drop("guess")
         )
-    )
-    guesses = (
-        readings.join(close.unionByName(contained, allowMissingColumns=True), "reading")
-        .groupBy("line")
-        .agg(F.min(F.struct("looseness", "edits", "entry")).alias("guess"))
-    )
-    looseness = F.when(F.col("exact").isNotNull(), 0).otherwise(F.col("guess.looseness"))
-    return materialize(
-        looked_up.join(guesses, "line", "left").select(
-            *lines.columns,
-            F.get(F.lit(list(METHODS)), looseness).alias("method"),
-            F.coalesce("exact", "guess.entry").alias("entry"),
+        return lookup_join(named, resolved, ["name"], "left", rows_per_key="count").drop("count")
+
+    def _guess(self, unknown: DataFrame) -> DataFrame:
+        """The surest ``guess`` that any reading of a line leads to, for the lines that have one."""
+        streets = self._street_middles().toDF("reading", "entry")
+        readings = materialize(self.join(_readings(unknown), streets, ["reading"], "left"))
+        on_street = readings.where(F.col("entry").isNotNull()).select("*", _by("street"))
+        others = readings.where(F.col("entry").isNull()).drop("entry")
+
+        texts = others.select("reading").distinct()
+        contained = find_names_within(texts, "reading", "reading", self._addresses, self)
+        contained = contained.select("*", _by("contained"))
+        by_edits = F.when(F.col("edits") == 0, _by("reworded")).otherwise(_by("misspelt"))
+        close = (
+            closest_names(texts, "reading", self._addresses, self)
+            .where(F.col("edits") * _LETTERS_PER_EDIT <= F.length("reading"))
+            .withColumn("looseness", by_edits)
         )
-    )
+        matches = close.unionByName(contained, allowMissingColumns=True)
+        return (
+            others.join(matches, "reading")
+            .unionByName(on_street, allowMissingColumns=True)
+            .groupBy("name")
+            .agg(F.min(F.struct("looseness", "edits", "entry")).alias("guess"))
+        )
+
+    def _street_middles(self) -> DataFrame:
+        """Each street that has crossings, with the ``entry`` of the one nearest to their median."""
+        crossings = self._addresses.where(F.col("name").contains(CROSSING)).select(
+            F.substring_index("name", CROSSING, 1).alias("street"), "entry"
+        )
+        medians = crossings.groupBy("street").agg(
+            *(F.percentile_approx(f"entry.{axis}", 0.5).alias(axis) for axis in ("lat", "lng"))
+        )
+        meters = meters_between(*map(F.col, ("lat", "lng", "entry.lat", "entry.lng")))
+        nearest = F.min_by("entry", F.struct(meters, "entry")).alias("entry")
+        return self.join(crossings, medians, ["street"]).groupBy("street").agg(nearest)
+
+
+def _by(method: str) -> Column:
+    return F.lit(METHODS.index(method)).alias("looseness")
 
 
 def _readings(lines: DataFrame) -> DataFrame:
     """The address words of a whole line and of each clause, which sheds a city or a preamble."""
-    clauses = F.array_union(F.array("line"), F.split("line", r"[,:;(|]|\. | - "))
-    each_clause = lines.select("line", F.explode(clauses).alias("clause"))
-    return each_clause.select("line", address_words(F.col("clause")).alias("reading"))
+    clauses = F.array_union(F.array("name"), F.split("name", _CLAUSE_END))
+    each_clause = lines.select("name", F.explode(clauses).alias("clause"))
+    return each_clause.select("name", address_words(F.col("clause")).alias("reading"))
 
 
-def _aliases(gazetteer: Gazetteer) -> DataFrame:
-    """The known names as address words, crossings both ways round; a listed order wins."""
-    both_ways = F.array("name", reversed_crossing(F.col("name")))
+def _both_ways(names: DataFrame) -> DataFrame:
+    """The names and their crossings the other way round; an order that is listed wins."""
+    orders = F.array("name", reversed_crossing(F.col("name")))
     return (
-        gazetteer.names(address_words)
-        .select("entry", F.posexplode(both_ways).alias("reversed", "name"))
+        names.select("entry", F.posexplode(orders).alias("reversed", "name"))
         .groupBy("name")
         .agg(F.min_by("entry", F.struct("reversed", "entry")).alias("entry"))
     )

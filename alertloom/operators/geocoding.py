@@ -5,18 +5,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alertloom.functions.geo import geo_point
+from alertloom.functions.geo import geo_point, meters_between
 from alertloom.functions.text import normalized, place_line
 from alertloom.operators.joins import lookup_join, measured_bytes
 from alertloom.operators.reuse import with_costly_column
 
-# An entry with its normalized name takes at most this many times the bytes of its table row.
-_ENTRY_GROWTH = 3
+# Namesakes this close together count as one place.
+SAME_PLACE_METERS = 500.0
 
 
 class Gazetteer:
     """The table of known places, measured once so that each join knows whether to broadcast."""
 
+    # A place's entry under its normalized name takes at most this many times its table row.
+    _ENTRY_GROWTH = 3
+
     def __init__(self, places: DataFrame):
         self.places = places
         self._bytes = measured_bytes(places)
@@ -27,7 +30,7 @@ class Gazetteer:
         Entries compare by importance, highest first and nulls last, and then by place_id; so the
         least of any set of entries is the one to prefer.
         """
-        unimportance = F.coalesce(-F.col("importance"), F.lit(float("inf"))).alias("unimportance")
+        unimportance = _unimportance().alias("unimportance")
         entry = F.struct(unimportance, "place_id", "place_name", "lat", "lng")
         return (
             self.places.groupBy(name_key(F.col("place_name")).alias("name"))
@@ -35,6 +38,10 @@ class Gazetteer:
             .where(F.col("name") != "")
         )
 
+    def look_up(self, named: DataFrame) -> DataFrame:
+        """Add the ``entry`` of each row's normalized place line ``name``; null if it is unknown."""
+        return self.join(named, self.names(), ["name"], "left")
+
     def join(
         self,
         rows: DataFrame,
@@ -44,7 +51,8 @@ class Gazetteer:
         rows_per_place: int = 1,
     ) -> DataFrame:
         """Join rows to a table that was derived with at most ``rows_per_place`` rows per place."""
-        return lookup_join(rows, derived, keys, how, self._bytes * _ENTRY_GROWTH * rows_per_place)
+        most_bytes = self._bytes * self._ENTRY_GROWTH * rows_per_place
+        return lookup_join(rows, derived, keys, how, most_bytes)
 
 
 def locate(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
@@ -55,23 +63,22 @@ def locate(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     named = posts.withColumn("place", place_line(F.col("text")))
     named = named.withColumn("name", normalized(F.col("place")))
     lat, lng = (F.coalesce(f"entry.{axis}", F.lit(0.0)) for axis in ("lat", "lng"))
-    return gazetteer.join(named, gazetteer.names(), ["name"], "left").select(
-        *posts.columns,
-        "place",
-        F.col("entry").isNotNull().alias("located"),
-        "entry.place_id",
-        "entry.place_name",
-        lat.alias("lat"),
-        lng.alias("lng"),
-        geo_point(lat, lng).alias("geo"),
-    )
+    found = {
+        "located": F.col("entry").isNotNull(),
+        "place_id": F.col("entry.place_id"),
+        "place_name": F.col("entry.place_name"),
+        "lat": lat,
+        "lng": lng,
+        "geo": geo_point(lat, lng),
+    }
+    return gazetteer.look_up(named).withColumns(found).drop("name", "entry")
 
 
 def unresolved_posts(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """The posts that ``locate`` cannot place, with their normalized place line as ``name``."""
-    named = with_costly_column(posts, "name", normalized(place_line(F.col("text"))))
-    known = gazetteer.places.select(normalized(F.col("place_name")).alias("name"))
-    return gazetteer.join(named, known.where(F.col("name") != ""), ["name"], "left_anti")
+    names = gazetteer.places.select(normalized(F.col("place_name")).alias("name"))
+    known = names.where(F.col("name") != "")
+    return gazetteer.join(_with_name(posts), known, ["name"], "left_anti")
 
 
 def unresolved_places(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
@@ -88,6 +95,33 @@ def unresolved_places(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     )
 
 
+def ambiguous_places(
+    posts: DataFrame, gazetteer: Gazetteer, meters: float = SAME_PLACE_METERS
+) -> DataFrame:
+    """The place lines whose chosen entry has ``rivals``: namesakes more than ``meters`` away.
+
+    ``tied`` says that a rival is just as important, so that only the ids decided.
+    """
+    entries = gazetteer.places.withColumn("name", normalized(F.col("place_name")))
+    apart = meters_between(*map(F.col, ("lat", "lng", "entry.lat", "entry.lng")))
+    contested = (
+        gazetteer.join(entries, gazetteer.names(), ["name"])
+        .where(apart > meters)
+        .groupBy("name", F.col("entry.place_id").alias("place_id"))
+        .agg(
+            F.count("*").alias("rivals"),
+            F.max(apart).alias("farthest_meters"),
+            F.bool_or(_unimportance() == F.col("entry.unimportance")).alias("tied"),
+        )
+    )
+    return (
+        gazetteer.join(_with_name(posts).select("id", "name"), contested, ["name"])
+        .groupBy(*contested.columns)
+        .agg(F.count_distinct("id").alias("post_count"))
+        .withColumnRenamed("name", "place")
+    )
+
+
 def find_names_within(
     rows: DataFrame, key: str, text: str, names: DataFrame, gazetteer: Gazetteer
 ) -> DataFrame:
@@ -115,3 +149,11 @@ def locate_by_message(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     unplaced = unresolved_posts(posts, gazetteer).withColumn("text", normalized(F.col("text")))
     found = find_names_within(unplaced, "id", "text", gazetteer.names(), gazetteer)
     return found.select("id", "entry.place_id", "entry.lat", "entry.lng")
+
+
+def _with_name(posts: DataFrame) -> DataFrame:
+    return with_costly_column(posts, "name", normalized(place_line(F.col("text"))))
+
+
+def _unimportance() -> Column:
+    return F.coalesce(-F.col("importance"), F.lit(float("inf")))

@@ -56,8 +56,8 @@ def read_timed_messages(records: DataFrame) -> DataFrame:
     return timed.drop("created_at").withColumnRenamed("posted", "created_at")
 
 
-def encode_posts(posts: DataFrame) -> DataFrame:
-    """Each post as a JSON ``payload`` of the message fields, keys sorted and nulls kept."""
+def encode_messages(messages: DataFrame) -> DataFrame:
+    """Each row's ``sent_at`` and a JSON ``payload`` of its message, keys sorted and nulls kept."""
     fields = F.struct(*sorted(schemas.column_names(schemas.MESSAGE)))
     payload = F.to_json(fields, {"ignoreNullFields": "false"})
-    return posts.select(payload.alias("payload"), F.col("fetched_at").alias("sent_at"))
+    return messages.select(payload.alias("payload"), "sent_at")

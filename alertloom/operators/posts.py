@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertloom.functions.text import line_count, message_line, place_line
+from alertloom.functions.text import line_count, message_line, normalized, place_line
 from alertloom.functions.times import parse_time
+from alertloom.ml.classifier import Classifier
 from alertloom.operators.ranking import latest_rows, top_rows
 from alertloom.operators.responses import PAGE_SIZE
 from alertloom.operators.reuse import with_costly_column
@@ -16,6 +17,13 @@ def latest_fetches(posts: DataFrame, *columns: str) -> DataFrame:
     return latest_rows(fetches, ["id"], ["fetched_at"])
 
 
+def timed_posts(posts: DataFrame) -> DataFrame:
+    """The latest fetch of each post whose time is readable, with ``created_at`` as a timestamp."""
+    latest = latest_fetches(posts, "author", "created_at", "text")
+    timed = with_costly_column(latest, "created_at", parse_time(F.col("created_at")))
+    return timed.where(F.col("created_at").isNotNull())
+
+
 def split_lines(posts: DataFrame) -> DataFrame:
     """Add each text's ``line_count``, ``place`` and ``message``."""
     text = F.col("text")
@@ -26,8 +34,32 @@ def split_lines(posts: DataFrame) -> DataFrame:
 
 def newest_per_account(posts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each account's page of newest posts, numbered in ``item_no``."""
-    latest = latest_fetches(posts, "author", "created_at", "text")
-    timed = with_costly_column(latest, "created_at", parse_time(F.col("created_at")))
-    listed = timed.where(F.col("author").isNotNull() & F.col("created_at").isNotNull())
+    listed = timed_posts(posts).where(F.col("author").isNotNull())
     page = top_rows(listed, ["author"], [F.desc("created_at"), F.desc("id")], page_size, "item_no")
     return page.select("author", "item_no", "id", "created_at", "text")
+
+
+def edits(posts: DataFrame, classifier: Classifier) -> DataFrame:
+    """The posts whose last fetched text differs from their first, and what that changes.
+
+    ``moved`` says that the place line names another place. Fetches without a text do not count.
+    """
+    old, new = F.col("old_text"), F.col("new_text")
+    edited = (
+        posts.where(F.col("text").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.min_by("text", "fetched_at").alias("old_text"),
+            F.max_by("text", "fetched_at").alias("new_text"),
+        )
+        .where(old != new)
+        .withColumn("moved", normalized(place_line(old)) != normalized(place_line(new)))
+    )
+    for version, text in (("old", old), ("new", new)):
+        classified = classifier.classify(edited.withColumn("tweet", message_line(text)))
+        edited = classified.select(
+            *edited.columns, F.col("prediction").alias(f"{version}_prediction")
+        )
+    return edited

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Bits of a position that each level of blocks spans; 23 bits of a bigint are left for the top.
-BLOCK_BITS = (18, 22)
+# Bits of a position that each level of blocks spans; 24 bits of a bigint are left for the top.
+BLOCK_BITS = (16, 23)
 
 
 def with_earlier_max(

@@ -13,8 +13,8 @@ BM25_B = 0.75
 _SCORE_DECIMALS = 9
 
 
-def saved_search_hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
-    """Documents, distinct alerts and the latest time that each search finds, zeros included.
+def match_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
+    """The documents of a table or stream, once with the ``search_id`` of each search they meet.
 
     A search is filed under one thing that all its hits have: its longest word, else its class.
     A document is only tested against the searches filed under its own words and class, and
@@ -26,14 +26,18 @@ def saved_search_hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
     filed = searches.drop("title").withColumns({"wanted": wanted, "anchor": anchor})
 
     anchors = F.concat("words", F.array(_class_anchor(F.col("prediction")), F.lit("")))
-    probes = (
-        documents.withColumn("words", F.array_distinct(search_words(F.col("tweet"))))
-        .select("doc_no", "id", "created_at", "lat", "lng", "prediction", "words")
-        .withColumn("anchor", F.explode(anchors))
+    worded = documents.withColumn("words", F.array_distinct(search_words(F.col("tweet"))))
+    return (
+        lookup_join(worded.withColumn("anchor", F.explode(anchors)), filed, ["anchor"])
+        .where(_meets_conditions())
+        .select("search_id", *documents.columns)
     )
+
+
+def saved_search_hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
+    """Documents, distinct alerts and the latest time that each search finds, zeros included."""
     hits = (
-        lookup_join(probes, filed, ["anchor"])
-        .where(_meets_conditions())
+        match_searches(documents, searches)
         .groupBy("search_id")
         .agg(
             F.count("*").alias("docs"),
@@ -48,7 +52,7 @@ def saved_search_hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
 def ranked_search(documents: DataFrame, searches: DataFrame, count: int = 10) -> DataFrame:
     """The documents with the highest BM25 score for each search's phrase.
 
-    The texts are read once, and only the words that some phrase asks for are shuffled.
+    The texts are read once and never shuffled, and only the words that a phrase asks for are kept.
     """
     asked = searches.select(
         "search_id", F.explode(F.array_distinct(search_words(F.col("phrase")))).alias("word")
@@ -57,15 +61,14 @@ def ranked_search(documents: DataFrame, searches: DataFrame, count: int = 10) ->
 
     # Every document also gets the word '', whose postings give the size of the collection.
     wanted = asked.select("word").union(searches.select(F.lit(""))).distinct()
-    occurrences = documents.select("doc_no", search_words(F.col("tweet")).alias("words")).select(
-        "doc_no",
-        F.array_size("words").alias("length"),
-        F.explode(F.array_append("words", "")).alias("word"),
-    )
+    worded = documents.select("doc_no", search_words(F.col("tweet")).alias("words"))
+    each_word = worded.withColumn("word", F.explode(F.array_union("words", F.lit([""]))))
+    length = F.array_size("words")
+    uses = length - F.array_size(F.array_remove("words", F.col("word")))
     postings = materialize(
-        lookup_join(occurrences, wanted, ["word"], "left_semi", asked_bytes)
-        .groupBy("doc_no", "length", "word")
-        .agg(F.count("*").alias("tf"))
+        lookup_join(each_word, wanted, ["word"], "left_semi", asked_bytes).select(
+            "doc_no", "word", length.alias("length"), uses.alias("tf")
+        )
     )
     every_document = postings.where(F.col("word") == "")
     size, mean_length = every_document.agg(F.count("*"), F.avg("length")).first()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.times import parse_time
 from alertloom.jobs import archive
-from alertloom.operators import cleaning, posts
+from alertloom.ml.store import ModelStore
+from alertloom.operators import cleaning, episodes, posts
 from alertloom.plans.workspace import Workspace
 from alertloom.sources.tables import read_table
 
@@ -53,3 +54,13 @@ def split_place_message(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_posts_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's page of its 100 newest posts."""
     return posts.newest_per_account(read_table(spark, data_dir, "posts"))
+
+
+def edited_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts whose text changed between fetches, and whether their place or class did too."""
+    return posts.edits(read_table(spark, data_dir, "posts"), ModelStore(spark, data_dir).newest())
+
+
+def first_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each account is the first to report from a place, to choose whom to follow."""
+    return episodes.first_reporters(posts.timed_posts(read_table(spark, data_dir, "posts")))

@@ -22,6 +22,15 @@ def index_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("partition_no", "offset_no", "id", *fields)
 
 
+def index_free_form_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the indexing stream makes when it also resolves freely worded places."""
+    at = Workspace(spark, data_dir, "index-free-form")
+    inputs = at.table("bus_records"), at.table("gazetteer"), data_dir
+    outputs = at.outputs("index", "quarantine", "checkpoint")
+    indexer.index_alerts(spark, *inputs, **outputs, free_form=True)
+    return AppendTable(spark, at.output("index"), indexer.LIVE_INDEX).read().drop("doc_no")
+
+
 def upsert_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current document per post, after the bus has been merged into the existing index."""
     at = Workspace(spark, data_dir, "upsert")

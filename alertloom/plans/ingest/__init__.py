@@ -55,6 +55,15 @@ def decode_bus_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages on a second bus that gets the first one's original posts without noise."""
+    at = Workspace(spark, data_dir, "clean-bus")
+    outputs = at.outputs("cleaned_bus", "quarantine", "checkpoint")
+    collector.clean_bus(spark, at.table("bus_records"), **outputs)
+    bus = AppendTable(spark, at.output("cleaned_bus"), schemas.BUS_RECORDS)
+    return decode_records(bus.read()).select("sent_at", "id", "created_at", "text")
+
+
 def stream_land_bus(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of each partition's offsets after the bus has been copied into a table."""
     at = Workspace(spark, data_dir, "land")
@@ -82,6 +91,11 @@ def poll_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.poll_overlap(read_table(spark, data_dir, "search_responses", spread=True))
 
 
+def bus_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most records in any three-minute interval, to choose a batch cap."""
+    return bus_health.daily_load(read_table(spark, data_dir, "bus_records"))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of time order posts arrive in each partition."""
     return bus_health.lag_bands(read_table(spark, data_dir, "bus_records", spread=True))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertloom.plans.workspace import Workspace
 from alertloom.sinks.append_table import AppendTable
-from alertloom.streaming import episodes, indexer, live_views, scoring
+from alertloom.streaming import episodes, indexer, live_views, notifications, scoring
 
 
 def collect_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +77,12 @@ def stream_place_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     at = Workspace(spark, data_dir, "episodes")
     episodes.follow_episodes(spark, at.table("bus_records"), **at.outputs("episodes", "checkpoint"))
     return episodes.episode_table(spark, at.output("episodes")).read()
+
+
+def stream_search_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved search with every post on the bus that it was notified of, once."""
+    at = Workspace(spark, data_dir, "notify")
+    inputs = at.table("bus_records"), at.table("gazetteer"), data_dir, at.table("saved_searches")
+    notifications.notify_saved_searches(spark, *inputs, **at.outputs("notifications", "checkpoint"))
+    sent = AppendTable(spark, at.output("notifications"), notifications.NOTIFICATIONS)
+    return sent.read().select("search_id", "id")

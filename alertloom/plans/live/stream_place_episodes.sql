@@ -1,15 +1,3 @@
-WITH marked AS (
-    SELECT name, id, posted,
-        coalesce(posted > lag(posted) OVER in_order + INTERVAL 30 MINUTE, true) AS starts_episode
-    FROM {bus_records | messages | timed | split}
-    WHERE name <> '' AND id IS NOT NULL AND posted IS NOT NULL
-    WINDOW in_order AS (PARTITION BY name ORDER BY posted)
-),
-numbered AS (
-    SELECT *, sum(starts_episode::INT) OVER (PARTITION BY name ORDER BY posted) AS episode_no
-    FROM marked
-)
-SELECT name AS place, min(posted) AS started_at, max(posted) AS ended_at,
-    count(DISTINCT id) AS alerts
-FROM numbered
-GROUP BY name, episode_no
+SELECT name AS place, started_at, max(posted) AS ended_at, count(DISTINCT id) AS alerts
+FROM {bus_records | messages | timed | split | in_episodes}
+GROUP BY name, started_at

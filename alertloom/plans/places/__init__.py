@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from alertloom.ml.store import ModelStore
-from alertloom.operators import dashboard, free_form, geocoding, spatial, spelling
+from alertloom.operators import dashboard, geocoding, spatial, spelling
 from alertloom.operators.index import make_documents
 from alertloom.operators.posts import latest_fetches
 from alertloom.sources.gazetteer import read_gazetteer
@@ -38,7 +38,18 @@ def geocode_from_message(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's most likely place, however freely its place line is worded."""
     posts = read_table(spark, data_dir, "posts", spread=True)
-    return free_form.locate_free_form(posts, _gazetteer(spark, data_dir))
+    located = geocoding.locate(
+        posts.select("id", "fetched_at", "text"), _gazetteer(spark, data_dir, free_form=True)
+    )
+    return located.select(
+        "id", "fetched_at", "place", "method", "located", "place_id", "place_name", "lat", "lng"
+    )
+
+
+def ambiguous_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place lines that fit several distant entries, so that posts may be mapped wrongly."""
+    posts = read_table(spark, data_dir, "posts", spread=True)
+    return geocoding.ambiguous_places(posts, _gazetteer(spark, data_dir))
 
 
 def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +71,5 @@ def top_places_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_places(make_documents(posts, _gazetteer(spark, data_dir), classifier))
 
 
-def _gazetteer(spark: SparkSession, data_dir: str) -> geocoding.Gazetteer:
-    return read_gazetteer(spark, table_path(data_dir, "gazetteer"))
+def _gazetteer(spark: SparkSession, data_dir: str, free_form: bool = False) -> geocoding.Gazetteer:
+    return read_gazetteer(spark, table_path(data_dir, "gazetteer"), free_form)

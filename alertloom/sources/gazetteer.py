@@ -3,10 +3,12 @@
 from pyspark.sql import SparkSession
 
 from alertloom import schemas
+from alertloom.operators.free_form import FreeFormGazetteer
 from alertloom.operators.geocoding import Gazetteer
 from alertloom.sources.tables import read_parquet
 
 
-def read_gazetteer(spark: SparkSession, location: str) -> Gazetteer:
-    """The gazetteer at a location, ready for lookups."""
-    return Gazetteer(read_parquet(spark, location, schemas.GAZETTEER))
+def read_gazetteer(spark: SparkSession, location: str, free_form: bool = False) -> Gazetteer:
+    """The gazetteer at a location, ready to look up exact names or also freely worded ones."""
+    places = read_parquet(spark, location, schemas.GAZETTEER)
+    return FreeFormGazetteer(places) if free_form else Gazetteer(places)

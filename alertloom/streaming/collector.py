@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import schemas
-from alertloom.operators.messages import read_messages
+from alertloom.functions.cleaning import is_original
+from alertloom.operators.cleaning import with_clean_text
+from alertloom.operators.messages import encode_messages, read_messages
 from alertloom.operators.responses import bad_responses, read_responses, response_payloads
 from alertloom.operators.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.bus import DEFAULT_TOPIC, send_records
+from alertloom.streaming.intake import good_messages
 from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob
-from alertloom.streaming.state import run_through, track_keys
+from alertloom.streaming.state import append_once
 
 PUBLISHED_RECORDS = f"{schemas.BUS_RECORDS}, response_id bigint, item_no int"
 BAD_RESPONSES = f"{schemas.SEARCH_RESPONSES}, reason string"
@@ -49,6 +52,32 @@ def start_publishing(
     job.start("publish", job.read_folder("responses", responses, schemas.SEARCH_RESPONSES), publish)
 
 
+def clean_bus(
+    spark: SparkSession,
+    bus: str,
+    cleaned_bus: str,
+    quarantine: str,
+    checkpoint: str,
+    topic: str = DEFAULT_TOPIC,
+    pace: Pace = CATCH_UP,
+) -> StreamJob:
+    """Pass the bus on to a second one without retweets, bare screen names and noise in the texts.
+
+    Any other job can follow the second bus, to work on cleaned posts as the backfill does. A
+    message does not say what language it is in, so none is dropped for that.
+    """
+
+    def pass_on(batch: DataFrame, label: str) -> None:
+        with good_messages(batch, quarantine, label) as messages:
+            cleaned = with_clean_text(messages.where(is_original(F.col("text"))))
+            payloads = encode_messages(cleaned.withColumn("text", F.col("clean_text")))
+            send_records(payloads, cleaned_bus, label, topic)
+
+    job = StreamJob(spark, checkpoint, pace)
+    job.start("clean", job.read_bus(bus), pass_on)
+    return job
+
+
 def land_bus(
     spark: SparkSession, bus: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamJob:
@@ -68,15 +97,8 @@ def deduplicate_messages(
     spark: SparkSession, bus: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamJob:
     """Append each post on the bus to a table once, however often and late it is sent again."""
-    posts = AppendTable(spark, output, schemas.MESSAGE)
-
-    def append(batch: DataFrame, label: str) -> None:
-        if not posts.append(batch, label):
-            run_through(batch)
-
     job = StreamJob(spark, checkpoint, pace)
     messages = read_messages(job.read_bus(bus)).where(F.col("id").isNotNull())
-    first_sent = F.min(F.struct("sent_at", "created_at", "text")).alias("first")
-    new_posts = track_keys(messages, ["id"], first_sent).where("is_new").select("id", "first.*")
-    job.start("deduplicate", new_posts, append, output_mode="update")
+    sent = messages.select("id", "sent_at", "created_at", "text")
+    append_once(job, "deduplicate", sent, ["id"], AppendTable(spark, output, schemas.MESSAGE))
     return job

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from alertloom import folders, schemas
 from alertloom.functions.times import hour_start
 from alertloom.ml.store import ModelStore
+from alertloom.operators.geocoding import Gazetteer
 from alertloom.operators.index import current_documents, make_documents
 from alertloom.operators.ranking import latest_rows
 from alertloom.sinks.append_table import AppendTable, NumberedTable
@@ -46,6 +47,7 @@ def index_alerts(
     quarantine: str,
     checkpoint: str,
     search_url: str | None = None,
+    free_form: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamJob:
     """Decode, split, locate and classify every bus record, and append it to the index.
@@ -53,8 +55,8 @@ def index_alerts(
     Records that cannot be decoded go to the quarantine with a reason. With ``search_url`` the
     documents are also sent to that index of a search cluster.
     """
-    job = StreamJob(spark, checkpoint, pace)
-    _start_indexing(job, bus, gazetteer, models, index, quarantine, search_url)
+    job, places = StreamJob(spark, checkpoint, pace), read_gazetteer(spark, gazetteer, free_form)
+    _start_indexing(job, bus, places, models, index, quarantine, search_url)
     return job
 
 
@@ -68,17 +70,18 @@ def collect_to_dashboard(
     counts: str,
     quarantine: str,
     checkpoint: str,
+    free_form: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamJob:
     """Run the whole chain: search responses to bus, bus to index, index to hourly class counts.
 
     Each stage follows what the one before has written and resumes from its own checkpoint.
     """
-    job = StreamJob(spark, checkpoint, pace)
+    job, places = StreamJob(spark, checkpoint, pace), read_gazetteer(spark, gazetteer, free_form)
     if KafkaTopic.at(bus) is None:
         folders.make_folder(spark, bus)
     start_publishing(job, responses, bus, folders.child(quarantine, "responses"))
-    _start_indexing(job, bus, gazetteer, models, index, folders.child(quarantine, "records"))
+    _start_indexing(job, bus, places, models, index, folders.child(quarantine, "records"))
 
     documents = job.read_folder("index", index, LIVE_INDEX).where(F.col("created_at").isNotNull())
     counted = documents.withColumns(
@@ -107,6 +110,7 @@ def upsert_alerts(
     index: str,
     quarantine: str,
     checkpoint: str,
+    free_form: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamJob:
     """Keep one current document per post, by merging the bus into an index keyed by id.
@@ -122,7 +126,8 @@ def upsert_alerts(
         loaded = current_documents(stored).withColumn("origin", F.lit("kept"))
         table.replace(table.read().unionByName(loaded, allowMissingColumns=True), "load")
 
-    places, classifier = read_gazetteer(spark, gazetteer), ModelStore(spark, models).newest()
+    places = read_gazetteer(spark, gazetteer, free_form)
+    classifier = ModelStore(spark, models).newest()
     bad_records = folders.child(quarantine, "records")
 
     def merge(batch: DataFrame, label: str) -> None:
@@ -155,14 +160,14 @@ def keyed_index(spark: SparkSession, location: str) -> VersionedTable:
 def _start_indexing(
     job: StreamJob,
     bus: str,
-    gazetteer: str,
+    places: Gazetteer,
     models: str,
     index: str,
     quarantine: str,
     search_url: str | None = None,
 ) -> None:
     spark = job.spark
-    places, classifier = read_gazetteer(spark, gazetteer), ModelStore(spark, models).newest()
+    classifier = ModelStore(spark, models).newest()
     create_table(spark, index, LIVE_INDEX)
     table = NumberedTable(spark, index, LIVE_INDEX, "doc_no")
 

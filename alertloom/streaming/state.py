@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import schemas
+from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.streaming.runner import StreamJob, require_same_stream
 
@@ -21,6 +22,23 @@ def track_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     return timed.groupBy(*keys).agg(is_new, *aggregates)
 
 
+def append_once(
+    job: StreamJob, name: str, rows: DataFrame, keys: Sequence[str], table: AppendTable
+) -> None:
+    """Append one row for each key of a stream, in the batch that first brings that key.
+
+    Of several such rows the least is taken, comparing their other columns in order.
+    """
+
+    def append(batch: DataFrame, label: str) -> None:
+        if not table.append(batch, label):
+            _run_through(batch)
+
+    first = F.min(F.struct(*rows.drop(*keys).columns)).alias("first")
+    new_rows = track_keys(rows, keys, first).where("is_new").select(*keys, "first.*")
+    job.start(name, new_rows, append, output_mode="update")
+
+
 class LiveCounts:
     """A table of counters and of distinct ids (``alerts``) per key that follows a stream.
 
@@ -61,7 +79,7 @@ class LiveCounts:
     def _merge(self, changes: DataFrame, label: str) -> None:
         require_same_stream(self._table, label)
         if not self._table.merge(changes, label):
-            run_through(changes)
+            _run_through(changes)
 
     def _combine(self, changes: DataFrame) -> DataFrame:
         """Counters arrive as running totals, and alerts as increments."""
@@ -69,6 +87,6 @@ class LiveCounts:
         return changes.groupBy(*self._keys).agg(F.sum("alerts").alias("alerts"), *totals)
 
 
-def run_through(batch: DataFrame) -> None:
+def _run_through(batch: DataFrame) -> None:
     """Compute a batch that its sink already has, because only that saves the stream's state."""
     batch.write.format("noop").mode("append").save()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from alertloom.operators import components, joins
 from alertloom.operators.ranking import top_rows
-from alertloom.operators.running import with_earlier_max
+from alertloom.operators.running import BLOCK_BITS, with_earlier_max
 from alertloom.plans.catalog import QUERIES
 from alertloom.sinks.append_table import NumberedTable
 from alertloom.sources import tables
@@ -117,7 +117,7 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark, skewed):
         assert_same_rows(top_rows(skewed, ["key"], [F.desc("id")], 3), top)
 
 
-@pytest.mark.parametrize("block_bits", [(), (2,), (1, 3), (18, 22)])
+@pytest.mark.parametrize("block_bits", [(), (2,), (1, 3), (18, 22), BLOCK_BITS])
 def test_the_earlier_maximum_is_that_of_one_window(spark, block_bits):
     chance = random.Random(1)
     positions = {chance.randrange(2 ** chance.choice([6, 20, 62])) for _ in range(300)}

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from alertloom.operators import components, incidents, joins
-from alertloom.plans import dashboard, places
+from alertloom.plans import dashboard, index, places
 from tests.support import (
     assert_same_rows,
     rows_of,
@@ -104,6 +104,43 @@ def test_freely_worded_places_resolve_to_the_entry_they_were_made_from(spark, sa
     assert right >= 0.99 * len(located)
 
 
+def test_a_house_number_on_a_street_gives_the_crossing_in_its_middle(spark, tmp_path):
+    along_the_street = {"Ash": 40.60, "Birch": 40.61, "Cedar": 40.62, "Fir": 40.63, "Oak": 85.0}
+    entries = [
+        {"place_name": f"{cross} Ave & Marigold St", "lat": lat}
+        for cross, lat in along_the_street.items()
+    ] + [{"place_name": "Marigold Sq", "lat": 41.0}]
+    gazetteer = [{**entry, "place_id": n, "lng": -74.0} for n, entry in enumerate(entries)]
+    expected = {
+        "12 Marigold St": ("street", "Cedar Ave & Marigold St"),
+        "300 block of Marigold Street, Sometown": ("street", "Cedar Ave & Marigold St"),
+        "7 Oak Avenue": ("street", "Oak Ave & Marigold St"),
+        "7 Marigold Square": ("reworded", "Marigold Sq"),
+        "Marigold St. & Brich Ave": ("misspelt", "Birch Ave & Marigold St"),
+        "Marigold St & Unheard Rd": ("unresolved", None),
+        "12 Unheard Rd": ("unresolved", None),
+    }
+    data_dir = write_tables(tmp_path, posts=posts_at(expected), gazetteer=gazetteer)
+    found = places.geocode_free_form(spark, data_dir).collect()
+    assert {row.place: (row.method, row.place_name) for row in found} == expected
+
+
+def test_free_form_indexing_only_adds_locations(spark, monkeypatch, odd_dir):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    exact = {row["offset_no"]: row for row in rows_of(index.index_alert_stream(spark, odd_dir))}
+    lenient = rows_of(index.index_free_form_stream(spark, odd_dir))
+
+    assert sorted(row["offset_no"] for row in lenient) == sorted(exact)
+    gained = set()
+    for row in lenient:
+        before = exact[row["offset_no"]]
+        if changed := {name for name in before if before[name] != row[name]}:
+            assert changed == {"lat", "lng", "geo"} and before["geo"] == [0, 0]
+            gained.add(row["place"].strip())
+    assert {"Elm St & Oka Ave", "near Évry Park West", "RT @desk: Évry Park"} <= gained
+    assert "Nowhere" not in gained
+
+
 def scattered(chance, lat, lng, meters):
     """A point within some metres of a centre, which may be a pole or on the date line."""
     north, east = (chance.uniform(-meters, meters) / METERS_PER_DEGREE for _ in range(2))

@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from alertloom import folders, schemas
 from alertloom.ml.store import ModelStore
+from alertloom.operators.messages import read_messages
 from alertloom.sinks import versioned_table
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sources.tables import table_path
 from alertloom.streaming import collector, episodes, indexer, live_views, runner, scoring
+from alertloom.streaming.notifications import NOTIFICATIONS, notify_saved_searches
 from alertloom.streaming.runner import Pace
 from tests.support import arrow_table, assert_same_rows, run_sql, stated_rows, stored_rows, utc
 
@@ -141,6 +143,22 @@ def test_a_post_is_passed_on_once_across_restarts(spark, odd_dir, at, run_with_s
     )
 
 
+def test_the_cleaned_bus_gets_each_original_post_once(spark, odd_dir, at, run_with_stops):
+    locations = at("bus_records"), at("cleaned"), at("quarantine"), at("checkpoint")
+    run_with_stops(lambda: collector.clean_bus(spark, *locations), "bus_records")
+    passed_on = read_messages(AppendTable(spark, at("cleaned"), schemas.BUS_RECORDS).read())
+    expected = stated_rows(odd_dir, "stream_clean_messages")
+    assert_same_rows(passed_on.select(*expected[0]), expected)
+
+
+def test_a_search_hears_of_a_post_once_across_restarts(spark, odd_dir, at, run_with_stops):
+    gazetteer, searches = table_path(odd_dir, "gazetteer"), table_path(odd_dir, "saved_searches")
+    locations = at("bus_records"), gazetteer, odd_dir, searches, at("sent"), at("checkpoint")
+    run_with_stops(lambda: notify_saved_searches(spark, *locations), "bus_records")
+    sent = AppendTable(spark, at("sent"), NOTIFICATIONS)
+    assert_matches_statement(sent, odd_dir, "stream_search_notifications")
+
+
 def test_hourly_counts_and_late_records_are_exact(spark, odd_dir, at, run_with_stops):
     locations = at("bus_records"), odd_dir, at("counts"), at("late"), at("checkpoint")
     run_with_stops(lambda: live_views.count_classes_hourly(spark, *locations), "bus_records")

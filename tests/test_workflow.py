@@ -105,12 +105,13 @@ def test_the_command_line_runs_jobs_and_queries(spark, odd_dir, at, run, capsys)
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
 
 
-def test_the_command_line_reads_paces_and_times():
+def test_the_command_line_reads_paces_switches_and_times():
     def parse(line):
         return cli.build_parser().parse_args(line.split())
 
     locations = "--bus b --gazetteer g --models m --index i --quarantine q --checkpoint c"
     live = parse(f"index-alerts {locations} --max-records 100 --interval-seconds 180")
     assert (live.job, live.max_records, live.interval_seconds) == (indexer.index_alerts, 100, 180)
+    assert not live.free_form and parse(f"index-alerts {locations} --free-form").free_form
     promotion = parse("retrain-and-promote --training-set t --models m --test-from 2024-03-18")
     assert promotion.test_from == utc("2024-03-18")
