@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from alertloom.functions.cleaning import HASHTAG, LINK, MARKUP, MENTION
+from alertloom.functions.cleaning import ENTITY, HASHTAG, LINK, MENTION
 
 CROSSING = " & "
 
@@ -26,6 +26,7 @@ _CROSSING_WORDS = {"and": "&", "at": "&", "x": "&"}
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
 
+_NOISE = "|".join([LINK, r"<[^<>]++>", ENTITY, MENTION, HASHTAG])
 _LEAD_IN = (
     r"\A(?:(?:rt|near|at|on|in|by|off|outside|opposite|behind|the|corner of|intersection of) ){1,4}"
 )
@@ -38,7 +39,7 @@ def address_words(text: Column) -> Column:
     Case, accents, punctuation, tags, lead-ins such as 'near' and house numbers are dropped.
     """
     text = F.regexp_replace(F.lower(text), "&amp;", "&")
-    text = F.regexp_replace(text, "|".join([LINK, MARKUP, MENTION, HASHTAG]), " ")
+    text = F.regexp_replace(text, _NOISE, " ")
     text = F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), r"[\p{M}'’]", "")
     text = F.regexp_replace(text, r"[&/+@]", CROSSING)
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}&]+", " "))

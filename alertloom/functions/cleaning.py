@@ -1,22 +1,24 @@
 """What counts as noise in a post, and which posts are not worth keeping."""
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LINK = r"(?:https?://|www\.)\S+"
-MARKUP = r"<[^>]++>|&[A-Za-z]++;"
+ENTITY = r"&[A-Za-z]++;"
 MENTION = r"@\w+"
 HASHTAG = r"#\w+"
 EMOJI = r"[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}\x{FE0F}\x{200D}]"
 
+_TAG = r"<[^>]++>"
 _RETWEET = r"\ART @\w"
 _SCREEN_NAME_ONLY = r"\A\s*@\w+\s*\z"
 
 
-class Noise(NamedTuple):
+@dataclass(frozen=True)
+class Noise:
     """A kind of noise, with a cheap test that spares most texts the search for its pattern."""
 
     name: str
@@ -25,12 +27,24 @@ class Noise(NamedTuple):
 
     def removed_from(self, text: Column) -> Column:
         """The text without this noise. Pass a plain column, as ``text`` is used repeatedly."""
-        without = F.regexp_replace(text, self.pattern, "")
-        return F.when(self.may_occur(text), without).otherwise(text)
+        parts = (F.regexp_replace(part, pattern, "") for part, pattern in self._searches(text))
+        return F.when(self.may_occur(text), F.concat(*parts)).otherwise(text)
 
     def count_in(self, text: Column) -> Column:
         """How many pieces ``removed_from`` takes out of the text."""
-        return F.when(self.may_occur(text), F.regexp_count(text, F.lit(self.pattern))).otherwise(0)
+        counts = (F.regexp_count(part, F.lit(pattern)) for part, pattern in self._searches(text))
+        return F.when(self.may_occur(text), sum(counts)).otherwise(0)
+
+    def _searches(self, text: Column) -> list[tuple[Column, str]]:
+        """The consecutive parts of a text, each with the pattern to look for there."""
+        return [(text, self.pattern)]
+
+
+class _Markup(Noise):
+    def _searches(self, text: Column) -> list[tuple[Column, str]]:
+        """No tag closes after the last '>'; trying each '<' there would take quadratic time."""
+        rest = F.substring_index(text, ">", -1)
+        return [(F.left(text, F.length(text) - F.length(rest)), self.pattern), (rest, ENTITY)]
 
 
 _LINKS = Noise("link", LINK, lambda text: text.contains("://") | text.contains("www."))
@@ -38,7 +52,7 @@ _LINKS = Noise("link", LINK, lambda text: text.contains("://") | text.contains("
 # In the order of removal. Links go first, because a link's fragment is not a hashtag.
 NOISE = (
     _LINKS,
-    Noise("markup", MARKUP, lambda text: text.contains(">") | text.contains(";")),
+    _Markup("markup", f"{_TAG}|{ENTITY}", lambda text: text.contains(">") | text.contains(";")),
     Noise("mention", MENTION, lambda text: text.contains("@")),
     Noise("hashtag", HASHTAG, lambda text: text.contains("#")),
     Noise("emoji", EMOJI, lambda text: F.length(text) < F.octet_length(text)),

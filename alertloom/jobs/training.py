@@ -1,7 +1,7 @@
 """Fitting models, saving them and putting them in service."""
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from alertloom.operators.labels import usable, with_fault
 from alertloom.operators.reuse import cached, materialize
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.console import preview
-from alertloom.sinks.tables import write_table
+from alertloom.sinks.tables import table_of, write_table
 from alertloom.sources.label_files import read_label_folder
 from alertloom.sources.tables import read_parquet
 
@@ -93,16 +93,10 @@ def retrain_and_promote(
     promoted = candidate_right > saved_right
 
     candidate_id = ModelStore(spark, folders.child(models, "candidates")).add(candidate)
-    decision = spark.range(1, numPartitions=1).select(
-        F.current_timestamp().alias("decided_at"),
-        F.lit(candidate_id).cast("bigint").alias("candidate_id"),
-        F.lit(saved_id).cast("bigint").alias("saved_id"),
-        F.lit(test_rows).cast("bigint").alias("test_rows"),
-        F.try_divide(F.lit(candidate_right), F.lit(test_rows)).alias("candidate_accuracy"),
-        F.try_divide(F.lit(saved_right), F.lit(test_rows)).alias("saved_accuracy"),
-        F.lit(promoted).alias("promoted"),
-    )
-    decision_log(spark, models).append(decision, f"candidate-{candidate_id}")
+    accuracies = (n / test_rows if test_rows else None for n in (candidate_right, saved_right))
+    decision = datetime.now(UTC), candidate_id, saved_id, test_rows, *accuracies, promoted
+    recorded = table_of(spark, DECISIONS, [decision])
+    decision_log(spark, models).append(recorded, f"candidate-{candidate_id}")
     if promoted:
         log.info("candidate %d is in service as model %d", candidate_id, service.add(candidate))
     else:

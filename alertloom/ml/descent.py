@@ -7,12 +7,25 @@ from typing import NamedTuple
 import numpy as np
 
 Evaluation = tuple[float, np.ndarray]
+History = deque[tuple[np.ndarray, np.ndarray, float]]
 
-_REMEMBERED_STEPS = 20
+# A step and its change of gradient, kept in single precision, take as much memory as one point.
+_REMEMBERED_STEPS = 50
 _SUFFICIENT_DECREASE = 1e-4
 _SHORTEST_STEP = 1e-10
 
 
+class Search(NamedTuple):
+    """A descent from ``start`` until the gradient is shorter than ``tolerance``.
+
+    ``damping`` has a factor per coordinate, which shortens the steps along stiff ones.
+    """
+
+    start: np.ndarray
+    damping: np.ndarray
+    tolerance: float
+
+
 class Minimum(NamedTuple):
     """Where a descent ended, and whether the gradient had vanished there."""
 
@@ -23,16 +36,15 @@ class Minimum(NamedTuple):
 
 def minimize_together(
     evaluate: Callable[[dict[int, np.ndarray]], dict[int, Evaluation]],
-    starts: Sequence[np.ndarray],
-    tolerance: float,
+    searches: Sequence[Search],
     max_iterations: int,
 ) -> list[Minimum]:
-    """Minimize convex objectives in step, until their gradients are shorter than ``tolerance``.
+    """Minimize convex objectives in step.
 
-    ``evaluate`` gets a point for each unfinished objective, by its position in ``starts``, and
+    ``evaluate`` gets a point for each unfinished objective, by its position in ``searches``, and
     returns the value and gradient there.
     """
-    descents = [_descend(start, tolerance, max_iterations) for start in starts]
+    descents = [_descend(search, max_iterations) for search in searches]
     asked = {number: next(descent) for number, descent in enumerate(descents)}
     minima = {}
     while asked:
@@ -42,20 +54,19 @@ def minimize_together(
                 asked[number] = descents[number].send(answer)
             except StopIteration as finished:
                 minima[number] = finished.value
-    return [minima[number] for number in range(len(starts))]
+    return [minima[number] for number in range(len(searches))]
 
 
-def _descend(
-    point: np.ndarray, tolerance: float, max_iterations: int
-) -> Generator[np.ndarray, Evaluation, Minimum]:
+def _descend(search: Search, max_iterations: int) -> Generator[np.ndarray, Evaluation, Minimum]:
     """One descent, which yields each point to evaluate and is sent the result."""
+    point, damping, tolerance = search
     value, gradient = yield point
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    history: History = deque(maxlen=_REMEMBERED_STEPS)
     iterations = 0
     while _dot(gradient, gradient) > tolerance**2:
         if iterations == max_iterations:
             return Minimum(point, iterations, converged=False)
-        direction = _direction(gradient, history)
+        direction = _direction(gradient, history, damping)
         slope, length = _dot(gradient, direction), 1.0
         while True:
             new_value, new_gradient = yield point + length * direction
@@ -67,26 +78,27 @@ def _descend(
                 return Minimum(point, iterations, converged=False)
 
         step, change = length * direction, new_gradient - gradient
-        if _dot(step, change) > 0:
-            history.append((step, change))
+        if (curvature := _dot(step, change)) > 0:
+            history.append((step.astype(np.float32), change.astype(np.float32), curvature))
         point, value, gradient = point + step, new_value, new_gradient
         iterations += 1
     return Minimum(point, iterations, converged=True)
 
 
-def _direction(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _direction(gradient: np.ndarray, history: History, damping: np.ndarray) -> np.ndarray:
     """The two-loop recursion (Nocedal and Wright, Numerical Optimization, algorithm 7.4)."""
-    direction = -gradient
+    direction = -gradient.astype(np.float32)
     shares = []
-    for step, change in reversed(history):
-        shares.append(_dot(step, direction) / _dot(step, change))
+    for step, change, curvature in reversed(history):
+        shares.append(_dot(step, direction) / curvature)
         direction -= shares[-1] * change
+    direction *= damping
     if history:
-        step, change = history[-1]
-        direction *= _dot(step, change) / _dot(change, change)
-    for step, change in history:
-        direction += (shares.pop() - _dot(change, direction) / _dot(step, change)) * step
-    return direction
+        _, change, curvature = history[-1]
+        direction *= curvature / _dot(change, damping * change)
+    for step, change, curvature in history:
+        direction += (shares.pop() - _dot(change, direction) / curvature) * step
+    return direction.astype(np.float64)
 
 
 def _dot(a: np.ndarray, b: np.ndarray) -> float:

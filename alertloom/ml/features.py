@@ -73,6 +73,13 @@ def one_row_per_distinct(rows: DataFrame, array: str, name: str, *kept: str) ->
     )
 
 
+def one_row_per_bucket(counted: DataFrame, *kept: str) -> DataFrame:
+    """One row for each ``bucket_no`` that a message uses, with its ``term_count`` there."""
+    pairs = F.arrays_zip(sparse_indices(TERM_COUNTS), sparse_values(TERM_COUNTS))
+    exploded = counted.select(*kept, F.inline(pairs).alias("bucket_no", "term_count"))
+    return exploded.withColumn("term_count", F.col("term_count").cast("int"))
+
+
 def sparse_indices(vector: str) -> Column:
     """The ascending positions that a sparse vector stores."""
     return F.unwrap_udt(vector)["indices"]

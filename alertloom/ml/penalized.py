@@ -1,8 +1,8 @@
 """Fitting the classifier to convergence under an L2 penalty on unscaled TF-IDF features.
 
-MLlib always searches in standardized coordinates. Rare words make an unscaled penalty extremely
-stiff there, and a fit takes hundreds of passes. Searching in the features' own coordinates takes
-tens, and any number of fits over the same messages can share each pass.
+MLlib always searches in standardized coordinates, where rare words make an unscaled penalty stiff.
+Searching in the features' own coordinates takes about a third of the passes, and any number of
+fits over the same messages can share each pass.
 """
 
 import math
@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.classes import CLASS_NAMES
 from alertloom.ml.classifier import NEVER, Classifier
-from alertloom.ml.descent import Evaluation, minimize_together
-from alertloom.ml.features import BUCKETS, TERM_COUNTS, sparse_indices, sparse_values
+from alertloom.ml.descent import Evaluation, Search, minimize_together
+from alertloom.ml.features import (
+    BUCKETS,
+    TERM_COUNTS,
+    one_row_per_bucket,
+    sparse_indices,
+    sparse_values,
+)
 from alertloom.ml.log_loss import (
     BLOCK_SCHEMA,
     SUM_SCHEMA,
@@ -30,7 +36,11 @@ from alertloom.ml.log_loss import (
 from alertloom.ml.parallel import in_large_tasks
 from alertloom.operators.reuse import cached
 
-MAX_ITERATIONS = 500
+# A fit usually takes about 50 iterations. Many very long messages can make that several hundred.
+MAX_ITERATIONS = 2_000
+
+# Steps are damped along features with a larger mean square, which only such messages cause.
+_STIFF_MEAN_SQUARE = 30.0
 
 # About this many of the tasks' sums, each at most 2 MB per fit, are added up in one place.
 SUMS_PER_TASK = 10
@@ -48,6 +58,10 @@ class Setting:
     balanced: bool = False
     held_out_fold: int | None = None
 
+    def __post_init__(self):
+        if self.penalty <= 0:
+            raise ValueError("without a positive penalty there may be no minimum to converge to")
+
 
 class Fit(NamedTuple):
     """A fitted classifier and how the search for it went."""
@@ -72,20 +86,24 @@ def fit_penalized(
     tolerance: float,
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Fit]:
-    """One fit per setting, from cached term counts with a ``fold`` and their ``class_sizes``."""
-    used, doc_freq = _document_frequencies(counted, folds=len(sizes))
-    objectives = [_Objective(setting, sizes, used, doc_freq) for setting in settings]
+    """One fit per setting, from cached term counts with a ``fold`` and their ``class_sizes``.
+
+    A fit has converged once its weights lie within about ``tolerance`` of the exact minimum.
+    """
+    usage = _bucket_usage(counted, folds=len(sizes))
+    objectives = [_Objective(setting, sizes, usage) for setting in settings]
     messages = in_large_tasks(counted, int(sizes.sum()) * len(settings)).select(
         "fold",
         "sentiment",
         sparse_indices(TERM_COUNTS).alias("buckets"),
         sparse_values(TERM_COUNTS).alias("counts"),
     )
-    with cached(messages.mapInArrow(partial(pack_blocks, used=used), BLOCK_SCHEMA)) as blocks:
+    pack = partial(pack_blocks, used=usage.buckets)
+    with cached(messages.mapInArrow(pack, BLOCK_SCHEMA)) as blocks:
         tasks = blocks.select(F.spark_partition_id()).distinct().count()
-        starts = [objective.start() for objective in objectives]
+        searches = [objective.search(tolerance) for objective in objectives]
         evaluate = partial(_evaluate, blocks, tasks, objectives)
-        minima = minimize_together(evaluate, starts, tolerance, max_iterations)
+        minima = minimize_together(evaluate, searches, max_iterations)
     return [
         Fit(objective.classifier(minimum.point), minimum.iterations, minimum.converged)
         for objective, minimum in zip(objectives, minima, strict=True)
@@ -99,21 +117,31 @@ def fit_balanced(counted: DataFrame, penalty: float, tolerance: float = 1e-6) ->
     return fit_penalized(whole, class_sizes(whole, folds=1), [setting], tolerance)[0]
 
 
+class _Usage(NamedTuple):
+    """The buckets in use, ascending, with their messages per fold and summed squared counts."""
+
+    buckets: np.ndarray
+    doc_freq: np.ndarray
+    squares: np.ndarray
+
+
 class _Objective:
     """One setting's function of a point, which has the layout of a trial's coefficients."""
 
-    def __init__(self, setting: Setting, sizes: np.ndarray, used: np.ndarray, doc_freq: np.ndarray):
+    def __init__(self, setting: Setting, sizes: np.ndarray, usage: _Usage):
         fitted_folds = np.arange(len(sizes)) != setting.held_out_fold
         per_class = sizes[fitted_folds].sum(axis=0)
         if not per_class.any():
             raise ValueError("there is no usable label to learn from")
         self._absent = per_class == 0
-        self._used = used
-        self._penalty = np.append(np.full(len(used), setting.penalty), 0.0)
+        self._used = usage.buckets
+        self._strength = setting.penalty
+        self._penalty = np.append(np.full(len(self._used), setting.penalty), 0.0)
 
-        seen = doc_freq[:, fitted_folds].sum(axis=1)
+        seen = usage.doc_freq[:, fitted_folds].sum(axis=1)
         self._idf = np.where(seen > 0, np.log((per_class.sum() + 1) / (seen + 1)), 0.0)
         self._scale = np.append(self._idf, 1.0)
+        self._mean_square = np.append(usage.squares / sizes.sum(), 1.0) * self._scale**2
 
         if setting.balanced:
             by_label = 1 / (np.count_nonzero(per_class) * np.maximum(per_class, 1))
@@ -121,8 +149,11 @@ class _Objective:
             by_label = np.full(len(per_class), 1 / per_class.sum())
         self._row_weights = np.outer(fitted_folds, by_label)
 
-    def start(self) -> np.ndarray:
-        return np.zeros((len(CLASS_NAMES), len(self._scale)))
+    def search(self, tolerance: float) -> Search:
+        """The distance to the minimum is at most the gradient's length divided by the penalty."""
+        start = np.zeros((len(CLASS_NAMES), len(self._scale)))
+        damping = 1 / np.maximum(self._mean_square / _STIFF_MEAN_SQUARE, 1.0)
+        return Search(start, damping, tolerance * self._strength)
 
     def trial(self, point: np.ndarray) -> Trial:
         coefficients = point * self._scale
@@ -139,17 +170,17 @@ class _Objective:
         return Classifier(np.where(self._absent, NEVER, point[:, -1]), idf, weights)
 
 
-def _document_frequencies(counted: DataFrame, folds: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets in use, ascending, and for each the number of messages per fold that use it."""
+def _bucket_usage(counted: DataFrame, folds: int) -> _Usage:
+    in_fold = (F.count_if(F.col("fold") == fold).alias(str(fold)) for fold in range(folds))
     table = (
-        counted.select("fold", F.explode(sparse_indices(TERM_COUNTS)).alias("bucket_no"))
+        one_row_per_bucket(counted, "fold")
         .groupBy("bucket_no")
-        .agg(*(F.count_if(F.col("fold") == fold).alias(str(fold)) for fold in range(folds)))
+        .agg(F.sum(F.pow("term_count", 2)), *in_fold)
         .toArrow()
         .sort_by("bucket_no")
     )
-    used, *per_fold = (column.to_numpy() for column in table.columns)
-    return used, np.column_stack(per_fold)
+    buckets, squares, *per_fold = (column.to_numpy() for column in table.columns)
+    return _Usage(buckets, np.column_stack(per_fold), squares)
 
 
 def _evaluate(

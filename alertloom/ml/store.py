@@ -1,6 +1,7 @@
 """Saved classifiers, kept as the tables ``saved_models`` and ``model_weights`` of one folder."""
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import reduce
 
 import numpy as np
@@ -13,7 +14,7 @@ from alertloom.functions.classes import CLASS_NUMBERS
 from alertloom.ml.classifier import Classifier
 from alertloom.ml.features import BUCKETS
 from alertloom.operators.reuse import materialize
-from alertloom.sinks.tables import empty_table
+from alertloom.sinks.tables import empty_table, table_of
 from alertloom.sources.tables import read_table, table_path
 
 INTERCEPT_COLUMNS = [f"intercept_{number}" for number in CLASS_NUMBERS]
@@ -97,13 +98,8 @@ class ModelStore:
         )
         self._append("model_weights", self._spark.createDataFrame(numbers).select(numbered, "*"))
 
-        intercepts = zip(INTERCEPT_COLUMNS, classifier.intercepts.tolist(), strict=True)
-        version = self._spark.range(1).select(
-            numbered,
-            F.current_timestamp().alias("saved_at"),
-            *(F.lit(value).alias(name) for name, value in intercepts),
-        )
-        self._append("saved_models", version)
+        version = model_id, datetime.now(UTC), *classifier.intercepts
+        self._append("saved_models", table_of(self._spark, schemas.SAVED_MODELS, [version]))
         return model_id
 
     def copy_to(self, location: str) -> None:

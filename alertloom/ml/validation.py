@@ -17,14 +17,17 @@ from alertloom.ml.parallel import side_by_side
 from alertloom.ml.penalized import Fit, Setting, class_sizes, fit_penalized
 from alertloom.ml.training import count_terms, fit_classifier
 from alertloom.operators.reuse import cached, materialize, with_costly_column
-from alertloom.sinks.tables import empty_table
+from alertloom.sinks.tables import empty_table, table_of
 
 PENALTIES = (Decimal("0.001"), Decimal("0.01"), Decimal("0.1"))
 FOLDS = 3
 
-_TUNING_TOLERANCE = 1e-4
+_WEIGHT_TOLERANCE = 1e-3
 _SMALLEST_PROBABILITY = 1e-15
 
+_HOLDOUT = (
+    "columnid string, id string, sentiment int, held_out boolean, prediction int, accuracy double"
+)
 _BACKTEST = (
     "columnid string, week_start date, train_rows bigint, sentiment int, prediction int, "
     "week_accuracy double"
@@ -37,6 +40,8 @@ _TUNING = (
 
 def holdout_evaluation(labelled: DataFrame) -> DataFrame:
     """Every row's class by a model fitted without the held-out rows, and its side's accuracy."""
+    if labelled.isEmpty():
+        return empty_table(labelled.sparkSession, _HOLDOUT)
     split = mark_held_out(labelled.select("columnid", "id", "sentiment", "tweet"))
     with cached(count_terms(split, "columnid", "id", "held_out")) as counted:
         classifier = fit_classifier(counted.where(~F.col("held_out")))
@@ -86,7 +91,7 @@ def tune_penalty(
         if not trials:
             return empty_table(labelled.sparkSession, _TUNING)
         settings = [Setting(float(penalty), held_out_fold=fold) for penalty, fold in trials]
-        fits = fit_penalized(counted, sizes, settings, _TUNING_TOLERANCE)
+        fits = fit_penalized(counted, sizes, settings, _WEIGHT_TOLERANCE)
         losses = dict(zip(trials, _held_out_losses(counted, settings, fits), strict=True))
 
     def mean_loss(penalty: Decimal) -> float:
@@ -97,7 +102,7 @@ def tune_penalty(
         (penalty, fold, total - fold_sizes[fold], fold_sizes[fold], loss, penalty == best)
         for (penalty, fold), loss in losses.items()
     ]
-    return labelled.sparkSession.createDataFrame(report, _TUNING)
+    return table_of(labelled.sparkSession, _TUNING, report)
 
 
 def _held_out_losses(counted: DataFrame, settings: list[Setting], fits: list[Fit]) -> list[float]:

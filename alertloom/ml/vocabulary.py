@@ -9,6 +9,7 @@ from alertloom.functions.times import utc_date
 from alertloom.ml.features import (
     TERM_COUNTS,
     one_row_each,
+    one_row_per_bucket,
     one_row_per_distinct,
     sparse_indices,
     sparse_values,
@@ -36,9 +37,7 @@ def bucket_idf(messages: DataFrame) -> DataFrame:
 
 def bucket_counts(messages: DataFrame, key: str) -> DataFrame:
     """How often each message uses each hash bucket."""
-    counts = F.arrays_zip(sparse_indices(TERM_COUNTS), sparse_values(TERM_COUNTS))
-    exploded = with_terms(messages).select(key, F.inline(counts).alias("bucket_no", "term_count"))
-    return exploded.withColumn("term_count", F.col("term_count").cast("int"))
+    return one_row_per_bucket(with_terms(messages), key)
 
 
 def tfidf_vectors(messages: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH RECURSIVE alerts AS (
 ),
 links AS (
     SELECT a.doc_no AS source, b.doc_no AS target
-    FROM alerts AS a JOIN alerts AS b ON b.micros BETWEEN a.micros - 1800000000 AND a.micros + 1800000000
+    FROM alerts AS a
+    JOIN alerts AS b ON b.micros BETWEEN a.micros - 1800000000 AND a.micros + 1800000000
     WHERE a.prediction = b.prediction AND 2 * 6371000 * asin(sqrt(least(1,
         sin(radians(b.lat - a.lat) / 2) ^ 2
             + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lng - a.lng) / 2) ^ 2

@@ -9,6 +9,7 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT model_id, number AS class_no, labelled, predicted, correct,
-    correct / nullif(predicted, 0) AS class_precision, correct / nullif(labelled, 0) AS class_recall,
+    correct / nullif(predicted, 0) AS class_precision,
+    correct / nullif(labelled, 0) AS class_recall,
     2 * correct / nullif(labelled + predicted, 0) AS f1, accuracy
 FROM counts

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from alertloom import folders
+from alertloom import folders, schemas
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -15,6 +16,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
 
 
+def table_of(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """A table of one or a few rows of plain values, which needs no Python worker to read."""
+    values = pa.table(list(zip(*rows, strict=True)), names=schemas.column_names(schema))
+    return spark.createDataFrame(values, schema)
+
+
 def write_table(
     rows: DataFrame,
     output: str,

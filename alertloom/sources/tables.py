@@ -1,6 +1,8 @@
 """Parquet tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from alertloom import folders, schemas
 from alertloom.sources.versions import current_parts
@@ -9,6 +11,9 @@ from alertloom.sources.versions import current_parts
 MIN_SPREAD_BYTES = 256 * 2**10
 MAX_SPREAD_BYTES = 256 * 2**20
 
+# Spark cuts a smaller table into too few splits for its row groups to matter.
+MIN_SPLIT_BYTES = 16 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of that name, as one file or a folder of files."""
@@ -42,7 +47,17 @@ def spread_if_narrow(rows: DataFrame, location: str) -> DataFrame:
     One task reads a whole Parquet row group, so a modest table in a single file would otherwise
     be worked off by one core. A table of any real size is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = folders.contents(rows.sparkSession, location)
-    is_narrow = files < cores and MIN_SPREAD_BYTES <= size <= MAX_SPREAD_BYTES
-    return rows.repartition(cores) if is_narrow else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files, size = folders.contents(spark, location)
+    if files >= cores or not MIN_SPREAD_BYTES <= size <= MAX_SPREAD_BYTES:
+        return rows
+    if size > MIN_SPLIT_BYTES and 2 * _tasks_with_rows(spark, location) > cores:
+        return rows
+    return rows.repartition(cores)
+
+
+def _tasks_with_rows(spark: SparkSession, location: str) -> int:
+    """How many tasks of a scan get a row group. Without columns only the footers are read."""
+    scan = spark.read.schema(StructType()).option("recursiveFileLookup", "true").parquet(location)
+    return scan.select(F.spark_partition_id()).distinct().count()

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -95,6 +96,19 @@ def test_only_a_modest_table_in_few_files_is_dealt_out(spark, monkeypatch, odd_d
     assert not is_shuffled()
 
 
+@pytest.mark.parametrize(("row_group_size", "shuffled"), [(1, False), (10**6, True)])
+def test_a_file_of_many_row_groups_is_not_dealt_out(
+    spark, monkeypatch, odd_dir, at, row_group_size, shuffled
+):
+    posts = pq.read_table(tables.table_path(odd_dir, "posts"))
+    pq.write_table(posts, at("posts.parquet"), row_group_size=row_group_size)
+    monkeypatch.setattr(tables, "MIN_SPREAD_BYTES", 0)
+    monkeypatch.setattr(tables, "MIN_SPLIT_BYTES", 0)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        plan = physical_plan(tables.read_table(spark, at(), "posts", spread=True))
+    assert ("Exchange" in plan) == shuffled
+
+
 def test_rows_get_distinct_numbers_that_rise_across_batches_and_runs(spark, at):
     def open_table():
         return NumberedTable(spark, at("table"), "number bigint, step int", "number")

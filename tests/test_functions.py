@@ -1,12 +1,15 @@
 """Column expressions on cases whose answers are written out by hand."""
 
 import json
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from alertloom.functions.addresses import address_words
 from alertloom.functions.classes import class_name
+from alertloom.functions.cleaning import NOISE
 from alertloom.functions.geo import geo_point
 from alertloom.functions.json_text import with_sorted_keys
 from alertloom.functions.text import line_count, message_line, normalized, place_line
@@ -59,6 +62,21 @@ def test_noise_is_removed_in_order(spark):
     assert dict(with_clean_text(texts).collect()) == expected
 
 
+def test_markup_is_removed_as_by_one_search_wherever_tags_stay_open(spark):
+    chance = random.Random(11)
+    texts = {"".join(chance.choices("<>&;aé🔥", k=chance.randrange(14))) for _ in range(3_000)}
+    [markup] = (noise for noise in NOISE if noise.name == "markup")
+    found = answers(spark, lambda t: F.struct(markup.removed_from(t), markup.count_in(t)), texts)
+    for text, outcome in found.items():
+        assert tuple(outcome.values()) == re.subn("<[^>]+>|&[A-Za-z]+;", "", text)
+
+
+def test_a_million_unclosed_tags_are_cleaned_in_one_pass(spark):
+    unclosed = "<" * 1_000_000
+    texts = frame(spark, "text string", [{"text": f"<b>{unclosed}&amp;"}])
+    assert with_clean_text(texts).first().clean_text == unclosed
+
+
 def test_only_real_iso_times_are_read(spark):
     noon = utc("2024-03-01T12:00:00")
     expected = {

@@ -122,8 +122,11 @@ def test_an_imported_mllib_model_scores_like_mllib_itself(spark, tmp_path, at):
     )
 
 
-def test_the_balanced_fit_reaches_the_exact_minimum(spark, tmp_path):
+@pytest.mark.parametrize("long_messages", [0, 12])
+def test_the_balanced_fit_reaches_the_exact_minimum(spark, tmp_path, long_messages):
     rows = made_up_labels(300, classes=(0, 0, 0, 0, 0, 0, 1, 3, 3))
+    for number, row in enumerate(rows[10 : 10 + long_messages]):
+        row["tweet"] = ["fire" + " " * 20_000 + "crew", "tow " * 5_000][number % 2]
     data_dir = write_tables(tmp_path, training_set=[*rows, {"columnid": "unusable"}])
     found = {row.columnid: row for row in training.fit_balanced_model(spark, data_dir).collect()}
 
