@@ -126,8 +126,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     if job is None:
-        for name, function in QUERIES.items():
-            print(f"{name}: {_summary(function)}")
+        print("\n".join(f"{name}: {_summary(function)}" for name, function in QUERIES.items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -44,6 +44,11 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(_entries(spark, folder, _VISIBLE))
 
 
+def holds_files(spark: SparkSession, location: str, at_least: int) -> bool:
+    """Whether a location has that many files or parts. The top level usually settles it."""
+    return count_entries(spark, location) >= at_least or contents(spark, location).files >= at_least
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = _VISIBLE) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))

@@ -12,7 +12,7 @@ from alertloom.operators.cleaning import clean
 from alertloom.operators.index import make_documents
 from alertloom.operators.messages import decode_records, encode_messages, rejected
 from alertloom.operators.posts import latest_fetches
-from alertloom.operators.reuse import cached
+from alertloom.scaling.reuse import cached
 from alertloom.sinks.bus import DEFAULT_TOPIC, send_records
 from alertloom.sinks.tables import write_table
 from alertloom.sources.gazetteer import read_gazetteer

@@ -10,8 +10,8 @@ from alertloom.functions.geo import is_geo_point
 from alertloom.ml.store import ModelStore
 from alertloom.operators import dashboard, heatmaps
 from alertloom.operators.index import check_field_types, class_changes, compact, numeric_id
-from alertloom.operators.ranking import latest_rows
-from alertloom.operators.reuse import materialize, with_costly_column
+from alertloom.scaling.ranking import latest_rows
+from alertloom.scaling.reuse import materialize, with_costly_column
 from alertloom.sinks.search_cluster import read_bulk_files, write_bulk_files
 from alertloom.sinks.tables import create_table, write_table
 from alertloom.sinks.versioned_table import VERSION, VersionedTable

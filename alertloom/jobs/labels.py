@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
-from alertloom.operators.joins import lookup_join
 from alertloom.operators.labels import merge_deliveries, with_fault
-from alertloom.operators.reuse import materialize
+from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.reuse import materialize
 from alertloom.sinks.tables import write_table
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.label_files import land_label_files, read_label_folder

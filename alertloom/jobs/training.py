@@ -15,7 +15,7 @@ from alertloom.ml.store import ModelStore
 from alertloom.ml.training import count_terms, fit_classifier, fit_pipeline, load_pipeline
 from alertloom.ml.vocabulary import bucket_idf
 from alertloom.operators.labels import usable, with_fault
-from alertloom.operators.reuse import cached, materialize
+from alertloom.scaling.reuse import cached, materialize
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.console import preview
 from alertloom.sinks.tables import table_of, write_table

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.classes import CLASS_NUMBERS
-from alertloom.operators.joins import salted_join
-from alertloom.operators.reuse import materialize
+from alertloom.scaling.joins import salted_join
+from alertloom.scaling.reuse import materialize
 
 HELD_OUT_SHARE = 0.2
 

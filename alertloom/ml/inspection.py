@@ -8,8 +8,8 @@ from alertloom.ml.classifier import Classifier
 from alertloom.ml.features import BUCKETS, one_row_per_distinct, with_bucket, with_terms
 from alertloom.ml.store import WEIGHT_COLUMNS, ModelStore
 from alertloom.operators.index import current_documents
-from alertloom.operators.joins import lookup_join
-from alertloom.operators.reuse import with_costly_column
+from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.reuse import with_costly_column
 
 MIN_CONFIDENCE = 0.6
 

@@ -34,7 +34,7 @@ from alertloom.ml.log_loss import (
     sum_over_blocks,
 )
 from alertloom.ml.parallel import in_large_tasks
-from alertloom.operators.reuse import cached
+from alertloom.scaling.reuse import cached
 
 # A fit usually takes about 50 iterations. Many very long messages can make that several hundred.
 MAX_ITERATIONS = 2_000

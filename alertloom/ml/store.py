@@ -13,7 +13,7 @@ from alertloom import folders, schemas
 from alertloom.functions.classes import CLASS_NUMBERS
 from alertloom.ml.classifier import Classifier
 from alertloom.ml.features import BUCKETS
-from alertloom.operators.reuse import materialize
+from alertloom.scaling.reuse import materialize
 from alertloom.sinks.tables import empty_table, table_of
 from alertloom.sources.tables import read_table, table_path
 

@@ -16,7 +16,7 @@ from alertloom.ml.holdout import mark_held_out
 from alertloom.ml.parallel import side_by_side
 from alertloom.ml.penalized import Fit, Setting, class_sizes, fit_penalized
 from alertloom.ml.training import count_terms, fit_classifier
-from alertloom.operators.reuse import cached, materialize, with_costly_column
+from alertloom.scaling.reuse import cached, materialize, with_costly_column
 from alertloom.sinks.tables import empty_table, table_of
 
 PENALTIES = (Decimal("0.001"), Decimal("0.01"), Decimal("0.1"))

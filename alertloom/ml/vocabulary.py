@@ -17,7 +17,7 @@ from alertloom.ml.features import (
     with_terms,
     with_words,
 )
-from alertloom.operators.ranking import top_rows
+from alertloom.scaling.ranking import top_rows
 
 
 def idf_estimator() -> IDF:

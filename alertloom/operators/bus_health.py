@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from alertloom.functions.text import message_line
 from alertloom.functions.times import DAY, HOUR, MINUTE, period_no, seconds_between, utc_date
 from alertloom.operators.messages import read_messages, read_timed_messages
-from alertloom.operators.reuse import materialize
-from alertloom.operators.running import with_earlier_max
+from alertloom.scaling.reuse import materialize
+from alertloom.scaling.running import with_earlier_max
 
 # A quantile's position is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2_000

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.cleaning import NOISE, cleaning_outcome, is_kept, is_tagged, single_spaced
 from alertloom.ml.features import with_terms
-from alertloom.operators.reuse import with_costly_column
+from alertloom.scaling.reuse import with_costly_column
 
 # A text of unknown language is English if at least one word in this many is a stop word.
 WORDS_PER_STOP_WORD = 10

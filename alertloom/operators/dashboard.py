@@ -10,8 +10,8 @@ from alertloom.functions.geo import is_located
 from alertloom.functions.times import HOUR, hour_of_day, hour_start, period_no, utc_date
 from alertloom.operators.heatmaps import cell_columns
 from alertloom.operators.index import current_documents
-from alertloom.operators.ranking import top_rows
-from alertloom.operators.reuse import materialize
+from alertloom.scaling.ranking import top_rows
+from alertloom.scaling.reuse import materialize
 
 PANELS = ("class", "hour", "cell")
 CITY_TIME_ZONE = "America/New_York"

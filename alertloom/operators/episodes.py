@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.text import normalized, place_line
 from alertloom.functions.times import MINUTE, period_no, seconds_between
-from alertloom.operators.joins import salted_join
-from alertloom.operators.reuse import materialize, with_costly_column
+from alertloom.scaling.joins import salted_join
+from alertloom.scaling.reuse import materialize, with_costly_column
 
 LONGEST_PAUSE_SECONDS = 30 * MINUTE
 

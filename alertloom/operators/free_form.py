@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from alertloom.functions.addresses import CROSSING, address_words, reversed_crossing
 from alertloom.functions.geo import meters_between
 from alertloom.operators.geocoding import Gazetteer, find_names_within
-from alertloom.operators.joins import lookup_join
-from alertloom.operators.reuse import materialize
 from alertloom.operators.spelling import closest_names
+from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.reuse import materialize
 
 # From the surest to the loosest. 'street' knows no more than the street, and takes its middle.
 METHODS = ("exact", "reworded", "contained", "misspelt", "street")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.geo import geo_point, meters_between
 from alertloom.functions.text import normalized, place_line
-from alertloom.operators.joins import lookup_join, measured_bytes
-from alertloom.operators.reuse import with_costly_column
+from alertloom.scaling.joins import lookup_join, measured_bytes
+from alertloom.scaling.reuse import with_costly_column
 
 # Namesakes this close together count as one place.
 SAME_PLACE_METERS = 500.0

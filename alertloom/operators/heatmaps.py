@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.geo import MAX_TILE_LATITUDE, grid_cell, tile_column, tile_row
 from alertloom.functions.times import HOUR, period_no
-from alertloom.operators.components import connected_components
-from alertloom.operators.joins import salted_join
-from alertloom.operators.reuse import materialize
 from alertloom.operators.spatial import located
+from alertloom.scaling.components import connected_components
+from alertloom.scaling.joins import salted_join
+from alertloom.scaling.reuse import materialize
 
 COARSE_CELLS_PER_DEGREE = 100
 FINE_CELLS_PER_DEGREE = 500

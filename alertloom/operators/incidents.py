@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.geo import AXES, meters_between, position_in_space
 from alertloom.functions.times import MICROS_PER_SECOND, MINUTE, period_no
-from alertloom.operators.components import connected_components
-from alertloom.operators.joins import salted_join
-from alertloom.operators.reuse import materialize
 from alertloom.operators.spatial import SLACK_METERS, cells_covering, located
+from alertloom.scaling.components import connected_components
+from alertloom.scaling.joins import salted_join
+from alertloom.scaling.reuse import materialize
 
 LINK_METERS = 300.0
 LINK_SECONDS = 30 * MINUTE

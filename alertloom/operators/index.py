@@ -8,7 +8,7 @@ from alertloom.functions.text import message_line
 from alertloom.functions.times import parse_time
 from alertloom.ml.classifier import Classifier
 from alertloom.operators.geocoding import Gazetteer, locate
-from alertloom.operators.ranking import latest_rows
+from alertloom.scaling.ranking import latest_rows
 
 
 def make_documents(posts: DataFrame, gazetteer: Gazetteer, classifier: Classifier) -> DataFrame:

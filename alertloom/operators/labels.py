@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.classes import CLASS_NAMES, class_name, is_class_number
-from alertloom.operators.joins import lookup_join
-from alertloom.operators.ranking import latest_rows
-from alertloom.operators.reuse import materialize
+from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.ranking import latest_rows
+from alertloom.scaling.reuse import materialize
 
 LABEL_FIELDS = ("id", "created_at", "tweet", "location", "type_incident", "sentiment")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from alertloom import schemas
 from alertloom.functions.json_text import parse_marked, sole_object, utf8_text
 from alertloom.functions.times import parse_time
-from alertloom.operators.reuse import with_costly_column
+from alertloom.scaling.reuse import with_costly_column
 
 
 def decode_records(records: DataFrame, needs_id: bool = False) -> DataFrame:

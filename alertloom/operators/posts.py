@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from alertloom.functions.text import line_count, message_line, normalized, place_line
 from alertloom.functions.times import parse_time
 from alertloom.ml.classifier import Classifier
-from alertloom.operators.ranking import latest_rows, top_rows
 from alertloom.operators.responses import PAGE_SIZE
-from alertloom.operators.reuse import with_costly_column
+from alertloom.scaling.ranking import latest_rows, top_rows
+from alertloom.scaling.reuse import with_costly_column
 
 
 def latest_fetches(posts: DataFrame, *columns: str) -> DataFrame:

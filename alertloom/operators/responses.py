@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from alertloom import schemas
 from alertloom.functions.json_text import parse_marked, sole_object, with_sorted_keys
 from alertloom.functions.times import hour_start
-from alertloom.operators.reuse import materialize, with_costly_column
+from alertloom.scaling.reuse import materialize, with_costly_column
 
 # The most posts that the search service returns for one poll.
 PAGE_SIZE = 100

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.text import search_words
-from alertloom.operators.joins import lookup_join, measured_bytes
-from alertloom.operators.ranking import top_rows
-from alertloom.operators.reuse import materialize
+from alertloom.scaling.joins import lookup_join, measured_bytes
+from alertloom.scaling.ranking import top_rows
+from alertloom.scaling.reuse import materialize
 
 BM25_K1 = 1.2
 BM25_B = 0.75

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from alertloom.functions.classes import CLASS_NAMES
 from alertloom.functions.geo import AXES, is_located, meters_between, position_in_space
 from alertloom.operators.geocoding import Gazetteer
-from alertloom.operators.joins import lookup_join
-from alertloom.operators.reuse import materialize
+from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.reuse import materialize
 
 NEAREST_PLACE_METERS = 500.0
 

@@ -54,8 +54,8 @@ def salted_join(
     ``rows_per_key`` to save counting them. A stream cannot be counted ahead, so all its keys get
     the same number of salts.
 
-    A row's salt is a hash of its content, so a task that is run again sends it to the same
-    place. Rows therefore need a column that tells the rows of a key apart.
+    A row's salt is a hash of its content and of the partition it comes from. So even exact copies
+    are shared out, and a task that is run again sends each row to the same place.
     """
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
@@ -69,7 +69,8 @@ def salted_join(
         hot_keys = _hot_keys(counts, keys)
         left, right = (_with_salt_count(side, hot_keys, keys) for side in (rows, table))
 
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts").cast("int"))
+    row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
+    left = left.withColumn("_salt", F.pmod(row_hash, "_salts").cast("int"))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 

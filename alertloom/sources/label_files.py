@@ -61,12 +61,4 @@ def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("sentiment", F.when(label.rlike(r"\A[+-]?\d+\z"), label.try_cast("int")))
     )
     cores = spark.sparkContext.defaultParallelism
-    return records if _holds_files(spark, folder, cores) else records.repartition(cores)
-
-
-def _holds_files(spark: SparkSession, folder: str, at_least: int) -> bool:
-    """A look at the top level usually settles this without walking the whole folder."""
-    return (
-        folders.count_entries(spark, folder) >= at_least
-        or folders.contents(spark, folder).files >= at_least
-    )
+    return records if folders.holds_files(spark, folder, cores) else records.repartition(cores)

@@ -49,8 +49,10 @@ def spread_if_narrow(rows: DataFrame, location: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files, size = folders.contents(spark, location)
-    if files >= cores or not MIN_SPREAD_BYTES <= size <= MAX_SPREAD_BYTES:
+    if folders.holds_files(spark, location, cores):
+        return rows
+    size = folders.contents(spark, location).bytes
+    if not MIN_SPREAD_BYTES <= size <= MAX_SPREAD_BYTES:
         return rows
     if size > MIN_SPLIT_BYTES and 2 * _tasks_with_rows(spark, location) > cores:
         return rows

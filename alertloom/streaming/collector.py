@@ -10,7 +10,7 @@ from alertloom.functions.cleaning import is_original
 from alertloom.operators.cleaning import with_clean_text
 from alertloom.operators.messages import encode_messages, read_messages
 from alertloom.operators.responses import bad_responses, read_responses, response_payloads
-from alertloom.operators.reuse import cached
+from alertloom.scaling.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.bus import DEFAULT_TOPIC, send_records
 from alertloom.streaming.intake import good_messages

@@ -13,10 +13,10 @@ from alertloom.operators.episodes import (
     sightings_in,
     slots_of,
 )
-from alertloom.operators.joins import lookup_join
 from alertloom.operators.messages import read_timed_messages
-from alertloom.operators.ranking import latest_rows
-from alertloom.operators.reuse import cached
+from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.ranking import latest_rows
+from alertloom.scaling.reuse import cached
 from alertloom.sinks.versioned_table import VERSION, VersionedTable
 from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob, require_same_stream
 

@@ -10,7 +10,7 @@ from alertloom.functions.times import hour_start
 from alertloom.ml.store import ModelStore
 from alertloom.operators.geocoding import Gazetteer
 from alertloom.operators.index import current_documents, make_documents
-from alertloom.operators.ranking import latest_rows
+from alertloom.scaling.ranking import latest_rows
 from alertloom.sinks.append_table import AppendTable, NumberedTable
 from alertloom.sinks.search_cluster import send_documents
 from alertloom.sinks.tables import create_table

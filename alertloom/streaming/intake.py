@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from alertloom import schemas
 from alertloom.operators.messages import accepted, decode_records, rejected
-from alertloom.operators.reuse import cached
+from alertloom.scaling.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 
 

@@ -12,7 +12,7 @@ from alertloom.ml.store import ModelStore
 from alertloom.operators.geocoding import locate
 from alertloom.operators.heatmaps import cell_columns
 from alertloom.operators.messages import read_timed_messages
-from alertloom.operators.ranking import latest_rows
+from alertloom.scaling.ranking import latest_rows
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.gazetteer import read_gazetteer

@@ -14,10 +14,10 @@ from alertloom.ml.service import classify_as_of_sending
 from alertloom.ml.store import ModelStore
 from alertloom.ml.training import count_terms, fit_classifier
 from alertloom.operators.geocoding import locate
-from alertloom.operators.joins import lookup_join
 from alertloom.operators.labels import usable
 from alertloom.operators.messages import read_messages
-from alertloom.operators.reuse import cached
+from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.console import preview
 from alertloom.sinks.versioned_table import VersionedTable

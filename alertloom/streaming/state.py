@@ -15,7 +15,8 @@ def track_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     """Aggregate a stream, with ``is_new`` true in the batch that first brings a key.
 
     Write the result in update mode. Unlike ``dropDuplicates``, an aggregate combines a key's rows
-    before the shuffle, so a post that is sent over and over does not load one task.
+    before the shuffle, so a post that is sent over and over does not load one task. A key is new
+    while all its rows carry one batch's time, which Spark keeps when it runs a batch again.
     """
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
     timed = rows.withColumn("_batch_time", F.current_timestamp())

@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 from alertloom import folders, schemas
 from alertloom.jobs import archive, index, labels
 from alertloom.operators.index import compact
-from alertloom.operators.ranking import latest_rows
+from alertloom.scaling.ranking import latest_rows
 from alertloom.sinks import versioned_table
 from alertloom.sinks.tables import create_table
 from alertloom.sinks.versioned_table import VERSION, VersionedTable
 from alertloom.sources.tables import table_path
-from tests.support import assert_same_rows, run_sql, stated_rows, stored_rows, utc, write_tables
+from tests.support import (
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    stated_rows,
+    stored_rows,
+    utc,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -66,9 +74,10 @@ def test_a_backfill_replaces_only_the_days_it_covers(spark, odd_dir, at):
 def test_merging_labels_again_or_halfway_changes_nothing(spark, odd_dir, at, stop_midway):
     inputs = table_path(odd_dir, "training_set"), table_path(odd_dir, "label_files")
     merge = partial(labels.merge_labels, spark, *inputs, at("merged"), at("quarantine"))
-    expected = stated_rows(odd_dir, "merge_label_files")
+    first = merge()
+    assert_same_rows(first.drop("columnid"), stated_rows(odd_dir, "merge_label_files"))
 
-    merge()
+    expected = rows_of(first)
     stop_midway(merge, "merge")
     assert_same_rows(labels.merged_labels(spark, at("merged")).read(), expected)
     assert_same_rows(merge(), expected)

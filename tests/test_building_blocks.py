@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from alertloom.operators import components, joins
-from alertloom.operators.ranking import top_rows
-from alertloom.operators.running import BLOCK_BITS, with_earlier_max
 from alertloom.plans.catalog import QUERIES
+from alertloom.scaling import components, joins
+from alertloom.scaling.ranking import top_rows
+from alertloom.scaling.running import BLOCK_BITS, with_earlier_max
 from alertloom.sinks.append_table import NumberedTable
 from alertloom.sources import tables
 from tests.support import assert_same_rows, frame, physical_plan, settings, stated_rows
@@ -47,8 +47,10 @@ def test_a_salted_join_refuses_keys_that_would_hash_differently(skewed, lookup):
         joins.salted_join(skewed, lookup.withColumn("key", F.col("key").cast("int")), ["key"])
 
 
-def test_a_salted_join_shares_out_hot_and_null_keys(spark, monkeypatch, skewed, lookup):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct rows", "copies"])
+def test_a_salted_join_shares_out_hot_and_null_keys(spark, monkeypatch, skewed, lookup, columns):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    skewed = skewed.repartition(100, "id").select(*columns)
     with settings(spark, NO_AUTOMATIC_HELP):
         joined = joins.salted_join(skewed, lookup.dropDuplicates(["key"]), ["key"], "left")
         loads = Counter(row[0] for row in joined.select(F.spark_partition_id(), "value").collect())
@@ -96,11 +98,11 @@ def test_only_a_modest_table_in_few_files_is_dealt_out(spark, monkeypatch, odd_d
     assert not is_shuffled()
 
 
-@pytest.mark.parametrize(("row_group_size", "shuffled"), [(1, False), (10**6, True)])
+@pytest.mark.parametrize(("row_group_size", "shuffled"), [(400, False), (10**6, True)])
 def test_a_file_of_many_row_groups_is_not_dealt_out(
-    spark, monkeypatch, odd_dir, at, row_group_size, shuffled
+    spark, monkeypatch, sample_dir, at, row_group_size, shuffled
 ):
-    posts = pq.read_table(tables.table_path(odd_dir, "posts"))
+    posts = pq.read_table(tables.table_path(sample_dir, "posts"))
     pq.write_table(posts, at("posts.parquet"), row_group_size=row_group_size)
     monkeypatch.setattr(tables, "MIN_SPREAD_BYTES", 0)
     monkeypatch.setattr(tables, "MIN_SPLIT_BYTES", 0)

@@ -6,8 +6,9 @@ from datetime import timedelta
 
 import pytest
 
-from alertloom.operators import components, incidents, joins
+from alertloom.operators import incidents
 from alertloom.plans import dashboard, index, places
+from alertloom.scaling import components, joins
 from tests.support import (
     assert_same_rows,
     rows_of,

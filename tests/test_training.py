@@ -159,6 +159,7 @@ def test_adding_up_gradients_in_a_tree_gives_the_same_steps(spark, monkeypatch):
         return fit.classifier.weights
 
     monkeypatch.setattr(penalized, "SUMS_PER_TASK", 2)
+    monkeypatch.setattr(penalized, "in_large_tasks", lambda rows, rows_per_pass: rows)
     in_a_tree, in_one_task = weights_after_two_steps(7), weights_after_two_steps(1)
     assert in_one_task.any()
     assert np.allclose(in_a_tree, in_one_task, rtol=1e-9, atol=1e-12)
