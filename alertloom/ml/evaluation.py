@@ -29,20 +29,21 @@ def score_with_each(rows: DataFrame, classifiers: dict[int, Classifier]) -> Data
 
 def confusion_matrix(labelled: DataFrame, classifier: Classifier) -> DataFrame:
     """The rows for each of the sixteen pairs of label and predicted class, zeros included."""
-    counts = classifier.classify(labelled).groupBy("sentiment", "class_no").count()
+    pairs = classifier.classify(labelled).select("sentiment", "class_no", F.lit(1).alias("rows"))
     classes = F.explode(F.lit(list(CLASS_NUMBERS)))
-    cells = labelled.sparkSession.range(1).select(classes.alias("sentiment"))
-    cells = cells.withColumn("class_no", classes)
-
-    row_count = F.coalesce("count", F.lit(0))
-    with_label = F.sum("count").over(Window.partitionBy("sentiment"))
-    return cells.join(counts, ["sentiment", "class_no"], "left").select(
-        "sentiment",
-        "class_no",
-        class_name(F.col("sentiment")).alias("label_name"),
-        class_name(F.col("class_no")).alias("prediction"),
-        row_count.alias("row_count"),
-        F.try_divide(row_count, with_label).alias("label_share"),
+    labels = labelled.sparkSession.range(1, numPartitions=1).select(classes.alias("sentiment"))
+    zeros = labels.select("sentiment", classes.alias("class_no"), F.lit(0).alias("rows"))
+
+    with_label = F.sum("row_count").over(Window.partitionBy("sentiment"))
+    return (
+        pairs.unionByName(zeros)
+        .groupBy("sentiment", "class_no")
+        .agg(
+            class_name(F.col("sentiment")).alias("label_name"),
+            class_name(F.col("class_no")).alias("prediction"),
+            F.sum("rows").alias("row_count"),
+        )
+        .withColumn("label_share", F.try_divide("row_count", with_label))
     )
 
 

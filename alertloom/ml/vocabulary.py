@@ -1,12 +1,14 @@
 """The wording of the labelled messages: frequencies, weights, collisions and drift."""
 
-from pyspark.ml.feature import IDF
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.classes import CLASS_NUMBERS
 from alertloom.functions.times import utc_date
 from alertloom.ml.features import (
+    BUCKETS,
     TERM_COUNTS,
     one_row_each,
     one_row_per_bucket,
@@ -20,11 +22,6 @@ from alertloom.ml.features import (
 from alertloom.scaling.ranking import top_rows
 
 
-def idf_estimator() -> IDF:
-    """The stage that learns ``features`` from term counts. Unseen buckets weigh nothing."""
-    return IDF(inputCol=TERM_COUNTS, outputCol="features", minDocFreq=1)
-
-
 def bucket_idf(messages: DataFrame) -> DataFrame:
     """The document frequency and its smoothed inverse for every hash bucket in use."""
     return (
@@ -42,12 +39,10 @@ def bucket_counts(messages: DataFrame, key: str) -> DataFrame:
 
 def tfidf_vectors(messages: DataFrame, key: str) -> DataFrame:
     """Each message's feature vector, as its ``buckets`` and their ``weights``."""
-    counted = with_terms(messages).select(key, TERM_COUNTS)
-    if messages.isEmpty():
-        weighted = counted.withColumnRenamed(TERM_COUNTS, "features")
-    else:
-        weighted = idf_estimator().fit(counted).transform(counted)
-    return weighted.select(
+    fitted, idf = bucket_idf(messages).toArrow(), np.zeros(BUCKETS)
+    idf[fitted["bucket_no"].to_numpy()] = fitted["idf"].to_numpy()
+    weigher = ElementwiseProduct(scalingVec=idf, inputCol=TERM_COUNTS, outputCol="features")
+    return weigher.transform(with_terms(messages)).select(
         key, sparse_indices("features").alias("buckets"), sparse_values("features").alias("weights")
     )
 

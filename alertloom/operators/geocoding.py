@@ -24,6 +24,11 @@ class Gazetteer:
         self.places = places
         self._bytes = measured_bytes(places)
 
+    def named_places(self, name_key: Callable[[Column], Column] = normalized) -> DataFrame:
+        """The places whose name has a non-empty key, with that key as ``name``."""
+        named = with_costly_column(self.places, "name", name_key(F.col("place_name")))
+        return named.where(F.col("name") != "")
+
     def names(self, name_key: Callable[[Column], Column] = normalized) -> DataFrame:
         """One row (name, entry) per non-empty key of a name, with its likeliest entry.
 
@@ -32,11 +37,7 @@ class Gazetteer:
         """
         unimportance = _unimportance().alias("unimportance")
         entry = F.struct(unimportance, "place_id", "place_name", "lat", "lng")
-        return (
-            self.places.groupBy(name_key(F.col("place_name")).alias("name"))
-            .agg(F.min(entry).alias("entry"))
-            .where(F.col("name") != "")
-        )
+        return self.named_places(name_key).groupBy("name").agg(F.min(entry).alias("entry"))
 
     def look_up(self, named: DataFrame) -> DataFrame:
         """Add the ``entry`` of each row's normalized place line ``name``; null if it is unknown."""
@@ -60,8 +61,8 @@ def locate(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
     An unknown place gets the point (0, 0), as the index expects; ``located`` tells it apart.
     """
-    named = posts.withColumn("place", place_line(F.col("text")))
-    named = named.withColumn("name", normalized(F.col("place")))
+    placed = posts.withColumn("place", place_line(F.col("text")))
+    named = with_costly_column(placed, "name", normalized(F.col("place")))
     lat, lng = (F.coalesce(f"entry.{axis}", F.lit(0.0)) for axis in ("lat", "lng"))
     found = {
         "located": F.col("entry").isNotNull(),
@@ -76,8 +77,7 @@ def locate(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
 def unresolved_posts(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """The posts that ``locate`` cannot place, with their normalized place line as ``name``."""
-    names = gazetteer.places.select(normalized(F.col("place_name")).alias("name"))
-    known = names.where(F.col("name") != "")
+    known = gazetteer.named_places().select("name")
     return gazetteer.join(_with_name(posts), known, ["name"], "left_anti")
 
 
@@ -102,10 +102,9 @@ def ambiguous_places(
 
     ``tied`` says that a rival is just as important, so that only the ids decided.
     """
-    entries = gazetteer.places.withColumn("name", normalized(F.col("place_name")))
     apart = meters_between(*map(F.col, ("lat", "lng", "entry.lat", "entry.lng")))
     contested = (
-        gazetteer.join(entries, gazetteer.names(), ["name"])
+        gazetteer.join(gazetteer.named_places(), gazetteer.names(), ["name"])
         .where(apart > meters)
         .groupBy("name", F.col("entry.place_id").alias("place_id"))
         .agg(

@@ -70,7 +70,8 @@ class StreamJob:
 
         A file stream cannot take part of a file. So a job that first starts with ``max_records``
         copies the rows into files of a known size, and takes as many of those per batch as fit.
-        It keeps to that route for good, as the other would present old rows as new.
+        It keeps to that route for good, as the other would present old rows as new. Lowering the
+        cap later does not shrink the files that are copied already.
         """
         if current_parts(self.spark, location):
             raise ValueError(f"{location} is rewritten in versions, so a stream cannot follow it")

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
+import re
+
 import pytest
 
 from alertloom.plans.catalog import QUERIES
@@ -23,3 +25,4 @@ def test_query_matches_its_statement(spark, request, monkeypatch, data, name):
     assert_same_rows(result, expected)
     for all_pairs_or_row_python in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert all_pairs_or_row_python not in physical_plan(result)
+    assert not re.search(r"Filter .*UDF\(", physical_plan(result)), "a filter runs the model again"
