@@ -8,7 +8,6 @@ into smaller boxes. Incidents are the connected components of the boxes.
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ _BLOCK_METERS = 8 * _CUBE_METERS
 _CUTS_PER_AXIS = 4
 _MAX_DEPTH = 12
 _SLOTS_PER_SHARE = 48
+_LINK = ["node_a", "node_b", "share"]
 
 
 def find_incidents(documents: DataFrame) -> DataFrame:
@@ -52,11 +52,9 @@ def find_incidents(documents: DataFrame) -> DataFrame:
         )
     )
     boxes = materialize(_boxes(spots, depth=0))
-    components = connected_components(_links(spots, boxes), near=["share"])
-
     members = materialize(
         boxes.select("key", "box.node", "box.docs", "box.first", "box.last")
-        .join(components, "node", "left")
+        .join(_components(spots, boxes), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     incidents = members.groupBy("component").agg(
@@ -96,33 +94,56 @@ def _boxes(spots: DataFrame, depth: int) -> DataFrame:
     return spots.groupBy(*keys).agg(box.alias("box"))
 
 
-def _links(spots: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The pairs of boxes that hold two linked alerts. In a pair, ``a`` is never the later box."""
-    last_of_a, first_of_b = F.col("a.last"), F.col("b.first")
-    witnessed = _are_linked(last_of_a, first_of_b)
-    crowded = F.col("a.spots").cast("double") * F.col("b.spots") > MAX_SPOT_PAIRS
-
-    found = []
-    pairs = _neighbouring_pairs(boxes)
-    for depth in range(_MAX_DEPTH + 1):
-        verdict = (
-            F.when(witnessed, "linked")
-            .when(crowded & F.lit(depth < _MAX_DEPTH), "cut")
-            .otherwise("compare")
-        )
-        judged = materialize(
-            pairs.where(_may_be_linked(F.col("a"), F.col("b"))).select(
-                "node_a", "node_b", "share", "key_a", "key_b", verdict.alias("verdict")
-            )
+def _components(spots: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The ``component`` of each box that is linked with another.
+
+    Crowded pairs are only cut up while no chain of the links found so far joins them.
+    """
+    links, crowded = _settle(_neighbouring_pairs(boxes), spots, depth=0)
+    depth = 0
+    while crowded is not None:
+        links = materialize(links.distinct())
+        components = connected_components(links, near=["share"])
+        apart = materialize(_in_different_components(crowded, components))
+        if apart.isEmpty():
+            return components
+        depth += 1
+        new_links, crowded = _settle(_cut_pairs(apart, _boxes(spots, depth)), spots, depth)
+        links = links.union(new_links)
+    return connected_components(links, near=["share"])
+
+
+def _settle(pairs: DataFrame, spots: DataFrame, depth: int) -> tuple[DataFrame, DataFrame | None]:
+    """The links among pairs of boxes, and the pairs too crowded to tell, if there are any.
+
+    In a pair, ``a`` is never the later box.
+    """
+    is_crowded = F.col("a.spots").cast("double") * F.col("b.spots") > MAX_SPOT_PAIRS
+    verdict = (
+        F.when(_are_linked(F.col("a.last"), F.col("b.first")), "linked")
+        .when(is_crowded & F.lit(depth < _MAX_DEPTH), "cut")
+        .otherwise("compare")
+    )
+    judged = materialize(
+        pairs.where(_may_be_linked(F.col("a"), F.col("b"))).select(
+            *_LINK, "key_a", "key_b", verdict.alias("verdict")
         )
-        verdicts = judged.agg(F.collect_set("verdict")).first()[0]
-        found.append(judged.where(F.col("verdict") == "linked"))
-        if "compare" in verdicts:
-            found.append(_compare_spots(judged.where(F.col("verdict") == "compare"), spots, depth))
-        if "cut" not in verdicts:
-            break
-        pairs = _cut_pairs(judged.where(F.col("verdict") == "cut"), _boxes(spots, depth + 1))
-    return reduce(DataFrame.union, (links.select("node_a", "node_b", "share") for links in found))
+    )
+    with_verdict = {
+        name: judged.where(F.col("verdict") == name)
+        for name in judged.agg(F.collect_set("verdict")).first()[0]
+    }
+    links = judged.where(F.col("verdict") == "linked").select(*_LINK)
+    if "compare" in with_verdict:
+        links = links.union(_compare_spots(with_verdict["compare"], spots, depth))
+    return links, with_verdict.get("cut")
+
+
+def _in_different_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = pairs.join(components.toDF(f"node_{end}", f"root_{end}"), f"node_{end}", "left")
+    differ = F.coalesce("root_a", "node_a") != F.coalesce("root_b", "node_b")
+    return pairs.where(differ).drop("root_a", "root_b")
 
 
 def _neighbouring_pairs(boxes: DataFrame) -> DataFrame:
@@ -165,7 +186,7 @@ def _compare_spots(pairs: DataFrame, spots: DataFrame, depth: int) -> DataFrame:
         alert = F.struct(F.col(moment).alias("time"), "lat", "lng").alias(end)
         pairs = pairs.join(spots.select(_box_key(depth).alias(f"key_{end}"), alert), f"key_{end}")
     linked = pairs.where(_are_linked(F.col("a"), F.col("b")))
-    return linked.select("node_a", "node_b", "share").distinct()
+    return linked.select(*_LINK).distinct()
 
 
 def _are_linked(earlier: Column, later: Column) -> Column:

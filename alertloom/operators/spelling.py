@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.operators.geocoding import Gazetteer, unresolved_posts
+from alertloom.scaling.joins import lookup_join
 
 MAX_EDITS = 2
 PARTS = 5
@@ -25,7 +26,7 @@ def closest_names(
     """Per distinct spelling, the ``edits`` to and the ``entry`` of the closest name, or nulls."""
     patterns = _damage_patterns()
     in_place = [pattern for pattern in patterns if not any(pattern[_INTACT:])]
-    filed = _with_signatures(names, "name", in_place).drop("pattern_no")
+    filed = _with_signatures(names.select("name"), "name", in_place).drop("pattern_no")
     # Spark sizes tasks by the bytes that they read, but each spelling makes dozens of probes.
     cores = spellings.sparkSession.sparkContext.defaultParallelism
     distinct = spellings.select(column).distinct().repartition(cores)
@@ -33,12 +34,17 @@ def closest_names(
 
     # The first probe is kept even without a partner, so that every spelling has a row.
     candidates = (
-        gazetteer.join(probes, filed, ["signature"], "left", rows_per_place=len(in_place))
+        lookup_join(probes, filed, ["signature"], "left")
         .where(F.col("name").isNotNull() | (F.col("pattern_no") == 0))
-        .withColumn("edits", F.levenshtein(column, "name", MAX_EDITS))
+        .select(column, "name", F.levenshtein(column, "name", MAX_EDITS).alias("edits"))
     )
     match = F.when(F.col("edits") >= 0, F.struct("edits", "entry"))
-    return candidates.groupBy(column).agg(F.min(match).alias("best")).select(column, "best.*")
+    return (
+        gazetteer.join(candidates, names, ["name"], "left")
+        .groupBy(column)
+        .agg(F.min(match).alias("best"))
+        .select(column, "best.*")
+    )
 
 
 def locate_misspelt(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Column expressions on cases whose answers are written out by hand."""
+"""Column expressions on cases with known answers. All texts, broken ones too, are made up."""
 
 import json
 import random

@@ -56,6 +56,7 @@ def misspelt(chance, name, edits, alphabet):
 
 
 def test_no_name_within_two_edits_is_missed(spark, tmp_path):
+    # The names and their misspellings are made up for the test.
     chance, alphabet = random.Random(3), "abcé🔥"
     names = ["".join(chance.choices(alphabet, k=chance.randrange(1, 18))) for _ in range(60)]
     lines = {misspelt(chance, name, edits, alphabet) for name in names * 6 for edits in (1, 2, 3)}
@@ -106,6 +107,7 @@ def test_freely_worded_places_resolve_to_the_entry_they_were_made_from(spark, sa
 
 
 def test_a_house_number_on_a_street_gives_the_crossing_in_its_middle(spark, tmp_path):
+    # The streets, addresses and misspelling are made up for the test.
     along_the_street = {"Ash": 40.60, "Birch": 40.61, "Cedar": 40.62, "Fir": 40.63, "Oak": 85.0}
     entries = [
         {"place_name": f"{cross} Ave & Marigold St", "lat": lat}
@@ -184,6 +186,18 @@ def test_incidents_are_those_of_comparing_all_pairs(spark, monkeypatch, tmp_path
     assert_same_rows(found, stated_rows(data_dir, "incident_clusters"))
 
 
+@pytest.mark.parametrize(("meters", "incident_count"), [(299.5, 1), (300.5, 2)])
+def test_two_crowds_are_joined_by_a_single_close_pair(spark, tmp_path, meters, incident_count):
+    chance, points = random.Random(12), []
+    for edge, away in ((0, -1), (meters, 1)):
+        for distance in (0, *(chance.uniform(1, 20) for _ in range(400))):
+            time = NOON + timedelta(seconds=chance.randrange(1_000))
+            points.append((40.7 + (edge + away * distance) / METERS_PER_DEGREE, -74.0, time))
+    data_dir = write_tables(tmp_path, index_docs=documents_at(points))
+    found = dashboard.incident_clusters(spark, data_dir).collect()
+    assert [row.incident_docs for row in found] == [len(points) // incident_count] * len(points)
+
+
 def test_hotspots_follow_winding_chains_of_cells(spark, monkeypatch, tmp_path):
     chance = random.Random(7)
     cells = [(y, x) for y in range(-15, 15) for x in range(-15, 15) if chance.random() < 0.4]
