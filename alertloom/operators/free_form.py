@@ -11,7 +11,7 @@ from alertloom.scaling.joins import lookup_join
 from alertloom.scaling.reuse import materialize
 
 # From the surest to the loosest. 'street' knows no more than the street, and takes its middle.
-METHODS = ("exact", "reworded", "contained", "misspelt", "street")
+METHODS = ("exact", "reworded", "misspelt", "contained", "street")
 UNRESOLVED = "unresolved"
 
 # A typo is only assumed in a name with at least this many letters for each edit.

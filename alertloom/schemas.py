@@ -2,16 +2,20 @@
 
 from pyspark.sql.types import StructType
 
+# The fields of a post in a bus record's JSON payload.
 MESSAGE = "id string, created_at string, text string"
 
+# The archive of scraped posts, with one row for each time a post was fetched.
 POSTS = (
     "id string, author string, lang string, created_at string, text string, fetched_at timestamp"
 )
 
+# What the search service answered to each poll; the body lists posts under the key 'data'.
 SEARCH_RESPONSES = (
     "response_id bigint, polled_at timestamp, search_query string, http_status int, body string"
 )
 
+# The records of the message bus, as a consumer gets them.
 BUS_RECORDS = (
     "record_key binary, payload binary, topic string, partition_no int, offset_no bigint, "
     "sent_at timestamp, timestamp_type int"
@@ -19,37 +23,46 @@ BUS_RECORDS = (
 
 REJECTED_RECORDS = f"{BUS_RECORDS}, reason string"
 
+# Hand labels, in the order of a label file's fields. 'sentiment' is the class number.
 LABELS = (
     "columnid string, id string, created_at string, tweet string, location string, "
     "type_incident string, sentiment int"
 )
 
+# Delivered label files, each with its whole CSV text.
 LABEL_FILES = "file_id bigint, file_name string, delivered_at timestamp, csv_text string"
 
+# What a search document says of an alert. 'tweet' is the message and 'prediction' its class name.
 DOCUMENT_FIELDS = (
     "created_at timestamp, lat double, lng double, tweet string, geo array<float>, "
     "prediction string"
 )
 
+# The search index. A document that was written later has a higher number.
 INDEX_DOCS = f"doc_no bigint, id string, {DOCUMENT_FIELDS}"
 
+# Known places. Of two namesakes, the one of higher importance is the likelier.
 GAZETTEER = (
     "place_id bigint, place_name string, place_kind string, lat double, lng double, "
     "importance double"
 )
 
+# The areas of the dashboard's map, each outlined by the corners of a polygon.
 DISTRICTS = "district_id bigint, district_name string, outline array<struct<lng:double,lat:double>>"
 
+# Saved classifiers with an intercept per class. A newer one has a higher id.
 SAVED_MODELS = (
     "model_id bigint, saved_at timestamp, "
     "intercept_0 double, intercept_1 double, intercept_2 double, intercept_3 double"
 )
 
+# The saved classifiers' numbers per hash bucket, with a weight per class.
 MODEL_WEIGHTS = (
     "model_id bigint, bucket_no int, idf double, "
     "weight_0 double, weight_1 double, weight_2 double, weight_3 double"
 )
 
+# The dashboard's saved filters. A null condition restricts nothing.
 SAVED_SEARCHES = (
     "search_id bigint, title string, phrase string, class_name string, "
     "min_lat double, max_lat double, min_lng double, max_lng double, "

@@ -128,6 +128,15 @@ def test_a_house_number_on_a_street_gives_the_crossing_in_its_middle(spark, tmp_
     assert {row.place: (row.method, row.place_name) for row in found} == expected
 
 
+def test_a_misspelt_long_name_beats_the_shorter_name_that_it_contains(spark, odd_dir, tmp_path):
+    # The lines are made up for the test.
+    expected = {"Évry Park Wst": "Évry Park West", "avoid Évry Park today": "Évry Park"}
+    gazetteer = stored_rows(odd_dir, "gazetteer")
+    data_dir = write_tables(tmp_path, posts=posts_at(expected), gazetteer=gazetteer)
+    found = places.geocode_free_form(spark, data_dir).collect()
+    assert {row.place: row.place_name for row in found} == expected
+
+
 def test_free_form_indexing_only_adds_locations(spark, monkeypatch, odd_dir):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     exact = {row["offset_no"]: row for row in rows_of(index.index_alert_stream(spark, odd_dir))}
