@@ -192,7 +192,7 @@ def _evaluate(
     while tasks > SUMS_PER_TASK:
         tasks = math.ceil(tasks / SUMS_PER_TASK)
         sums = sums.repartition(tasks).mapInArrow(add_sums, SUM_SCHEMA)
-    totals = sum(np.frombuffer(row["sum"]) for row in sums.collect()).reshape(len(trials), -1)
+    totals = sum(map(np.frombuffer, sums.toArrow()["sum"].to_pylist())).reshape(len(trials), -1)
     return {
         number: objectives[number].penalized(point, total[0], total[1:].reshape(point.shape))
         for (number, point), total in zip(points.items(), totals, strict=True)

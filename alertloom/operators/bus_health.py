@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertloom.functions.text import message_line
 from alertloom.functions.times import DAY, HOUR, MINUTE, period_no, seconds_between, utc_date
-from alertloom.operators.messages import read_messages, read_timed_messages
+from alertloom.operators.messages import read_messages, read_timed_messages, with_tweet
 from alertloom.scaling.reuse import materialize
 from alertloom.scaling.running import with_earlier_max
 
@@ -88,9 +87,7 @@ def reconcile(records: DataFrame, documents: DataFrame) -> DataFrame:
 
     Both sides are counted per id and message in one aggregate, so repeats are never paired up.
     """
-    sent = read_messages(records).select(
-        "id", message_line(F.col("text")).alias("tweet"), F.lit(True).alias("sent")
-    )
+    sent = with_tweet(read_messages(records)).select("id", "tweet", F.lit(True).alias("sent"))
     stored = documents.select("id", "tweet", F.lit(False).alias("sent"))
     per_message = (
         sent.unionByName(stored)

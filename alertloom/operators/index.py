@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.geo import is_geo_point
-from alertloom.functions.text import message_line
 from alertloom.functions.times import parse_time
 from alertloom.ml.classifier import Classifier
 from alertloom.operators.geocoding import Gazetteer, locate
+from alertloom.operators.messages import with_tweet
 from alertloom.scaling.ranking import latest_rows
 
 
@@ -16,10 +16,8 @@ def make_documents(posts: DataFrame, gazetteer: Gazetteer, classifier: Classifie
 
     Every field is derived on the post's own row, and the posts are not shuffled.
     """
-    located = locate(posts, gazetteer).withColumns(
-        {"created_at": parse_time(F.col("created_at")), "tweet": message_line(F.col("text"))}
-    )
-    return classifier.classify(located)
+    located = locate(posts, gazetteer).withColumn("created_at", parse_time(F.col("created_at")))
+    return classifier.classify(with_tweet(located))
 
 
 def current_documents(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from alertloom import schemas
 from alertloom.functions.json_text import parse_marked, sole_object, utf8_text
+from alertloom.functions.text import message_line
 from alertloom.functions.times import parse_time
 from alertloom.scaling.reuse import with_costly_column
 
@@ -56,6 +57,11 @@ def read_timed_messages(records: DataFrame) -> DataFrame:
     return timed.drop("created_at").withColumnRenamed("posted", "created_at")
 
 
+def with_tweet(messages: DataFrame) -> DataFrame:
+    """Add ``tweet``: the line of the text that is classified and indexed."""
+    return messages.withColumn("tweet", message_line(F.col("text")))
+
+
 def encode_messages(messages: DataFrame) -> DataFrame:
     """Each row's ``sent_at`` and a JSON ``payload`` of its message, keys sorted and nulls kept."""
     fields = F.struct(*sorted(schemas.column_names(schemas.MESSAGE)))

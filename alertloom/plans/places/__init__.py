@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertloom.ml.store import ModelStore
 from alertloom.operators import dashboard, geocoding, spatial, spelling
-from alertloom.operators.index import make_documents
+from alertloom.operators.messages import with_tweet
 from alertloom.operators.posts import latest_fetches
 from alertloom.sources.gazetteer import read_gazetteer
 from alertloom.sources.tables import read_table, table_path
@@ -66,9 +66,9 @@ def district_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_places_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten places with the most archived alerts of each class."""
-    posts = latest_fetches(read_table(spark, data_dir, "posts"), "created_at", "text")
-    classifier = ModelStore(spark, data_dir).newest()
-    return dashboard.top_places(make_documents(posts, _gazetteer(spark, data_dir), classifier))
+    posts = latest_fetches(read_table(spark, data_dir, "posts"), "text")
+    located = geocoding.locate(posts, _gazetteer(spark, data_dir))
+    return dashboard.top_places(ModelStore(spark, data_dir).newest().classify(with_tweet(located)))
 
 
 def _gazetteer(spark: SparkSession, data_dir: str, free_form: bool = False) -> geocoding.Gazetteer:

@@ -1,12 +1,11 @@
 """Using the saved models, and measuring them against hand labels and each other."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from alertloom.functions.text import message_line
 from alertloom.ml import evaluation, inspection
 from alertloom.ml.store import ModelStore
 from alertloom.operators.labels import usable
+from alertloom.operators.messages import with_tweet
 from alertloom.operators.posts import latest_fetches
 from alertloom.sources.tables import read_table
 
@@ -38,8 +37,7 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each saved model departs from the one before it on the unlabelled archive."""
     posts = latest_fetches(read_table(spark, data_dir, "posts"), "text").dropna(subset="text")
-    messages = posts.select(message_line(F.col("text")).alias("tweet"))
-    return evaluation.version_drift(messages, ModelStore(spark, data_dir))
+    return evaluation.version_drift(with_tweet(posts), ModelStore(spark, data_dir))
 
 
 def uncertain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import schemas
-from alertloom.functions.text import message_line
 from alertloom.functions.times import HOUR, hour_start, seconds_between
 from alertloom.ml.store import ModelStore
 from alertloom.operators.geocoding import locate
 from alertloom.operators.heatmaps import cell_columns
-from alertloom.operators.messages import read_timed_messages
+from alertloom.operators.messages import read_timed_messages, with_tweet
 from alertloom.scaling.ranking import latest_rows
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.versioned_table import VersionedTable
@@ -48,9 +47,9 @@ def count_classes_hourly(
     side_table = AppendTable(spark, late_records, schemas.BUS_RECORDS)
     job.start("late", messages.where(late), side_table.append)
 
-    counted = messages.select(
+    counted = with_tweet(messages).select(
         hour_start(F.col("created_at")).alias("hour_start"),
-        message_line(F.col("text")).alias("tweet"),
+        "tweet",
         F.when(~late, F.col("id")).alias("id"),
         (~late).alias("on_time"),
         late.alias("late"),
@@ -107,7 +106,7 @@ def mark_latest_per_place(
 
     def upsert(batch: DataFrame, label: str) -> None:
         alerts = locate(read_timed_messages(batch), places).where("located")
-        table.merge(alerts.withColumn("tweet", message_line(F.col("text"))), label)
+        table.merge(with_tweet(alerts), label)
 
     job = StreamJob(spark, checkpoint, pace)
     job.start("markers", job.read_bus(bus), upsert)

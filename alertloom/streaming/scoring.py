@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
 from alertloom.functions.classes import is_class_number
-from alertloom.functions.text import message_line
 from alertloom.functions.times import utc_date
 from alertloom.ml.evaluation import accuracy
 from alertloom.ml.service import classify_as_of_sending
@@ -15,7 +14,7 @@ from alertloom.ml.store import ModelStore
 from alertloom.ml.training import count_terms, fit_classifier
 from alertloom.operators.geocoding import locate
 from alertloom.operators.labels import usable
-from alertloom.operators.messages import read_messages
+from alertloom.operators.messages import read_messages, with_tweet
 from alertloom.scaling.joins import lookup_join
 from alertloom.scaling.reuse import cached
 from alertloom.sinks.append_table import AppendTable
@@ -67,7 +66,7 @@ def train_and_score(
 
     def score(batch: DataFrame, label: str) -> None:
         with good_messages(batch, quarantine, label) as messages:
-            scored = classifier.classify(_with_tweet(locate(messages, places)))
+            scored = classifier.classify(with_tweet(locate(messages, places)))
             scores.append(scored.withColumn("prediction", F.col("class_no")), label)
         preview(scores.read_batch(label), _PREVIEW_ROWS)
         log.info("batch %s: model %s, training accuracy %s", label, model_id, training_accuracy)
@@ -87,7 +86,7 @@ def score_with_model_in_service(
 
     def score(batch: DataFrame, label: str) -> None:
         needed = ["partition_no", "offset_no", "id", "sent_at", "tweet"]
-        with cached(_with_tweet(read_messages(batch)).select(*needed)) as messages:
+        with cached(with_tweet(read_messages(batch)).select(*needed)) as messages:
             scores.append(classify_as_of_sending(messages, store), label)
 
     job = StreamJob(spark, checkpoint, pace)
@@ -123,7 +122,7 @@ def watch_accuracy(
             tallies.merge(new, label)
 
     job = StreamJob(spark, checkpoint, pace)
-    predictions = classifier.classify(_with_tweet(read_messages(job.read_bus(bus)))).select(
+    predictions = classifier.classify(with_tweet(read_messages(job.read_bus(bus)))).select(
         "id", utc_date(F.col("sent_at")).alias("sent_day"), "class_no"
     )
     verdicts = job.read_folder("labels", labels, schemas.LABELS).select("id", "sentiment")
@@ -139,10 +138,6 @@ def accuracy_figures(spark: SparkSession, location: str) -> VersionedTable:
     return VersionedTable(spark, location, _FIGURES, _add_up)
 
 
-def _with_tweet(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("tweet", message_line(F.col("text")))
-
-
 def _tally(arrivals: DataFrame) -> DataFrame:
     keys = "id", "sent_day", "class_no", "sentiment"
     return arrivals.groupBy(*keys).agg(F.sum("arrivals").alias("arrivals"))
