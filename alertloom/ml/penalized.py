@@ -110,7 +110,7 @@ def fit_penalized(
     ]
 
 
-def fit_balanced(counted: DataFrame, penalty: float, tolerance: float = 1e-6) -> Fit:
+def fit_balanced(counted: DataFrame, penalty: float, tolerance: float = 1e-4) -> Fit:
     """One fit on all of the cached term counts, in which every class weighs the same."""
     whole = counted.withColumn("fold", F.lit(0))
     setting = Setting(penalty, balanced=True)

@@ -1,5 +1,6 @@
 """Measuring a way of fitting on labels that the fit has not seen."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
@@ -37,6 +38,8 @@ _TUNING = (
     "chosen boolean"
 )
 
+log = logging.getLogger(__name__)
+
 
 def holdout_evaluation(labelled: DataFrame) -> DataFrame:
     """Every row's class by a model fitted without the held-out rows, and its side's accuracy."""
@@ -82,8 +85,8 @@ def tune_penalty(
 
     Folds are whole days, so that alerts about one incident do not end up on both sides.
     """
-    fold = F.dayofmonth(utc_date(F.col("posted"))) % folds
-    in_folds = _with_posting_time(labelled).withColumn("fold", fold)
+    day = F.dayofmonth(utc_date(F.col("posted")))
+    in_folds = _with_posting_time(labelled).withColumn("fold", day % folds)
     with cached(count_terms(in_folds, "fold")) as counted:
         sizes = class_sizes(counted, folds)
         fold_sizes, total = sizes.sum(axis=1).tolist(), int(sizes.sum())
@@ -93,6 +96,9 @@ def tune_penalty(
         settings = [Setting(float(penalty), held_out_fold=fold) for penalty, fold in trials]
         fits = fit_penalized(counted, sizes, settings, _WEIGHT_TOLERANCE)
         losses = dict(zip(trials, _held_out_losses(counted, settings, fits), strict=True))
+    for (penalty, fold), fit in zip(trials, fits, strict=True):
+        if not fit.converged:
+            log.warning("the fit with penalty %s for fold %d did not converge", penalty, fold)
 
     def mean_loss(penalty: Decimal) -> float:
         return fmean(loss for (tried, _), loss in losses.items() if tried == penalty)

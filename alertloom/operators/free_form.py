@@ -7,7 +7,7 @@ from alertloom.functions.addresses import CROSSING, address_words, reversed_cros
 from alertloom.functions.geo import meters_between
 from alertloom.operators.geocoding import Gazetteer, find_names_within
 from alertloom.operators.spelling import closest_names
-from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.joins import lookup_join, salted_join
 from alertloom.scaling.reuse import materialize
 
 # From the surest to the loosest. 'street' knows no more than the street, and takes its middle.
@@ -66,7 +66,7 @@ class FreeFormGazetteer(Gazetteer):
         )
         matches = close.unionByName(contained, allowMissingColumns=True)
         return (
-            others.join(matches, "reading")
+            salted_join(others, matches, ["reading"])
             .unionByName(on_street, allowMissingColumns=True)
             .groupBy("name")
             .agg(F.min(F.struct("looseness", "edits", "entry")).alias("guess"))

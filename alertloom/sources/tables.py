@@ -14,6 +14,9 @@ MAX_SPREAD_BYTES = 256 * 2**20
 # Spark cuts a smaller table into too few splits for its row groups to matter.
 MIN_SPLIT_BYTES = 16 * 2**20
 
+# A modest table cannot keep more cores of a large cluster busy.
+MAX_SPREAD_TASKS = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of that name, as one file or a folder of files."""
@@ -42,7 +45,7 @@ def read_parquet(
 
 
 def spread_if_narrow(rows: DataFrame, location: str) -> DataFrame:
-    """Deal the rows read from a location out to all cores if its scan would leave most idle.
+    """Deal the rows read from a location out to more cores if its scan would leave most idle.
 
     One task reads a whole Parquet row group, so a modest table in a single file would otherwise
     be worked off by one core. A table of any real size is returned as it is, without a shuffle.
@@ -56,7 +59,7 @@ def spread_if_narrow(rows: DataFrame, location: str) -> DataFrame:
         return rows
     if size > MIN_SPLIT_BYTES and 2 * _tasks_with_rows(spark, location) > cores:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(min(cores, MAX_SPREAD_TASKS))
 
 
 def _tasks_with_rows(spark: SparkSession, location: str) -> int:

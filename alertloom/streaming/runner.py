@@ -25,6 +25,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default a file stream skips a file that arrives dated over a week before the newest.
+_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 # A larger capped batch is made of several files, so that several tasks read it.
 MAX_PORTION_RECORDS = 100_000
 
@@ -85,7 +88,9 @@ class StreamJob:
             location, per_batch = portions, cap // portion if cap else per_batch
         elif cap:
             raise ValueError("a job that began without max_records cannot take it up on a folder")
-        return spread_if_narrow(self._files(location, schema, per_batch), location)
+        rows = self._files(location, schema, per_batch)
+        # What is there now says nothing about the batches of a job that keeps running.
+        return rows if self._pace.interval_seconds is not None else spread_if_narrow(rows, location)
 
     def start(
         self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -128,7 +133,7 @@ class StreamJob:
             query.stop()
 
     def _files(self, location: str, schema: str, per_batch: int) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.schema(schema).options(**_ALL_FILES)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(location)
 
     def _launch(self, name: str, writer: DataStreamWriter) -> None:

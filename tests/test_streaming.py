@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -256,6 +257,15 @@ def test_a_large_capped_batch_is_made_of_several_files(spark, odd_dir, at, monke
     assert sorted(size for _, size in sizes) == [50, 100, 100]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, at):
+    for offset in range(2):
+        deliver(at("bus"), "bus_records", [record(offset, utc("2024-03-01"))])
+        if offset:
+            os.utime(at("bus", f"{offset}.parquet"), (0, utc("2001-01-01").timestamp()))
+        collector.land_bus(spark, at("bus"), at("landed"), at("checkpoint"))
+    assert sorted(row.offset_no for row in spark.read.parquet(at("landed")).collect()) == [0, 1]
+
+
 def test_a_cap_that_could_not_be_kept_is_refused(spark, odd_dir, at):
     locations = table_path(odd_dir, "bus_records"), at("landed"), at("checkpoint")
     collector.land_bus(spark, *locations)
