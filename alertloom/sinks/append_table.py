@@ -17,19 +17,21 @@ class AppendTable:
     """One ``batch=LABEL`` directory per batch. Any Parquet reader or file stream can read it.
 
     A batch appears all at once and is never rewritten, so a stream that follows the table sees
-    no row twice either.
+    no row twice either. A ``rows_per_file`` above 0 limits the size of its files.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(self, spark: SparkSession, location: str, schema: str, rows_per_file: int = 0):
         self._spark = spark
         self._location = location
         self._schema = schema
+        self._rows_per_file = rows_per_file
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Add a batch unless the table has one with that label. Says whether it did."""
         if folders.exists(self._spark, self._batch_location(label)):
             return False
-        publish(rows.select(*schemas.column_names(self._schema)), self._location, f"batch={label}")
+        declared = rows.select(*schemas.column_names(self._schema))
+        publish(declared, self._location, f"batch={label}", self._rows_per_file)
         return True
 
     def read(self) -> DataFrame:

@@ -45,14 +45,15 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
-def publish(rows: DataFrame, table: str, part: str) -> folders.OwnFolder:
+def publish(rows: DataFrame, table: str, part: str, rows_per_file: int = 0) -> folders.OwnFolder:
     """Add ``rows`` to a table's folder as the directory ``part``, wholly or not at all.
 
     They are written under a hidden name and then renamed, so the file system must rename
     atomically, as it must for Spark's streaming checkpoints.
     """
     written = folders.OwnFolder(rows.sparkSession, table, "_writing")
-    rows.write.parquet(written.location)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(written.location)
     written.rename(folders.child(table, part))
     return written
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alertloom import folders, schemas
+from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.kafka import KafkaTopic, as_bus_records
 from alertloom.sources.tables import spread_if_narrow
@@ -31,6 +32,9 @@ _ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 # A larger capped batch is made of several files, so that several tasks read it.
 MAX_PORTION_RECORDS = 100_000
 
+# Only the last file of a copying task is not full, so batches come close to their cap.
+_PORTIONS_PER_TASK = 10
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -82,10 +86,8 @@ class StreamJob:
         route = self.remembered(f"{name}-route", lambda: "portions" if cap else "direct")
         if route == "portions":
             portion = min(cap or MAX_PORTION_RECORDS, MAX_PORTION_RECORDS)
-            portions = folders.child(self._checkpoint, f"{name}-portions")
-            copy = self._files(location, schema, per_batch).writeStream.format("parquet")
-            self._launch(f"{name}-copy", copy.options(path=portions, maxRecordsPerFile=portion))
-            location, per_batch = portions, cap // portion if cap else per_batch
+            location = self._copy_in_portions(name, location, schema, portion)
+            per_batch = cap // portion if cap else per_batch
         elif cap:
             raise ValueError("a job that began without max_records cannot take it up on a folder")
         rows = self._files(location, schema, per_batch)
@@ -132,6 +134,19 @@ class StreamJob:
         for query in self._queries:
             query.stop()
 
+    def _copy_in_portions(self, name: str, location: str, schema: str, portion: int) -> str:
+        """Keep copying a folder into files of ``portion`` rows, and say where those are."""
+        portions = folders.child(self._checkpoint, f"{name}-portions")
+        folders.make_folder(self.spark, portions)
+        table = AppendTable(self.spark, portions, schema, rows_per_file=portion)
+
+        def copy(batch: DataFrame, label: str) -> None:
+            tasks = max(1, batch.count() // (_PORTIONS_PER_TASK * portion))
+            table.append(batch.coalesce(tasks), label)
+
+        self.start(f"{name}-copy", self._files(location, schema, self._pace.max_files), copy)
+        return portions
+
     def _files(self, location: str, schema: str, per_batch: int) -> DataFrame:
         reader = self.spark.readStream.schema(schema).options(**_ALL_FILES)
         return reader.option("maxFilesPerTrigger", per_batch).parquet(location)

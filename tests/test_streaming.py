@@ -257,6 +257,15 @@ def test_a_large_capped_batch_is_made_of_several_files(spark, odd_dir, at, monke
     assert sorted(size for _, size in sizes) == [50, 100, 100]
 
 
+def test_many_small_files_fill_a_capped_batch_together(spark, odd_dir, at):
+    records = stored_rows(odd_dir, "bus_records")[:120]
+    for part in range(12):
+        deliver(at("bus"), "bus_records", records[part::12])
+    collector.land_bus(spark, at("bus"), at("landed"), at("checkpoint"), Pace(max_records=100))
+    sizes = spark.read.parquet(at("landed")).groupBy("batch").count().collect()
+    assert sorted(size for _, size in sizes) == [20, 100]
+
+
 def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, at):
     for offset in range(2):
         deliver(at("bus"), "bus_records", [record(offset, utc("2024-03-01"))])
