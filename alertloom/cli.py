@@ -60,6 +60,7 @@ JOBS = (
     training.fit_idf,
     training.export_mllib_model,
     training.import_mllib_model,
+    training.copy_models,
     index.refresh_dashboard,
     index.build_tiles,
     index.conform_index,
@@ -67,6 +68,7 @@ JOBS = (
     index.compact_index,
     index.rescore_index,
     snapshots.snapshot_table,
+    snapshots.list_outdated_versions,
     query,
 )
 

@@ -1,9 +1,11 @@
-"""Plain copies of the tables that jobs keep by merging, for tools that read only Parquet."""
+"""The tables that jobs keep in versions: plain copies of them, and what they no longer need."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alertloom import folders
 from alertloom.jobs.index import numbered_index
 from alertloom.sinks.tables import write_table
+from alertloom.sources.versions import current_parts, stored_parts
 from alertloom.streaming import episodes, indexer, live_views, scoring
 
 KEPT_TABLES = {
@@ -26,3 +28,14 @@ def snapshot_table(spark: SparkSession, kind: str, table: str, output: str) -> D
     if kept.last_label() is None:
         raise LookupError(f"no version of a table is stored at {table}")
     return write_table(kept.read(), output, kind)
+
+
+def list_outdated_versions(spark: SparkSession, table: str) -> None:
+    """Print the directories of a versioned table that its current rows do not need.
+
+    Jobs leave those of earlier runs in place, because a reader may still be using them.
+    """
+    stored, needed = stored_parts(spark, table), current_parts(spark, table)
+    for part in stored:
+        if part not in needed:
+            print(folders.child(table, part.name))

@@ -127,5 +127,10 @@ def import_mllib_model(spark: SparkSession, location: str, models: str) -> None:
     log.info("%s is in service as model %d", location, model_id)
 
 
+def copy_models(spark: SparkSession, models: str, folder: str) -> None:
+    """Start a new folder of models from another, which may be read-only or in single files."""
+    ModelStore(spark, models).copy_to(folder)
+
+
 def _read_usable(spark: SparkSession, training_set: str) -> DataFrame:
     return usable(read_parquet(spark, training_set, schemas.LABELS, spread=True))

@@ -70,7 +70,7 @@ def retrain_and_promote(
     """A new model against the one in service on recent labels, and whether it takes over."""
     at = Workspace(spark, data_dir, "promote")
     models = at.output("models")
-    ModelStore(spark, data_dir).copy_to(models)
+    training.copy_models(spark, data_dir, models)
     return training.retrain_and_promote(spark, at.table("training_set"), models, test_from)
 
 

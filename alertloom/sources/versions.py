@@ -23,12 +23,16 @@ class Part(NamedTuple):
         return f"v{self.last:08d}-{self.first:08d}-{self.label}"
 
 
+def stored_parts(spark: SparkSession, location: str) -> list[Part]:
+    """All parts in a table's folder, outdated ones too, oldest first."""
+    matches = map(_PART_NAME.fullmatch, folders.list_names(spark, location, "v[0-9]*"))
+    return sorted(Part(int(match[1]), int(match[2]), match[3]) for match in matches if match)
+
+
 def current_parts(spark: SparkSession, location: str) -> list[Part]:
     """The parts that together cover every version once, oldest first; none for a plain table."""
-    matches = map(_PART_NAME.fullmatch, folders.list_names(spark, location, "v[0-9]*"))
-    stored = [Part(int(match[1]), int(match[2]), match[3]) for match in matches if match]
     current: list[Part] = []
-    for part in sorted(stored, reverse=True):
+    for part in reversed(stored_parts(spark, location)):
         if not current or part.last < current[0].first:
             current.insert(0, part)
     return current

@@ -1,6 +1,7 @@
 """Exact deduplication and counting in Spark's state store, for keys of any size."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.streaming.runner import StreamJob, require_same_stream
 
+# How far a sender's clock may be ahead of the cluster's.
+_CLOCK_SKEW = timedelta(minutes=10)
+
 
 def track_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream, with ``is_new`` true in the batch that first brings a key.
@@ -64,10 +68,12 @@ class LiveCounts:
         """Count a stream that has the keys, an ``id`` and a boolean column for each counter.
 
         The counts are exact however late a row comes. ``forget_after``, such as '7 days', bounds
-        the state instead: keys that far behind the newest are closed and take no more rows.
+        the state instead: keys that far behind the newest are closed and take no more rows. Rows
+        dated in the future are then left out too, since one of them would close every key.
         """
         if forget_after:
-            rows = rows.withWatermark(self._keys[0], forget_after)
+            time, latest = self._keys[0], F.current_timestamp() + _CLOCK_SKEW
+            rows = rows.where(F.col(time) <= latest).withWatermark(time, forget_after)
         if self._counters:
             # Each row is also tracked under the id null, whose counters are then the key's.
             rows = rows.withColumn("id", F.explode(F.array_distinct(F.array("id", F.lit(None)))))

@@ -282,10 +282,10 @@ def test_a_cap_that_could_not_be_kept_is_refused(spark, odd_dir, at):
         collector.land_bus(spark, *locations, Pace(max_records=100))
 
 
-def test_counts_can_close_hours_that_lie_far_back(spark, odd_dir, at):
+def test_counts_close_hours_that_lie_far_back_but_not_for_a_future_post(spark, odd_dir, at):
     noon = utc("2024-03-01T12:00:00")
     locations = at("bus"), odd_dir, at("counts"), at("late"), at("checkpoint")
-    for offset, days in enumerate([(0, 9, 10), (0, 9)]):
+    for offset, days in enumerate([(0, 9, 10, 70_000), (0, 9)]):
         times = [noon + timedelta(days=day) for day in days]
         records = [record(offset, time, created_at=time.isoformat()) for time in times]
         deliver(at("bus"), "bus_records", records)

@@ -93,6 +93,13 @@ def test_a_table_with_unmerged_changes_is_read_through_a_snapshot(
         run("snapshot-table", kind="hourly_counts", table=at("nothing"), output=at("plain"))
 
 
+def test_only_replaced_versions_are_listed_as_outdated(odd_dir, at, run, capsys):
+    for outdated in ([], [at("index", "v00000000-00000000-compaction")]):
+        run("compact-index", index=table_path(odd_dir, "index_docs"), compacted=at("index"))
+        run("list-outdated-versions", table=at("index"))
+        assert capsys.readouterr().out.splitlines() == outdated
+
+
 def test_the_command_line_runs_jobs_and_queries(spark, odd_dir, at, run, capsys):
     bus = table_path(odd_dir, "bus_records")
     run("land-bus", bus=bus, output=at("landed"), checkpoint=at("checkpoint"))
