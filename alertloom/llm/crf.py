@@ -6,11 +6,15 @@ Arrays of scores have a row for each label and a column for each word.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from alertloom.llm.batches import bounds_of, owners
-from alertloom.llm.descent import descend
+from alertloom.llm.descent import minimize
+
+# What one occurrence of a feature typically adds to the curvature of the loss near its minimum.
+_CURVATURE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,14 @@ class Lattice:
         ]
 
 
+class _Posterior(NamedTuple):
+    """The labels' probabilities, the expected transitions, and the log of the normalizer."""
+
+    labels: np.ndarray
+    transitions: np.ndarray
+    log_partition: float
+
+
 @dataclass(frozen=True)
 class ChainModel:
     """``weights[offset, label, feature]`` scores a label by the features of the words around it.
@@ -71,7 +83,7 @@ class ChainModel:
         """The probability of each label for each word, by the forward-backward algorithm."""
         lattice = Lattice(chains.bounds)
         scores = self._scores(chains, _views(chains, lattice, len(self.weights) // 2))
-        posterior, _ = self._forward_backward(scores, lattice, count_transitions=False)
+        posterior = self._forward_backward(scores, lattice, count_transitions=False).labels
         return posterior.take(lattice.column_of_word, axis=1)
 
     def best_labels(self, chains: Chains) -> np.ndarray:
@@ -94,16 +106,15 @@ class ChainModel:
 
     def _forward_backward(
         self, scores: np.ndarray, lattice: Lattice, count_transitions: bool
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The labels' probabilities, and if asked for the expected count of each transition.
-
-        Both passes are rescaled at every word, so no chain is too long for floating point.
-        """
-        potentials, moves = np.exp(scores - scores.max(axis=0)), np.exp(self.transitions)
-        forward = potentials / potentials.sum(axis=0)
+    ) -> _Posterior:
+        """Both passes are rescaled at every word, so no chain is too long for floating point."""
+        highest = scores.max(axis=0)
+        potentials, moves = np.exp(scores - highest), np.exp(self.transitions)
+        scales = potentials.sum(axis=0)
+        forward = potentials / scales
         for before, now in lattice.steps:
             reached = (moves.T @ forward[:, before]) * potentials[:, now]
-            forward[:, now] = reached / reached.sum(axis=0)
+            forward[:, now] = reached / reached.sum(axis=0, out=scales[now])
 
         backward, expected = np.ones_like(forward), np.zeros_like(moves)
         for before, now in reversed(lattice.steps):
@@ -115,16 +126,12 @@ class ChainModel:
                 expected += moves * ((forward[:, before] / total) @ onward.T)
 
         posterior = forward * backward
-        return posterior / posterior.sum(axis=0), expected
+        log_partition = (highest + np.log(scales)).sum()
+        return _Posterior(posterior / posterior.sum(axis=0), expected, log_partition)
 
 
 def fit_chain_model(
-    chains: Chains,
-    labels: np.ndarray,
-    shape: tuple[int, int, int],
-    penalty: float,
-    steps: int,
-    rate: float,
+    chains: Chains, labels: np.ndarray, shape: tuple[int, int, int], penalty: float, max_steps: int
 ) -> ChainModel:
     """Maximize the labels' conditional log-likelihood, less ``penalty`` / 2 times squared weights.
 
@@ -135,29 +142,33 @@ def fit_chain_model(
     chains = Chains(renumbered, chains.feature_bounds, chains.types, chains.bounds)
     lattice, type_of_feature = Lattice(chains.bounds), owners(chains.feature_bounds)
     views, labels = _views(chains, lattice, offsets // 2), labels[lattice.word_of_column]
-    observed = np.zeros((n_labels, n_labels))
+    transitions = np.zeros((n_labels, n_labels))
     for before, now in lattice.steps:
-        np.add.at(observed, (labels[before], labels[now]), 1)
+        np.add.at(transitions, (labels[before], labels[now]), 1)
 
     def model_at(point: np.ndarray) -> ChainModel:
-        transitions, weights = np.split(point, [n_labels**2])
-        return ChainModel(
-            weights.reshape(offsets, n_labels, len(seen)), transitions.reshape(n_labels, n_labels)
-        )
+        moves, weights = np.split(point, [n_labels**2])
+        return ChainModel(weights.reshape(offsets, n_labels, len(seen)), moves.reshape(n_labels, -1))
 
     def by_feature(types: np.ndarray, errors: np.ndarray) -> np.ndarray:
         by_type = np.bincount(types + 1, errors, len(chains.feature_bounds))[1:]
         return np.bincount(chains.features, by_type[type_of_feature], len(seen))
 
-    def gradient_at(point: np.ndarray) -> np.ndarray:
-        model = model_at(point)
-        scores = model._scores(chains, views)
-        errors, expected = model._forward_backward(scores, lattice, count_transitions=True)
-        errors[labels, np.arange(len(labels))] -= 1
-        of_weights = [by_feature(types, label_errors) for types in views for label_errors in errors]
-        return np.concatenate([(expected - observed).ravel(), *of_weights]) + penalty * point
+    def counts(label_shares: np.ndarray, transition_counts: np.ndarray) -> np.ndarray:
+        """How often each weight is used, if each word has each label to that extent."""
+        of_weights = (by_feature(types, shares) for types in views for shares in label_shares)
+        return np.concatenate([transition_counts.ravel(), *of_weights])
 
-    fitted = model_at(descend(gradient_at, n_labels * (n_labels + offsets * len(seen)), steps, rate))
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
+        model = model_at(point)
+        posterior = model._forward_backward(model._scores(chains, views), lattice, True)
+        loss = posterior.log_partition + (point * (penalty / 2 * point - observed)).sum()
+        return loss, counts(posterior.labels, posterior.transitions) - observed + penalty * point
+
+    # A weight's curvature grows with how often its feature occurs.
+    observed = counts(labels == np.arange(n_labels)[:, None], transitions)
+    occurrences = counts(np.ones((n_labels, len(labels))), transitions)
+    fitted = model_at(minimize(evaluate, 1 / (penalty + _CURVATURE * occurrences), max_steps))
     weights = np.zeros(shape, np.float32)
     weights[:, :, seen] = fitted.weights
     return ChainModel(weights, fitted.transitions.astype(np.float32))

@@ -1,18 +1,25 @@
-"""The gradient descent for the small models here, whose losses MLlib does not offer."""
+"""Minimizers for the small models here, whose losses MLlib does not offer."""
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
 
-_MOMENTUM = 0.9
-_MEMORY = 0.999
+# Every step sees all the data, so there is no noise that a long memory would have to smooth out.
+_MOMENTUM = 0.8
+_MEMORY = 0.9
+
+_REMEMBERED_STEPS = 10
+_LONGEST_STEP = 2.0
+_HALVINGS = 30
+_TOLERANCE = 1e-4
 
 
 def descend(
-    gradient_at: Callable[[np.ndarray], np.ndarray], size: int, steps: int, rate: float
+    gradient_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float
 ) -> np.ndarray:
-    """Where Adam gets from the origin, with a step size that falls from ``rate`` to nothing."""
-    point, mean, square = np.zeros((3, size))
+    """Where Adam gets from ``start``, with a step size that falls from ``rate`` to nothing."""
+    point, (mean, square) = start.copy(), np.zeros((2, len(start)))
     for step in range(1, steps + 1):
         gradient = gradient_at(point)
         mean += (1 - _MOMENTUM) * (gradient - mean)
@@ -20,3 +27,47 @@ def descend(
         scale = np.sqrt(square / (1 - _MEMORY**step)) + 1e-8
         point -= rate * (1 - (step - 1) / steps) * mean / (1 - _MOMENTUM**step) / scale
     return point
+
+
+def minimize(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], scales: np.ndarray, max_steps: int
+) -> np.ndarray:
+    """The minimum of a smooth, strictly convex function, by L-BFGS from the origin.
+
+    ``evaluate`` gives the value and the gradient. ``scales`` guesses each inverse curvature.
+    """
+    point, history = np.zeros(len(scales)), deque(maxlen=_REMEMBERED_STEPS)
+    value, gradient = evaluate(point)
+    for _ in range(max_steps):
+        step = -_inverse_hessian_times(gradient, history, scales)
+        step *= _LONGEST_STEP / max(np.abs(step).max(), _LONGEST_STEP)
+        for _ in range(_HALVINGS):
+            new_value, new_gradient = evaluate(point + step)
+            if new_value <= value + 1e-4 * _dot(gradient, step):
+                break
+            step /= 2
+        if not value - new_value > _TOLERANCE * abs(value):
+            break
+        history.append((step, new_gradient - gradient))
+        point, value, gradient = point + step, new_value, new_gradient
+    return point
+
+
+def _inverse_hessian_times(gradient: np.ndarray, history: deque, scales: np.ndarray) -> np.ndarray:
+    """The two-loop recursion over the remembered steps and the changes of the gradient in them."""
+    product, factors = gradient.copy(), []
+    for step, change in reversed(history):
+        factors.append(_dot(step, product) / _dot(step, change))
+        product -= factors[-1] * change
+    product *= scales
+    if history:
+        step, change = history[-1]
+        product *= _dot(step, change) / _dot(change, scales * change)
+    for (step, change), factor in zip(history, reversed(factors), strict=True):
+        product += (factor - _dot(change, product) / _dot(step, change)) * step
+    return product
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    """Unlike ``a @ b``, this neither starts threads nor rounds differently with their number."""
+    return (a * b).sum()

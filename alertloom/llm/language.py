@@ -154,7 +154,7 @@ def fit_language_model(
     stays[[0, -1]] = True
     switching = Chains(chains.features, chains.feature_bounds, chains.types, chains.bounds[stays])
     shape = (1, len(languages), lexicon.n_features)
-    field = fit_chain_model(switching, labels, shape, penalty=10.0, steps=30, rate=0.15)
+    field = fit_chain_model(switching, labels, shape, penalty=10.0, max_steps=30)
     return LanguageModel(languages, lexicon, field)
 
 

@@ -7,7 +7,7 @@ so on. ``pii_examples`` has such a table to start from.
 
 import re
 import string
-import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +33,7 @@ CUES = (
 ).split()
 
 _REACH = 2
-_FEATURES = 2**14
+_ANY_WORD = "word"
 _PUNCTUATION = ".,:;!?\"'"
 _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()}
@@ -49,9 +49,10 @@ _SHAPE_OF[list(string.digits.encode())] = ord("9")
 
 @dataclass(frozen=True)
 class Tagger:
-    """The labels that were learnt, ``OUTSIDE`` first, and the field that assigns them."""
+    """The labels that were learnt, ``OUTSIDE`` first, the numbered features, and their weights."""
 
     labels: list[str]
+    features: dict[str, int]
     field: ChainModel
 
     def find(self, texts: pa.Array) -> pa.Array:
@@ -66,7 +67,7 @@ class Tagger:
     def _tagged_spans(self, texts: pa.Array) -> list[tuple[int, Span]]:
         """Each run of words in a line that have the same label, without outer punctuation."""
         words = Words.split(texts)
-        chains = _shape_chains(words.vocabulary, words.codes, words.line_bounds())
+        chains = _shape_chains(words.vocabulary, words.codes, words.line_bounds(), self.features.get)
         labels = self.field.best_labels(chains)
         runs = np.union1d(chains.bounds, np.flatnonzero(np.diff(labels)) + 1)
         is_tagged = labels[runs[:-1]] > 0
@@ -74,7 +75,7 @@ class Tagger:
 
         opening, closing = (words.vocabulary.take(words.codes[edge]) for edge in (first, last))
         opening = pc.binary_length(pc.ascii_ltrim(opening, _PUNCTUATION)).to_numpy()
-        closing = pc.binary_length(pc.ascii_rtrim(closing, _PUNCTUATION)).to_numpy()
+        closing = pc.binary_length(pc.ascii_rtrim(closing, string.punctuation)).to_numpy()
         text = np.searchsorted(words.bounds, first, "right") - 1
         starts = words.code_points(text, words.ends[first] - opening)
         ends = words.code_points(text, words.starts[last] + closing)
@@ -113,10 +114,16 @@ def fit_tagger(examples: DataFrame, max_lines: int = MAX_LINES) -> Tagger:
     labels = [OUTSIDE, *sorted(set(as_list(given)) - {OUTSIDE})]
     coded, bounds = words.dictionary_encode(), bounds_of(pc.list_value_length(lines["words"]))
 
-    chains = _shape_chains(coded.dictionary, coded.indices.to_numpy(), bounds)
+    features = {_ANY_WORD: 0}
+
+    def number_of(name: str) -> int:
+        return features.setdefault(name, len(features))
+
+    chains = _shape_chains(coded.dictionary, coded.indices.to_numpy(), bounds, number_of)
     numbers = pc.index_in(given, pa.array(labels)).to_numpy()
-    shape = (2 * _REACH + 1, len(labels), _FEATURES)
-    return Tagger(labels, fit_chain_model(chains, numbers, shape, penalty=0.3, steps=60, rate=0.3))
+    shape = (2 * _REACH + 1, len(labels), len(features))
+    field = fit_chain_model(chains, numbers, shape, penalty=0.1, max_steps=100)
+    return Tagger(labels, features, field)
 
 
 def _arrange(spans: list[tuple[str, int, int, bool]]) -> list[tuple[str, int, int, bool]]:
@@ -130,7 +137,12 @@ def _arrange(spans: list[tuple[str, int, int, bool]]) -> list[tuple[str, int, in
     return arranged
 
 
-def _shape_chains(vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> Chains:
+def _shape_chains(
+    vocabulary: pa.Array,
+    codes: np.ndarray,
+    bounds: np.ndarray,
+    number_of: Callable[[str], int | None],
+) -> Chains:
     """Chains in which words of the same shape and cue are of one type, so types are few."""
     word_bounds, data = unpack(vocabulary)
     shapes = pack(word_bounds, _SHAPE_OF[data]).dictionary_encode()
@@ -141,14 +153,12 @@ def _shape_chains(vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray) -
     types = pa.array(shapes.indices.to_numpy() * np.int64(len(CUES) + 1) + cues).dictionary_encode()
     shape_of_type, cue_of_type = np.divmod(types.dictionary.to_numpy(), len(CUES) + 1)
     shape_names = as_list(shapes.dictionary.view(pa.large_string()).take(shape_of_type))
-    names = list(map(_feature_names, shape_names, np.array([*CUES, ""])[cue_of_type]))
-    features = [zlib.crc32(name.encode()) % _FEATURES for of_type in names for name in of_type]
-    return Chains(
-        np.array(features, np.intp),
-        bounds_of(list(map(len, names))),
-        types.indices.to_numpy()[codes],
-        bounds,
-    )
+    features = [
+        [number for number in map(number_of, names) if number is not None]
+        for names in map(_feature_names, shape_names, np.array([*CUES, ""])[cue_of_type])
+    ]
+    flat = np.array([number for of_type in features for number in of_type], np.intp)
+    return Chains(flat, bounds_of([*map(len, features)]), types.indices.to_numpy()[codes], bounds)
 
 
 def _feature_names(shape: str, cue: str) -> list[str]:
@@ -158,12 +168,16 @@ def _feature_names(shape: str, cue: str) -> list[str]:
     outline = re.sub(r"(.)\1+", r"\1", with_digit_counts)[:8]
     classes = "".join(sorted(set(core)))
     size = min(len(core) // 6, 5)
-    return [
-        "word",
-        f"digits {with_digit_counts[:24]}",
+    of_shape = [
+        _ANY_WORD,
         f"outline {outline}",
         f"outline {outline} ending {ending}",
         f"classes {classes} size {size}",
-        f"cue {cue}",
-        f"cue {cue} outline {outline[:2]} ending {ending}",
     ]
+    of_number = [
+        f"digits {with_digit_counts[:24]}",
+        f"digits {with_digit_counts[:24]} ending {ending}",
+        f"outline {outline} with {min(core.count('9'), 24)} digits",
+    ]
+    of_cue = [f"cue {cue}", f"cue {cue} ending {ending}", f"cue {cue} outline {outline[:2]}"]
+    return of_shape + (of_number if "9" in core else []) + (of_cue if cue else [])

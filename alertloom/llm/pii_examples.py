@@ -14,8 +14,8 @@ from alertloom.sinks.tables import table_of
 OUTSIDE = "O"
 
 # A form is literal text with choices (a|b), and with codes for random characters: <9> a digit, <A>
-# a capital, <K> a capital or digit, <x> a hexadecimal digit and <k> any letter or digit, each with
-# an optional count as in <9:3>; <w> a word, <W> a capitalized word and <U> a word in capitals.
+# a capital, <K> a capital or digit, <x> a hexadecimal digit, <k> a letter or digit and <s> a symbol,
+# each with an optional count as in <9:3>; <w> a word, <W> a capitalized one, <U> one in capitals.
 # Each entry has the words that lead up to a value, the value's label, and the value.
 _PERSONAL = [
     ("(Mr|Mrs|Ms|Dr|Prof)(.|.|)", "name", "<W>(| <W>)"),
@@ -37,6 +37,7 @@ _HARMLESS = [
     "(Version|version|Release) <9>(|.<9>|.<9>.<9:2>)",
     "(|on|Updated) (<9:2>/<9:2>/<9:4>|<9:4>-<9:2>-<9:2>)",
     "(|page|in|No.) (<9>|<9:2>|<9:3>|<9:4>|<9:6>|<9:10>|<9:16>|<9:3>-<9:4>|<9:4>-<9:4>)",
+    "(<9>.<9:2>|<9:2>.<9>|<9:2>,<9:3>|<9:5>|<9:4> <9:2>|<9:5> <9>.<9:3>)",
     "($<9:2>.<9:2>|<9:2>%|<9:2>:<9:2>|[<9:3>]|[<9:4>]|<9:3>.<9:2>.<9:3>.<9:3>)",
     "(|<9:2>|<9:4>) <W> <W>(| <W>| <W> <W>)",
     "(<U>|<U> <U>|<A:2> <A:2>-<A:2>|<U><U><U>|<A:3><9:2>)",
@@ -44,20 +45,23 @@ _HARMLESS = [
     '(<w> = <9:2>|<w> = "<w>"|<w>=<w>|"<w>"|<W>: <W> <W>)',
     "(https://<w>.example/<w>|<w>@<w>.example|<w>.<9:2>@<w><9>.<w>.example)",
     "(name|name is|password|token|secret|call|born|Street|Road|Drive|Contact|Author|Phone|ms|dr)",
-    "(<w>|<W>|<U>)(!|!!|?|...|;|**|##)",
 ]
 
+_ORDINARY = "(<w>|<w>|<w>|<W>|<W>|<U>|<A>|<s>)(||||.|.|,|<s>|<s:2>|<s:3>)"
+_ENDING = "(|||.|,)"
+
 _ALPHABETS = {
     "9": string.digits,
     "A": string.ascii_uppercase,
     "K": string.ascii_uppercase + string.digits,
     "x": "0123456789abcdef",
     "k": string.ascii_letters + string.digits,
+    "s": string.punctuation,
 }
 _CASES = {"w": str.lower, "W": str.capitalize, "U": str.upper}
 
 
-def labelled_examples(spark: SparkSession, rows: int = 1_500, seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, rows: int = 2_500, seed: int = 0) -> DataFrame:
     """Lines as ``words``, each with one of ``labels``: a kind of personal data or ``OUTSIDE``."""
     chance = random.Random(seed)
     lines = [tuple(map(list, zip(*_line(chance), strict=True))) for _ in range(rows)]
@@ -65,15 +69,20 @@ def labelled_examples(spark: SparkSession, rows: int = 1_500, seed: int = 0) ->
 
 
 def _line(chance: random.Random) -> list[tuple[str, str]]:
-    lead, label, value = chance.choice(_PERSONAL)
-    punctuation = "(|||.|,)"
-    phrases = [[(lead, OUTSIDE), (value + punctuation, label)]]
-    phrases += [[(form + punctuation, OUTSIDE)] for form in chance.sample(_HARMLESS, 2)]
-    chance.shuffle(phrases)
-
-    parts = [("(|<W>|<W> <w>)", OUTSIDE), *phrases[0]]
-    for phrase in phrases[1:]:
-        parts += [("(<w>|is|<w> <w>|<w>, <w>|<w>. <W> <w>|<w>. <W>)", OUTSIDE), *phrase]
+    """Half of the lines are a few ordinary words. The rest have one value and two lookalikes."""
+
+    def ordinary(least: int, most: int) -> list[tuple[str, str]]:
+        return [(_ORDINARY, OUTSIDE)] * chance.randint(least, most)
+
+    if chance.random() < 0.5:
+        parts = ordinary(1, 5)
+    else:
+        lead, label, value = chance.choice(_PERSONAL)
+        phrases = [[(lead, OUTSIDE), (value + _ENDING, label)]]
+        phrases += [[(form + _ENDING, OUTSIDE)] for form in chance.sample(_HARMLESS, 2)]
+        first, second, third = chance.sample(phrases, 3)
+        parts = ordinary(0, 2) + first + ordinary(1, 2) + second + ordinary(1, 2) + third
+        parts += ordinary(0, 2)
     return [(word, label) for form, label in parts for word in _fill(form, chance).split()]
 
 

@@ -49,6 +49,6 @@ def test_transitions_are_learnt_where_the_words_tell_nothing():
     labels = ((firsts[:, None] + np.arange(5)) % 3).ravel()
     chains = chains_of(types, [5] * 60)
 
-    model = fit_chain_model(chains, labels, (1, 3, 5), penalty=0.1, steps=80, rate=0.3)
+    model = fit_chain_model(chains, labels, (1, 3, 5), penalty=0.1, max_steps=80)
     assert (model.best_labels(chains) == labels).all()
     assert np.isfinite(model.marginals(chains_of(np.full(20_000, 3), [20_000]))).all()
