@@ -24,8 +24,9 @@ from alertloom.scaling.reuse import materialize
 # The model is fitted on at most this many trusted texts and as many from the whole corpus.
 SAMPLE_TEXTS = 20_000
 
-_PENALTY = 3e-4
-_STEPS = 400
+_EVEN = 0.5
+_PENALTY = 0.015
+_STEPS = 200
 _RATE = 0.1
 _LEAST_SPREAD = 0.05
 _SCORE_BINS = 100
@@ -72,32 +73,41 @@ def fit_quality_model(
     and a blank one not at all. With fewer than two trusted texts every text with words scores 0.5.
     """
     trusted, unlabelled = _sample_styles(docs, trusted_ids, sample_texts)
+    origin = np.zeros(2 * trusted.shape[1] + 1)
     if len(trusted) < 2 or not len(unlabelled):
-        centre, spread = np.zeros(trusted.shape[1]), np.ones(trusted.shape[1])
-        return QualityModel(centre, spread, np.zeros(2 * len(centre) + 1), prior=0.5)
+        return QualityModel(np.zeros(trusted.shape[1]), np.ones(trusted.shape[1]), origin, _EVEN)
 
-    # Any prior that is not too high ranks the texts well enough to estimate the true one.
-    ranker = fit_with_prior(trusted[::2], unlabelled, prior=0.2)
-    return fit_with_prior(trusted, unlabelled, _estimate_prior(docs, ranker, trusted[1::2]))
-
-
-def fit_with_prior(trusted: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-    """Minimize the non-negative risk under logistic loss, if ``prior`` of the texts are good."""
     centre, spread = np.median(trusted, axis=0), np.maximum(trusted.std(axis=0), _LEAST_SPREAD)
     good, mixed = (_deviations(styles, centre, spread) for styles in (trusted, unlabelled))
-    penalties = np.append(np.full(good.shape[1] - 1, _PENALTY), 0)
+
+    # With even odds the plain risk is that of telling trusted texts from the corpus. That needs no
+    # prior, and it ranks the texts well enough to estimate one from the other half of them.
+    ranking = _minimize_risk(good[::2], mixed, _EVEN, origin, non_negative=False)
+    prior = _estimate_prior(docs, QualityModel(centre, spread, ranking, _EVEN), trusted[1::2])
+
+    # A prior that is too high forces bad texts to pass, while one a little low does no harm.
+    cautious = prior * (1 - 1 / math.sqrt(len(trusted)))
+    weights = _minimize_risk(good, mixed, cautious, ranking, non_negative=True)
+    return QualityModel(centre, spread, weights, prior)
+
+
+def _minimize_risk(
+    good: np.ndarray, mixed: np.ndarray, prior: float, start: np.ndarray, non_negative: bool
+) -> np.ndarray:
+    """The weights of least risk under sigmoid loss, if ``prior`` of the mixed texts are good."""
+    penalties = np.append(np.full(len(start) - 1, _PENALTY / math.sqrt(len(good))), 0)
 
     def gradient_at(weights: np.ndarray) -> np.ndarray:
-        _, of_good_as_good = _logistic_loss(good, weights, label=1)
-        good_as_bad, of_good_as_bad = _logistic_loss(good, weights, label=-1)
-        mixed_as_bad, of_mixed_as_bad = _logistic_loss(mixed, weights, label=-1)
+        _, of_good_as_good = _sigmoid_loss(good, weights, label=1)
+        good_as_bad, of_good_as_bad = _sigmoid_loss(good, weights, label=-1)
+        mixed_as_bad, of_mixed_as_bad = _sigmoid_loss(mixed, weights, label=-1)
         of_bad_as_bad = of_mixed_as_bad - prior * of_good_as_bad
-        if mixed_as_bad < prior * good_as_bad:
+        if non_negative and mixed_as_bad < prior * good_as_bad:
             # No true risk is negative, so the model has begun to fit the sample's noise.
             return penalties * weights - of_bad_as_bad
         return penalties * weights + prior * of_good_as_good + of_bad_as_bad
 
-    return QualityModel(centre, spread, descend(gradient_at, len(penalties), _STEPS, _RATE), prior)
+    return descend(gradient_at, start, _STEPS, _RATE)
 
 
 def _estimate_prior(docs: DataFrame, ranker: QualityModel, trusted: np.ndarray) -> float:
@@ -159,10 +169,10 @@ def _deviations(styles: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> n
     return np.column_stack([one_sided, np.ones(len(styles))])
 
 
-def _logistic_loss(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
+def _sigmoid_loss(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
     """The mean loss if all rows had the label, which is 1 or -1, and its gradient."""
-    wrongness = -label * (inputs @ weights)
-    return np.logaddexp(0, wrongness).mean(), -label * (_sigmoid(wrongness) @ inputs) / len(inputs)
+    losses = _sigmoid(-label * (inputs @ weights))
+    return losses.mean(), -label * ((losses * (1 - losses)) @ inputs) / len(inputs)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
