@@ -1,10 +1,24 @@
 """Strict reading and canonical writing of JSON objects."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_alertloom_end_of_text"
+_END_KEY = "_alertloom_end"
+
+# Marks that are put into texts while they are parsed. They are drawn anew in every process and
+# never written out, so no sender can forge one.
+_END_MARK = secrets.randbits(63)
+_NUMBER_MARK, _BACKSLASH_MARK = (f"~{secrets.token_hex(8)}" for _ in range(2))
+
+# Each pattern goes on from its last match, and passes over all that parsing leaves as it is.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"-?\d{1,38}+(?![\d.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_NEXT_LONE_SURROGATE = r"(?is)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]\p{XDigit}{2}).)*+)\\(?-i:u)"
 
 
 def utf8_text(data: Column) -> Column:
@@ -18,28 +32,30 @@ def parse_marked(text: Column, schema: str) -> Column:
     Spark's parser stops at the end of the first value and would accept ``{...} rubbish``. The
     text is therefore read as the first element of an array whose second must be an end mark.
     """
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    return F.from_json(marked, f"array<struct<{schema}, {_END_MARK} boolean>>", _STRICT)
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":{_END_MARK}}}]'))
+    return F.from_json(marked, f"array<struct<{schema}, {_END_KEY} bigint>>", _STRICT)
 
 
 def sole_object(parsed: Column) -> Column:
     """The object that ``parse_marked`` read; null if the text was anything else or held more."""
-    return F.when(F.get(parsed, 1)[_END_MARK], F.get(parsed, 0))
+    return F.when(F.get(parsed, 1)[_END_KEY] == _END_MARK, F.get(parsed, 0))
 
 
-def with_sorted_keys(message: Column, message_id: Column) -> Column:
-    """A JSON message with the keys of all its objects sorted; nulls and unknown keys stay.
+def shielded(text: Column) -> Column:
+    """JSON in which what parsing would alter is disguised as plain strings, for ``sorted_json``.
 
-    A variant keeps object keys in order. It holds whole numbers of up to 38 digits, so a longer
-    numeric id gets its digits back afterwards. A message that repeats a key is left as it is.
+    That is fractions, exponents and very long integers, and escapes of half a surrogate pair.
+    Invalid JSON stays invalid.
     """
+    text = F.regexp_replace(text, _NEXT_LONE_SURROGATE, f"$1{_BACKSLASH_MARK}u")
+    return F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
-    def rewritten(text: Column) -> Column:
-        return F.to_json(F.try_parse_json(text))
 
-    def id_member(value: Column) -> Column:
-        return F.concat(F.lit('"id":'), value)
+def sorted_json(shielded_value: Column) -> Column:
+    """A value of ``shielded`` JSON as it was written, but with the keys of all its objects sorted.
 
-    ordered = rewritten(message)
-    restored = F.replace(ordered, id_member(rewritten(message_id)), id_member(message_id))
-    return F.coalesce(F.when(message_id.rlike(r"\A-?\d{39,}\z"), restored), ordered, message)
+    Nulls stay. The sorting is a variant's; a value that repeats a key keeps its order.
+    """
+    ordered = F.coalesce(F.to_json(F.try_parse_json(shielded_value)), shielded_value)
+    with_numbers = F.regexp_replace(ordered, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.replace(with_numbers, F.lit(_BACKSLASH_MARK), F.lit("\\"))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertloom import schemas
-from alertloom.functions.json_text import parse_marked, sole_object, with_sorted_keys
+from alertloom.functions.json_text import parse_marked, shielded, sole_object, sorted_json
 from alertloom.functions.times import hour_start
 from alertloom.scaling.reuse import materialize, with_costly_column
 
@@ -14,10 +13,10 @@ PAGE_SIZE = 100
 _GOOD_OUTCOMES = ("ok", "empty")
 
 
-def read_responses(responses: DataFrame, item_type: str = "string") -> DataFrame:
-    """Add each response's ``outcome`` and its ``items``, by default as JSON texts."""
-    status = F.col("http_status")
-    parsed = parse_marked(F.when(status == 200, F.col("body")), f"data array<{item_type}>")
+def read_responses(responses: DataFrame, item_type: str | None = None) -> DataFrame:
+    """Add each response's ``outcome`` and its ``items``, by default as ``shielded`` JSON texts."""
+    status, body = F.col("http_status"), F.col("body") if item_type else shielded(F.col("body"))
+    parsed = parse_marked(F.when(status == 200, body), f"data array<{item_type or 'string'}>")
     read = with_costly_column(responses, "parsed", parsed)
     outcome = (
         F.when(status.isNull(), "no_answer")
@@ -41,11 +40,10 @@ def bad_responses(read: DataFrame) -> DataFrame:
 def response_payloads(read: DataFrame) -> DataFrame:
     """One bus payload for each post in the responses, with the place it came from."""
     items = read.select("response_id", "polled_at", F.posexplode("items").alias("item_no", "item"))
-    item_id = F.from_json("item", schemas.MESSAGE)["id"]
-    return items.withColumn("id", item_id).select(
+    return items.select(
         "response_id",
         "item_no",
-        with_sorted_keys(F.col("item"), F.col("id")).alias("payload"),
+        sorted_json(F.col("item")).alias("payload"),
         F.col("polled_at").alias("sent_at"),
     )
 

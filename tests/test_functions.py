@@ -11,7 +11,7 @@ from alertloom.functions.addresses import address_words
 from alertloom.functions.classes import class_name
 from alertloom.functions.cleaning import NOISE
 from alertloom.functions.geo import geo_point
-from alertloom.functions.json_text import with_sorted_keys
+from alertloom.functions.json_text import shielded, sorted_json
 from alertloom.functions.text import line_count, message_line, normalized, place_line
 from alertloom.functions.times import parse_time, week_start
 from alertloom.ml.features import with_bucket, with_terms
@@ -109,7 +109,7 @@ def test_a_geo_point_is_longitude_first_and_narrowed(spark):
 @pytest.mark.parametrize("number", [5, 2**63 + 1, 10**45 + 1])
 def test_sorting_keys_loses_no_digit_of_an_id(spark, number):
     message = {"z": {"b": None, "a": [{"d": "é\n", "c": True}]}, "id": number}
-    text = with_sorted_keys(F.lit(json.dumps(message)), F.lit(str(number)))
+    text = sorted_json(shielded(F.lit(json.dumps(message))))
     expected = json.dumps(message, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
     assert spark.range(1).select(text).first()[0] == expected
 
