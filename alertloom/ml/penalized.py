@@ -1,66 +1,20 @@
-"""Fitting the classifier to convergence under an L2 penalty on unscaled TF-IDF features.
+"""Fitting the classifier to convergence under an L2 penalty on unscaled TF-IDF features."""
 
-MLlib always searches in standardized coordinates, where rare words make an unscaled penalty stiff.
-Searching in the features' own coordinates takes about a third of the passes, and any number of
-fits over the same messages can share each pass.
-"""
-
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.classes import CLASS_NAMES
 from alertloom.ml.classifier import NEVER, Classifier
-from alertloom.ml.descent import Evaluation, Search, minimize_together
-from alertloom.ml.features import (
-    BUCKETS,
-    TERM_COUNTS,
-    one_row_per_bucket,
-    sparse_indices,
-    sparse_values,
-)
-from alertloom.ml.log_loss import (
-    BLOCK_SCHEMA,
-    SUM_SCHEMA,
-    Trial,
-    add_sums,
-    pack_blocks,
-    sum_over_blocks,
-)
-from alertloom.ml.parallel import in_large_tasks
-from alertloom.scaling.reuse import cached
-
-# A fit usually takes about 50 iterations. Many very long messages can make that several hundred.
-MAX_ITERATIONS = 2_000
-
-# Steps are damped along features with a larger mean square, which only such messages cause.
-_STIFF_MEAN_SQUARE = 30.0
-
-# About this many of the tasks' sums, each at most 2 MB per fit, are added up in one place.
-SUMS_PER_TASK = 10
-
-
-@dataclass(frozen=True)
-class Setting:
-    """Minimize the mean log loss plus ``penalty`` / 2 times the sum of the squared weights.
-
-    If ``balanced``, every class that occurs has the same share in the mean. The messages of
-    ``held_out_fold`` count neither for the loss nor for the IDF.
-    """
+from alertloom.ml.features import BUCKETS, TERM_COUNTS
 
-    penalty: float
-    balanced: bool = False
-    held_out_fold: int | None = None
-
-    def __post_init__(self):
-        if self.penalty <= 0:
-            raise ValueError("without a positive penalty there may be no minimum to converge to")
+# Rare words make the penalty stiff in MLlib's coordinates, so a fit takes some hundred iterations.
+MAX_ITERATIONS = 5_000
 
 
 class Fit(NamedTuple):
@@ -71,129 +25,56 @@ class Fit(NamedTuple):
     converged: bool
 
 
-def class_sizes(counted: DataFrame, folds: int) -> np.ndarray:
-    """The number of messages by ``fold`` and class."""
-    sizes = np.zeros((folds, len(CLASS_NAMES)), dtype=np.int64)
-    for fold, label, count in counted.groupBy("fold", "sentiment").count().collect():
-        sizes[fold, label] = count
-    return sizes
+@dataclass(frozen=True, eq=False)
+class Examples:
+    """Weighted TF-IDF vectors for any number of fits.
 
+    Labels are places in ``classes`` and features places in ``buckets``. Both list only what
+    occurs, since every iteration sends all coefficients to each task and back.
+    """
 
-def fit_penalized(
-    counted: DataFrame,
-    sizes: np.ndarray,
-    settings: Sequence[Setting],
-    tolerance: float,
-    max_iterations: int = MAX_ITERATIONS,
-) -> list[Fit]:
-    """One fit per setting, from cached term counts with a ``fold`` and their ``class_sizes``.
+    rows: DataFrame
+    classes: list[int]
+    buckets: list[int]
+    idf: np.ndarray
 
-    A fit has converged once its weights lie within about ``tolerance`` of the exact minimum.
-    """
-    usage = _bucket_usage(counted, folds=len(sizes))
-    objectives = [_Objective(setting, sizes, usage) for setting in settings]
-    messages = in_large_tasks(counted, int(sizes.sum()) * len(settings)).select(
-        "fold",
-        "sentiment",
-        sparse_indices(TERM_COUNTS).alias("buckets"),
-        sparse_values(TERM_COUNTS).alias("counts"),
-    )
-    pack = partial(pack_blocks, used=usage.buckets)
-    with cached(messages.mapInArrow(pack, BLOCK_SCHEMA)) as blocks:
-        tasks = blocks.select(F.spark_partition_id()).distinct().count()
-        searches = [objective.search(tolerance) for objective in objectives]
-        evaluate = partial(_evaluate, blocks, tasks, objectives)
-        minima = minimize_together(evaluate, searches, max_iterations)
-    return [
-        Fit(objective.classifier(minimum.point), minimum.iterations, minimum.converged)
-        for objective, minimum in zip(objectives, minima, strict=True)
-    ]
-
-
-def fit_balanced(counted: DataFrame, penalty: float, tolerance: float = 1e-4) -> Fit:
-    """One fit on all of the cached term counts, in which every class weighs the same."""
-    whole = counted.withColumn("fold", F.lit(0))
-    setting = Setting(penalty, balanced=True)
-    return fit_penalized(whole, class_sizes(whole, folds=1), [setting], tolerance)[0]
-
-
-class _Usage(NamedTuple):
-    """The buckets in use, ascending, with their messages per fold and summed squared counts."""
-
-    buckets: np.ndarray
-    doc_freq: np.ndarray
-    squares: np.ndarray
-
-
-class _Objective:
-    """One setting's function of a point, which has the layout of a trial's coefficients."""
-
-    def __init__(self, setting: Setting, sizes: np.ndarray, usage: _Usage):
-        fitted_folds = np.arange(len(sizes)) != setting.held_out_fold
-        per_class = sizes[fitted_folds].sum(axis=0)
-        if not per_class.any():
+    @classmethod
+    def of(cls, counted: DataFrame, balanced: bool = False) -> Self:
+        """Learn the IDF of cached term counts. If ``balanced``, all classes weigh the same."""
+        sizes = dict(sorted(counted.groupBy("sentiment").count().collect()))
+        if not sizes:
             raise ValueError("there is no usable label to learn from")
-        self._absent = per_class == 0
-        self._used = usage.buckets
-        self._strength = setting.penalty
-        self._penalty = np.append(np.full(len(self._used), setting.penalty), 0.0)
-
-        seen = usage.doc_freq[:, fitted_folds].sum(axis=1)
-        self._idf = np.where(seen > 0, np.log((per_class.sum() + 1) / (seen + 1)), 0.0)
-        self._scale = np.append(self._idf, 1.0)
-        self._mean_square = np.append(usage.squares / sizes.sum(), 1.0) * self._scale**2
-
-        if setting.balanced:
-            by_label = 1 / (np.count_nonzero(per_class) * np.maximum(per_class, 1))
-        else:
-            by_label = np.full(len(per_class), 1 / per_class.sum())
-        self._row_weights = np.outer(fitted_folds, by_label)
-
-    def search(self, tolerance: float) -> Search:
-        """The distance to the minimum is at most the gradient's length divided by the penalty."""
-        start = np.zeros((len(CLASS_NAMES), len(self._scale)))
-        damping = 1 / np.maximum(self._mean_square / _STIFF_MEAN_SQUARE, 1.0)
-        return Search(start, damping, tolerance * self._strength)
-
-    def trial(self, point: np.ndarray) -> Trial:
-        coefficients = point * self._scale
-        coefficients[self._absent, -1] = NEVER
-        return Trial(coefficients, self._row_weights)
-
-    def penalized(self, point: np.ndarray, loss: float, gradient: np.ndarray) -> Evaluation:
-        pull = self._penalty * point
-        return loss + (pull * point).sum() / 2, gradient * self._scale + pull
-
-    def classifier(self, point: np.ndarray) -> Classifier:
-        idf, weights = np.zeros(BUCKETS), np.zeros((BUCKETS, len(CLASS_NAMES)))
-        idf[self._used], weights[self._used] = self._idf, point[:, :-1].T
-        return Classifier(np.where(self._absent, NEVER, point[:, -1]), idf, weights)
-
-
-def _bucket_usage(counted: DataFrame, folds: int) -> _Usage:
-    in_fold = (F.count_if(F.col("fold") == fold).alias(str(fold)) for fold in range(folds))
-    table = (
-        one_row_per_bucket(counted, "fold")
-        .groupBy("bucket_no")
-        .agg(F.sum(F.pow("term_count", 2)), *in_fold)
-        .toArrow()
-        .sort_by("bucket_no")
-    )
-    buckets, squares, *per_fold = (column.to_numpy() for column in table.columns)
-    return _Usage(buckets, np.column_stack(per_fold), squares)
-
-
-def _evaluate(
-    blocks: DataFrame, tasks: int, objectives: list[_Objective], points: dict[int, np.ndarray]
-) -> dict[int, Evaluation]:
-    """One pass over the messages. The tasks' sums are added up in a tree."""
-    trials = [objectives[number].trial(point) for number, point in points.items()]
-    sums = blocks.mapInArrow(partial(sum_over_blocks, trials=trials), SUM_SCHEMA)
-    while tasks > SUMS_PER_TASK:
-        tasks = math.ceil(tasks / SUMS_PER_TASK)
-        sums = sums.repartition(tasks).mapInArrow(add_sums, SUM_SCHEMA)
-    totals = sum(map(np.frombuffer, sums.toArrow()["sum"].to_pylist())).reshape(len(trials), -1)
-    return {
-        number: objectives[number].penalized(point, total[0], total[1:].reshape(point.shape))
-        for (number, point), total in zip(points.items(), totals, strict=True)
-    }
+        label = F.array_position(F.lit(list(sizes)), F.col("sentiment")).cast("int") - 1
+        weight = 1 / F.get(F.lit(list(sizes.values())), label) if balanced else F.lit(1.0)
+
+        weigher = IDF(inputCol=TERM_COUNTS, outputCol="tfidf", minDocFreq=1).fit(counted)
+        idf = weigher.idf.toArray()
+        buckets = np.flatnonzero(idf).tolist() or [0]
+        slicer = VectorSlicer(inputCol="tfidf", outputCol="features", indices=buckets)
+        rows = slicer.transform(weigher.transform(counted)).select(
+            "features", label.alias("label"), weight.alias("weight")
+        )
+        return cls(rows, list(sizes), buckets, idf)
+
+    def fit(self, penalty: float, tolerance: float, max_iterations: int = MAX_ITERATIONS) -> Fit:
+        """Minimize the mean log loss plus ``penalty`` / 2 times the sum of the squared weights.
+
+        ``tolerance`` is MLlib's: the relative gain at which its search has converged.
+        """
+        if penalty <= 0:
+            raise ValueError("without a positive penalty there may be no minimum to converge to")
+        model = LogisticRegression(
+            family="multinomial",
+            weightCol="weight",
+            regParam=penalty,
+            standardization=False,
+            tol=tolerance,
+            maxIter=max_iterations,
+        ).fit(self.rows)
+
+        intercepts = np.full(len(CLASS_NAMES), NEVER)
+        intercepts[self.classes] = np.clip(model.interceptVector.toArray(), NEVER, -NEVER)
+        weights = np.zeros((BUCKETS, len(CLASS_NAMES)))
+        weights[np.ix_(self.buckets, self.classes)] = model.coefficientMatrix.toArray().T
+        steps = model.summary.totalIterations
+        return Fit(Classifier(intercepts, self.idf, weights), steps, steps < max_iterations)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ class ModelStore:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
+        # A saved model never changes, so a stream need not fetch it again for every batch.
+        self._loaded = lru_cache(MODELS_AT_ONCE)(self._load)
 
     def versions(self) -> DataFrame:
         """One row per saved model, as stored right now."""
@@ -56,10 +58,7 @@ class ModelStore:
 
     def load(self, model_id: int) -> Classifier:
         """The model with that id."""
-        version = self._intercepts().where(F.col("model_id") == model_id).first()
-        if version is None:
-            raise LookupError(f"no model {model_id} is saved at {self._location}")
-        return self._classifier(version)
+        return self._loaded(model_id)
 
     def with_models(
         self,
@@ -107,6 +106,12 @@ class ModelStore:
         self.weights().write.parquet(table_path(location, "model_weights"))
         self.versions().write.parquet(table_path(location, "saved_models"))
 
+    def _load(self, model_id: int) -> Classifier:
+        version = self._intercepts().where(F.col("model_id") == model_id).first()
+        if version is None:
+            raise LookupError(f"no model {model_id} is saved at {self._location}")
+        return self._classifier(version)
+
     def _intercepts(self) -> DataFrame:
         return self.versions().select("model_id", *INTERCEPT_COLUMNS)
 

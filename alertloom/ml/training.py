@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from alertloom.ml.classifier import Classifier
 from alertloom.ml.features import TERM_COUNTS, term_stages, with_terms
-from alertloom.ml.parallel import in_large_tasks
 
 # The standard model has no penalty; stopping early is what keeps it from overfitting.
 MAX_ITERATIONS = 10
@@ -35,12 +34,10 @@ def load_pipeline(location: str) -> Classifier:
 
 
 def _fit_stages(counted: DataFrame) -> list:
-    size = counted.count()
-    if not size:
+    if counted.isEmpty():
         raise ValueError("there is no usable label to learn from")
     idf = IDF(inputCol=TERM_COUNTS, outputCol="features", minDocFreq=1)
     regression = LogisticRegression(
         labelCol="sentiment", family="multinomial", maxIter=MAX_ITERATIONS
     )
-    examples = in_large_tasks(counted.select("sentiment", TERM_COUNTS), size)
-    return Pipeline(stages=[idf, regression]).fit(examples).stages
+    return Pipeline(stages=[idf, regression]).fit(counted.select("sentiment", TERM_COUNTS)).stages

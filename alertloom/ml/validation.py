@@ -1,11 +1,10 @@
 """Measuring a way of fitting on labels that the fit has not seen."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from alertloom.functions.times import parse_time, utc_date, week_start
 from alertloom.ml.evaluation import accuracy
 from alertloom.ml.holdout import mark_held_out
 from alertloom.ml.parallel import side_by_side
-from alertloom.ml.penalized import Fit, Setting, class_sizes, fit_penalized
+from alertloom.ml.penalized import Examples
 from alertloom.ml.training import count_terms, fit_classifier
 from alertloom.scaling.reuse import cached, materialize, with_costly_column
 from alertloom.sinks.tables import empty_table, table_of
@@ -23,7 +22,7 @@ from alertloom.sinks.tables import empty_table, table_of
 PENALTIES = (Decimal("0.001"), Decimal("0.01"), Decimal("0.1"))
 FOLDS = 3
 
-_WEIGHT_TOLERANCE = 1e-3
+_TOLERANCE = 1e-7
 _SMALLEST_PROBABILITY = 1e-15
 
 _HOLDOUT = (
@@ -38,8 +37,6 @@ _TUNING = (
     "chosen boolean"
 )
 
-log = logging.getLogger(__name__)
-
 
 def holdout_evaluation(labelled: DataFrame) -> DataFrame:
     """Every row's class by a model fitted without the held-out rows, and its side's accuracy."""
@@ -88,17 +85,23 @@ def tune_penalty(
     day = F.dayofmonth(utc_date(F.col("posted")))
     in_folds = _with_posting_time(labelled).withColumn("fold", day % folds)
     with cached(count_terms(in_folds, "fold")) as counted:
-        sizes = class_sizes(counted, folds)
-        fold_sizes, total = sizes.sum(axis=1).tolist(), int(sizes.sum())
-        trials = [(p, f) for p in penalties for f in range(folds) if 0 < fold_sizes[f] < total]
-        if not trials:
-            return empty_table(labelled.sparkSession, _TUNING)
-        settings = [Setting(float(penalty), held_out_fold=fold) for penalty, fold in trials]
-        fits = fit_penalized(counted, sizes, settings, _WEIGHT_TOLERANCE)
-        losses = dict(zip(trials, _held_out_losses(counted, settings, fits), strict=True))
-    for (penalty, fold), fit in zip(trials, fits, strict=True):
-        if not fit.converged:
-            log.warning("the fit with penalty %s for fold %d did not converge", penalty, fold)
+        spark, fold_sizes = labelled.sparkSession, dict(counted.groupBy("fold").count().collect())
+        if len(fold_sizes) < 2:
+            return empty_table(spark, _TUNING)
+
+        def without(fold: int) -> Examples:
+            return Examples.of(counted.where(F.col("fold") != fold))
+
+        def held_out_loss(penalty: Decimal, fold: int) -> float:
+            fit = examples[fold].fit(float(penalty), _TOLERANCE)
+            if not fit.converged:
+                raise RuntimeError(f"the fit with penalty {penalty} for fold {fold} did not converge")
+            return _log_loss(fit.classifier.score(counted.where(F.col("fold") == fold)))
+
+        examples = dict(zip(fold_sizes, side_by_side(spark, without, fold_sizes), strict=True))
+        trials, total = list(product(penalties, sorted(fold_sizes))), sum(fold_sizes.values())
+        found = side_by_side(spark, held_out_loss, *zip(*trials, strict=True))
+    losses = dict(zip(trials, found, strict=True))
 
     def mean_loss(penalty: Decimal) -> float:
         return fmean(loss for (tried, _), loss in losses.items() if tried == penalty)
@@ -108,17 +111,12 @@ def tune_penalty(
         (penalty, fold, total - fold_sizes[fold], fold_sizes[fold], loss, penalty == best)
         for (penalty, fold), loss in losses.items()
     ]
-    return table_of(labelled.sparkSession, _TUNING, report)
+    return table_of(spark, _TUNING, report)
 
 
-def _held_out_losses(counted: DataFrame, settings: list[Setting], fits: list[Fit]) -> list[float]:
-    means = []
-    for number, (setting, fit) in enumerate(zip(settings, fits, strict=True)):
-        counted = fit.classifier.score(counted, probability=f"probability_{number}")
-        of_label = F.get(f"probability_{number}", F.col("sentiment"))
-        loss = -F.log(F.greatest(of_label, F.lit(_SMALLEST_PROBABILITY)))
-        means.append(F.avg(F.when(F.col("fold") == setting.held_out_fold, loss)))
-    return list(counted.agg(*means).first())
+def _log_loss(scored: DataFrame) -> float:
+    of_label = F.get("probability", F.col("sentiment"))
+    return scored.agg(F.avg(-F.log(F.greatest(of_label, F.lit(_SMALLEST_PROBABILITY))))).first()[0]
 
 
 def _with_posting_time(labelled: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
 """The wording of the labelled messages: frequencies, weights, collisions and drift."""
 
-import numpy as np
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.feature import IDF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.classes import CLASS_NUMBERS
 from alertloom.functions.times import utc_date
 from alertloom.ml.features import (
-    BUCKETS,
     TERM_COUNTS,
     one_row_each,
     one_row_per_bucket,
@@ -39,10 +37,9 @@ def bucket_counts(messages: DataFrame, key: str) -> DataFrame:
 
 def tfidf_vectors(messages: DataFrame, key: str) -> DataFrame:
     """Each message's feature vector, as its ``buckets`` and their ``weights``."""
-    fitted, idf = bucket_idf(messages).toArrow(), np.zeros(BUCKETS)
-    idf[fitted["bucket_no"].to_numpy()] = fitted["idf"].to_numpy()
-    weigher = ElementwiseProduct(scalingVec=idf, inputCol=TERM_COUNTS, outputCol="features")
-    return weigher.transform(with_terms(messages)).select(
+    counted = with_terms(messages)
+    weigher = IDF(inputCol=TERM_COUNTS, outputCol="features").fit(counted)
+    return weigher.transform(counted).select(
         key, sparse_indices("features").alias("buckets"), sparse_values("features").alias("weights")
     )
 
