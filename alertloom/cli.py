@@ -67,6 +67,7 @@ JOBS = (
     index.export_index,
     index.compact_index,
     index.rescore_index,
+    index.archive_alerts,
     snapshots.snapshot_table,
     snapshots.list_outdated_versions,
     query,
@@ -75,17 +76,21 @@ JOBS = (
 # A parameter of a given name means the same in every job.
 OPTION_HELP = {
     "account": "the account whose posts are sent",
+    "archive": "the table of old documents, divided by day",
     "bus": "the message bus: a folder, or kafka://host:port/topic",
     "checkpoint": "the job's own folder for its progress; name it again to resume",
+    "clean": "drop retweets and bare screen names, and remove noise from the texts",
     "cleaned_bus": "the bus for cleaned posts: a folder, or kafka://host:port/topic",
     "compacted": "the versioned table of the compacted index",
     "counts": "the table of counts that the job keeps current",
+    "cutoff": "documents posted before this ISO time are moved; UTC unless it has an offset",
     "data_dir": "a folder with the standard tables as NAME.parquet",
     "dataset": "a CSV file of labelled messages, or a folder of them",
     "documents": "the table of stored documents that the index starts from",
+    "english_from": "clean, and keep only texts in the English of this table of hand labels",
     "episodes": "the table of episodes that the job keeps current",
     "figures": "the table of accuracy figures that the job keeps current",
-    "folder": "a folder that does not exist yet",
+    "folder": "the folder to write to",
     "forget_after": "close counts this far behind the newest, such as '7 days', to bound the state",
     "free_form": "also resolve reworded and misspelt places, not only exact names",
     "gazetteer": "the table of place names and coordinates",

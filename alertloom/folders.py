@@ -60,6 +60,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a folder another name, which must be free."""
+    file_system, path = _resolve(spark, location)
+    _, target_path = _resolve(spark, target)
+    if file_system.exists(target_path) or not file_system.rename(path, target_path):
+        raise OSError(f"cannot rename {location} to {target}")
+
+
 class OwnFolder:
     """A folder that this run creates under a new name. Only such a folder is ever removed."""
 
@@ -69,10 +77,7 @@ class OwnFolder:
 
     def rename(self, target: str) -> None:
         """Give the folder its final name, which must be free."""
-        file_system, path = _resolve(self._spark, self.location)
-        _, target_path = _resolve(self._spark, target)
-        if file_system.exists(target_path) or not file_system.rename(path, target_path):
-            raise OSError(f"cannot rename {self.location} to {target}")
+        rename(self._spark, self.location, target)
         self.location = target
 
     def remove(self) -> None:

@@ -12,7 +12,7 @@ from alertloom.operators.cleaning import clean
 from alertloom.operators.index import make_documents
 from alertloom.operators.messages import decode_records, encode_messages, rejected
 from alertloom.operators.posts import latest_fetches
-from alertloom.scaling.reuse import cached
+from alertloom.scaling.reuse import cached, materialize
 from alertloom.sinks.bus import DEFAULT_TOPIC, send_records
 from alertloom.sinks.tables import write_table
 from alertloom.sources.gazetteer import read_gazetteer
@@ -72,6 +72,8 @@ def backfill_index(
 def decode_bus(spark: SparkSession, records: str, output: str) -> DataFrame:
     """Decode recorded bus traffic, and write the bad records to the table ``rejected_records``."""
     decoded = decode_records(read_parquet(spark, records, schemas.BUS_RECORDS, spread=True))
+    raw_if_bad = F.when(F.col("status") != "ok", F.col("payload"))
+    decoded = materialize(decoded.withColumn("payload", raw_if_bad))
     bad = rejected(decoded).select(*schemas.column_names(schemas.REJECTED_RECORDS))
     write_table(bad, output, "rejected_records")
-    return decoded
+    return decoded.drop("payload")

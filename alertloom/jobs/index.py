@@ -1,24 +1,27 @@
 """Upkeep of the search index, and the tables that are computed from it."""
 
-from functools import partial, reduce
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
 from alertloom.functions.geo import is_geo_point
+from alertloom.functions.times import utc_date
 from alertloom.ml.store import ModelStore
 from alertloom.operators import dashboard, heatmaps
 from alertloom.operators.index import check_field_types, class_changes, compact, numeric_id
-from alertloom.scaling.ranking import latest_rows
 from alertloom.scaling.reuse import materialize, with_costly_column
 from alertloom.sinks.search_cluster import read_bulk_files, write_bulk_files
 from alertloom.sinks.tables import create_table, write_table
-from alertloom.sinks.versioned_table import VERSION, VersionedTable
+from alertloom.sinks.versioned_table import VersionedTable, new_version
 from alertloom.sources.tables import read_parquet
+from alertloom.sources.versions import MergeRule, newest_version
 
 TYPED_INDEX = f"doc_no bigint, id bigint, {schemas.DOCUMENT_FIELDS}"
 COMPACTED_INDEX = f"{schemas.INDEX_DOCS}, copies bigint, variants bigint"
+ARCHIVE = f"{schemas.INDEX_DOCS}, archive_day date"
 
 
 def refresh_dashboard(spark: SparkSession, index: str, output: str) -> DataFrame:
@@ -55,16 +58,17 @@ def conform_index(spark: SparkSession, index: str, output: str) -> DataFrame:
 
 
 def export_index(spark: SparkSession, index: str, output: str) -> DataFrame:
-    """Write the index below a new folder as a field mapping and bulk requests for a search cluster.
+    """Write the index as a field mapping and bulk requests for a search cluster.
 
-    The cluster would refuse a document whose point is not on the globe; those go to the table
-    ``refused``.
+    Each run makes the output folder's newest version. The cluster would refuse a document whose
+    point is not on the globe; those go to the table ``refused``.
     """
     documents = read_parquet(spark, index, schemas.INDEX_DOCS, spread=True)
     has_point = is_geo_point(F.col("geo"))
-    write_bulk_files(documents.where(has_point), output)
-    write_table(documents.where(~has_point), output, "refused")
-    return read_bulk_files(spark, output)
+    with new_version(spark, output, "export") as folder:
+        write_bulk_files(documents.where(has_point), folder)
+        write_table(documents.where(~has_point), folder, "refused")
+    return read_bulk_files(spark, newest_version(spark, output))
 
 
 def compact_index(spark: SparkSession, index: str, compacted: str) -> DataFrame:
@@ -102,7 +106,31 @@ def rescore_index(spark: SparkSession, documents: str, models: str, index: str)
     return class_changes(stored, table.read())
 
 
+def archive_alerts(
+    spark: SparkSession, documents: str, index: str, archive: str, cutoff: datetime
+) -> None:
+    """Move the documents posted before the cutoff from the index to an archive divided by day.
+
+    On the first run the index is loaded from ``documents``. The archive gains the documents that
+    it lacks before the index loses any, so a stopped run loses none and a rerun repeats none.
+    """
+    table = numbered_index(spark, index)
+    if table.last_label() is None:
+        table.replace(read_parquet(spark, documents, schemas.INDEX_DOCS), "load")
+    folders.make_folder(spark, archive)
+
+    is_old, day = F.col("created_at") < cutoff, F.col("archive_day")
+    old = table.read().where(is_old).withColumn("archive_day", utc_date(F.col("created_at")))
+    first_day, last_day = old.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
+    if first_day is None:
+        return
+    archived = read_parquet(spark, archive, ARCHIVE)
+    same_days = archived.where(F.unix_date(day).between(first_day, last_day))
+    missing = old.join(same_days, "doc_no", "left_anti").hint("rebalance", "archive_day")
+    missing.write.mode("append").partitionBy("archive_day").parquet(archive)
+    table.replace(table.read().where(~is_old | F.isnull("created_at")), "archiving")
+
+
 def numbered_index(spark: SparkSession, location: str) -> VersionedTable:
-    """The table that ``rescore_index`` keeps, keyed by ``doc_no``."""
-    newest = partial(latest_rows, keys=["doc_no"], order=[VERSION])
-    return VersionedTable(spark, location, schemas.INDEX_DOCS, newest)
+    """The table that ``rescore_index`` and ``archive_alerts`` keep, keyed by ``doc_no``."""
+    return VersionedTable(spark, location, schemas.INDEX_DOCS, MergeRule(["doc_no"]))

@@ -8,7 +8,7 @@ from alertloom.operators.labels import merge_deliveries, with_fault
 from alertloom.scaling.joins import lookup_join
 from alertloom.scaling.reuse import materialize
 from alertloom.sinks.tables import write_table
-from alertloom.sinks.versioned_table import VersionedTable
+from alertloom.sinks.versioned_table import VersionedTable, new_version
 from alertloom.sources.label_files import land_label_files, read_label_folder
 from alertloom.sources.tables import read_parquet
 
@@ -16,8 +16,9 @@ _MERGED_LABELS = f"{schemas.LABELS}, origin string"
 
 
 def land_deliveries(spark: SparkSession, label_files: str, folder: str) -> None:
-    """Write each file of a table of deliveries as a CSV file below a new folder."""
-    land_label_files(read_parquet(spark, label_files, schemas.LABEL_FILES), folder)
+    """Write each file of a table of deliveries as a CSV file, as a folder's newest version."""
+    with new_version(spark, folder, "deliveries") as landed:
+        land_label_files(read_parquet(spark, label_files, schemas.LABEL_FILES), landed)
 
 
 def merge_labels(

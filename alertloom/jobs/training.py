@@ -7,20 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
+from alertloom.functions.classes import class_name
 from alertloom.functions.times import parse_time
 from alertloom.ml.evaluation import accuracy
 from alertloom.ml.features import TERM_COUNTS
-from alertloom.ml.penalized import fit_balanced
+from alertloom.ml.penalized import Examples
 from alertloom.ml.store import ModelStore
 from alertloom.ml.training import count_terms, fit_classifier, fit_pipeline, load_pipeline
 from alertloom.ml.vocabulary import bucket_idf
 from alertloom.operators.labels import usable, with_fault
+from alertloom.operators.preprocessing import KEPT
 from alertloom.scaling.reuse import cached, materialize
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.console import preview
 from alertloom.sinks.tables import table_of, write_table
+from alertloom.sinks.versioned_table import new_version
 from alertloom.sources.label_files import read_label_folder
+from alertloom.sources.preprocessing import read_preprocessor
 from alertloom.sources.tables import read_parquet
+from alertloom.sources.versions import newest_version
 
 DECISIONS = (
     "decided_at timestamp, candidate_id bigint, saved_id bigint, test_rows bigint, "
@@ -28,31 +33,51 @@ DECISIONS = (
 )
 _RIVALS = ("candidate", "saved")
 _PREVIEW_ROWS = 10
+_BALANCED_TOLERANCE = 1e-9
 
 log = logging.getLogger(__name__)
 
 
-def train_model(spark: SparkSession, dataset: str, models: str, quarantine: str) -> DataFrame:
+def train_model(
+    spark: SparkSession,
+    dataset: str,
+    models: str,
+    quarantine: str,
+    clean: bool = False,
+    english_from: str | None = None,
+) -> DataFrame:
     """Fit the standard model on labelled CSV files and save it in place of the one in service.
 
-    Unusable records go to the table ``unusable_labels``. The others are returned as the saved
-    model scores them once it is loaded again, with its training accuracy.
+    Unusable records, and those that the optional cleaning and language rule drop, go to the table
+    ``unusable_labels``. The others are returned as they were learnt and as the saved model scores
+    them once it is loaded again, with its training accuracy.
     """
-    records = materialize(with_fault(read_label_folder(spark, dataset)))
-    write_table(records.where(F.col("fault").isNotNull()), quarantine, "unusable_labels")
-    labelled = usable(records).drop("fault", "record_no")
+    records, fault = with_fault(read_label_folder(spark, dataset)), F.col("fault")
+    if preprocessor := read_preprocessor(spark, clean, english_from):
+        records = (
+            preprocessor.judge(records, "tweet")
+            .withColumn("fault", F.coalesce(fault, F.nullif("outcome", F.lit(KEPT))))
+            .withColumn("tweet", F.coalesce(F.when(fault.isNull(), F.col("clean_text")), "tweet"))
+            .select(*records.columns)
+        )
+    records = materialize(records)
+    write_table(records.where(fault.isNotNull()), quarantine, "unusable_labels")
+    labelled = records.where(fault.isNull()).drop("fault", "record_no")
     preview(labelled, _PREVIEW_ROWS)
 
     store = ModelStore(spark, models)
-    with cached(count_terms(labelled)) as counted:
+    with cached(count_terms(labelled, *labelled.drop("sentiment").columns)) as counted:
         fitted = fit_classifier(counted)
         model_id = store.add(fitted)
         classifier = store.load(model_id)
         if not classifier.scores_like(fitted):
             raise RuntimeError(f"model {model_id} at {models} is not the one that was saved")
-        training_accuracy = accuracy(classifier.score(counted))
+        scored = materialize(classifier.score(counted).drop(TERM_COUNTS))
+    training_accuracy = accuracy(scored)
     log.info("saved model %d with training accuracy %.4f", model_id, training_accuracy)
-    return classifier.classify(labelled).withColumn("accuracy", F.lit(training_accuracy))
+    return scored.withColumns(
+        {"prediction": class_name(F.col("class_no")), "accuracy": F.lit(training_accuracy)}
+    )
 
 
 def train_balanced_model(
@@ -61,7 +86,7 @@ def train_balanced_model(
     """Fit a penalized model in which all classes weigh the same, save it, and score the labels."""
     labelled = _read_usable(spark, training_set)
     with cached(count_terms(labelled)) as counted:
-        fit = fit_balanced(counted, penalty)
+        fit = Examples.of(counted, balanced=True).fit(penalty, _BALANCED_TOLERANCE)
     model_id = ModelStore(spark, models).add(fit.classifier)
     if fit.converged:
         log.info("model %d converged after %d iterations", model_id, fit.iterations)
@@ -116,14 +141,17 @@ def fit_idf(spark: SparkSession, training_set: str, output: str) -> DataFrame:
 
 
 def export_mllib_model(spark: SparkSession, training_set: str, location: str) -> None:
-    """Fit the standard model and save it at a new location in MLlib's own format."""
+    """Fit the standard model and save it in MLlib's own format, as a location's newest version."""
     with cached(count_terms(_read_usable(spark, training_set))) as counted:
-        fit_pipeline(counted).save(location)
+        pipeline = fit_pipeline(counted)
+    with new_version(spark, location, "pipeline") as folder:
+        pipeline.save(folder)
+    log.info("the pipeline is at %s", newest_version(spark, location))
 
 
 def import_mllib_model(spark: SparkSession, location: str, models: str) -> None:
     """Put a five-stage model that was saved in MLlib's own format in service."""
-    model_id = ModelStore(spark, models).add(load_pipeline(location))
+    model_id = ModelStore(spark, models).add(load_pipeline(newest_version(spark, location)))
     log.info("%s is in service as model %d", location, model_id)
 
 

@@ -14,7 +14,6 @@ from alertloom.scaling.reuse import materialize, with_costly_column
 
 LONGEST_PAUSE_SECONDS = 30 * MINUTE
 
-SIGHTINGS = "place string, slot bigint, created_at timestamp, id string"
 EPISODES = "place string, started_at timestamp, ended_at timestamp, alerts bigint"
 
 
@@ -24,21 +23,10 @@ def slot_of(time: Column) -> Column:
 
 
 def sightings_in(messages: DataFrame, *kept: str) -> DataFrame:
-    """The distinct places, times and ids of the timed messages that have a place line and an id."""
+    """The place, slot, time and id of each timed message that has a place line and an id."""
     placed = with_costly_column(messages, "place", normalized(place_line(F.col("text"))))
-    return (
-        placed.where((F.col("place") != "") & F.col("id").isNotNull())
-        .select("place", slot_of(F.col("created_at")).alias("slot"), "created_at", "id", *kept)
-        .distinct()
-    )
-
-
-def find_episodes(sightings: DataFrame) -> DataFrame:
-    """The start, end and distinct ids of each episode in the sightings."""
-    return (
-        with_episode_start(sightings)
-        .groupBy("place", "started_at")
-        .agg(F.max("created_at").alias("ended_at"), F.count_distinct("id").alias("alerts"))
+    return placed.where((F.col("place") != "") & F.col("id").isNotNull()).select(
+        "place", slot_of(F.col("created_at")).alias("slot"), "created_at", "id", *kept
     )
 
 
@@ -48,7 +36,7 @@ def first_reporters(timed_posts: DataFrame) -> DataFrame:
     Accounts that post in the same first instant all lead. Posts without an account still count
     for where an episode starts.
     """
-    sightings = materialize(sightings_in(timed_posts, "author"))
+    sightings = materialize(sightings_in(timed_posts, "author").distinct())
     lag = seconds_between(F.col("started_at"), F.col("joined_at"))
     return (
         with_episode_start(sightings)
@@ -66,31 +54,36 @@ def first_reporters(timed_posts: DataFrame) -> DataFrame:
 
 def with_episode_start(sightings: DataFrame) -> DataFrame:
     """Add ``started_at``, the start of each sighting's episode. The sightings are read twice."""
-    in_order = Window.partitionBy("place").orderBy("slot")
-    pause = seconds_between(F.lag("last").over(in_order), F.col("first"))
-    own_start = F.when(pause.isNull() | (pause > LONGEST_PAUSE_SECONDS), F.col("first"))
-    slots = (
-        sightings.groupBy("place", "slot")
-        .agg(
-            F.min("created_at").alias("first"),
-            F.max("created_at").alias("last"),
-            F.count("*").alias("sightings"),
-        )
-        .withColumn("own_start", own_start)
-        .select("place", "slot", "sightings", F.max("own_start").over(in_order).alias("started_at"))
+    slots = sightings.groupBy("place", "slot").agg(
+        F.min("created_at").alias("first"),
+        F.max("created_at").alias("last"),
+        F.count("*").alias("sightings"),
     )
-    started = salted_join(sightings, slots, ["place", "slot"], rows_per_key="sightings")
+    starts = _with_start(slots).select("place", "slot", "sightings", "started_at")
+    started = salted_join(sightings, starts, ["place", "slot"], rows_per_key="sightings")
     return started.drop("sightings")
 
 
-def slots_of(episodes: DataFrame) -> DataFrame:
-    """Each episode once for every slot it covers. None of those slots is empty."""
-    first, last = slot_of(F.col("started_at")), slot_of(F.col("ended_at"))
-    return episodes.withColumn("slot", F.explode(F.sequence(first, last)))
+def join_periods(periods: DataFrame, is_new: Column) -> DataFrame:
+    """Add its episode's ``started_at`` and ``ended_at`` to each period from ``first`` to ``last``.
+
+    Periods may overlap. Those of episodes in which none ``is_new`` are left out.
+    """
+    episode = Window.partitionBy("place", "started_at")
+    whole = {"ended_at": F.max("last").over(episode), "changed": F.bool_or(is_new).over(episode)}
+    return _with_start(periods).withColumns(whole).where("changed").drop("changed")
 
 
-def episodes_touching(episodes: DataFrame, slots: DataFrame) -> DataFrame:
-    """The episodes that new alerts in the given slots of their places could extend or join."""
-    slot = F.col("slot")
-    nearby = slots.select("place", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    return slots_of(episodes).join(nearby, ["place", "slot"], "left_semi").drop("slot").distinct()
+def slots_of(periods: DataFrame) -> DataFrame:
+    """Each period once for every slot it covers."""
+    first, last = slot_of(F.col("first")), slot_of(F.col("last"))
+    return periods.withColumn("slot", F.explode(F.sequence(first, last)))
+
+
+def _with_start(periods: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("place").orderBy("first")
+    quiet_since = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = seconds_between(quiet_since, F.col("first"))
+    own_start = F.when(pause.isNull() | (pause > LONGEST_PAUSE_SECONDS), F.col("first"))
+    started = periods.withColumn("started_at", own_start)
+    return started.withColumn("started_at", F.max("started_at").over(in_order))

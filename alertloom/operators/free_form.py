@@ -1,14 +1,17 @@
 """Resolving freely worded places: house numbers, reversed crossings, added city names, typos."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.addresses import CROSSING, address_words, reversed_crossing
 from alertloom.functions.geo import meters_between
 from alertloom.operators.geocoding import Gazetteer, find_names_within
-from alertloom.operators.spelling import closest_names
+from alertloom.operators.spelling import SpellingIndex
 from alertloom.scaling.joins import lookup_join, salted_join
-from alertloom.scaling.reuse import materialize
+from alertloom.scaling.reuse import cached, materialize
 
 # From the surest to the loosest. 'street' knows no more than the street, and takes its middle.
 METHODS = ("exact", "reworded", "misspelt", "contained", "street")
@@ -32,10 +35,23 @@ class FreeFormGazetteer(Gazetteer):
     def __init__(self, places: DataFrame):
         super().__init__(places)
         self._addresses = materialize(_both_ways(self.names(address_words)))
+        self._streets = materialize(self._street_middles().toDF("reading", "entry"))
+        self._spellings = SpellingIndex(self._addresses, self)
+        self._keep = materialize
+
+    @contextmanager
+    def for_one_batch(self) -> Iterator[None]:
+        """Within the block, lookups keep their steps in caches instead of checkpoints."""
+        with ExitStack() as caches:
+            self._keep = lambda rows: caches.enter_context(cached(rows))
+            try:
+                yield
+            finally:
+                self._keep = materialize
 
     def look_up(self, named: DataFrame) -> DataFrame:
         """Add the ``entry`` of each row's ``name``, or null, and the ``method`` that found it."""
-        lines = materialize(super().look_up(named.groupBy("name").count()))
+        lines = self._keep(super().look_up(named.groupBy("name").count()))
         guesses = self._guess(lines.where(F.col("entry").isNull()))
 
         looseness = F.when(F.col("entry").isNotNull(), 0).otherwise(F.col("guess.looseness"))
@@ -43,15 +59,12 @@ class FreeFormGazetteer(Gazetteer):
             "method": F.coalesce(F.get(F.lit(list(METHODS)), looseness), F.lit(UNRESOLVED)),
             "entry": F.coalesce("entry", "guess.entry"),
         }
-        resolved = materialize(
-            lines.join(guesses, "name", "left").withColumns(outcome).drop("guess")
-        )
+        resolved = self._keep(lines.join(guesses, "name", "left").withColumns(outcome).drop("guess"))
         return lookup_join(named, resolved, ["name"], "left", rows_per_key="count").drop("count")
 
     def _guess(self, unknown: DataFrame) -> DataFrame:
         """The surest ``guess`` that any reading of a line leads to, for the lines that have one."""
-        streets = self._street_middles().toDF("reading", "entry")
-        readings = materialize(self.join(_readings(unknown), streets, ["reading"], "left"))
+        readings = self._keep(self.join(_readings(unknown), self._streets, ["reading"], "left"))
         on_street = readings.where(F.col("entry").isNotNull()).select("*", _by("street"))
         others = readings.where(F.col("entry").isNull()).drop("entry")
 
@@ -60,7 +73,7 @@ class FreeFormGazetteer(Gazetteer):
         contained = contained.select("*", _by("contained"))
         by_edits = F.when(F.col("edits") == 0, _by("reworded")).otherwise(_by("misspelt"))
         close = (
-            closest_names(texts, "reading", self._addresses, self)
+            self._spellings.closest(texts, "reading")
             .where(F.col("edits") * _LETTERS_PER_EDIT <= F.length("reading"))
             .withColumn("looseness", by_edits)
         )

@@ -1,6 +1,8 @@
 """Finding a post's coordinates by the exact name of its place."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from alertloom.functions.geo import geo_point, meters_between
 from alertloom.functions.text import normalized, place_line
 from alertloom.scaling.joins import lookup_join, measured_bytes
-from alertloom.scaling.reuse import with_costly_column
+from alertloom.scaling.reuse import materialize, with_costly_column
 
 # Namesakes this close together count as one place.
 SAME_PLACE_METERS = 500.0
@@ -23,6 +25,16 @@ class Gazetteer:
     def __init__(self, places: DataFrame):
         self.places = places
         self._bytes = measured_bytes(places)
+        self._exact_names = self.names()
+
+    def prepared(self) -> Self:
+        """This gazetteer with its names worked out now, for a job that looks up many batches."""
+        self._exact_names = materialize(self._exact_names)
+        return self
+
+    def for_one_batch(self) -> AbstractContextManager:
+        """A block whose lookups are used up within it, so that they leave nothing behind."""
+        return nullcontext()
 
     def named_places(self, name_key: Callable[[Column], Column] = normalized) -> DataFrame:
         """The places whose name has a non-empty key, with that key as ``name``."""
@@ -41,7 +53,7 @@ class Gazetteer:
 
     def look_up(self, named: DataFrame) -> DataFrame:
         """Add the ``entry`` of each row's normalized place line ``name``; null if it is unknown."""
-        return self.join(named, self.names(), ["name"], "left")
+        return self.join(named, self._exact_names, ["name"], "left")
 
     def join(
         self,

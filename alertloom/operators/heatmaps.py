@@ -32,22 +32,29 @@ def cell_columns(cells_per_degree: int = COARSE_CELLS_PER_DEGREE) -> dict[str, C
 
 def grid(documents: DataFrame) -> DataFrame:
     """Per cell its documents, distinct alerts, mean point and most frequent class."""
-    in_cells = located(documents).withColumns(cell_columns())
-    alerts = in_cells.groupBy(*_CELL).agg(F.count_distinct("id").alias("alerts"))
-    totals = (
-        in_cells.groupBy(*_CELL, "prediction")
-        .agg(F.count("*").alias("docs"), F.sum("lat").alias("lat"), F.sum("lng").alias("lng"))
+    def of_classes(value: Column) -> Column:
+        return F.when(F.col("by_class"), value)
+
+    docs = F.sum(of_classes(F.col("docs")))
+    ranking = of_classes(F.struct(-F.col("docs"), "prediction"))
+    return (
+        located(documents)
+        .withColumns(cell_columns())
+        .groupingSets([[*_CELL, "prediction"], [*_CELL, "id"]], *_CELL, "prediction", "id")
+        .agg(
+            (F.grouping("prediction") == 0).alias("by_class"),
+            F.count("*").alias("docs"),
+            *(F.sum(axis).alias(axis) for axis in ("lat", "lng")),
+        )
         .groupBy(*_CELL)
         .agg(
-            F.sum("docs").alias("docs"),
-            (F.sum("lat") / F.sum("docs")).alias("center_lat"),
-            (F.sum("lng") / F.sum("docs")).alias("center_lng"),
-            F.min_by("prediction", F.struct(-F.col("docs"), "prediction")).alias("top_class"),
+            docs.alias("docs"),
+            F.count("id").alias("alerts"),
+            (F.sum(of_classes(F.col("lat"))) / docs).alias("center_lat"),
+            (F.sum(of_classes(F.col("lng"))) / docs).alias("center_lng"),
+            F.min_by("prediction", ranking).alias("top_class"),
         )
     )
-    return totals.join(alerts, _CELL).select(
-        *_CELL, "docs", "alerts", "center_lat", "center_lng", "top_class"
-    )
 
 
 def tiles(documents: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:

@@ -13,46 +13,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.operators.geocoding import Gazetteer, unresolved_posts
-from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.joins import lookup_join, measured_bytes
+from alertloom.scaling.reuse import materialize
 
 MAX_EDITS = 2
 PARTS = 5
 _INTACT = PARTS - MAX_EDITS
 
 
-def closest_names(
-    spellings: DataFrame, column: str, names: DataFrame, gazetteer: Gazetteer
-) -> DataFrame:
-    """Per distinct spelling, the ``edits`` to and the ``entry`` of the closest name, or nulls."""
-    patterns = _damage_patterns()
-    in_place = [pattern for pattern in patterns if not any(pattern[_INTACT:])]
-    filed = _with_signatures(names.select("name"), "name", in_place).drop("pattern_no")
-    # Spark sizes tasks by the bytes that they read, but each spelling makes dozens of probes.
-    cores = spellings.sparkSession.sparkContext.defaultParallelism
-    distinct = spellings.select(column).distinct().repartition(cores)
-    probes = _with_signatures(distinct, column, patterns)
-
-    # The first probe is kept even without a partner, so that every spelling has a row.
-    candidates = (
-        lookup_join(probes, filed, ["signature"], "left")
-        .where(F.col("name").isNotNull() | (F.col("pattern_no") == 0))
-        .select(column, "name", F.levenshtein(column, "name", MAX_EDITS).alias("edits"))
-    )
-    match = F.when(F.col("edits") >= 0, F.struct("edits", "entry"))
-    return (
-        gazetteer.join(candidates, names, ["name"], "left")
-        .groupBy(column)
-        .agg(F.min(match).alias("best"))
-        .select(column, "best.*")
-    )
+class SpellingIndex:
+    """A gazetteer's ``names``, filed once for any number of lookups."""
+
+    def __init__(self, names: DataFrame, gazetteer: Gazetteer):
+        self._names = names
+        self._gazetteer = gazetteer
+        in_place = [pattern for pattern in _damage_patterns() if not any(pattern[_INTACT:])]
+        filed = _with_signatures(names.select("name"), "name", in_place)
+        self._filed = materialize(filed.drop("pattern_no"))
+        self._bytes = measured_bytes(self._filed)
+
+    def closest(self, spellings: DataFrame, column: str) -> DataFrame:
+        """Per distinct spelling, the ``edits`` to and ``entry`` of the closest name, or nulls."""
+        # Spark sizes tasks by the bytes that they read, but each spelling makes dozens of probes.
+        cores = spellings.sparkSession.sparkContext.defaultParallelism
+        distinct = spellings.select(column).distinct().repartition(cores)
+        probes = _with_signatures(distinct, column, _damage_patterns())
+
+        # The first probe is kept even without a partner, so that every spelling has a row.
+        candidates = (
+            lookup_join(probes, self._filed, ["signature"], "left", self._bytes)
+            .where(F.col("name").isNotNull() | (F.col("pattern_no") == 0))
+            .select(column, "name", F.levenshtein(column, "name", MAX_EDITS).alias("edits"))
+        )
+        match = F.when(F.col("edits") >= 0, F.struct("edits", "entry"))
+        return (
+            self._gazetteer.join(candidates, self._names, ["name"], "left")
+            .groupBy(column)
+            .agg(F.min(match).alias("best"))
+            .select(column, "best.*")
+        )
 
 
 def locate_misspelt(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Each place line that the gazetteer lacks, with the closest entry within two edits."""
     unknown = unresolved_posts(posts, gazetteer).select(F.col("name").alias("place"))
-    matched = closest_names(
-        unknown.where(F.col("place") != ""), "place", gazetteer.names(), gazetteer
-    )
+    spellings = SpellingIndex(gazetteer.names(), gazetteer)
+    matched = spellings.closest(unknown.where(F.col("place") != ""), "place")
     return matched.select(
         "place",
         "edits",

@@ -1,6 +1,9 @@
 """Building the search index and keeping it sound."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertloom import schemas
 from alertloom.jobs import archive
@@ -8,18 +11,28 @@ from alertloom.jobs import index as upkeep
 from alertloom.operators import bus_health
 from alertloom.plans.workspace import Workspace
 from alertloom.sinks.append_table import AppendTable
-from alertloom.sources.tables import read_table
+from alertloom.sources.tables import read_parquet, read_table
 from alertloom.streaming import indexer
 
+# Two weekly runs, of which the second adds to a day that the first began.
+ARCHIVE_CUTOFFS = (datetime(2024, 2, 26, 12, tzinfo=UTC), datetime(2024, 3, 4, 12, tzinfo=UTC))
+
 
 def index_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The located and classified documents that the indexing stream makes of the bus."""
     at = Workspace(spark, data_dir, "index")
     inputs = at.table("bus_records"), at.table("gazetteer"), data_dir
     indexer.index_alerts(spark, *inputs, **at.outputs("index", "quarantine", "checkpoint"))
-    documents = AppendTable(spark, at.output("index"), indexer.LIVE_INDEX).read()
-    fields = schemas.column_names(schemas.DOCUMENT_FIELDS)
-    return documents.select("partition_no", "offset_no", "id", *fields)
+    return _live_documents(spark, at.output("index"))
+
+
+def index_cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the indexing stream makes of the feed's English posts, once cleaned."""
+    at = Workspace(spark, data_dir, "index-feed")
+    inputs = at.table("feed_records"), at.table("gazetteer"), data_dir
+    outputs = at.outputs("index", "quarantine", "checkpoint")
+    indexer.index_alerts(spark, *inputs, **outputs, english_from=at.table("training_set"))
+    return _live_documents(spark, at.output("index"))
 
 
 def index_free_form_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +85,27 @@ def rescore_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.rescore_index(spark, at.table("index_docs"), data_dir, at.output("index"))
 
 
+def archive_old_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and where it is stored, after old ones have been moved to the archive."""
+    at = Workspace(spark, data_dir, "archive")
+    tables = at.outputs("index", "archive")
+    for cutoff in ARCHIVE_CUTOFFS:
+        upkeep.archive_alerts(spark, at.table("index_docs"), **tables, cutoff=cutoff)
+    in_index, in_archive = (
+        read_parquet(spark, location, upkeep.ARCHIVE).withColumn("stored_in", F.lit(name))
+        for name, location in tables.items()
+    )
+    fields = schemas.column_names(schemas.DOCUMENT_FIELDS)
+    return in_index.union(in_archive).select("doc_no", "stored_in", "archive_day", "id", *fields)
+
+
 def reconcile_bus_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post, whether the index lacks it, repeats it or holds it with a wrong message."""
     records = read_table(spark, data_dir, "bus_records", spread=True)
     return bus_health.reconcile(records, read_table(spark, data_dir, "index_docs"))
+
+
+def _live_documents(spark: SparkSession, index: str) -> DataFrame:
+    documents = AppendTable(spark, index, indexer.LIVE_INDEX).read()
+    fields = schemas.column_names(schemas.DOCUMENT_FIELDS)
+    return documents.select("partition_no", "offset_no", "id", *fields)

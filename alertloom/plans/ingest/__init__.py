@@ -56,10 +56,11 @@ def decode_bus_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages on a second bus that gets the first one's original posts without noise."""
+    """The messages on a second bus that gets the feed's original English posts without noise."""
     at = Workspace(spark, data_dir, "clean-bus")
     outputs = at.outputs("cleaned_bus", "quarantine", "checkpoint")
-    collector.clean_bus(spark, at.table("bus_records"), **outputs)
+    english = at.table("training_set")
+    collector.clean_bus(spark, at.table("feed_records"), **outputs, english_from=english)
     bus = AppendTable(spark, at.output("cleaned_bus"), schemas.BUS_RECORDS)
     return decode_records(bus.read()).select("sent_at", "id", "created_at", "text")
 

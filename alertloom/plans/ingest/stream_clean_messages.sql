@@ -1,2 +1 @@
-WITH sent AS (SELECT *, 'en' AS lang FROM {bus_records | messages})
-SELECT sent_at, id, created_at, text FROM {sent | judged | cleaned}
+SELECT sent_at, id, created_at, text FROM {feed_records | messages | preprocessed}

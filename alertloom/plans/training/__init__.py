@@ -48,6 +48,18 @@ def train_incident_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_on_cleaned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered English labels, cleaned, as scored by a model that was fitted on them."""
+    at = Workspace(spark, data_dir, "train-cleaned")
+    labels.land_deliveries(spark, at.table("label_files"), at.output("dataset"))
+    locations = at.outputs("dataset", "models", "quarantine")
+    scored = training.train_model(spark, **locations, english_from=at.table("training_set"))
+    clean_tweet = F.col("tweet").alias("clean_tweet")
+    return _numbered(scored).select(
+        "file_id", "columnid", "sentiment", clean_tweet, "probability", "prediction", "accuracy"
+    )
+
+
 def fit_balanced_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand labels as scored by a converged model in which every class weighs the same."""
     at = Workspace(spark, data_dir, "balanced")

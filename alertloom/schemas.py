@@ -21,6 +21,9 @@ BUS_RECORDS = (
     "sent_at timestamp, timestamp_type int"
 )
 
+# Of two records, the one that is greater in these columns was sent later.
+SENDING_ORDER = ("sent_at", "partition_no", "offset_no")
+
 REJECTED_RECORDS = f"{BUS_RECORDS}, reason string"
 
 # Hand labels, in the order of a label file's fields. 'sentiment' is the class number.
@@ -73,6 +76,7 @@ TABLES = {
     "posts": POSTS,
     "search_responses": SEARCH_RESPONSES,
     "bus_records": BUS_RECORDS,
+    "feed_records": BUS_RECORDS,
     "training_set": LABELS,
     "label_files": LABEL_FILES,
     "index_docs": INDEX_DOCS,

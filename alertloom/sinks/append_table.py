@@ -7,31 +7,25 @@ from alertloom import folders, schemas
 from alertloom.sinks.tables import empty_table, publish
 from alertloom.sources.tables import read_parquet
 
-# monotonically_increasing_id() counts a task's rows in its lower 33 bits.
-ROWS_PER_TASK = 2**33
-
-_TASKS_PER_BATCH = 2**20
-
 
 class AppendTable:
     """One ``batch=LABEL`` directory per batch. Any Parquet reader or file stream can read it.
 
     A batch appears all at once and is never rewritten, so a stream that follows the table sees
-    no row twice either. A ``rows_per_file`` above 0 limits the size of its files.
+    no row twice either.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, rows_per_file: int = 0):
+    def __init__(self, spark: SparkSession, location: str, schema: str):
         self._spark = spark
         self._location = location
         self._schema = schema
-        self._rows_per_file = rows_per_file
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Add a batch unless the table has one with that label. Says whether it did."""
         if folders.exists(self._spark, self._batch_location(label)):
             return False
         declared = rows.select(*schemas.column_names(self._schema))
-        publish(declared, self._location, f"batch={label}", self._rows_per_file)
+        publish(declared, self._location, f"batch={label}")
         return True
 
     def read(self) -> DataFrame:
@@ -51,8 +45,8 @@ class AppendTable:
 class NumberedTable(AppendTable):
     """An append table with one writer that fills ``column`` with a number for each row.
 
-    Numbers are unique and higher in later batches, with gaps. Each task numbers its own rows, so
-    this needs no shuffle; only a run's first batch reads the column of the whole table.
+    Numbers are unique, with gaps. They rise from batch to batch, and within a batch in the order
+    of its rows. Each task numbers its own; only a run's first batch reads the whole column.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, column: str):
@@ -66,8 +60,7 @@ class NumberedTable(AppendTable):
         unseen = self.read_batch(self._last_added) if self._last_added else self.read()
         self._highest = max(self._highest, unseen.agg(F.max(self._column)).first()[0] or 0)
 
-        row_in_task = F.monotonically_increasing_id() % ROWS_PER_TASK
-        number = self._highest + 1 + row_in_task * _TASKS_PER_BATCH + F.spark_partition_id()
+        number = self._highest + 1 + F.monotonically_increasing_id()
         added = super().append(rows.withColumn(self._column, number), label)
         if added:
             self._last_added = label

@@ -1,46 +1,42 @@
 """Upserts and atomic replacement for tables in plain Parquet folders."""
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
 from alertloom.sinks.tables import empty_table, publish
-from alertloom.sources.tables import read_parquet
-from alertloom.sources.versions import Part, current_parts
+from alertloom.sources.versions import (
+    VERSION,
+    MergeRule,
+    Part,
+    current_parts,
+    next_version,
+    read_parts,
+)
 
-Transform = Callable[[DataFrame], DataFrame]
-
-VERSION = "table_version"
 REWRITE_BELOW_BYTES = 64 * 2**20
 
 
 class VersionedTable:
     """A table with one writer, in which every change is a new directory that appears at once.
 
-    ``combine`` reduces the rows of a key to one; the column ``VERSION`` tells it which are
-    newer. A small table is rewritten by each merge. In a large one the changes are stored beside
-    the older rows and combined with them on reading, until they have grown as large; so a merge
-    costs about as much as its changes, however large the table is. Rows that meet ``removed``
-    after combining are deleted.
+    Merging needs a ``rule``. A small table is rewritten by each merge. In a large one the changes
+    are stored beside the older rows and combined with them on reading, until they have grown as
+    large; so a merge costs about as much as its changes. ``read_parquet`` reads it either way.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        combine: Transform = lambda rows: rows,
-        removed: Column | None = None,
+        self, spark: SparkSession, location: str, schema: str, rule: MergeRule | None = None
     ):
         self._spark = spark
         self._location = location
         self._schema = schema
         self._columns = schemas.column_names(schema)
-        self._combine = combine
-        self._alive = F.lit(True) if removed is None else ~removed
+        self._rule = rule
+        self._alive = ~F.expr(rule.removed) if rule else F.lit(True)
         self._written: dict[Part, folders.OwnFolder] = {}
 
     def last_label(self) -> str | None:
@@ -48,39 +44,40 @@ class VersionedTable:
         parts = current_parts(self._spark, self._location)
         return parts[-1].label if parts else None
 
-    def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` picks the wanted keys before any rows are shuffled."""
         parts = current_parts(self._spark, self._location)
         if not parts:
             return empty_table(self._spark, self._schema)
-        rows = narrow(reduce(DataFrame.unionByName, map(self._read_part, parts)))
+        rows = narrow(self._read_parts(parts))
         if len(parts) > 1:
-            rows = self._combine(rows)
+            rows = self._rule.combine(rows)
         return rows.where(self._alive).select(*self._columns)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole content. They may be derived from the table itself."""
         parts = current_parts(self._spark, self._location)
-        self._write(rows, Part(_next_version(parts), 0, label), parts)
+        self._write(rows, Part(next_version(parts), 0, label), parts)
 
     def merge(self, changes: DataFrame, label: str) -> bool:
         """Combine ``changes`` with the table; False if it has them already, by their label."""
         parts = current_parts(self._spark, self._location)
         if parts and parts[-1].label == label:
             return False
-        version = _next_version(parts)
+        version = next_version(parts)
         absorbed = self._worth_rewriting(parts)
         part = Part(version, absorbed[0].first if absorbed else version, label)
 
         new = changes.select(*self._columns).withColumn(VERSION, F.lit(version))
-        rows = self._combine(reduce(DataFrame.unionByName, map(self._read_part, absorbed), new))
+        rows = self._rule.combine(new.unionByName(self._read_parts(absorbed)) if absorbed else new)
         # A removal must be kept for as long as an older part may hold the row that it removes.
         self._write(rows.where(self._alive) if part.first == 0 else rows, part, parts)
         return True
 
     def _worth_rewriting(self, parts: list[Part]) -> list[Part]:
         """The newest parts, from the first that is small or no larger than all after it."""
-        sizes = [folders.contents(self._spark, self._part_location(part)).bytes for part in parts]
+        locations = (folders.child(self._location, part.name) for part in parts)
+        sizes = [folders.contents(self._spark, location).bytes for location in locations]
         for position, size in enumerate(sizes):
             if size <= max(REWRITE_BELOW_BYTES, sum(sizes[position + 1 :])):
                 return parts[position:]
@@ -88,18 +85,23 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, part: Part, previous: list[Part]) -> None:
         """Publish a part, and remove this run's parts that not even the version before needs."""
-        written = publish(rows.select(*self._columns), self._location, part.name)
+        rows = rows.select(*self._columns)
+        written = publish(self._rule.attach(rows) if self._rule else rows, self._location, part.name)
         for outdated in self._written.keys() - set(previous):
             self._written.pop(outdated).remove()
         self._written[part] = written
 
-    def _read_part(self, part: Part) -> DataFrame:
-        rows = read_parquet(self._spark, self._part_location(part), self._schema)
-        return rows.withColumn(VERSION, F.lit(part.last))
+    def _read_parts(self, parts: list[Part]) -> DataFrame:
+        return read_parts(self._spark, self._location, self._schema, parts)
 
-    def _part_location(self, part: Part) -> str:
-        return folders.child(self._location, part.name)
 
+@contextmanager
+def new_version(spark: SparkSession, location: str, label: str) -> Iterator[str]:
+    """A folder for the block to fill, which then becomes the ``newest_version`` at the location.
 
-def _next_version(parts: list[Part]) -> int:
-    return parts[-1].last + 1 if parts else 0
+    So a rerun takes the place of an earlier output all at once, and deletes nothing.
+    """
+    written = folders.OwnFolder(spark, location, "_writing")
+    yield written.location
+    part = Part(next_version(current_parts(spark, location)), 0, label)
+    written.rename(folders.child(location, part.name))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
+from alertloom.sources.versions import newest_version
 
 # Quoted fields may span lines and double their quotes; a backslash is an ordinary character.
 _CSV_DIALECT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
@@ -41,14 +42,14 @@ def land_label_files(label_files: DataFrame, folder: str) -> None:
 
 
 def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the CSV files at or below a location, faulty ones too.
+    """Every record of the CSV files at or below a location or its newest version, faulty ones too.
 
     Missing and empty fields are null, and so is a label that is not a 32-bit whole number.
     ``file_id`` comes from a ``file_id=N`` directory, if the file is in one. ``record_no`` rises
     through each file, because a file with multi-line records is read by one task. For the same
     reason the records of only a few files are then dealt out to all cores.
     """
-    names = schemas.column_names(schemas.LABELS)
+    folder, names = newest_version(spark, folder), schemas.column_names(schemas.LABELS)
     as_text = ", ".join(f"{name} string" for name in names)
     reader = spark.read.schema(as_text).options(recursiveFileLookup="true", **_CSV_DIALECT)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alertloom import folders, schemas
-from alertloom.sources.versions import current_parts
+from alertloom.sources.versions import current_parts, read_merged
 
 # A smaller table is done sooner than it is dealt out, and a larger one has row groups enough.
 MIN_SPREAD_BYTES = 256 * 2**10
@@ -38,8 +38,8 @@ def read_parquet(
     match current_parts(spark, location):
         case [whole]:
             location = folders.child(location, whole.name)
-        case [_, *_]:
-            raise ValueError(f"{location} has unmerged changes; read a snapshot of it instead")
+        case [_, *_] as parts:
+            return read_merged(spark, location, parts).to(StructType.fromDDL(schema))
     table = spark.read.schema(schema).parquet(location).select(*schemas.column_names(schema))
     return spread_if_narrow(table, location) if spread else table
 

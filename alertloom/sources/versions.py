@@ -1,13 +1,21 @@
-"""Finding the directories that make up the current state of a versioned table."""
+"""Finding the directories that make up the current state of a versioned table, and reading them."""
 
+import json
 import re
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from typing import NamedTuple, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertloom import folders
 
+VERSION = "table_version"
+
 _PART_NAME = re.compile(r"v(\d{8,})-(\d{8,})-(.+)")
+_RULE = "merge_rule"
 
 
 class Part(NamedTuple):
@@ -23,6 +31,39 @@ class Part(NamedTuple):
         return f"v{self.last:08d}-{self.first:08d}-{self.label}"
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows of a key become one. It is stored with them, so any reader can apply it.
+
+    The columns in ``totals`` are those SQL aggregates. The others come from the row that is
+    greatest in ``newest_by``. A merged row that meets the SQL condition ``removed`` is deleted.
+    """
+
+    keys: Sequence[str]
+    newest_by: Sequence[str] = (VERSION,)
+    totals: Mapping[str, str] = field(default_factory=dict)
+    removed: str = "false"
+
+    @classmethod
+    def stored_in(cls, rows: DataFrame) -> Self:
+        """The rule that ``attach`` gave these rows before they were written."""
+        return cls(**json.loads(rows.schema[0].metadata[_RULE]))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows with this rule in their schema, which Parquet files keep."""
+        return rows.withMetadata(rows.columns[0], {_RULE: json.dumps(asdict(self))})
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row for each key, removed ones too."""
+        totals = [F.expr(total).alias(name) for name, total in self.totals.items()]
+        others = rows.drop(*self.keys, *self.totals, VERSION).columns
+        if not others:
+            return rows.groupBy(*self.keys).agg(*totals)
+        newest = F.max_by(F.struct(*others), F.struct(*self.newest_by)).alias("newest")
+        combined = rows.groupBy(*self.keys).agg(newest, *totals)
+        return combined.select(*self.keys, "newest.*", *self.totals)
+
+
 def stored_parts(spark: SparkSession, location: str) -> list[Part]:
     """All parts in a table's folder, outdated ones too, oldest first."""
     matches = map(_PART_NAME.fullmatch, folders.list_names(spark, location, "v[0-9]*"))
@@ -36,3 +77,32 @@ def current_parts(spark: SparkSession, location: str) -> list[Part]:
         if not current or part.last < current[0].first:
             current.insert(0, part)
     return current
+
+
+def next_version(parts: Sequence[Part]) -> int:
+    """The number of the version that follows the current parts."""
+    return parts[-1].last + 1 if parts else 0
+
+
+def newest_version(spark: SparkSession, location: str) -> str:
+    """Where the last of the outputs written in turn to a location is; else the location itself."""
+    parts = current_parts(spark, location)
+    return folders.child(location, parts[-1].name) if parts else location
+
+
+def read_parts(spark: SparkSession, location: str, schema: str, parts: Sequence[Part]) -> DataFrame:
+    """The rows of one or more parts as they are stored, with the ``VERSION`` of their part."""
+
+    def read(part: Part) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(folders.child(location, part.name))
+        return rows.withColumn(VERSION, F.lit(part.last))
+
+    return reduce(DataFrame.unionByName, map(read, parts))
+
+
+def read_merged(spark: SparkSession, location: str, parts: Sequence[Part]) -> DataFrame:
+    """The current rows of a table of several parts, by the rule that its writer stored."""
+    newest = spark.read.parquet(folders.child(location, parts[-1].name))
+    rule = MergeRule.stored_in(newest)
+    merged = rule.combine(read_parts(spark, location, newest.schema.toDDL(), parts))
+    return merged.where(~F.expr(rule.removed))

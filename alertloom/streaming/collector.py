@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import schemas
-from alertloom.functions.cleaning import is_original
-from alertloom.operators.cleaning import with_clean_text
 from alertloom.operators.messages import encode_messages, read_messages
 from alertloom.operators.responses import bad_responses, read_responses, response_payloads
 from alertloom.scaling.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.bus import DEFAULT_TOPIC, send_records
+from alertloom.sources.preprocessing import read_preprocessor
 from alertloom.streaming.intake import good_messages
 from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob
 from alertloom.streaming.state import append_once
@@ -49,7 +48,7 @@ def start_publishing(
             set_aside.append(bad_responses(read), label)
             send_records(response_payloads(read), bus, label, topic)
 
-    job.start("publish", job.read_folder("responses", responses, schemas.SEARCH_RESPONSES), publish)
+    job.follow_folder("publish", responses, schemas.SEARCH_RESPONSES, publish, ["polled_at"])
 
 
 def clean_bus(
@@ -59,22 +58,22 @@ def clean_bus(
     quarantine: str,
     checkpoint: str,
     topic: str = DEFAULT_TOPIC,
+    english_from: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> StreamJob:
     """Pass the bus on to a second one without retweets, bare screen names and noise in the texts.
 
-    Any other job can follow the second bus, to work on cleaned posts as the backfill does. A
-    message does not say what language it is in, so none is dropped for that.
+    Any other job can follow the second bus, to work on cleaned posts as the backfill does. With
+    ``english_from`` only English posts are passed on. Dropped records go to the quarantine.
     """
+    preprocessor = read_preprocessor(spark, True, english_from)
 
     def pass_on(batch: DataFrame, label: str) -> None:
-        with good_messages(batch, quarantine, label) as messages:
-            cleaned = with_clean_text(messages.where(is_original(F.col("text"))))
-            payloads = encode_messages(cleaned.withColumn("text", F.col("clean_text")))
-            send_records(payloads, cleaned_bus, label, topic)
+        with good_messages(batch, quarantine, label, preprocessor=preprocessor) as messages:
+            send_records(encode_messages(messages), cleaned_bus, label, topic)
 
     job = StreamJob(spark, checkpoint, pace)
-    job.start("clean", job.read_bus(bus), pass_on)
+    job.follow_bus("clean", bus, pass_on)
     return job
 
 
@@ -89,7 +88,7 @@ def land_bus(
         log.info("batch %s: landed %d records", label, landed.read_batch(label).count())
 
     job = StreamJob(spark, checkpoint, pace)
-    job.start("land", job.read_bus(bus), land)
+    job.follow_bus("land", bus, land)
     return job
 
 

@@ -7,18 +7,20 @@ from alertloom import folders
 from alertloom.operators.episodes import (
     EPISODES,
     LONGEST_PAUSE_SECONDS,
-    SIGHTINGS,
-    episodes_touching,
-    find_episodes,
+    join_periods,
     sightings_in,
     slots_of,
 )
 from alertloom.operators.messages import read_timed_messages
 from alertloom.scaling.joins import lookup_join
-from alertloom.scaling.ranking import latest_rows
 from alertloom.scaling.reuse import cached
-from alertloom.sinks.versioned_table import VERSION, VersionedTable
+from alertloom.sinks.versioned_table import VersionedTable
+from alertloom.sources.versions import VERSION, MergeRule
 from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob, require_same_stream
+from alertloom.streaming.state import BATCH_TIME, track_keys
+
+# The few posts that were seen at one place in several slots. Only they can be in two episodes.
+_SPREAD_POSTS = "place string, id string, slots array<bigint>"
 
 
 def follow_episodes(
@@ -27,48 +29,112 @@ def follow_episodes(
     """Keep each place's episodes, which end after 30 quiet minutes, current in a table.
 
     Session windows close for good behind a watermark, but here any late record may still join
-    two episodes. So the job keeps what it has seen in a table below its checkpoint, and each
-    batch rebuilds only the episodes that it touches.
+    two episodes. So a batch extends the stored episodes by their bounds and adds the posts that
+    the state store shows to be new to them. It never reads an episode's earlier records.
     """
     table = episode_table(spark, episodes)
-    seen = VersionedTable(spark, folders.child(checkpoint, "episodes", "sightings"), SIGHTINGS)
+    spread_at = folders.child(checkpoint, "episodes", "spread-posts")
+    spread = VersionedTable(spark, spread_at, _SPREAD_POSTS, MergeRule(["place", "id"]))
 
     def update(batch: DataFrame, label: str) -> None:
         require_same_stream(table, label)
-        with cached(sightings_in(read_timed_messages(batch))) as new:
-            seen.merge(new, label)
-            if table.last_label() is None:
-                table.merge(find_episodes(new), label)
-            elif not new.isEmpty():
-                _rebuild_around(new.select("place", "slot").distinct(), seen, table, label)
+        with cached(batch):
+            reach = F.min("slot"), F.max("slot"), F.max(F.size("slots"))
+            first_slot, last_slot, most_slots = batch.agg(*reach).first()
+            if not most_slots:
+                return
+            # The episodes go first: they are right only while the spread posts lack this batch.
+            if table.last_label() != label:
+                with cached(_periods(batch, table, first_slot, last_slot)) as periods:
+                    posts = _posts_to_count(batch, periods, spread, any_spread=most_slots > 1)
+                    table.merge(_changed_episodes(periods, posts), label)
+            if most_slots > 1:
+                spread.merge(batch.where(F.size("slots") > 1), label)
 
     job = StreamJob(spark, checkpoint, pace)
-    job.start("episodes", job.read_bus(bus), update)
+    tracked = _track(sightings_in(read_timed_messages(job.read_bus(bus))))
+    job.start("episodes", tracked, update, output_mode="update")
     return job
 
 
 def episode_table(spark: SparkSession, location: str) -> VersionedTable:
     """The table that ``follow_episodes`` keeps. A change without ``alerts`` removes its episode."""
+    rule = MergeRule(["place", "started_at"], [VERSION, "alerts"], removed="alerts IS NULL")
+    return VersionedTable(spark, location, EPISODES, rule)
+
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, ["place", "started_at"], [VERSION, "alerts"])
+def _track(sightings: DataFrame) -> DataFrame:
+    """Per place, the times of each ``slot``, with a null id, and the ``slots`` of each ``id``."""
+    twice = sightings.withColumnRenamed("slot", "own_slot").withColumn(
+        "id", F.explode(F.array("id", F.lit(None)))
+    )
+    return track_keys(
+        twice.withColumn("slot", F.when(F.isnull("id"), F.col("own_slot"))),
+        ["place", "slot", "id"],
+        F.min("created_at").alias("first"),
+        F.max("created_at").alias("last"),
+        F.collect_set("own_slot").alias("slots"),
+        F.min_by("own_slot", BATCH_TIME).alias("first_seen_in"),
+    )
 
-    return VersionedTable(spark, location, EPISODES, newest, removed=F.col("alerts").isNull())
 
+def _periods(batch: DataFrame, table: VersionedTable, first_slot: int, last_slot: int) -> DataFrame:
+    """The batch's slots and the stored episodes that they touch, with the episode each is now in.
 
-def _rebuild_around(
-    new_slots: DataFrame, seen: VersionedTable, table: VersionedTable, label: str
-) -> None:
-    """Both tables are first narrowed by time, which lets the scans skip their older files."""
-    first, last = new_slots.agg(F.min("slot"), F.max("slot")).first()
-    earliest = F.timestamp_seconds(F.lit((first - 1) * LONGEST_PAUSE_SECONDS))
-    latest = F.timestamp_seconds(F.lit((last + 2) * LONGEST_PAUSE_SECONDS))
+    The table is narrowed by time first, which lets the scan skip its older files.
+    """
+    earliest = F.timestamp_seconds(F.lit((first_slot - 1) * LONGEST_PAUSE_SECONDS))
+    latest = F.timestamp_seconds(F.lit((last_slot + 2) * LONGEST_PAUSE_SECONDS))
     in_reach = (F.col("ended_at") >= earliest) & (F.col("started_at") < latest)
-    recent = table.read(lambda rows: rows.where(in_reach))
-
-    with cached(episodes_touching(recent, new_slots)) as reopened:
-        slots = slots_of(reopened).select("place", "slot").union(new_slots)
-        in_span = F.col("slot").between(*slots.agg(F.min("slot"), F.max("slot")).first())
-        sightings = lookup_join(seen.read().where(in_span), slots, ["place", "slot"], "left_semi")
-        removals = reopened.withColumn("alerts", F.lit(None).cast("bigint"))
-        table.merge(find_episodes(sightings).unionByName(removals), label)
+    stored = table.read(lambda rows: rows.where(in_reach)).toDF("place", "first", "last", "alerts")
+    slots = batch.where(F.isnull("id")).select("place", "first", "last")
+    return join_periods(stored.unionByName(slots, allowMissingColumns=True), F.isnull("alerts"))
+
+
+def _posts_to_count(
+    batch: DataFrame, periods: DataFrame, spread: VersionedTable, any_spread: bool
+) -> DataFrame:
+    """The posts that can change a count, with their ``slots`` and the ``earlier_slots`` of them.
+
+    Those are new posts and spread ones, and where two episodes join, all spread posts there.
+    """
+    joined = periods.groupBy("place", "started_at").agg(F.count("alerts").alias("stored"))
+    joined = joined.where(F.col("stored") > 1).select("place").distinct()
+    posts = batch.where(F.isnotnull("id") & (F.col("is_new") | (F.size("slots") > 1)))
+    first_seen = F.when(F.col("is_new"), F.array()).otherwise(F.array("first_seen_in"))
+    posts = posts.select("place", "id", "slots", first_seen.alias("earlier_slots"))
+    if spread.last_label() is None or (not any_spread and joined.isEmpty()):
+        return posts
+
+    places = posts.where(F.size("slots") > 1).select("place").union(joined).distinct()
+    stored = spread.read(lambda rows: lookup_join(rows, places, ["place"], "left_semi"))
+    return posts.join(stored.withColumnRenamed("slots", "stored"), ["place", "id"], "full").select(
+        "place",
+        "id",
+        F.coalesce("slots", "stored").alias("slots"),
+        F.coalesce("stored", "earlier_slots").alias("earlier_slots"),
+    )
+
+
+def _changed_episodes(periods: DataFrame, posts: DataFrame) -> DataFrame:
+    """The episodes as they are now, and a removal for each stored one that went into them.
+
+    A post counts once in an episode, less the times that the stored parts of it counted the post.
+    """
+    episode = ["place", "started_at", "ended_at"]
+    stored = periods.where(F.isnotnull("alerts"))
+    stored_start = F.max(F.when(F.isnotnull("alerts"), F.col("first"))).alias("stored_start")
+    episode_of_slot = slots_of(periods).groupBy(*episode, "slot").agg(stored_start)
+
+    sightings = posts.withColumn("slot", F.explode("slots")).select(
+        "place", "id", "slot", F.array_contains("earlier_slots", F.col("slot")).alias("counted")
+    )
+    times_counted = F.size(F.collect_set(F.when(F.col("counted"), F.col("stored_start"))))
+    gains = (
+        lookup_join(sightings, episode_of_slot, ["place", "slot"])
+        .groupBy(*episode, "id")
+        .agg((1 - times_counted).alias("alerts"))
+    )
+    counts = periods.select(*episode, "alerts").union(gains.drop("id"))
+    removals = stored.select("place", "first", "last", F.lit(None))
+    return counts.groupBy(*episode).agg(F.sum("alerts").alias("alerts")).union(removals)

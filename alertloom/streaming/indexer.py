@@ -10,14 +10,19 @@ from alertloom.functions.times import hour_start
 from alertloom.ml.store import ModelStore
 from alertloom.operators.geocoding import Gazetteer
 from alertloom.operators.index import current_documents, make_documents
+from alertloom.operators.preprocessing import Preprocessor
 from alertloom.scaling.ranking import latest_rows
+from alertloom.schemas import SENDING_ORDER
 from alertloom.sinks.append_table import AppendTable, NumberedTable
+from alertloom.sinks.console import preview
 from alertloom.sinks.search_cluster import send_documents
 from alertloom.sinks.tables import create_table
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.gazetteer import read_gazetteer
 from alertloom.sources.kafka import KafkaTopic
+from alertloom.sources.preprocessing import read_preprocessor
 from alertloom.sources.tables import read_parquet
+from alertloom.sources.versions import MergeRule
 from alertloom.streaming.collector import start_publishing
 from alertloom.streaming.intake import good_messages
 from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -33,7 +38,10 @@ _KEYED_INDEX = (
     f"id string, {schemas.DOCUMENT_FIELDS}, "
     "sent_at timestamp, partition_no int, offset_no bigint, origin string"
 )
-_SENDING_ORDER = ["sent_at", "partition_no", "offset_no"]
+_ORIGIN = """CASE WHEN count(sent_at) = 0 THEN 'kept'
+    WHEN bool_or(origin <> 'inserted') THEN 'updated' ELSE 'inserted' END"""
+
+_PREVIEW_ROWS = 4
 
 log = logging.getLogger(__name__)
 
@@ -49,14 +57,18 @@ def index_alerts(
     search_url: str | None = None,
     free_form: bool = False,
     pace: Pace = CATCH_UP,
+    clean: bool = False,
+    english_from: str | None = None,
 ) -> StreamJob:
     """Decode, split, locate and classify every bus record, and append it to the index.
 
-    Records that cannot be decoded go to the quarantine with a reason. With ``search_url`` the
+    Records that cannot be decoded, or that the optional cleaning and language rule drop, go to
+    the quarantine with a reason. Four documents of each batch are shown. With ``search_url`` the
     documents are also sent to that index of a search cluster.
     """
     job, places = StreamJob(spark, checkpoint, pace), read_gazetteer(spark, gazetteer, free_form)
-    _start_indexing(job, bus, places, models, index, quarantine, search_url)
+    preprocessor = read_preprocessor(spark, clean, english_from)
+    _start_indexing(job, bus, preprocessor, places, models, index, quarantine, search_url)
     return job
 
 
@@ -72,6 +84,8 @@ def collect_to_dashboard(
     checkpoint: str,
     free_form: bool = False,
     pace: Pace = CATCH_UP,
+    clean: bool = False,
+    english_from: str | None = None,
 ) -> StreamJob:
     """Run the whole chain: search responses to bus, bus to index, index to hourly class counts.
 
@@ -81,14 +95,16 @@ def collect_to_dashboard(
     if KafkaTopic.at(bus) is None:
         folders.make_folder(spark, bus)
     start_publishing(job, responses, bus, folders.child(quarantine, "responses"))
-    _start_indexing(job, bus, places, models, index, folders.child(quarantine, "records"))
+    preprocessor = read_preprocessor(spark, clean, english_from)
+    bad_records = folders.child(quarantine, "records")
+    _start_indexing(job, bus, preprocessor, places, models, index, bad_records)
 
-    documents = job.read_folder("index", index, LIVE_INDEX).where(F.col("created_at").isNotNull())
+    documents = job.read_folder(index, LIVE_INDEX).where(F.col("created_at").isNotNull())
     counted = documents.withColumns(
         {
             "hour_start": hour_start(F.col("created_at")),
-            "docs": F.lit(True),
-            "located_docs": F.col("located"),
+            "docs": F.lit(1),
+            "located_docs": F.col("located").cast("int"),
         }
     )
     dashboard_counts(spark, counts).follow(job, counted)
@@ -126,57 +142,54 @@ def upsert_alerts(
         loaded = current_documents(stored).withColumn("origin", F.lit("kept"))
         table.replace(table.read().unionByName(loaded, allowMissingColumns=True), "load")
 
-    places = read_gazetteer(spark, gazetteer, free_form)
+    places = read_gazetteer(spark, gazetteer, free_form).prepared()
     classifier = ModelStore(spark, models).newest()
     bad_records = folders.child(quarantine, "records")
 
     def merge(batch: DataFrame, label: str) -> None:
         with good_messages(batch, bad_records, label, needs_id=True) as messages:
-            sent = messages.select("id", "created_at", "text", *_SENDING_ORDER)
-            newest = make_documents(latest_rows(sent, ["id"], _SENDING_ORDER), places, classifier)
-            table.merge(newest.withColumn("origin", F.lit("inserted")), label)
+            sent = messages.select("id", "created_at", "text", *SENDING_ORDER)
+            with places.for_one_batch():
+                newest = make_documents(latest_rows(sent, ["id"], SENDING_ORDER), places, classifier)
+                table.merge(newest.withColumn("origin", F.lit("inserted")), label)
 
     job = StreamJob(spark, checkpoint, pace)
-    job.start("upsert", job.read_bus(bus), merge)
+    job.follow_bus("upsert", bus, merge)
     return job
 
 
 def keyed_index(spark: SparkSession, location: str) -> VersionedTable:
     """The table that ``upsert_alerts`` keeps. ``origin`` is 'kept', 'inserted' or 'updated'."""
-    fields = [*schemas.column_names(schemas.DOCUMENT_FIELDS), *_SENDING_ORDER]
-    was_loaded = F.bool_or(F.col("origin") != "inserted")
-    origin = (
-        F.when(F.count("sent_at") == 0, "kept").when(was_loaded, "updated").otherwise("inserted")
-    )
-
-    def last_sent(rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*fields), F.struct(*_SENDING_ORDER)).alias("winner")
-        combined = rows.groupBy("id").agg(winner, origin.alias("origin"))
-        return combined.select("id", "winner.*", "origin")
-
-    return VersionedTable(spark, location, _KEYED_INDEX, last_sent)
+    rule = MergeRule(["id"], newest_by=SENDING_ORDER, totals={"origin": _ORIGIN})
+    return VersionedTable(spark, location, _KEYED_INDEX, rule)
 
 
 def _start_indexing(
     job: StreamJob,
     bus: str,
+    preprocessor: Preprocessor | None,
     places: Gazetteer,
     models: str,
     index: str,
     quarantine: str,
     search_url: str | None = None,
 ) -> None:
-    spark = job.spark
+    spark, places = job.spark, places.prepared()
     classifier = ModelStore(spark, models).newest()
     create_table(spark, index, LIVE_INDEX)
     table = NumberedTable(spark, index, LIVE_INDEX, "doc_no")
 
     def append(batch: DataFrame, label: str) -> None:
-        with good_messages(batch, quarantine, label) as messages:
-            table.append(make_documents(messages, places, classifier), label)
+        intake = good_messages(batch, quarantine, label, preprocessor=preprocessor)
+        with intake as messages, places.for_one_batch():
+            # The highest number of an id counts as current, so an edit must follow its original.
+            in_order = messages.repartitionByRange(*SENDING_ORDER)
+            documents = make_documents(in_order, places, classifier)
+            table.append(documents.orderBy(*SENDING_ORDER), label)
         added = table.read_batch(label)
         if search_url:
             send_documents(added, search_url)
+        preview(added, _PREVIEW_ROWS)
         log.info("batch %s: indexed %d documents", label, added.count())
 
-    job.start("index", job.read_bus(bus), append)
+    job.follow_bus("index", bus, append)

@@ -8,20 +8,32 @@ from pyspark.sql import functions as F
 
 from alertloom import schemas
 from alertloom.operators.messages import accepted, decode_records, rejected
+from alertloom.operators.preprocessing import KEPT, Preprocessor
 from alertloom.scaling.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 
 
 @contextmanager
 def good_messages(
-    batch: DataFrame, quarantine: str, label: str, needs_id: bool = False
+    batch: DataFrame,
+    quarantine: str,
+    label: str,
+    needs_id: bool = False,
+    preprocessor: Preprocessor | None = None,
 ) -> Iterator[DataFrame]:
     """Append a batch's bad records to the quarantine, and hand the decoded rest to the block.
 
-    The bus is read and decoded once. Only bad records keep their raw payload in the cache.
+    What a ``preprocessor`` drops is bad too, with the outcome as its reason, and the rest gets
+    its cleaned text. The bus is decoded once. Only bad records keep their payload in the cache.
     """
-    raw_if_bad = F.when(F.col("status") != "ok", F.col("payload"))
-    decoded = decode_records(batch, needs_id).withColumn("payload", raw_if_bad).drop("key_text")
+    decoded, status = decode_records(batch, needs_id).drop("key_text"), F.col("status")
+    if preprocessor:
+        dropped = (status == "ok") & (F.col("outcome") != KEPT)
+        verdict = F.when(dropped, F.col("outcome")).otherwise(status)
+        judged = preprocessor.judge(decoded, "text")
+        decoded = judged.withColumns({"status": verdict, "text": F.col("clean_text")})
+    raw_if_bad = F.when(status != "ok", F.col("payload"))
+    decoded = decoded.withColumn("payload", raw_if_bad).drop("outcome", "clean_text")
     with cached(decoded):
         set_aside = AppendTable(batch.sparkSession, quarantine, schemas.REJECTED_RECORDS)
         set_aside.append(rejected(decoded), label)

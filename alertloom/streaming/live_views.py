@@ -1,23 +1,26 @@
 """Tables behind the live dashboard. Arrival order, batch sizes and restarts do not affect them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertloom import schemas
+from alertloom import folders, schemas
 from alertloom.functions.times import HOUR, hour_start, seconds_between
 from alertloom.ml.store import ModelStore
 from alertloom.operators.geocoding import locate
 from alertloom.operators.heatmaps import cell_columns
 from alertloom.operators.messages import read_timed_messages, with_tweet
-from alertloom.scaling.ranking import latest_rows
+from alertloom.scaling.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.gazetteer import read_gazetteer
+from alertloom.sources.versions import MergeRule
 from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob
 from alertloom.streaming.state import LiveCounts
 
+_TALLIES = (
+    "hour_start timestamp, prediction string, id string, on_time bigint, late bigint, "
+    "records bigint"
+)
 _MARKERS = (
     "place_id bigint, lat double, lng double, id string, created_at timestamp, tweet string, "
     "sent_at timestamp, partition_no int, offset_no bigint"
@@ -37,24 +40,31 @@ def count_classes_hourly(
 ) -> StreamJob:
     """Keep hourly counts per class, and copy records that were sent late to a side table.
 
-    A record's own times decide whether it is late, so a replay gives the same counts.
+    A record's own times decide whether it is late, so a replay gives the same counts. One query
+    decodes, classifies and tallies each batch; a second adds the tallies up and tells new ids.
     """
     classifier = ModelStore(spark, models).newest()
-    job = StreamJob(spark, checkpoint, pace)
-    messages = read_timed_messages(job.read_bus(bus))
+    side_table = AppendTable(spark, late_records, schemas.BUS_RECORDS)
+    tallies = folders.child(checkpoint, "tallies")
     late = seconds_between(F.col("created_at"), F.col("sent_at")) > late_after_seconds
 
-    side_table = AppendTable(spark, late_records, schemas.BUS_RECORDS)
-    job.start("late", messages.where(late), side_table.append)
-
-    counted = with_tweet(messages).select(
-        hour_start(F.col("created_at")).alias("hour_start"),
-        "tweet",
-        F.when(~late, F.col("id")).alias("id"),
-        (~late).alias("on_time"),
-        late.alias("late"),
-    )
-    hourly_counts(spark, counts).follow(job, classifier.classify(counted), forget_after)
+    def tally(batch: DataFrame, label: str) -> None:
+        messages = read_timed_messages(batch).withColumn("payload", F.when(late, F.col("payload")))
+        with cached(messages):
+            side_table.append(messages.where(late), label)
+            hour, on_time_id = hour_start(F.col("created_at")), F.when(~late, F.col("id"))
+            tallied = (
+                classifier.classify(with_tweet(messages))
+                .groupBy(hour, "prediction", on_time_id)
+                .agg(F.count_if(~late), F.count_if(late), F.count("*"))
+                .toDF(*schemas.column_names(_TALLIES))
+            )
+            AppendTable(spark, tallies, _TALLIES).append(tallied, label)
+
+    job = StreamJob(spark, checkpoint, pace)
+    folders.make_folder(spark, tallies)
+    job.follow_bus("tally", bus, tally)
+    hourly_counts(spark, counts).follow(job, job.read_folder(tallies, _TALLIES), forget_after)
     return job
 
 
@@ -79,9 +89,9 @@ def slide_heatmap(
     job = StreamJob(spark, checkpoint, pace)
     messages = read_timed_messages(job.read_bus(bus)).where(F.col("id").isNotNull())
     counted = (
-        locate(messages, read_gazetteer(spark, gazetteer))
+        locate(messages, read_gazetteer(spark, gazetteer).prepared())
         .where("located")
-        .withColumns(cell_columns())
+        .withColumns({**cell_columns(), "records": F.lit(1).cast("bigint")})
         .withColumn("window_start", F.window("created_at", window, step).start)
     )
     heatmap_counts(spark, counts).follow(job, counted, forget_after)
@@ -102,20 +112,18 @@ def mark_latest_per_place(
     pace: Pace = CATCH_UP,
 ) -> StreamJob:
     """Keep the newest alert of every known place. An older post that comes late never wins."""
-    places, table = read_gazetteer(spark, gazetteer), place_markers(spark, markers)
+    places, table = read_gazetteer(spark, gazetteer).prepared(), place_markers(spark, markers)
 
     def upsert(batch: DataFrame, label: str) -> None:
         alerts = locate(read_timed_messages(batch), places).where("located")
         table.merge(with_tweet(alerts), label)
 
     job = StreamJob(spark, checkpoint, pace)
-    job.start("markers", job.read_bus(bus), upsert)
+    job.follow_bus("markers", bus, upsert)
     return job
 
 
 def place_markers(spark: SparkSession, location: str) -> VersionedTable:
     """The table that ``mark_latest_per_place`` keeps."""
-    order = ["created_at", "sent_at", "partition_no", "offset_no"]
-    return VersionedTable(
-        spark, location, _MARKERS, partial(latest_rows, keys=["place_id"], order=order)
-    )
+    rule = MergeRule(["place_id"], newest_by=["created_at", *schemas.SENDING_ORDER])
+    return VersionedTable(spark, location, _MARKERS, rule)

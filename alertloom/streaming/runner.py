@@ -1,19 +1,23 @@
 """Reading streams at a chosen pace, and running queries that can be stopped and resumed."""
 
+import threading
+import time
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alertloom import folders, schemas
-from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.kafka import KafkaTopic, as_bus_records
 from alertloom.sources.tables import spread_if_narrow
 from alertloom.sources.versions import current_parts
+from alertloom.streaming.portions import EVERYTHING, FILE, Bookmark, Portion, cut_into_portions
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -29,12 +33,6 @@ _STATE_SETTINGS = {
 # By default a file stream skips a file that arrives dated over a week before the newest.
 _ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-# A larger capped batch is made of several files, so that several tasks read it.
-MAX_PORTION_RECORDS = 100_000
-
-# Only the last file of a copying task is not full, so batches come close to their cap.
-_PORTIONS_PER_TASK = 10
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,8 +40,7 @@ class Pace:
 
     With ``interval_seconds`` a job starts a batch that often until it is stopped; without, it
     works off what has arrived and ends. ``max_records`` caps the records of a batch, and
-    ``max_files`` the files that a batch takes from a folder. All may change between restarts,
-    but a job that reads a folder can only have ``max_records`` if it had it at its first start.
+    ``max_files`` the files that are taken from a folder at once. All may change between restarts.
     """
 
     max_records: int | None = None
@@ -62,37 +59,62 @@ class StreamJob:
         self._checkpoint = checkpoint
         self._pace = pace
         self._queries: list[StreamingQuery] = []
+        self._stopped = threading.Event()
 
-    def read_bus(self, location: str) -> DataFrame:
-        """The records of a folder or of ``kafka://host:port/topic``, from the earliest on."""
-        kafka = KafkaTopic.at(location)
-        if kafka is None:
-            return self.read_folder("bus", location, schemas.BUS_RECORDS)
-        cores = self.spark.sparkContext.defaultParallelism
-        options = kafka.read_options(self._pace.max_records, cores)
-        return as_bus_records(self.spark.readStream.format("kafka").options(**options).load())
-
-    def read_folder(self, name: str, location: str, schema: str) -> DataFrame:
-        """The rows of the Parquet files that are at or below a location, or arrive there.
-
-        A file stream cannot take part of a file. So a job that first starts with ``max_records``
-        copies the rows into files of a known size, and takes as many of those per batch as fit.
-        It keeps to that route for good, as the other would present old rows as new. Lowering the
-        cap later does not shrink the files that are copied already.
+    def follow_bus(self, name: str, location: str, handle: BatchHandler) -> None:
+        """Pass the records of a folder or of ``kafka://host:port/topic`` on, as ``start`` does."""
+        if KafkaTopic.at(location):
+            self.start(name, self.read_bus(location), handle)
+        else:
+            self.follow_folder(name, location, schemas.BUS_RECORDS, handle, schemas.SENDING_ORDER)
+
+    def follow_folder(
+        self, name: str, location: str, schema: str, handle: BatchHandler, order: Sequence[str] = ()
+    ) -> None:
+        """Pass the rows of ``read_folder`` on as ``start`` does, in batches that keep to the cap.
+
+        Nothing is copied. Files that arrive together are taken by their least values of ``order``.
+        Only a batch that a stop cut short keeps its size when the cap is changed.
         """
-        if current_parts(self.spark, location):
-            raise ValueError(f"{location} is rewritten in versions, so a stream cannot follow it")
-        cap, per_batch = self._pace.max_records, self._pace.max_files
-        route = self.remembered(f"{name}-route", lambda: "portions" if cap else "direct")
-        if route == "portions":
-            portion = min(cap or MAX_PORTION_RECORDS, MAX_PORTION_RECORDS)
-            location = self._copy_in_portions(name, location, schema, portion)
-            per_batch = cap // portion if cap else per_batch
-        elif cap:
-            raise ValueError("a job that began without max_records cannot take it up on a folder")
-        rows = self._files(location, schema, per_batch)
-        # What is there now says nothing about the batches of a job that keeps running.
-        return rows if self._pace.interval_seconds is not None else spread_if_narrow(rows, location)
+        cap, stream_id = self._pace.max_records, self._stream_id(name)
+        bookmark = Bookmark(self.spark, folders.child(self._checkpoint, name, "portion"))
+        due = 0.0
+
+        def hand_over(portion: Portion, rows: DataFrame) -> None:
+            bookmark.move_to(portion)
+            handle(rows, f"{stream_id}-{portion.batch_no:08d}-{portion.start}")
+            bookmark.move_to(portion._replace(start=portion.end))
+
+        def handle_files(batch: DataFrame, batch_no: int) -> None:
+            nonlocal due
+            begun, whole = bookmark.resume(batch_no), Portion(batch_no, 0, EVERYTHING)
+            if begun == whole or not (cap or begun.end):
+                hand_over(whole, batch.drop(FILE))
+                return
+            with closing(cut_into_portions(batch, schema, order, begun, cap or EVERYTHING)) as cut:
+                for portion, rows in cut:
+                    if self._stopped.wait(due - time.monotonic()):
+                        raise InterruptedError("the job was stopped between two batches")
+                    due = time.monotonic() + (self._pace.interval_seconds or 0)
+                    hand_over(portion, rows)
+
+        files = self._files(location, schema).withColumn(FILE, F.col("_metadata.file_path"))
+        rows = files.select(FILE, *order) if cap else self._spread(files, location)
+        self._launch(name, rows.writeStream.foreachBatch(handle_files))
+
+    def read_bus(self, location: str) -> DataFrame:
+        """The records of a bus from the earliest on, as a stream for a query that keeps state."""
+        if kafka := KafkaTopic.at(location):
+            cores = self.spark.sparkContext.defaultParallelism
+            options = kafka.read_options(self._pace.max_records, cores)
+            return as_bus_records(self.spark.readStream.format("kafka").options(**options).load())
+        if self._pace.max_records:
+            raise ValueError("this job takes whole files from a folder; cap it with max_files")
+        return self.read_folder(location, schemas.BUS_RECORDS)
+
+    def read_folder(self, location: str, schema: str) -> DataFrame:
+        """The rows of the Parquet files that are at or below a location, or arrive there."""
+        return self._spread(self._files(location, schema), location)
 
     def start(
         self, name: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -102,7 +124,7 @@ class StreamJob:
         A batch that is tried again has the same rows and label. No other batch has that label,
         not even one of a job with another checkpoint, so sinks can tell what they have taken.
         """
-        stream_id = self.remembered(f"{name}/stream-id", lambda: uuid.uuid4().hex[:12])
+        stream_id = self._stream_id(name)
 
         def handle_batch(batch: DataFrame, batch_no: int) -> None:
             handle(batch, f"{stream_id}-{batch_no:08d}")
@@ -121,6 +143,9 @@ class StreamJob:
         try:
             while not all([query.awaitTermination(1) for query in self._queries]):
                 continue
+        except StreamingQueryException:
+            if not self._stopped.is_set():
+                raise
         finally:
             self.stop()
 
@@ -131,25 +156,22 @@ class StreamJob:
 
     def stop(self) -> None:
         """Stop the job. Starting it again with the same checkpoint resumes it."""
+        self._stopped.set()
         for query in self._queries:
             query.stop()
 
-    def _copy_in_portions(self, name: str, location: str, schema: str, portion: int) -> str:
-        """Keep copying a folder into files of ``portion`` rows, and say where those are."""
-        portions = folders.child(self._checkpoint, f"{name}-portions")
-        folders.make_folder(self.spark, portions)
-        table = AppendTable(self.spark, portions, schema, rows_per_file=portion)
-
-        def copy(batch: DataFrame, label: str) -> None:
-            tasks = max(1, batch.count() // (_PORTIONS_PER_TASK * portion))
-            table.append(batch.coalesce(tasks), label)
-
-        self.start(f"{name}-copy", self._files(location, schema, self._pace.max_files), copy)
-        return portions
+    def _stream_id(self, name: str) -> str:
+        return self.remembered(f"{name}/stream-id", lambda: uuid.uuid4().hex[:12])
 
-    def _files(self, location: str, schema: str, per_batch: int) -> DataFrame:
+    def _files(self, location: str, schema: str) -> DataFrame:
+        if current_parts(self.spark, location):
+            raise ValueError(f"{location} is rewritten in versions, so a stream cannot follow it")
         reader = self.spark.readStream.schema(schema).options(**_ALL_FILES)
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(location)
+        return reader.option("maxFilesPerTrigger", self._pace.max_files).parquet(location)
+
+    def _spread(self, rows: DataFrame, location: str) -> DataFrame:
+        """What is there now says nothing about the batches of a job that keeps running."""
+        return rows if self._pace.interval_seconds is not None else spread_if_narrow(rows, location)
 
     def _launch(self, name: str, writer: DataStreamWriter) -> None:
         interval = self._pace.interval_seconds

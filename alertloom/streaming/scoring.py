@@ -1,11 +1,12 @@
 """Classifying the live bus, and watching how well that goes."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertloom import folders, schemas
+from alertloom import schemas
 from alertloom.functions.classes import is_class_number
 from alertloom.functions.times import utc_date
 from alertloom.ml.evaluation import accuracy
@@ -15,15 +16,17 @@ from alertloom.ml.training import count_terms, fit_classifier
 from alertloom.operators.geocoding import locate
 from alertloom.operators.labels import usable
 from alertloom.operators.messages import read_messages, with_tweet
-from alertloom.scaling.joins import lookup_join
 from alertloom.scaling.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.console import preview
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.gazetteer import read_gazetteer
 from alertloom.sources.tables import read_parquet
+from alertloom.sources.versions import MergeRule
 from alertloom.streaming.intake import good_messages
-from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob, require_same_stream
+from alertloom.streaming.pairing import new_pairs
+from alertloom.streaming.runner import CATCH_UP, Pace, StreamJob
+from alertloom.streaming.state import merge_once
 
 SCORED_MESSAGES = (
     f"partition_no int, offset_no bigint, {schemas.MESSAGE}, lat double, lng double, "
@@ -31,9 +34,12 @@ SCORED_MESSAGES = (
 )
 SCORED_RECORDS = "partition_no int, offset_no bigint, id string, model_id bigint, prediction string"
 
-# A row of tallies is about records, and then has no sentiment, or about labels.
-_TALLIES = "id string, sent_day date, class_no int, sentiment int, arrivals bigint"
 _FIGURES = "sent_day date, sentiment int, pair_count bigint, correct bigint, accuracy double"
+_TOTALS = {
+    "pair_count": "sum(pair_count)",
+    "correct": "sum(correct)",
+    "accuracy": "sum(correct) / sum(pair_count)",
+}
 _PREVIEW_ROWS = 5
 
 log = logging.getLogger(__name__)
@@ -61,7 +67,7 @@ def train_and_score(
         classifier = store.load(int(model_id))
         training_accuracy = accuracy(classifier.score(counted))
 
-    places = read_gazetteer(spark, gazetteer)
+    places = read_gazetteer(spark, gazetteer).prepared()
     scores = AppendTable(spark, output, SCORED_MESSAGES)
 
     def score(batch: DataFrame, label: str) -> None:
@@ -71,7 +77,7 @@ def train_and_score(
         preview(scores.read_batch(label), _PREVIEW_ROWS)
         log.info("batch %s: model %s, training accuracy %s", label, model_id, training_accuracy)
 
-    job.start("score", job.read_bus(bus), score)
+    job.follow_bus("score", bus, score)
     return job
 
 
@@ -90,7 +96,7 @@ def score_with_model_in_service(
             scores.append(classify_as_of_sending(messages, store), label)
 
     job = StreamJob(spark, checkpoint, pace)
-    job.start("score", job.read_bus(bus), score)
+    job.follow_bus("score", bus, score)
     return job
 
 
@@ -105,65 +111,23 @@ def watch_accuracy(
 ) -> StreamJob:
     """Keep the model's accuracy per day and label, matching records and hand labels by id.
 
-    Either may come first, by any time. A join of the two streams would keep every row and emit
-    every pair, so both are counted per id instead, in a table below the checkpoint, and the
-    number of pairs is the product of the counts.
+    Either may come first, by any time. Both are tallied per id in the state store, so a batch
+    reads only the tallies of its own ids.
     """
     classifier, table = ModelStore(spark, models).newest(), accuracy_figures(spark, figures)
-    tallies = VersionedTable(spark, folders.child(checkpoint, "match", "tallies"), _TALLIES, _tally)
-
-    def match(batch: DataFrame, label: str) -> None:
-        require_same_stream(table, label)
-        with cached(_tally(batch)) as new:
-            ids = new.select("id")
-            earlier = tallies.read(lambda rows: lookup_join(rows, ids, ["id"], "left_semi"))
-            # The figures go first: they are right only while the tallies lack this batch.
-            table.merge(_new_pairs(earlier, new), label)
-            tallies.merge(new, label)
-
     job = StreamJob(spark, checkpoint, pace)
-    predictions = classifier.classify(with_tweet(read_messages(job.read_bus(bus)))).select(
-        "id", utc_date(F.col("sent_at")).alias("sent_day"), "class_no"
-    )
-    verdicts = job.read_folder("labels", labels, schemas.LABELS).select("id", "sentiment")
-    both = predictions.unionByName(
-        verdicts.where(is_class_number(F.col("sentiment"))), allowMissingColumns=True
+    predictions = classifier.classify(with_tweet(read_messages(job.read_bus(bus))))
+    pairs = new_pairs(
+        predictions.withColumn("sent_day", utc_date(F.col("sent_at"))),
+        job.read_folder(labels, schemas.LABELS).where(is_class_number(F.col("sentiment"))),
     )
-    job.start("match", both.where(F.col("id").isNotNull()).withColumn("arrivals", F.lit(1)), match)
+    is_right = (F.col("class_no") == F.col("sentiment")).cast("int")
+    gains = pairs.withColumns({"correct": F.col("pair_count") * is_right, "accuracy": is_right})
+    job.start("match", gains, partial(merge_once, table))
     return job
 
 
 def accuracy_figures(spark: SparkSession, location: str) -> VersionedTable:
     """The table that ``watch_accuracy`` keeps."""
-    return VersionedTable(spark, location, _FIGURES, _add_up)
-
-
-def _tally(arrivals: DataFrame) -> DataFrame:
-    keys = "id", "sent_day", "class_no", "sentiment"
-    return arrivals.groupBy(*keys).agg(F.sum("arrivals").alias("arrivals"))
-
-
-def _new_pairs(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The pairs that there are with the new arrivals, less those that there were without them."""
-    totals = (
-        earlier.withColumn("before", F.col("arrivals"))
-        .unionByName(new.withColumn("before", F.lit(0)))
-        .groupBy("id", "sent_day", "class_no", "sentiment")
-        .agg(F.struct(F.sum("arrivals").alias("now"), F.sum("before").alias("before")).alias("n"))
-    )
-    is_label = F.col("sentiment").isNotNull()
-    records = totals.where(~is_label).drop("sentiment").withColumnRenamed("n", "records")
-    labels = totals.where(is_label).select("id", "sentiment", F.col("n").alias("labels"))
-
-    now, before = (F.col("records")[when] * F.col("labels")[when] for when in ("now", "before"))
-    correct = F.when(F.col("class_no") == F.col("sentiment"), now - before).otherwise(0)
-    pairs = records.join(labels, "id").withColumns({"pair_count": now - before, "correct": correct})
-    return _add_up(pairs)
-
-
-def _add_up(pairs: DataFrame) -> DataFrame:
-    return (
-        pairs.groupBy("sent_day", "sentiment")
-        .agg(F.sum("pair_count").alias("pair_count"), F.sum("correct").alias("correct"))
-        .withColumn("accuracy", F.try_divide("correct", "pair_count"))
-    )
+    rule = MergeRule(["sent_day", "sentiment"], totals=_TOTALS)
+    return VersionedTable(spark, location, _FIGURES, rule)

@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertloom import schemas
+from alertloom import folders, schemas
+from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.reuse import cached
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sinks.versioned_table import VersionedTable
+from alertloom.sources.versions import MergeRule
 from alertloom.streaming.runner import StreamJob, require_same_stream
 
+# The column by which the aggregates of ``track_keys`` can tell a row's batch.
+BATCH_TIME = "_batch_time"
+
 # How far a sender's clock may be ahead of the cluster's.
 _CLOCK_SKEW = timedelta(minutes=10)
 
@@ -22,8 +29,8 @@ def track_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
     before the shuffle, so a post that is sent over and over does not load one task. A key is new
     while all its rows carry one batch's time, which Spark keeps when it runs a batch again.
     """
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
-    timed = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min(BATCH_TIME) == F.max(BATCH_TIME)).alias("is_new")
+    timed = rows.withColumn(BATCH_TIME, F.current_timestamp())
     return timed.groupBy(*keys).agg(is_new, *aggregates)
 
 
@@ -44,6 +51,13 @@ def append_once(
     job.start(name, new_rows, append, output_mode="update")
 
 
+def merge_once(table: VersionedTable, changes: DataFrame, label: str) -> None:
+    """Merge a batch of a query with state into a table that no other stream adds to."""
+    require_same_stream(table, label)
+    if not table.merge(changes, label):
+        _run_through(changes)
+
+
 class LiveCounts:
     """A table of counters and of distinct ids (``alerts``) per key that follows a stream.
 
@@ -54,7 +68,11 @@ class LiveCounts:
         self._keys = schemas.column_names(keys)
         self._counters = counters
         schema = ", ".join([keys, *(f"{name} bigint" for name in [*counters, "alerts"])])
-        self._table = VersionedTable(spark, location, schema, self._combine)
+        # Counters arrive as running totals, and alerts as increments.
+        totals = {name: f"max({name})" for name in counters} | {"alerts": "sum(alerts)"}
+        self._table = VersionedTable(spark, location, schema, MergeRule(self._keys, totals=totals))
+        left_out = folders.child(location, "left_out")
+        self._left_out = AppendTable(spark, left_out, f"{keys}, id string, records bigint")
 
     def last_label(self) -> str | None:
         """The label of the last batch that was counted; None before the first."""
@@ -64,34 +82,45 @@ class LiveCounts:
         """The counts as of the last batch."""
         return self._table.read()
 
+    def left_out(self) -> DataFrame:
+        """How many ``records`` of each key and id were not counted because of ``forget_after``."""
+        return self._left_out.read()
+
     def follow(self, job: StreamJob, rows: DataFrame, forget_after: str | None = None) -> None:
-        """Count a stream that has the keys, an ``id`` and a boolean column for each counter.
+        """Count a stream that has the keys, an ``id``, and the numbers to add to the counters.
 
         The counts are exact however late a row comes. ``forget_after``, such as '7 days', bounds
-        the state instead: keys that far behind the newest are closed and take no more rows. Rows
-        dated in the future are then left out too, since one of them would close every key.
+        the state instead: keys that far behind the newest are closed. Their rows go to
+        ``left_out``, as do rows dated in the future, one of which would close every key. For that
+        a row says in ``records`` how many it stands for.
         """
         if forget_after:
             time, latest = self._keys[0], F.current_timestamp() + _CLOCK_SKEW
-            rows = rows.where(F.col(time) <= latest).withWatermark(time, forget_after)
+            changes = self._changes(rows.where(F.col(time) <= latest).withWatermark(time, forget_after))
+            offered = rows.select(*self._keys, "id", "records")
+            both = changes.unionByName(offered, allowMissingColumns=True)
+            job.start("counts", both, self._account_and_merge, output_mode="update")
+        else:
+            merge = partial(merge_once, self._table)
+            job.start("counts", self._changes(rows), merge, output_mode="update")
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
         if self._counters:
             # Each row is also tracked under the id null, whose counters are then the key's.
             rows = rows.withColumn("id", F.explode(F.array_distinct(F.array("id", F.lit(None)))))
-        totals = (F.count_if(name).alias(name) for name in self._counters)
+        totals = (F.sum(name).alias(name) for name in self._counters)
         tracked = track_keys(rows, [*self._keys, "id"], *totals)
         new_alert = F.col("is_new") & F.col("id").isNotNull()
-        changes = tracked.withColumn("alerts", new_alert.cast("bigint"))
-        job.start("counts", changes, self._merge, output_mode="update")
-
-    def _merge(self, changes: DataFrame, label: str) -> None:
-        require_same_stream(self._table, label)
-        if not self._table.merge(changes, label):
-            _run_through(changes)
-
-    def _combine(self, changes: DataFrame) -> DataFrame:
-        """Counters arrive as running totals, and alerts as increments."""
-        totals = (F.max(name).alias(name) for name in self._counters)
-        return changes.groupBy(*self._keys).agg(F.sum("alerts").alias("alerts"), *totals)
+        return tracked.withColumn("alerts", new_alert.cast("bigint"))
+
+    def _account_and_merge(self, batch: DataFrame, label: str) -> None:
+        """A counted row changes its key, so the offered rows of unchanged keys were left out."""
+        with cached(batch):
+            changes, offered = batch.where(F.isnull("records")), batch.where(F.isnotnull("records"))
+            merge_once(self._table, changes, label)
+            totals = offered.groupBy(*self._keys, "id").agg(F.sum("records").alias("records"))
+            changed = changes.select(*self._keys).distinct()
+            self._left_out.append(lookup_join(totals, changed, self._keys, "left_anti"), label)
 
 
 def _run_through(batch: DataFrame) -> None:

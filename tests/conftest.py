@@ -1,9 +1,10 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.odd_data import write_odd_tables
+from tests.support import physical_plan
 
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -30,13 +31,39 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """A list that gets the plan of everything that the test writes to Parquet or checkpoints."""
+    plans, table = [], type(spark.range(0))
+
+    def record(owner, name, rows_of):
+        step = getattr(owner, name)
+
+        def recorded(self, *arguments, **options):
+            plans.append(physical_plan(rows_of(self)))
+            return step(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(table, "checkpoint", lambda rows: rows)
+    return plans
 
 
 @pytest.fixture

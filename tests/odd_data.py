@@ -92,6 +92,7 @@ def write_odd_tables(folder, seed=7):
         ],
         districts=_districts(),
         saved_searches=_searches(),
+        feed_records=_bus_records(chance),
         **_models(),
     )
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from alertloom import folders, schemas
 from alertloom.jobs import archive, index, labels
 from alertloom.operators.index import compact
-from alertloom.scaling.ranking import latest_rows
 from alertloom.sinks import versioned_table
 from alertloom.sinks.tables import create_table
-from alertloom.sinks.versioned_table import VERSION, VersionedTable
-from alertloom.sources.tables import table_path
+from alertloom.sinks.versioned_table import VersionedTable
+from alertloom.sources.label_files import read_label_folder
+from alertloom.sources.tables import read_parquet, table_path
+from alertloom.sources.versions import MergeRule
 from tests.support import (
     assert_same_rows,
     rows_of,
@@ -109,6 +110,42 @@ def test_a_stopped_rescore_loses_no_document_and_a_rerun_finishes(spark, odd_dir
     )
 
 
+def test_a_stopped_archiving_loses_nothing_and_a_rerun_repeats_nothing(
+    spark, small_sample_dir, at, stop_midway
+):
+    def move(day):
+        stored = table_path(small_sample_dir, "index_docs")
+        index.archive_alerts(spark, stored, at("index"), at("archive"), utc(f"{day}T12:00"))
+
+    def read(name):
+        return read_parquet(spark, at(name), schemas.INDEX_DOCS)
+
+    move("2024-02-26")
+    before = rows_of(read("index"))
+    stop_midway(lambda: move("2024-03-04"), "archiving")
+    assert_same_rows(read("index"), before)
+
+    expected = stated_rows(small_sample_dir, "archive_old_alerts")
+    for day in ("2024-03-04", "2024-03-04", "2024-02-20"):
+        move(day)
+    for name in ("index", "archive"):
+        numbers = ({"doc_no": row["doc_no"]} for row in expected if row["stored_in"] == name)
+        assert_same_rows(read(name).select("doc_no"), numbers)
+    assert "archive_day=2024-02-26" in folders.list_names(spark, at("archive"))
+
+
+def test_an_export_or_a_landing_takes_the_place_of_the_one_before(
+    spark, odd_dir, small_sample_dir, at
+):
+    for data_dir in (small_sample_dir, odd_dir):
+        exported = index.export_index(spark, table_path(data_dir, "index_docs"), at("export"))
+        labels.land_deliveries(spark, table_path(data_dir, "label_files"), at("files"))
+
+    assert_same_rows(exported, stated_rows(odd_dir, "export_search_bulk"))
+    landed = read_label_folder(spark, at("files")).drop("record_no")
+    assert_same_rows(landed, stated_rows(odd_dir, "read_label_files"))
+
+
 def test_a_stopped_compaction_leaves_the_former_index(
     spark, odd_dir, small_sample_dir, at, stop_midway
 ):
@@ -146,8 +183,8 @@ def test_a_table_is_created_once_and_never_over_another(spark, at):
 
 def test_a_large_table_takes_small_changes_without_being_rewritten(spark, at, monkeypatch):
     def open_table():
-        newest = partial(latest_rows, keys=["id"], order=[VERSION])
-        return VersionedTable(spark, at("t"), "id bigint, value int", newest, F.isnull("value"))
+        rule = MergeRule(["id"], removed="value IS NULL")
+        return VersionedTable(spark, at("t"), "id bigint, value int", rule)
 
     def change(ids, value):
         return spark.range(ids.start, ids.stop, 1, 1).withColumn("value", F.lit(value).cast("int"))
@@ -164,6 +201,7 @@ def test_a_large_table_takes_small_changes_without_being_rewritten(spark, at, mo
         expected.update(dict.fromkeys(ids, value))
 
     assert dict(table.read().collect()) == {key: v for key, v in expected.items() if v is not None}
+    assert_same_rows(read_parquet(spark, at("t"), "id bigint, value int"), table.read())
     assert base in folders.list_names(spark, at("t"))
     assert len(folders.list_names(spark, at("t"))) <= 7
 

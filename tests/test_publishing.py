@@ -1,12 +1,15 @@
 """What goes onto the bus decodes to exactly what was read."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from alertloom import schemas
 from alertloom.jobs import index
+from alertloom.operators.messages import decode_records
+from alertloom.operators.responses import read_responses, response_payloads
 from alertloom.plans import ingest
 from alertloom.sinks import search_cluster
 from alertloom.sinks.bus import send_records
@@ -21,12 +24,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def decode_sorted(payload):
+def decode_sorted(payload, **options):
     def in_order(pairs):
         assert [key for key, _ in pairs] == sorted(key for key, _ in pairs)
         return dict(pairs)
 
-    return json.loads(payload, object_pairs_hook=in_order)
+    return json.loads(payload, object_pairs_hook=in_order, **options)
 
 
 def posts_in(response):
@@ -55,6 +58,36 @@ def test_every_polled_post_is_published_whole_with_sorted_keys(spark, data_dir):
         assert row.topic == "congestion"
 
 
+def payloads_of(spark, values):
+    bodies = [f'{{"data": [{{"z": {value}, "a": [{value} ,{{"n":{value}}}]}}]}}' for value in values]
+    responses = [{"response_id": n, "http_status": 200, "body": b} for n, b in enumerate(bodies)]
+    published = response_payloads(read_responses(frame(spark, schemas.SEARCH_RESPONSES, responses)))
+    return bodies, [row.payload for row in sorted(published.collect())]
+
+
+def test_values_that_parsing_would_alter_are_published_as_written(spark):
+    numbers = ["1234567890123456789012345678901234567890123", "1e400", "-1.50E-400", "0." + "3" * 60]
+    texts = [r'"cut \ud83d"', r'"\uDE00\ud83d😀"', r'"\\ud83d \\\ud83d \" 1e5, $1 \\"']
+    bodies, payloads = payloads_of(spark, [*numbers, *texts, "[" + "7, 0.5, " * 20_000 + "true]"])
+
+    assert [decode_sorted(payload, parse_float=Decimal) for payload in payloads] == [
+        json.loads(body, parse_float=Decimal)["data"][0] for body in bodies
+    ]
+
+
+def test_invalid_numbers_and_escapes_stay_invalid(spark):
+    invalid = ["01.5", ".5", "1.", "1e", "+1.5", "1.5 2.5", "{1.5: 2}", r'"\ud8zz"', r'"\Ud83d"']
+    assert payloads_of(spark, invalid)[1] == []
+
+
+def test_a_payload_cannot_forge_the_end_of_its_text(spark):
+    # Made-up payloads that imitate the mark which is put after a text while it is parsed.
+    marks = ['{"_alertloom_end_of_text":true}', '{"_alertloom_end":true}', '{"_alertloom_end":1}']
+    payloads = [f'{{"text":"a"}},{mark}{end}'.encode() for mark in marks for end in ("", "]")]
+    records = frame(spark, schemas.BUS_RECORDS, [{"payload": payload} for payload in payloads])
+    assert {row.status for row in decode_records(records).collect()} == {"bad_json"}
+
+
 def test_a_replay_sends_the_latest_fetch_of_each_post_of_the_account(spark, odd_dir):
     fetches = sorted(stored_rows(odd_dir, "posts"), key=lambda post: post["fetched_at"])
     expected = {
@@ -130,6 +163,7 @@ def test_bulk_requests_pair_each_document_with_its_key(spark, odd_dir, tmp_path,
     monkeypatch.setattr(search_cluster, "DOCUMENTS_PER_REQUEST", 100)
     export = tmp_path / "export"
     index.export_index(spark, table_path(odd_dir, "index_docs"), str(export))
+    [export] = export.iterdir()
 
     sent = []
     for request in export.glob("requests/part-*"):

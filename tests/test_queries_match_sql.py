@@ -14,7 +14,7 @@ STATED = [name for name in QUERIES if has_statement(name)]
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
-def test_query_matches_its_statement(spark, request, monkeypatch, data, name):
+def test_query_matches_its_statement(spark, request, monkeypatch, written_plans, data, name):
     # Even these small tables are dealt out, so that a key's rows start in different tasks.
     monkeypatch.setattr(tables, "MIN_SPREAD_BYTES", 0)
     data_dir = request.getfixturevalue(data)
@@ -23,6 +23,6 @@ def test_query_matches_its_statement(spark, request, monkeypatch, data, name):
     assert expected
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
-    for all_pairs_or_row_python in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert all_pairs_or_row_python not in physical_plan(result)
-    assert not re.search(r"Filter .*UDF\(", physical_plan(result)), "a filter runs the model again"
+    for plan in [*written_plans, physical_plan(result)]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search(r"Filter .*UDF\(", plan), "a filter runs the model again"

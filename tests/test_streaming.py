@@ -4,6 +4,7 @@ import json
 import logging
 import os
 import random
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,11 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from alertloom import folders, schemas
 from alertloom.ml.store import ModelStore
+from alertloom.operators.index import current_documents
 from alertloom.operators.messages import read_messages
 from alertloom.sinks import versioned_table
 from alertloom.sinks.append_table import AppendTable
 from alertloom.sources.tables import table_path
-from alertloom.streaming import collector, episodes, indexer, live_views, runner, scoring
+from alertloom.streaming import collector, episodes, indexer, live_views, scoring
 from alertloom.streaming.notifications import NOTIFICATIONS, notify_saved_searches
 from alertloom.streaming.runner import Pace
 from tests.support import arrow_table, assert_same_rows, run_sql, stated_rows, stored_rows, utc
@@ -145,8 +147,9 @@ def test_a_post_is_passed_on_once_across_restarts(spark, odd_dir, at, run_with_s
 
 
 def test_the_cleaned_bus_gets_each_original_post_once(spark, odd_dir, at, run_with_stops):
-    locations = at("bus_records"), at("cleaned"), at("quarantine"), at("checkpoint")
-    run_with_stops(lambda: collector.clean_bus(spark, *locations), "bus_records")
+    locations = at("feed_records"), at("cleaned"), at("quarantine"), at("checkpoint")
+    labels = table_path(odd_dir, "training_set")
+    run_with_stops(lambda: collector.clean_bus(spark, *locations, english_from=labels), "feed_records")
     passed_on = read_messages(AppendTable(spark, at("cleaned"), schemas.BUS_RECORDS).read())
     expected = stated_rows(odd_dir, "stream_clean_messages")
     assert_same_rows(passed_on.select(*expected[0]), expected)
@@ -249,12 +252,49 @@ def test_batches_keep_to_the_cap_which_may_change_between_runs(spark, odd_dir, a
     assert_same_rows(AppendTable(spark, at("landed"), schemas.BUS_RECORDS).read(), records)
 
 
-def test_a_large_capped_batch_is_made_of_several_files(spark, odd_dir, at, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_PORTION_RECORDS", 25)
-    deliver(at("bus"), "bus_records", stored_rows(odd_dir, "bus_records")[:250])
-    collector.land_bus(spark, at("bus"), at("landed"), at("checkpoint"), Pace(max_records=110))
-    sizes = spark.read.parquet(at("landed")).groupBy("batch").count().collect()
-    assert sorted(size for _, size in sizes) == [50, 100, 100]
+def landed_sizes(spark, location):
+    batches = spark.read.parquet(location).groupBy("batch").count().collect()
+    return sorted(size for _, size in batches)
+
+
+@pytest.mark.parametrize(
+    ("before", "after", "sizes"),
+    [(150, 40, [20, 40, 40, 150]), (None, 40, [250]), (100, None, [100, 150])],
+)
+def test_a_cap_that_changes_at_a_stop_holds_for_all_but_the_replayed_batch(
+    spark, odd_dir, at, monkeypatch, before, after, sizes
+):
+    def die(*_):
+        raise InterruptedError("stopped by the test")
+
+    records = stored_rows(odd_dir, "bus_records")[:250]
+    locations = at("the bus"), at("landed"), at("checkpoint")
+    for part in (records[:120], records[120:]):
+        deliver(at("the bus", "day=[1%]"), "bus_records", part)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+        patch.setattr(collector.log, "info", die)
+        collector.land_bus(spark, *locations, Pace(before))
+    collector.land_bus(spark, *locations, Pace(after))
+
+    assert landed_sizes(spark, at("landed")) == sizes
+    assert_same_rows(AppendTable(spark, at("landed"), schemas.BUS_RECORDS).read(), records)
+    assert not list(Path(at("checkpoint")).rglob("*.parquet"))
+
+
+def test_a_job_waits_between_capped_batches_and_can_be_stopped_there(spark, odd_dir, at):
+    locations = at("bus"), at("landed"), at("checkpoint")
+    deliver(at("bus"), "bus_records", stored_rows(odd_dir, "bus_records")[:30])
+    job = collector.land_bus(spark, *locations, Pace(max_records=10, interval_seconds=600))
+    deadline = time.monotonic() + 60
+    while not folders.count_entries(spark, at("landed")) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    time.sleep(2)
+    job.stop()
+    job.wait()
+    assert landed_sizes(spark, at("landed")) == [10]
+
+    collector.land_bus(spark, *locations)
+    assert landed_sizes(spark, at("landed")) == [10, 20]
 
 
 def test_many_small_files_fill_a_capped_batch_together(spark, odd_dir, at):
@@ -262,8 +302,7 @@ def test_many_small_files_fill_a_capped_batch_together(spark, odd_dir, at):
     for part in range(12):
         deliver(at("bus"), "bus_records", records[part::12])
     collector.land_bus(spark, at("bus"), at("landed"), at("checkpoint"), Pace(max_records=100))
-    sizes = spark.read.parquet(at("landed")).groupBy("batch").count().collect()
-    assert sorted(size for _, size in sizes) == [20, 100]
+    assert landed_sizes(spark, at("landed")) == [20, 100]
 
 
 def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, at):
@@ -275,11 +314,99 @@ def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, at):
     assert sorted(row.offset_no for row in spark.read.parquet(at("landed")).collect()) == [0, 1]
 
 
+def test_a_cap_can_be_taken_up_later(spark, odd_dir, at):
+    records = stored_rows(odd_dir, "bus_records")
+    for part, cap in ((records[:150], None), (records[150:300], 100)):
+        deliver(at("bus"), "bus_records", part)
+        collector.land_bus(spark, at("bus"), at("landed"), at("checkpoint"), Pace(cap))
+    assert landed_sizes(spark, at("landed")) == [50, 100, 150]
+
+
 def test_a_cap_that_could_not_be_kept_is_refused(spark, odd_dir, at):
-    locations = table_path(odd_dir, "bus_records"), at("landed"), at("checkpoint")
-    collector.land_bus(spark, *locations)
-    with pytest.raises(ValueError, match="max_records"):
-        collector.land_bus(spark, *locations, Pace(max_records=100))
+    locations = table_path(odd_dir, "bus_records"), at("posts"), at("checkpoint")
+    with pytest.raises(ValueError, match="max_files"):
+        collector.deduplicate_messages(spark, *locations, Pace(max_records=100))
+
+
+@pytest.mark.parametrize(("files", "cap"), [(1, None), (3, None), (3, 1)])
+def test_an_edit_gets_a_higher_number_than_its_original(spark, odd_dir, at, files, cap):
+    records = [
+        record(1, utc("2024-03-02"), id="7", text="newest") | {"partition_no": 1},
+        record(6, utc("2024-03-01"), id="7", text="newer"),
+        record(5, utc("2024-03-01"), id="7", text="old"),
+    ]
+    for part in range(files):
+        deliver(at("bus"), "bus_records", records[part::files])
+    inputs = at("bus"), table_path(odd_dir, "gazetteer"), odd_dir
+    indexer.index_alerts(spark, *inputs, at("index"), at("bad"), at("checkpoint"), pace=Pace(cap))
+
+    index = spark.read.parquet(at("index"))
+    assert [row.tweet for row in index.orderBy("doc_no").collect()] == ["old", "newer", "newest"]
+    assert current_documents(index).first().tweet == "newest"
+
+
+@pytest.mark.parametrize(
+    ("option", "located", "reasons"),
+    [(None, 1, []), ("clean", 2, ["retweet"]), ("english_from", 1, ["not_english", "retweet"])],
+)
+def test_cleaning_and_the_language_rule_are_options_of_the_indexer(
+    spark, odd_dir, at, capsys, option, located, reasons
+):
+    texts = ["Évry Park @desk\nfire #now", "Évry Park\nincendio en un almacén", "RT @desk: fire"]
+    deliver(at("bus"), "bus_records", [record(n, utc("2024-03-01"), text=t) for n, t in enumerate(texts)])
+    inputs = at("bus"), table_path(odd_dir, "gazetteer"), odd_dir
+    values = {"clean": True, "english_from": table_path(odd_dir, "training_set")}
+    options = {option: values[option]} if option else {}
+    indexer.index_alerts(spark, *inputs, at("index"), at("bad"), at("checkpoint"), **options)
+
+    assert sorted(row.reason for row in spark.read.parquet(at("bad")).collect()) == reasons
+    assert spark.read.parquet(at("index")).where("located").count() == located
+    assert "Évry Park" in capsys.readouterr().out
+
+
+def test_free_form_batches_leave_no_checkpoints(spark, odd_dir, at):
+    def checkpoints_made(run, batches):
+        shared = Path(folders.shared_folder(spark))
+        before = set(shared.glob("*/rdd-*"))
+        deliver(at(run), "bus_records", [record(n, utc("2024-03-01")) for n in range(batches)])
+        inputs = at(run), table_path(odd_dir, "gazetteer"), odd_dir
+        outputs = (at(f"{run}-{name}") for name in ("index", "bad", "checkpoint"))
+        indexer.index_alerts(spark, *inputs, *outputs, free_form=True, pace=Pace(max_records=1))
+        return len(set(shared.glob("*/rdd-*")) - before)
+
+    assert checkpoints_made("busy", batches=2) == checkpoints_made("idle", batches=0)
+
+
+def rows_read_by(spark, job):
+    """How many rows all the stages of a job read, from files, caches and shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    return sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("name", ["episodes", "accuracy"])
+def test_one_more_record_costs_the_same_after_any_history(spark, odd_dir, at, name):
+    def alert(number, post):
+        posted = utc("2024-03-01") + timedelta(milliseconds=number)
+        return record(number, posted, id=post, created_at=posted.isoformat())
+
+    def cost_after(history):
+        bus, labels, *outputs = (at(str(history), n) for n in ("bus", "labels", "out", "progress"))
+        posts = ["hot" if number % 3 == 0 else str(number) for number in range(history)]
+        deliver(bus, "bus_records", list(map(alert, range(history), posts)))
+        deliver(labels, "training_set", [{"id": post, "sentiment": 0} for post in posts])
+        run = {
+            "episodes": lambda: episodes.follow_episodes(spark, bus, *outputs),
+            "accuracy": lambda: scoring.watch_accuracy(spark, bus, labels, odd_dir, *outputs),
+        }[name]
+        run()
+        deliver(bus, "bus_records", [alert(history, "hot")])
+        return rows_read_by(spark, run)
+
+    assert 0 < cost_after(3_000) == cost_after(30)
 
 
 def test_counts_close_hours_that_lie_far_back_but_not_for_a_future_post(spark, odd_dir, at):
@@ -287,9 +414,13 @@ def test_counts_close_hours_that_lie_far_back_but_not_for_a_future_post(spark, o
     locations = at("bus"), odd_dir, at("counts"), at("late"), at("checkpoint")
     for offset, days in enumerate([(0, 9, 10, 70_000), (0, 9)]):
         times = [noon + timedelta(days=day) for day in days]
-        records = [record(offset, time, created_at=time.isoformat()) for time in times]
+        records = [record(offset, sent, created_at=sent.isoformat()) for sent in times]
         deliver(at("bus"), "bus_records", records)
         live_views.count_classes_hourly(spark, *locations, forget_after="7 days")
 
-    counts = live_views.hourly_counts(spark, at("counts")).read().orderBy("hour_start")
-    assert [row.on_time for row in counts.collect()] == [1, 2, 1]
+    counts = live_views.hourly_counts(spark, at("counts"))
+    assert [row.on_time for row in counts.read().orderBy("hour_start").collect()] == [1, 2, 1]
+    assert_same_rows(
+        counts.left_out().select("hour_start", "records"),
+        [{"hour_start": noon + timedelta(days=day), "records": 1} for day in (0, 70_000)],
+    )

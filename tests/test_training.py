@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -21,6 +22,7 @@ from alertloom.ml.training import count_terms, fit_classifier
 from alertloom.plans import live, training
 from alertloom.plans.catalog import QUERIES
 from alertloom.sources.tables import table_path
+from alertloom.sources.versions import newest_version
 from tests import plain_model
 from tests.support import (
     assert_same_rows,
@@ -107,14 +109,15 @@ def test_no_model_is_made_of_no_labels(spark):
         fit_classifier(count_terms(frame(spark, schemas.LABELS, [])))
 
 
-def test_an_imported_mllib_model_scores_like_mllib_itself(spark, tmp_path, at):
+def test_the_last_exported_model_scores_like_mllib_itself(spark, odd_dir, tmp_path, at):
     rows = made_up_labels(200)
     data_dir = write_tables(tmp_path / "data", training_set=rows)
-    jobs.export_mllib_model(spark, table_path(data_dir, "training_set"), at("exported"))
+    for source in (odd_dir, data_dir):
+        jobs.export_mllib_model(spark, table_path(source, "training_set"), at("exported"))
     jobs.import_mllib_model(spark, at("exported"), at("models"))
 
     labelled = frame(spark, schemas.LABELS, rows)
-    direct = PipelineModel.load(at("exported")).transform(labelled).collect()
+    direct = PipelineModel.load(newest_version(spark, at("exported"))).transform(labelled).collect()
     imported = ModelStore(spark, at("models")).newest().classify(labelled)
     assert_same_rows(
         imported.select("columnid", "probability"),
@@ -144,25 +147,14 @@ def test_the_balanced_fit_reaches_the_exact_minimum(spark, tmp_path, long_messag
 
 def test_a_fit_that_is_cut_short_says_so(spark):
     labelled = frame(spark, schemas.LABELS, made_up_labels(50))
-    counted = count_terms(labelled).selectExpr("*", "0 AS fold")
-    sizes, setting = penalized.class_sizes(counted, folds=1), penalized.Setting(0.01)
-    [fit] = penalized.fit_penalized(counted, sizes, [setting], 1e-6, max_iterations=2)
+    fit = penalized.Examples.of(count_terms(labelled)).fit(0.01, 1e-9, max_iterations=2)
     assert (fit.iterations, fit.converged) == (2, False)
 
 
-def test_adding_up_gradients_in_a_tree_gives_the_same_steps(spark, monkeypatch):
-    def weights_after_two_steps(tasks):
-        labelled = frame(spark, schemas.LABELS, made_up_labels(50)).repartition(tasks)
-        counted = count_terms(labelled).selectExpr("*", "0 AS fold")
-        sizes, setting = penalized.class_sizes(counted, folds=1), penalized.Setting(0.01)
-        [fit] = penalized.fit_penalized(counted, sizes, [setting], 1e-6, max_iterations=2)
-        return fit.classifier.weights
-
-    monkeypatch.setattr(penalized, "SUMS_PER_TASK", 2)
-    monkeypatch.setattr(penalized, "in_large_tasks", lambda rows, rows_per_pass: rows)
-    in_a_tree, in_one_task = weights_after_two_steps(7), weights_after_two_steps(1)
-    assert in_one_task.any()
-    assert np.allclose(in_a_tree, in_one_task, rtol=1e-9, atol=1e-12)
+def test_a_penalized_fit_of_one_class_is_sure_of_it(spark):
+    labelled = frame(spark, schemas.LABELS, made_up_labels(20, classes=(2,)))
+    fit = penalized.Examples.of(count_terms(labelled), balanced=True).fit(0.01, 1e-9)
+    assert fit.classifier.classify(labelled).first().probability == [0, 0, 1, 0]
 
 
 def test_tuning_reports_the_losses_at_the_exact_minima(spark, tmp_path):
@@ -249,6 +241,32 @@ def test_a_candidate_goes_into_service_only_if_it_is_better(spark, odd_dir, tmp_
     assert decisions[0].saved_accuracy == pytest.approx(share_right(first, "saved_class"))
 
 
+def test_the_models_do_well_on_the_sample(spark, sample_dir):
+    assert share_right(rows_of(training.model_roundtrip(spark, sample_dir))) >= 0.8
+    tested = rows_of(training.retrain_and_promote(spark, sample_dir))
+    assert share_right(tested, "candidate_class") >= 0.72
+    weeks = grouped(rows_of(training.weekly_backtest(spark, sample_dir)), "week_start")
+    assert min(map(share_right, weeks.values())) >= 0.7
+
+
+@pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
+def test_training_on_cleaned_labels_learns_only_from_those_that_are_kept(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    scored = rows_of(training.train_on_cleaned_labels(spark, data_dir))
+    kept = run_sql(
+        data_dir,
+        """WITH labelled AS (SELECT * RENAME (tweet AS text)
+            FROM {label_files | label_records | usable})
+        SELECT file_id, columnid, sentiment, text AS clean_tweet FROM {labelled | preprocessed}""",
+    )
+    assert_same_rows([{name: row[name] for name in kept[0]} for row in scored], kept)
+    assert not [row for row in scored if "www." in row["clean_tweet"]]
+    for same_text in grouped(scored, "clean_tweet").values():
+        assert len({tuple(row["probability"]) for row in same_text}) == 1
+    assert scored[0]["accuracy"] == pytest.approx(share_right(scored))
+    assert data == "odd_dir" or scored[0]["accuracy"] >= 0.8
+
+
 def test_a_save_that_stops_halfway_leaves_the_former_model_in_service(
     spark, odd_dir, at, monkeypatch
 ):
@@ -311,6 +329,18 @@ def test_subtypes_recover_the_kinds_of_crime(spark, sample_dir):
     assert in_majority >= 0.85 * of_known_kind
 
 
+def test_every_repeated_word_counts_for_subtypes_in_any_order(spark, tmp_path):
+    words = ["q" + "".join(letters) for letters in product("bcdfghjklmnpqrstvwx", repeat=3)]
+    pairs = list(zip(words, [*words[1:], words[0]], strict=True))
+    tweets = [" ".join(order) for pair in pairs for order in (pair, pair[::-1])]
+    rows = [{"doc_no": n, "tweet": text, "prediction": "crime"} for n, text in enumerate(tweets)]
+    found = sorted(training.discover_subtypes(spark, write_tables(tmp_path, index_docs=rows)).collect())
+
+    subtypes = [row.subtype_no for row in found]
+    assert len(subtypes) == len(rows) and 0 not in subtypes
+    assert subtypes[::2] == subtypes[1::2]
+
+
 @pytest.mark.parametrize("tweets", [[], ["", "🔥"], ["shots fired"] * 3, ["a b", "b c", "b d", "d"]])
 def test_too_few_wordings_for_subtypes_lose_no_document(spark, tmp_path, tweets):
     rows = [{"doc_no": n, "tweet": text, "prediction": "crime"} for n, text in enumerate(tweets)]

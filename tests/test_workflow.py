@@ -10,6 +10,7 @@ from alertloom.plans import dashboard
 from alertloom.plans.catalog import QUERIES
 from alertloom.sinks import versioned_table
 from alertloom.sources.tables import read_table, table_path
+from alertloom.sources.versions import current_parts
 from alertloom.streaming import indexer
 from tests.support import assert_same_rows, run_sql, stated_rows, stored_rows, utc
 
@@ -75,14 +76,18 @@ def test_merged_labels_serve_as_the_next_training_set(spark, odd_dir, at, run):
         run("land-bus", bus=merged, output=at("landed"), checkpoint=at("checkpoint"))
 
 
-def test_a_table_with_unmerged_changes_is_read_through_a_snapshot(
+def test_a_large_rescored_index_serves_the_dashboard_like_a_small_one(
     spark, odd_dir, at, run, monkeypatch
 ):
-    monkeypatch.setattr(versioned_table, "REWRITE_BELOW_BYTES", 0)
     stored = table_path(odd_dir, "index_docs")
-    run("rescore-index", documents=stored, models=odd_dir, index=at("index"))
-    with pytest.raises(ValueError, match="snapshot"):
-        run("build-tiles", index=at("index"), output=at("maps"))
+    for index, rewrite_below in (("small", 2**30), ("index", 0)):
+        monkeypatch.setattr(versioned_table, "REWRITE_BELOW_BYTES", rewrite_below)
+        run("rescore-index", documents=stored, models=odd_dir, index=at(index))
+        for job in ("build-tiles", "refresh-dashboard"):
+            run(job, index=at(index), output=at(f"from-{index}"))
+    assert len(current_parts(spark, at("index"))) == 2
+    for table in ("tiles", "class_panel", "hour_panel", "cell_panel"):
+        assert_same_rows(*(spark.read.parquet(at(f"from-{i}", table)) for i in ("index", "small")))
 
     run("snapshot-table", kind="rescored_index", table=at("index"), output=at("plain"))
     assert_same_rows(
