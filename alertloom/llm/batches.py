@@ -161,7 +161,7 @@ class Words:
         """Positions in ``data`` as counts of code points from the start of their texts."""
         continuations = np.flatnonzero(self.data >> 6 == 0b10)
         origins = self.text_bounds[text_numbers]
-        skipped = np.searchsorted(continuations, positions) - np.searchsorted(continuations, origins)
+        skipped = continuations.searchsorted(positions) - continuations.searchsorted(origins)
         return positions - origins - skipped
 
 

@@ -99,9 +99,9 @@ class ChainModel:
     def _scores(self, chains: Chains, views: list[np.ndarray]) -> np.ndarray:
         scores = np.zeros((len(self.transitions), len(chains.types)), self.weights.dtype)
         for weights, types in zip(self.weights, views, strict=True):
-            for label_scores, label_weights in zip(scores, weights, strict=True):
-                by_type = np.add.reduceat(label_weights[chains.features], chains.feature_bounds[:-1])
-                label_scores += np.pad(by_type, (0, 1))[types]
+            for of_label, by_feature in zip(scores, weights, strict=True):
+                by_type = np.add.reduceat(by_feature[chains.features], chains.feature_bounds[:-1])
+                of_label += np.pad(by_type, (0, 1))[types]
         return scores
 
     def _forward_backward(
@@ -147,8 +147,8 @@ def fit_chain_model(
         np.add.at(transitions, (labels[before], labels[now]), 1)
 
     def model_at(point: np.ndarray) -> ChainModel:
-        moves, weights = np.split(point, [n_labels**2])
-        return ChainModel(weights.reshape(offsets, n_labels, len(seen)), moves.reshape(n_labels, -1))
+        moves, flat = np.split(point, [n_labels**2])
+        return ChainModel(flat.reshape(offsets, n_labels, len(seen)), moves.reshape(n_labels, -1))
 
     def by_feature(types: np.ndarray, errors: np.ndarray) -> np.ndarray:
         by_type = np.bincount(types + 1, errors, len(chains.feature_bounds))[1:]

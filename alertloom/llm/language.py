@@ -162,10 +162,11 @@ def _sample_passages(labelled: DataFrame, count: int) -> pa.Table:
     """Up to ``count`` distinct passages of each language, drawn from about as many documents."""
     rates = labelled.groupBy("lang").agg((count / F.count("*")).alias("rate"))
     whole_words = rf"\S.{{0,{PASSAGE_CHARACTERS - 1}}}(?!\S)|\S{{1,{PASSAGE_CHARACTERS}}}"
+    passage = F.explode(F.regexp_extract_all("text", F.lit(whole_words), 0))
     passages = (
         lookup_join(labelled, rates, ["lang"])
         .where(text_draw() < F.col("rate"))
-        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(whole_words), 0)).alias("passage"))
+        .select("lang", passage.alias("passage"))
         .where(F.col("passage").rlike(r"\pL"))
         .distinct()
         .withColumn("draw", F.xxhash64("passage", "lang"))

@@ -56,8 +56,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's ``row_key`` and ``n_shingles``, with the least key of its group as ``keeper``."""
-    sketch = map_texts(similarity.sketch, SKETCH).alias("sketch")
-    rows = materialize(docs.select(row_key().alias("row_key"), sketch).select("row_key", "sketch.*"))
+    key, sketch = row_key().alias("row_key"), map_texts(similarity.sketch, SKETCH).alias("sketch")
+    rows = materialize(docs.select(key, sketch).select("row_key", "sketch.*"))
     nodes = materialize(
         rows.where(F.col("n_shingles") > 0)
         .groupBy("fingerprint", "n_shingles", "signature")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from alertloom.llm.batches import Words, as_list, bounds_of, map_texts, pack, unpack
 from alertloom.llm.crf import ChainModel, Chains, fit_chain_model
 from alertloom.llm.pii_examples import OUTSIDE
-from alertloom.llm.pii_patterns import PATTERNS, Span, pattern_spans
+from alertloom.llm.pii_patterns import Span, pattern_spans
 
 # The tagger is fitted on a sample of at most this many labelled lines.
 MAX_LINES = 20_000
@@ -67,9 +67,10 @@ class Tagger:
     def _tagged_spans(self, texts: pa.Array) -> list[tuple[int, Span]]:
         """Each run of words in a line that have the same label, without outer punctuation."""
         words = Words.split(texts)
-        chains = _shape_chains(words.vocabulary, words.codes, words.line_bounds(), self.features.get)
+        lines = words.line_bounds()
+        chains = _shape_chains(words.vocabulary, words.codes, lines, self.features.get)
         labels = self.field.best_labels(chains)
-        runs = np.union1d(chains.bounds, np.flatnonzero(np.diff(labels)) + 1)
+        runs = np.union1d(lines, np.flatnonzero(np.diff(labels)) + 1)
         is_tagged = labels[runs[:-1]] > 0
         first, last = runs[:-1][is_tagged], runs[1:][is_tagged] - 1
 
@@ -79,9 +80,10 @@ class Tagger:
         text = np.searchsorted(words.bounds, first, "right") - 1
         starts = words.code_points(text, words.ends[first] - opening)
         ends = words.code_points(text, words.starts[last] + closing)
+        found = np.stack([text, labels[first], starts, ends], axis=1)
         return [
             (number, Span(self.labels[label], start, end))
-            for number, label, start, end in np.stack([text, labels[first], starts, ends], 1).tolist()
+            for number, label, start, end in found.tolist()
             if start < end
         ]
 
@@ -90,7 +92,7 @@ def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``pii``, the spans of ``text`` that hold personal data: kind, start, end and learned.
 
     Positions are code points, with the end excluded. Spans are ordered by start, and then with
-    the kinds of ``PATTERNS`` in their order ahead of the tagger's. Every span of a pattern stays;
+    email, ip, card and phone ahead of what the tagger finds. Every span of a pattern stays;
     the tagger's are added as ``learned`` unless one of those covers them. A null or empty text
     has no spans. Each row is searched on its own and in full, and nothing is shuffled.
     """

@@ -13,15 +13,15 @@ from alertloom.sinks.tables import table_of
 
 OUTSIDE = "O"
 
-# A form is literal text with choices (a|b), and with codes for random characters: <9> a digit, <A>
-# a capital, <K> a capital or digit, <x> a hexadecimal digit, <k> a letter or digit and <s> a symbol,
-# each with an optional count as in <9:3>; <w> a word, <W> a capitalized one, <U> one in capitals.
+# A form is literal text with choices (a|b) and with codes for random characters: <9> a digit, <A>
+# a capital, <K> either, <x> a hexadecimal digit, <k> a letter or digit and <s> a symbol, each with
+# an optional count as in <9:3>; <w> a word, <W> a capitalized one and <U> one in capitals.
 # Each entry has the words that lead up to a value, the value's label, and the value.
 _PERSONAL = [
     ("(Mr|Mrs|Ms|Dr|Prof)(.|.|)", "name", "<W>(| <W>)"),
     ("(Name:|Contact:|Author:|Patient:)", "name", "<W> <W>"),
     ("(my|My|her|his) name is", "name", "<W>(| <W>)"),
-    ("(|lives at|Address:)", "address", "<9>(|<9>|<9:2>|<9:3>) <W> (Street|Avenue|Road|Lane|Drive)"),
+    ("(|at|Address:)", "address", "(<9>|<9:2>|<9:3>|<9:4>) <W> (Street|Avenue|Road|Lane|Drive)"),
     ("(|call|Phone:|Tel.|Fax:)", "phone", "(<9:3>-<9:3>-|<9:3>.<9:3>.|[<9:3>] <9:3>-)<9:4>"),
     ("(Phone:|Tel.|Tel:|Fax:|Mobile:)", "phone", "(<9:10>|<9:11>|<9:3> <9:7>|<9:5> <9:6>)"),
     ("(|SSN|SSN:)", "ssn", "<9:3>-<9:2>-<9:4>"),

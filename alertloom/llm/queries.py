@@ -103,7 +103,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
     folder = folders.work_folder(spark, "tokens")
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
@@ -113,7 +115,9 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = read_documents(spark, data_dir, spread=False)
     sequences = pack_sequences(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), LAYOUT)

@@ -103,7 +103,7 @@ class Similarity:
             close = close[roots[first + close] != roots[row]]
             if not len(close):
                 continue
-            earlier = agrees[: band * self.band_slots].reshape(band, self.band_slots, len(tile) - first)
+            earlier = agrees.reshape(self.bands, self.band_slots, -1)[:band]
             partners = first + close[~earlier.all(axis=1).any(axis=0)[close]]
             smaller = np.minimum(sizes[partners], sizes[row])
             larger = np.maximum(sizes[partners], sizes[row])

@@ -16,7 +16,7 @@ from alertloom.llm.rows import text_or_empty
 from alertloom.llm.tokenizing import Memo, read_tokenizer, split_chunks
 
 # Options of a byte-pair model under which tokens are not simply symbols less merges.
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -33,16 +33,16 @@ AWKWARD_TEXTS = [
     "...!?",
     "  Leading and trailing \t\r\n",
     "It's they'll WE'VE 12345 3.14, e.g.,so.",
-    "Ünïcödé ΟΔΟΣ İstanbul ǅ ß é ́ 中文，标点。 👩‍👩‍👧 \x00\x1c\x7f",
-    "wide  spaces \n　 next\x85 line     \tend ",
+    "Ünïcödé ΟΔΟΣ İstanbul ǅ ß e\u0301 \u0301 中文，标点。 👩\u200d👩\u200d👧 \x00\x1c\x7f",
+    "wide\u00a0 spaces\u2003\n\u3000 next\x85 line \u1680  \u205f\tend\u00a0",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
     "x" * 5_000,
 ]
 
 
 def made_up_words(count, seed, syllables="ka to mi ra ne su lo pi da ve gu shi"):
-    chance = random.Random(seed)
-    return ["".join(chance.choices(syllables.split(), k=chance.randint(1, 4))) for _ in range(count)]
+    chance, choices = random.Random(seed), syllables.split()
+    return ["".join(chance.choices(choices, k=chance.randint(1, 4))) for _ in range(count)]
 
 
 def made_up_prose(count, seed, **options):

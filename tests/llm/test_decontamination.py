@@ -89,6 +89,6 @@ def test_every_occurrence_of_every_window_is_hit(spark, monkeypatch, benchmark,
 
 def test_exactly_the_clean_rows_are_kept(spark, benchmark):
     kept = drop_contaminated(documents(spark, ROWS), benchmark).collect()
-    clean = [(doc_id, text) for doc_id, text, *_, is_hit in by_brute_force(ROWS, ITEMS) if not is_hit]
+    clean = [(doc_id, text) for doc_id, text, *_, hit in by_brute_force(ROWS, ITEMS) if not hit]
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(clean)
     assert_extras_untouched(kept)

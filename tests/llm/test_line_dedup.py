@@ -13,7 +13,7 @@ ROWS = [
     (101, "Home | About us\nfirst page\n\nHome | About us\nnine char"),
     (102, " \thome | ABOUT us\x0b\r\nsecond page\nnine char\n"),
     (103, "HOME | about US"),
-    (104, "Éclair à la crème\n Home | About us\n😀😀😀😀😀😀😀😀😀"),
+    (104, "Éclair à la crème\n\u00a0Home | About us\n😀😀😀😀😀😀😀😀😀"),
     (105, "éclair à la crème\nÉCLAIR à LA CRèME\n😀😀😀😀😀😀😀😀😀"),
     (106, "only in one place\nonly in one place"),
     *((doc_id, "\n".join(f"line {n:08}" for n in range(30_000))) for doc_id in (107, 108)),

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -88,7 +87,7 @@ def test_one_row_of_each_group_stays_even_if_rows_repeat(spark):
 
 
 def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
-    texts = [" ".join(f"{pair}-{n}" for n in range(a, a + 30)) for pair in range(500) for a in (0, 10)]
+    texts = [" ".join(f"{p}-{n}" for n in range(a, a + 30)) for p in range(500) for a in (0, 10)]
     signed = signatures(shingle_sets(pa.array(texts), 1), slots=160)
     estimates = (signed[::2] == signed[1::2]).mean(axis=1)
 

@@ -1,7 +1,7 @@
 """Packing: nothing lost, order kept, and cuts as good as trying them all."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +72,8 @@ def test_no_other_choice_of_cuts_costs_less(seed):
     penalty_at = dict(zip(positions, penalties, strict=True))
 
     def cost(cuts):
-        return sum(20 - (b - a) + penalty_at[b] if b - a <= 20 else np.inf for a, b in pairwise(cuts))
+        padding = 20 - np.diff(cuts)
+        return padding.sum() + sum(map(penalty_at.get, cuts[1:])) if padding.min() >= 0 else np.inf
 
     choices = (inner for size in range(10) for inner in combinations(positions[1:-1], size))
     chosen = choose_cuts(positions, penalties, length=20)

@@ -49,7 +49,7 @@ def found_in(tagger, text):
 
 
 def test_patterns_find_what_a_plain_search_finds():
-    fragments = [*"@.-+ ()aé😀\n٣", "4242", "42424242", "0", "255.", "256.", "1.", "007.", "b.c", "+1"]
+    fragments = [*"@.-+ ()aé😀\n٣", *"4242 42424242 0 255. 256. 1. 007. b.c +1".split()]
     chance = random.Random(0)
     texts = ["".join(chance.choices(fragments, k=25)) for _ in range(20_000)]
     expected = [(n, span) for n, text in enumerate(texts) for span in by_plain_search(text)]
@@ -100,7 +100,8 @@ def test_held_out_lines_are_tagged_rightly(spark, tagger):
 
 
 def test_a_tagger_learns_the_labels_of_any_table(spark):
-    rows = [{"words": ["badge", f"#{n}{n}", "seen"], "labels": ["O", "badge", "O"]} for n in range(9)]
+    labels = [OUTSIDE, "badge", OUTSIDE]
+    rows = [{"words": ["badge", f"#{n}{n}", "seen"], "labels": labels} for n in range(9)]
     unusable = [{}, {"words": ["a"], "labels": []}, {"words": [None], "labels": ["O"]}]
     schema = "words array<string>, labels array<string>"
     text = "the badge #42 was seen"

@@ -29,9 +29,10 @@ PLANTED = {
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
+    rows = [*CLEAN.items(), *PLANTED.items(), (0, CLEAN[0])]
     return write_corpus(
         tmp_path,
-        documents=[{"doc_id": i, "text": t} for i, t in [*(CLEAN | PLANTED).items(), (0, CLEAN[0])]],
+        documents=[{"doc_id": doc_id, "text": text} for doc_id, text in rows],
         labels=[{"doc_id": doc_id, "quality": 1} for doc_id in range(0, 200, 2)],
         benchmark=[{"item_id": 1, "text": QUESTION}],
     )
@@ -43,8 +44,9 @@ def test_planted_cases_go_and_clean_documents_are_packed_once(spark, data_dir):
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
 
     expected = CLEAN | {401: OWN_LINE}
+    encoded = library_ids(WORD_TOKENIZER, expected.values())
     assert list(packed) == list(expected)
-    assert list(packed.values()) == [[*i, 1] for i in library_ids(WORD_TOKENIZER, expected.values())]
+    assert list(packed.values()) == [[*ids, 1] for ids in encoded]
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])

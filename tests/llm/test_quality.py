@@ -22,7 +22,7 @@ SPOILERS = [str.upper, lambda text: text.replace(" ", " ~~ "), lambda text: text
 def mixed_corpus(good, size=600):
     chance = random.Random(0)
     texts = [made_up_prose(chance.randint(40, 200), seed) for seed in range(size)]
-    return [(n, text if n < good else chance.choice(SPOILERS)(text)) for n, text in enumerate(texts)]
+    return list(enumerate(texts[:good] + [chance.choice(SPOILERS)(text) for text in texts[good:]]))
 
 
 @pytest.mark.parametrize("data", ["small_sample_dir", "sample_dir"])
@@ -64,7 +64,8 @@ def test_the_share_of_good_texts_is_estimated_and_they_are_kept(spark, good):
 @pytest.mark.parametrize("trusted", [0, 1, 100])
 def test_awkward_rows_get_a_score(spark, trusted):
     docs = documents(spark, awkward_rows())
-    result = with_quality(docs, fit_quality_model(docs, spark.range(trusted).toDF("doc_id"))).collect()
+    model = fit_quality_model(docs, spark.range(trusted).toDF("doc_id"))
+    result = with_quality(docs, model).collect()
     for row in result:
         if not (row.text or "").strip():
             assert row.quality_score == 0

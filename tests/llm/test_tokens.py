@@ -28,7 +28,7 @@ from tests.llm.corpus import (
 from tests.support import stored_rows
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85    　 ́.,'!1aAséΣİ中😀",
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u2028\u205f\u3000\u1680\u0301.,'!1aAséΣİ中😀",
     *["  ", "the", "'ll", "<|endoftext|>", "<|"],
 ]
 
@@ -39,7 +39,7 @@ def test_chunks_give_the_ids_and_counts_of_whole_texts(monkeypatch, name):
     definition, chance = read_tokenizer(tokenizer_file(name)), np.random.default_rng(0)
     encoder, counter = Encoder(definition, end_id=7), TokenCounter(definition)
     for _ in range(4):
-        texts = ["".join(chance.choice(FRAGMENTS, size)) for size in chance.integers(12, size=3_000)]
+        texts = ["".join(chance.choice(FRAGMENTS, n)) for n in chance.integers(12, size=3_000)]
         expected = library_ids(name, texts)
         ids, bounds, _ = encoder.encode(pa.array(texts))
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [[*e, 7] for e in expected]
