@@ -18,7 +18,8 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"-?\d{1,38}+(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
-_NEXT_LONE_SURROGATE = r"(?is)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]\p{XDigit}{2}).)*+)\\(?-i:u)"
+_OTHER_ESCAPE = r"(?is:\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]\p{XDigit}{2}).)"
+_NEXT_LONE_SURROGATE = rf"\G((?:[^\\]++|{_OTHER_ESCAPE})*+)\\u"
 
 
 def utf8_text(data: Column) -> Column:

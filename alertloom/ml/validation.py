@@ -95,7 +95,7 @@ def tune_penalty(
         def held_out_loss(penalty: Decimal, fold: int) -> float:
             fit = examples[fold].fit(float(penalty), _TOLERANCE)
             if not fit.converged:
-                raise RuntimeError(f"the fit with penalty {penalty} for fold {fold} did not converge")
+                raise RuntimeError(f"fold {fold} did not converge with the penalty {penalty}")
             return _log_loss(fit.classifier.score(counted.where(F.col("fold") == fold)))
 
         examples = dict(zip(fold_sizes, side_by_side(spark, without, fold_sizes), strict=True))

@@ -59,7 +59,9 @@ class FreeFormGazetteer(Gazetteer):
             "method": F.coalesce(F.get(F.lit(list(METHODS)), looseness), F.lit(UNRESOLVED)),
             "entry": F.coalesce("entry", "guess.entry"),
         }
-        resolved = self._keep(lines.join(guesses, "name", "left").withColumns(outcome).drop("guess"))
+        resolved = self._keep(
+            lines.join(guesses, "name", "left").withColumns(outcome).drop("guess")
+        )
         return lookup_join(named, resolved, ["name"], "left", rows_per_key="count").drop("count")
 
     def _guess(self, unknown: DataFrame) -> DataFrame:

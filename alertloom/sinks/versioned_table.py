@@ -86,7 +86,9 @@ class VersionedTable:
     def _write(self, rows: DataFrame, part: Part, previous: list[Part]) -> None:
         """Publish a part, and remove this run's parts that not even the version before needs."""
         rows = rows.select(*self._columns)
-        written = publish(self._rule.attach(rows) if self._rule else rows, self._location, part.name)
+        if self._rule:
+            rows = self._rule.attach(rows)
+        written = publish(rows, self._location, part.name)
         for outdated in self._written.keys() - set(previous):
             self._written.pop(outdated).remove()
         self._written[part] = written

@@ -149,9 +149,10 @@ def upsert_alerts(
     def merge(batch: DataFrame, label: str) -> None:
         with good_messages(batch, bad_records, label, needs_id=True) as messages:
             sent = messages.select("id", "created_at", "text", *SENDING_ORDER)
+            newest = latest_rows(sent, ["id"], SENDING_ORDER)
             with places.for_one_batch():
-                newest = make_documents(latest_rows(sent, ["id"], SENDING_ORDER), places, classifier)
-                table.merge(newest.withColumn("origin", F.lit("inserted")), label)
+                changes = make_documents(newest, places, classifier)
+                table.merge(changes.withColumn("origin", F.lit("inserted")), label)
 
     job = StreamJob(spark, checkpoint, pace)
     job.follow_bus("upsert", bus, merge)

@@ -50,10 +50,12 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted.rename_columns({"count_all": "arrivals"}).to_batches()
 
 
-def _pair_up(_: tuple, tallies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _pair_up(
+    _: tuple, tallies: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Each tally of one id pairs with all that the other side has had before it."""
-    days, classes, counts = state.getOption or ((), (), ())
-    seen, pairs = Counter(dict(zip(zip(days, classes, strict=True), counts, strict=True))), Counter()
+    stored = zip(*state.get, strict=True) if state.exists else ()
+    seen, pairs = Counter({(day, class_no): count for day, class_no, count in stored}), Counter()
     for frame in tallies:
         for _, day, class_no, arrivals in frame.to_numpy().tolist():
             for (other_day, other_class), others in seen.items():

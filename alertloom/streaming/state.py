@@ -96,9 +96,9 @@ class LiveCounts:
         """
         if forget_after:
             time, latest = self._keys[0], F.current_timestamp() + _CLOCK_SKEW
-            changes = self._changes(rows.where(F.col(time) <= latest).withWatermark(time, forget_after))
+            timely = rows.where(F.col(time) <= latest).withWatermark(time, forget_after)
             offered = rows.select(*self._keys, "id", "records")
-            both = changes.unionByName(offered, allowMissingColumns=True)
+            both = self._changes(timely).unionByName(offered, allowMissingColumns=True)
             job.start("counts", both, self._account_and_merge, output_mode="update")
         else:
             merge = partial(merge_once, self._table)

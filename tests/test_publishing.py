@@ -59,16 +59,17 @@ def test_every_polled_post_is_published_whole_with_sorted_keys(spark, data_dir):
 
 
 def payloads_of(spark, values):
-    bodies = [f'{{"data": [{{"z": {value}, "a": [{value} ,{{"n":{value}}}]}}]}}' for value in values]
+    bodies = [f'{{"data": [{{"z": {v}, "a": [{v} ,{{"n":{v}}}]}}]}}' for v in values]
     responses = [{"response_id": n, "http_status": 200, "body": b} for n, b in enumerate(bodies)]
     published = response_payloads(read_responses(frame(spark, schemas.SEARCH_RESPONSES, responses)))
     return bodies, [row.payload for row in sorted(published.collect())]
 
 
 def test_values_that_parsing_would_alter_are_published_as_written(spark):
-    numbers = ["1234567890123456789012345678901234567890123", "1e400", "-1.50E-400", "0." + "3" * 60]
+    numbers = ["1234567890" * 4 + "123", "1e400", "-1.50E-400", "0." + "3" * 60]
     texts = [r'"cut \ud83d"', r'"\uDE00\ud83d😀"', r'"\\ud83d \\\ud83d \" 1e5, $1 \\"']
-    bodies, payloads = payloads_of(spark, [*numbers, *texts, "[" + "7, 0.5, " * 20_000 + "true]"])
+    long_list = json.dumps([7, 0.5, "\N{FIRE}", True] * 20_000)
+    bodies, payloads = payloads_of(spark, [*numbers, *texts, long_list])
 
     assert [decode_sorted(payload, parse_float=Decimal) for payload in payloads] == [
         json.loads(body, parse_float=Decimal)["data"][0] for body in bodies

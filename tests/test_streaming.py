@@ -148,8 +148,8 @@ def test_a_post_is_passed_on_once_across_restarts(spark, odd_dir, at, run_with_s
 
 def test_the_cleaned_bus_gets_each_original_post_once(spark, odd_dir, at, run_with_stops):
     locations = at("feed_records"), at("cleaned"), at("quarantine"), at("checkpoint")
-    labels = table_path(odd_dir, "training_set")
-    run_with_stops(lambda: collector.clean_bus(spark, *locations, english_from=labels), "feed_records")
+    english = {"english_from": table_path(odd_dir, "training_set")}
+    run_with_stops(lambda: collector.clean_bus(spark, *locations, **english), "feed_records")
     passed_on = read_messages(AppendTable(spark, at("cleaned"), schemas.BUS_RECORDS).read())
     expected = stated_rows(odd_dir, "stream_clean_messages")
     assert_same_rows(passed_on.select(*expected[0]), expected)
@@ -271,7 +271,7 @@ def test_a_cap_that_changes_at_a_stop_holds_for_all_but_the_replayed_batch(
     locations = at("the bus"), at("landed"), at("checkpoint")
     for part in (records[:120], records[120:]):
         deliver(at("the bus", "day=[1%]"), "bus_records", part)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         patch.setattr(collector.log, "info", die)
         collector.land_bus(spark, *locations, Pace(before))
     collector.land_bus(spark, *locations, Pace(after))
@@ -353,7 +353,8 @@ def test_cleaning_and_the_language_rule_are_options_of_the_indexer(
     spark, odd_dir, at, capsys, option, located, reasons
 ):
     texts = ["Évry Park @desk\nfire #now", "Évry Park\nincendio en un almacén", "RT @desk: fire"]
-    deliver(at("bus"), "bus_records", [record(n, utc("2024-03-01"), text=t) for n, t in enumerate(texts)])
+    records = [record(offset, utc("2024-03-01"), text=text) for offset, text in enumerate(texts)]
+    deliver(at("bus"), "bus_records", records)
     inputs = at("bus"), table_path(odd_dir, "gazetteer"), odd_dir
     values = {"clean": True, "english_from": table_path(odd_dir, "training_set")}
     options = {option: values[option]} if option else {}
@@ -383,7 +384,8 @@ def rows_read_by(spark, job):
     first = context.dagScheduler().nextStageId()
     job()
     context.listenerBus().waitUntilEmpty()
-    stages = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages = map(context.statusStore().lastStageAttempt, numbers)
     return sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages)
 
 

@@ -334,9 +334,9 @@ def test_every_repeated_word_counts_for_subtypes_in_any_order(spark, tmp_path):
     pairs = list(zip(words, [*words[1:], words[0]], strict=True))
     tweets = [" ".join(order) for pair in pairs for order in (pair, pair[::-1])]
     rows = [{"doc_no": n, "tweet": text, "prediction": "crime"} for n, text in enumerate(tweets)]
-    found = sorted(training.discover_subtypes(spark, write_tables(tmp_path, index_docs=rows)).collect())
+    found = training.discover_subtypes(spark, write_tables(tmp_path, index_docs=rows))
 
-    subtypes = [row.subtype_no for row in found]
+    subtypes = [row.subtype_no for row in sorted(found.collect())]
     assert len(subtypes) == len(rows) and 0 not in subtypes
     assert subtypes[::2] == subtypes[1::2]
 
