@@ -215,5 +215,6 @@ def _map_tiles(
                 if len(result := process(pa.concat_batches(list(parts)))):
                     yield result
 
-    by_tile = seats.repartition("group", "tile")
-    return by_tile.sortWithinPartitions("group", "tile", F.desc("asks")).mapInArrow(apply, schema)
+    # Which links a tile yields depends on its order, and a task that is run again must repeat them.
+    order = "group", "tile", F.desc("asks"), "row_key"
+    return seats.repartition("group", "tile").sortWithinPartitions(*order).mapInArrow(apply, schema)
