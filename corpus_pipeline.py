@@ -22,7 +22,6 @@ from alertloom.llm.quality import drop_low_quality, fit_quality_model
 from alertloom.llm.rows import free_name
 from alertloom.llm.similarity import Similarity
 from alertloom.session import get_session
-from alertloom.sinks.tables import write_table
 from alertloom.sources.tables import table_path
 
 
@@ -73,7 +72,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = folders.work_folder(spark, "corpus")
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        stage(spark, docs, sf_dir).write.parquet(folders.child(folder, name))
+        docs = spark.read.parquet(folders.child(folder, name))
     return docs
 
 
