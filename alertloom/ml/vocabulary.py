@@ -38,8 +38,11 @@ def bucket_counts(messages: DataFrame, key: str) -> DataFrame:
 def tfidf_vectors(messages: DataFrame, key: str) -> DataFrame:
     """Each message's feature vector, as its ``buckets`` and their ``weights``."""
     counted = with_terms(messages)
-    weigher = IDF(inputCol=TERM_COUNTS, outputCol="features").fit(counted)
-    return weigher.transform(counted).select(
+    if messages.isEmpty():
+        weighted = counted.withColumnRenamed(TERM_COUNTS, "features")
+    else:
+        weighted = IDF(inputCol=TERM_COUNTS, outputCol="features").fit(counted).transform(counted)
+    return weighted.select(
         key, sparse_indices("features").alias("buckets"), sparse_values("features").alias("weights")
     )
 

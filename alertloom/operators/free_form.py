@@ -11,7 +11,7 @@ from alertloom.functions.geo import meters_between
 from alertloom.operators.geocoding import Gazetteer, find_names_within
 from alertloom.operators.spelling import SpellingIndex
 from alertloom.scaling.joins import lookup_join, salted_join
-from alertloom.scaling.reuse import cached, materialize
+from alertloom.scaling.reuse import materialize, stored
 
 # From the surest to the loosest. 'street' knows no more than the street, and takes its middle.
 METHODS = ("exact", "reworded", "misspelt", "contained", "street")
@@ -41,9 +41,12 @@ class FreeFormGazetteer(Gazetteer):
 
     @contextmanager
     def for_one_batch(self) -> Iterator[None]:
-        """Within the block, lookups keep their steps in caches instead of checkpoints."""
-        with ExitStack() as caches:
-            self._keep = lambda rows: caches.enter_context(cached(rows))
+        """Within the block, lookups keep their steps only until its end.
+
+        They are stored and not cached, as caches within caches take long to plan.
+        """
+        with ExitStack() as steps:
+            self._keep = lambda rows: steps.enter_context(stored(rows))
             try:
                 yield
             finally:

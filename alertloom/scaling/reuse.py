@@ -25,6 +25,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows in the shared folder, without lineage, while a block runs."""
+    spark = rows.sparkSession
+    folder = folders.OwnFolder(spark, folders.shared_folder(spark), "alertloom-step")
+    try:
+        rows.write.parquet(folder.location)
+        yield spark.read.schema(rows.schema).parquet(folder.location)
+    finally:
+        folder.remove()
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row even if later filters test it.
 

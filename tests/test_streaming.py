@@ -368,12 +368,12 @@ def test_cleaning_and_the_language_rule_are_options_of_the_indexer(
 def test_free_form_batches_leave_no_checkpoints(spark, odd_dir, at):
     def checkpoints_made(run, batches):
         shared = Path(folders.shared_folder(spark))
-        before = set(shared.glob("*/rdd-*"))
+        before = set(shared.glob("*/*"))
         deliver(at(run), "bus_records", [record(n, utc("2024-03-01")) for n in range(batches)])
         inputs = at(run), table_path(odd_dir, "gazetteer"), odd_dir
         outputs = (at(f"{run}-{name}") for name in ("index", "bad", "checkpoint"))
         indexer.index_alerts(spark, *inputs, *outputs, free_form=True, pace=Pace(max_records=1))
-        return len(set(shared.glob("*/rdd-*")) - before)
+        return len(set(shared.glob("*/*")) - before)
 
     assert checkpoints_made("busy", batches=2) == checkpoints_made("idle", batches=0)
 
