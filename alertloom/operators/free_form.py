@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.addresses import CROSSING, address_words, reversed_crossing
 from alertloom.functions.geo import meters_between
-from alertloom.operators.geocoding import Gazetteer, find_names_within
+from alertloom.operators.geocoding import Gazetteer, NameFinder
 from alertloom.operators.spelling import SpellingIndex
 from alertloom.scaling.joins import lookup_join, salted_join
 from alertloom.scaling.reuse import materialize, stored
@@ -37,6 +37,7 @@ class FreeFormGazetteer(Gazetteer):
         self._addresses = materialize(_both_ways(self.names(address_words)))
         self._streets = materialize(self._street_middles().toDF("reading", "entry"))
         self._spellings = SpellingIndex(self._addresses, self)
+        self._finder = NameFinder(self._addresses, self)
         self._keep = materialize
 
     @contextmanager
@@ -69,13 +70,12 @@ class FreeFormGazetteer(Gazetteer):
 
     def _guess(self, unknown: DataFrame) -> DataFrame:
         """The surest ``guess`` that any reading of a line leads to, for the lines that have one."""
-        readings = self._keep(self.join(_readings(unknown), self._streets, ["reading"], "left"))
+        readings = self.join(_readings(unknown), self._streets, ["reading"], "left")
         on_street = readings.where(F.col("entry").isNotNull()).select("*", _by("street"))
         others = readings.where(F.col("entry").isNull()).drop("entry")
 
         texts = others.select("reading").distinct()
-        contained = find_names_within(texts, "reading", "reading", self._addresses, self)
-        contained = contained.select("*", _by("contained"))
+        contained = self._finder.longest(texts, "reading", "reading").select("*", _by("contained"))
         by_edits = F.when(F.col("edits") == 0, _by("reworded")).otherwise(_by("misspelt"))
         close = (
             self._spellings.closest(texts, "reading")

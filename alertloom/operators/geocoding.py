@@ -133,32 +133,35 @@ def ambiguous_places(
     )
 
 
-def find_names_within(
-    rows: DataFrame, key: str, text: str, names: DataFrame, gazetteer: Gazetteer
-) -> DataFrame:
-    """Per key, the ``entry`` of the longest name that occurs as whole words in a normalized text.
+class NameFinder:
+    """Finds a gazetteer's ``names`` inside texts.
 
     Only runs of as many words as some name has are looked up, so the work is linear in the text.
     """
-    word_counts = names.select(F.array_size(F.split("name", " ")).alias("words"))
-    run_lengths = word_counts.agg(F.collect_set("words")).first()[0]
-
-    words = F.col("words")
-    runs = F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, "length"), " "))
-    phrases = (
-        rows.select(key, F.split(text, " ").alias("words"))
-        .withColumn("length", F.explode(F.lit(run_lengths).cast("array<int>")))
-        .where(F.col("length") <= F.array_size(words))
-        .select(key, F.explode(runs).alias("name"))
-    )
-    longest = F.min_by("entry", F.struct(-F.length("name"), "entry")).alias("entry")
-    return gazetteer.join(phrases, names, ["name"]).groupBy(key).agg(longest)
+
+    def __init__(self, names: DataFrame, gazetteer: Gazetteer):
+        self._names = names
+        self._gazetteer = gazetteer
+        self._run_lengths = names.agg(F.collect_set(F.array_size(F.split("name", " ")))).first()[0]
+
+    def longest(self, rows: DataFrame, key: str, text: str) -> DataFrame:
+        """Per key, the ``entry`` of the longest name that is whole words of a normalized text."""
+        words = F.col("words")
+        runs = F.transform(words, lambda _, at: F.array_join(F.slice(words, at + 1, "length"), " "))
+        phrases = (
+            rows.select(key, F.split(text, " ").alias("words"))
+            .withColumn("length", F.explode(F.lit(self._run_lengths).cast("array<int>")))
+            .where(F.col("length") <= F.array_size(words))
+            .select(key, F.explode(runs).alias("name"))
+        )
+        longest = F.min_by("entry", F.struct(-F.length("name"), "entry")).alias("entry")
+        return self._gazetteer.join(phrases, self._names, ["name"]).groupBy(key).agg(longest)
 
 
 def locate_by_message(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """For each id without a known place line, the known place that its text names, if any."""
     unplaced = unresolved_posts(posts, gazetteer).withColumn("text", normalized(F.col("text")))
-    found = find_names_within(unplaced, "id", "text", gazetteer.names(), gazetteer)
+    found = NameFinder(gazetteer.names(), gazetteer).longest(unplaced, "id", "text")
     return found.select("id", "entry.place_id", "entry.lat", "entry.lng")
 
 

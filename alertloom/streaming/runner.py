@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alertloom import folders, schemas
+from alertloom.sinks.tables import publish
 from alertloom.sinks.versioned_table import VersionedTable
 from alertloom.sources.kafka import KafkaTopic, as_bus_records
 from alertloom.sources.tables import spread_if_narrow
@@ -33,6 +34,9 @@ _STATE_SETTINGS = {
 # By default a file stream skips a file that arrives dated over a week before the newest.
 _ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# How often a query looks into its relay folder.
+_POLL = "100 milliseconds"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -60,6 +64,8 @@ class StreamJob:
         self._pace = pace
         self._queries: list[StreamingQuery] = []
         self._stopped = threading.Event()
+        self._relay = folders.child(checkpoint, "relay")
+        self._bus_to_relay: str | None = None
 
     def follow_bus(self, name: str, location: str, handle: BatchHandler) -> None:
         """Pass the records of a folder or of ``kafka://host:port/topic`` on, as ``start`` does."""
@@ -103,13 +109,22 @@ class StreamJob:
         self._launch(name, rows.writeStream.foreachBatch(handle_files))
 
     def read_bus(self, location: str) -> DataFrame:
-        """The records of a bus from the earliest on, as a stream for a query that keeps state."""
+        """The records of a bus from the earliest on, as a stream for the next ``start``.
+
+        A query with state needs whole files. So under a cap, a folder's records reach it through
+        a relay folder that holds one batch at a time. A job keeps to its first route, as the other
+        would present old records as new.
+        """
         if kafka := KafkaTopic.at(location):
             cores = self.spark.sparkContext.defaultParallelism
             options = kafka.read_options(self._pace.max_records, cores)
             return as_bus_records(self.spark.readStream.format("kafka").options(**options).load())
-        if self._pace.max_records:
-            raise ValueError("this job takes whole files from a folder; cap it with max_files")
+        cap = self._pace.max_records
+        if self.remembered("bus-route", lambda: "relay" if cap else "direct") == "relay":
+            folders.make_folder(self.spark, self._relay)
+            self._bus_to_relay, location = location, self._relay
+        elif cap:
+            raise ValueError("this job began without max_records; cap it with max_files instead")
         return self.read_folder(location, schemas.BUS_RECORDS)
 
     def read_folder(self, location: str, schema: str) -> DataFrame:
@@ -129,7 +144,11 @@ class StreamJob:
         def handle_batch(batch: DataFrame, batch_no: int) -> None:
             handle(batch, f"{stream_id}-{batch_no:08d}")
 
-        self._launch(name, rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch))
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+        if self._bus_to_relay:
+            self._feed(f"{name}-relay", self._begin(name, writer.trigger(processingTime=_POLL)))
+        else:
+            self._launch(name, writer)
 
     def remembered(self, name: str, decide: Callable[[], str]) -> str:
         """A value that is decided when the job first starts and holds after every restart."""
@@ -173,15 +192,41 @@ class StreamJob:
         """What is there now says nothing about the batches of a job that keeps running."""
         return rows if self._pace.interval_seconds is not None else spread_if_narrow(rows, location)
 
+    def _feed(self, name: str, query: StreamingQuery) -> None:
+        """Put each capped batch into the relay folder, and wait until the query has taken it."""
+        bus, self._bus_to_relay, taken = self._bus_to_relay, None, []
+
+        def relay(batch: DataFrame, label: str) -> None:
+            # A batch stays until the next begins, so that one that is tried again is recognized.
+            while taken:
+                taken.pop().remove()
+            if not folders.exists(self.spark, folders.child(self._relay, label)):
+                taken.append(publish(batch, self._relay, label))
+            # The first call can be answered by a look at the folder that began too early.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            if not query.isActive:
+                raise InterruptedError("the job was stopped within a batch")
+
+        try:
+            self.follow_bus(name, bus, relay)
+        finally:
+            if self._pace.interval_seconds is None:
+                query.stop()
+
+    def _begin(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        with _defaults(self.spark, _STATE_SETTINGS):
+            query = writer.start(checkpointLocation=folders.child(self._checkpoint, name))
+        self._queries.append(query)
+        return query
+
     def _launch(self, name: str, writer: DataStreamWriter) -> None:
         interval = self._pace.interval_seconds
         if interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{interval * 1000:.0f} milliseconds")
-        with _defaults(self.spark, _STATE_SETTINGS):
-            query = writer.start(checkpointLocation=folders.child(self._checkpoint, name))
-        self._queries.append(query)
+        query = self._begin(name, writer)
         if interval is None:
             query.awaitTermination()
 

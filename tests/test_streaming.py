@@ -137,9 +137,10 @@ def test_upserts_do_not_depend_on_order_and_survive_a_replay(spark, odd_dir, at,
     assert_matches_statement(index, odd_dir, "upsert_index_stream")
 
 
-def test_a_post_is_passed_on_once_across_restarts(spark, odd_dir, at, run_with_stops):
-    locations = at("bus_records"), at("posts"), at("checkpoint")
-    run_with_stops(lambda: collector.deduplicate_messages(spark, *locations), "bus_records")
+@pytest.mark.parametrize("cap", [None, 100])
+def test_a_post_is_passed_on_once_across_restarts(spark, odd_dir, at, run_with_stops, cap):
+    arguments = at("bus_records"), at("posts"), at("checkpoint"), Pace(cap)
+    run_with_stops(lambda: collector.deduplicate_messages(spark, *arguments), "bus_records")
     assert_same_rows(
         spark.read.parquet(at("posts")).select("id"),
         run_sql(odd_dir, "SELECT DISTINCT id FROM {bus_records | messages} WHERE id IS NOT NULL"),
@@ -322,9 +323,22 @@ def test_a_cap_can_be_taken_up_later(spark, odd_dir, at):
     assert landed_sizes(spark, at("landed")) == [50, 100, 150]
 
 
-def test_a_cap_that_could_not_be_kept_is_refused(spark, odd_dir, at):
-    locations = table_path(odd_dir, "bus_records"), at("posts"), at("checkpoint")
-    with pytest.raises(ValueError, match="max_files"):
+def test_a_job_with_state_keeps_to_the_cap_without_a_copy_of_the_bus(spark, at):
+    records = [record(offset, utc("2024-03-01"), id=str(offset % 25)) for offset in range(40)]
+    for part, cap in ((records[:20], 8), (records[20:], 15)):
+        deliver(at("bus"), "bus_records", part)
+        collector.deduplicate_messages(spark, at("bus"), at("posts"), at("checkpoint"), Pace(cap))
+
+    assert landed_sizes(spark, at("posts")) == [4, 5, 8, 8]
+    assert folders.count_entries(spark, at("checkpoint", "relay")) == 2
+    assert not spark.streams.active
+
+
+def test_a_cap_that_could_not_be_kept_is_refused(spark, at):
+    folders.make_folder(spark, at("bus"))
+    locations = at("bus"), at("posts"), at("checkpoint")
+    collector.deduplicate_messages(spark, *locations)
+    with pytest.raises(ValueError, match="max_records"):
         collector.deduplicate_messages(spark, *locations, Pace(max_records=100))
 
 
