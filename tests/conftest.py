@@ -3,8 +3,9 @@ import os
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from alertloom import folders
 from tests.odd_data import write_odd_tables
-from tests.support import physical_plan
+from tests.support import lose_executor_data, physical_plan
 
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -66,6 +67,20 @@ def written_plans(spark, monkeypatch):
     return plans
 
 
+@pytest.fixture
+def losing_after_every_step(spark, monkeypatch):
+    def then_lose(step):
+        def run(*arguments):
+            result = step(*arguments)
+            lose_executor_data(spark)
+            return result
+
+        return run
+
+    for owner, name in ((type(spark.range(0)), "checkpoint"), (folders.OwnFolder, "rename")):
+        monkeypatch.setattr(owner, name, then_lose(getattr(owner, name)))
+
+
 @pytest.fixture
 def at(tmp_path):
     """Gives the location of a name in the test's own folder."""

@@ -2,32 +2,9 @@
 
 import pytest
 
-from alertloom import folders
 from alertloom.plans.catalog import QUERIES
 from alertloom.scaling import joins
-from tests.support import assert_same_rows, stated_rows
-
-
-def lose_executor_data(spark):
-    """Forget all shuffle outputs and cached blocks, as Spark does when their executors die."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for number in spark._jsc.getPersistentRDDs().keySet().toArray():
-        environment.blockManager().master().removeRdd(number, True)
-
-
-@pytest.fixture
-def losing_after_every_step(spark, monkeypatch):
-    def then_lose(step):
-        def run(*arguments):
-            result = step(*arguments)
-            lose_executor_data(spark)
-            return result
-
-        return run
-
-    for owner, name in ((type(spark.range(0)), "checkpoint"), (folders.OwnFolder, "rename")):
-        monkeypatch.setattr(owner, name, then_lose(getattr(owner, name)))
+from tests.support import assert_same_rows, lose_executor_data, stated_rows
 
 
 @pytest.mark.usefixtures("losing_after_every_step")
