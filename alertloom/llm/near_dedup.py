@@ -7,6 +7,7 @@ Documents with equal shingle sets are one *node*. Nodes whose signatures agree i
    of near copies, however large, with one comparison for each member.
 2. Buckets that still hold several components are cut into tiles of bounded size, in which every
    pair from different components is examined. So no bucket is capped and no candidate is lost.
+   A crowded bucket, as a common passage makes, first sheds the pairs that counting rules out.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,13 +22,19 @@ from alertloom.llm.rows import free_name, probably_among, row_key
 from alertloom.llm.similarity import LINKS, SKETCH, Similarity
 from alertloom.llm.superminhash import SLOT_TYPE
 from alertloom.scaling.components import connected_components
-from alertloom.scaling.joins import salted_join
+from alertloom.scaling.joins import lookup_join, salted_join
 from alertloom.scaling.reuse import materialize
 
 # A tile is two blocks of about this weight. A node weighs its shingles and a fixed amount.
 BLOCK_WEIGHT = 2**19
 NODE_WEIGHT = 2**8
 
+# Beyond this many blocks, a bucket's tiles would cost more than counting its shingles does.
+CROWDED_BLOCKS = 16
+
+# The party of the nodes in a crowded bucket that cannot be linked with each other.
+_TOO_DISTINCT = -1
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -82,7 +89,8 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(nodes: DataFrame, verifier: "_Verifier", similarity: Similarity) -> DataFrame:
     """(node, component) for the nodes that are linked with another."""
     buckets = materialize(_shared_buckets(nodes, similarity))
-    stars = materialize(connected_components(verifier.links(_hubs_and_followers(buckets))))
+    followers = materialize(_hubs_and_followers(buckets))
+    stars = materialize(connected_components(verifier.links(followers)))
 
     star = F.coalesce("component", "node")
     unsettled = buckets.join(stars, "node", "left").select(
@@ -93,7 +101,8 @@ def _components(nodes: DataFrame, verifier: "_Verifier", similarity: Similarity)
         star.alias("component"),
         star.alias("party"),
     )
-    merged = materialize(connected_components(verifier.links(unsettled)))
+    thinned = verifier.thin_out(materialize(unsettled))
+    merged = materialize(connected_components(verifier.links(thinned)))
     moved = salted_join(stars, merged.toDF("component", "merged"), ["component"], "left")
     renamed = moved.select("node", F.coalesce("merged", "component").alias("component"))
     return materialize(renamed.union(merged).distinct())
@@ -148,29 +157,63 @@ class _Verifier:
         ``members`` has ``group``, ``band``, ``node``, ``n_shingles``, ``component`` and ``party``.
         Members of a group's heaviest party are not compared with each other.
         """
-        seats = _deal_into_tiles(materialize(members)).join(self._signatures, "node").drop("node")
+        seats = _deal_into_tiles(members).join(self._signatures, "node").drop("node")
         needed = materialize(_map_tiles(seats, self._similarity.screen, seats.schema))
+        return _map_tiles(self._with_texts(needed), self._similarity.confirm, LINKS)
+
+    def thin_out(self, members: DataFrame) -> DataFrame:
+        """The members, with as much of each crowded group settled as counting shingles can settle.
+
+        A node overlaps a node of another component by no more than the shingles that it shares
+        with any other component. At a similarity of t, a link takes t of either set and 2t/(1+t)
+        of the smaller. So nodes short of the first leave, and those short of the second form one
+        party, which is not compared with itself.
+        """
+        crowds = materialize(_layouts(members).where(F.col("other_blocks") > CROWDED_BLOCKS))
+        if crowds.isEmpty():
+            return members
+        crowded = lookup_join(members, crowds, ["group"], "left_semi")
+        counted = crowded.join(self._shared_shingles(crowded), "node")
+
+        percent, shared, size = self._similarity.percent, F.col("shared"), F.col("n_shingles")
+        can_be_smaller = (100 + percent) * shared >= 2 * percent * size
+        party = F.when(can_be_smaller, F.col("party")).otherwise(_TOO_DISTINCT)
+        left = counted.where(100 * shared >= percent * size).withColumn("party", party)
+        others = lookup_join(members, crowds, ["group"], "left_anti")
+        return materialize(others.unionByName(left.drop("shared")))
+
+    def _shared_shingles(self, members: DataFrame) -> DataFrame:
+        """Per node, how many of its shingles a member of another component has, if any."""
+        nodes = members.select("node", "component").distinct().join(self._signatures, "node")
+        shingles = map_texts(self._similarity.shingles, "array<bigint>").alias("shingles")
+        texts = self._with_texts(materialize(nodes.drop("signature")))
+        sets = materialize(texts.select("node", "component", shingles))
+        held = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+        spread = (F.min("component") < F.max("component")).alias("spread")
+        shared = held.groupBy("shingle").agg(spread, F.count("*").alias("nodes")).where("spread")
+        return (
+            salted_join(held, materialize(shared), ["shingle"], "left_semi", rows_per_key="nodes")
+            .groupBy("node")
+            .agg(F.count("*").alias("shared"))
+        )
 
-        hashes = needed.select(F.xxhash64("row_key"))
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """Add the ``text`` of each ``row_key``. Hardly any other text is shuffled."""
         texts = (
-            probably_among(self._docs, F.xxhash64(row_key()), hashes)
+            probably_among(self._docs, F.xxhash64(row_key()), rows.select(F.xxhash64("row_key")))
             .groupBy(row_key().alias("row_key"))
             .agg(F.any_value(valid_text()).alias("text"))
         )
-        return _map_tiles(needed.join(texts, "row_key"), self._similarity.confirm, LINKS)
+        return rows.join(texts, "row_key")
 
 
-def _deal_into_tiles(members: DataFrame) -> DataFrame:
-    """Seat the members of each group of several parties in tiles of two blocks.
-
-    The heaviest party fills the last blocks. A tile is made of each earlier block with each block
-    after it, so a large party costs tiles only in proportion to its size.
-    """
+def _layouts(members: DataFrame) -> DataFrame:
+    """For each group of several parties: the heaviest, and the blocks that it and the rest fill."""
 
     def blocks(weight: Column) -> Column:
         return F.ceil(weight / BLOCK_WEIGHT)
 
-    layouts = (
+    return (
         members.groupBy("group", "party")
         .agg(F.sum(F.col("n_shingles") + NODE_WEIGHT).alias("weight"), F.count("*").alias("nodes"))
         .groupBy("group")
@@ -182,12 +225,20 @@ def _deal_into_tiles(members: DataFrame) -> DataFrame:
         )
         .where(F.col("other_blocks") > 0)
     )
+
+
+def _deal_into_tiles(members: DataFrame) -> DataFrame:
+    """Seat the members of each group of several parties in tiles of two blocks.
+
+    The heaviest party fills the last blocks. A tile is made of each earlier block with each block
+    after it, so a large party costs tiles only in proportion to its size.
+    """
     in_main, draw = F.col("party") == F.col("main_party"), F.xxhash64("node")
     others, block, partner = F.col("other_blocks"), F.col("block"), F.col("partner")
     own = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
     partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
     return (
-        salted_join(members, materialize(layouts), ["group"], rows_per_key="nodes")
+        salted_join(members, materialize(_layouts(members)), ["group"], rows_per_key="nodes")
         .withColumn("block", own)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where(block != partner)

@@ -50,6 +50,11 @@ class Similarity:
         }
         return pa.record_batch(columns).to_struct_array()
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """The hashes of each text's distinct shingles."""
+        sets = shingle_sets(texts, self.shingle_words)
+        return pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64))
+
     def screen(self, tile: pa.RecordBatch) -> pa.RecordBatch:
         """The rows of a tile that have a plausible partner in it, and so need their texts."""
         needed = np.zeros(len(tile), bool)

@@ -48,7 +48,7 @@ def hard_rows():
     texts = [
         *(edited(original, 2 + seed % 4, seed) for seed in range(120)),
         *(" ".join(chain[start : start + 100]) for start in range(0, 300, 10)),
-        *(" ".join(template + made_up_words(14, seed)) for seed in range(60)),
+        *(" ".join(template + made_up_words(5 + seed // 2, seed)) for seed in range(60)),
         *["The same  words\nagain"] * 30,
         "the SAME words again",
         "a b c d e",
@@ -62,12 +62,30 @@ def hard_rows():
 @pytest.mark.parametrize(("size", "block_weight"), [(2, 3_000), (5, near_dedup.BLOCK_WEIGHT)])
 def test_groups_are_those_of_all_pairs(spark, monkeypatch, size, block_weight):
     monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", block_weight)
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", 2)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     rows = hard_rows()
     found = find_near_duplicates(documents(spark, rows), Similarity(size)).collect()
     assert Counter(map(tuple, found)) == Counter(by_brute_force(rows, size))
 
 
+def test_a_common_passage_puts_nobody_into_tiles_of_a_crowd(spark, monkeypatch):
+    deal, seats = near_dedup._deal_into_tiles, []
+
+    def count_seats(members):
+        seats.append(deal(members).count())
+        return deal(members)
+
+    monkeypatch.setattr(near_dedup, "_deal_into_tiles", count_seats)
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 1_000)
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", 0)
+    passage = made_up_words(100, seed=0)
+    rows = [(n, " ".join(passage + [f"{n}-{k}" for k in range(15 + n % 30)])) for n in range(600)]
+
+    assert all(row.kept for row in find_near_duplicates(documents(spark, rows)).collect())
+    assert seats[0] < 2 * len(rows) and seats[1] == 0
+
+
 def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
     found = queries.near_duplicates(spark, sample_dir).collect()
