@@ -41,8 +41,10 @@ def free_name(rows: DataFrame, name: str) -> str:
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the row of ``findings`` that has a document's ``row_key`` as a struct, or else null."""
-    packed = findings.select(F.struct(*findings.columns).alias(name))
-    return docs.join(packed, row_key() == F.col(name)["row_key"], "left")
+    packed, key = findings.select(F.struct(*findings.columns).alias(name)), free_name(docs, "key")
+    # With the key as a column of its own, the texts are shuffled only if they are used afterwards.
+    keyed = docs.withColumn(key, row_key())
+    return keyed.join(packed, F.col(key) == F.col(name)["row_key"], "left").drop(key)
 
 
 def probably_among(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> DataFrame:
