@@ -1,6 +1,6 @@
 """The language of each word and each text, also where a text switches between languages.
 
-A conditional random field labels the words of each line by their affixes, byte n-grams and places
+A conditional random field labels the words of each line by their affixes, byte n-grams and rarity
 in a lexicon. Its transitions say how readily the language changes. Documents have one language
 each, so it learns them from passages of different languages that are joined for the purpose.
 """
@@ -27,6 +27,7 @@ from alertloom.llm.crf import ChainModel, Chains, fit_chain_model
 from alertloom.llm.rows import text_draw
 from alertloom.scaling.joins import lookup_join
 from alertloom.scaling.ranking import top_rows
+from alertloom.scaling.reuse import materialize
 
 UNDETERMINED = "und"
 
@@ -34,15 +35,16 @@ UNDETERMINED = "und"
 PASSAGES = 500
 PASSAGE_CHARACTERS = 200
 
-# The lexicon has the most frequent words of each language in all of the labelled documents.
-LEXICON_WORDS = 10_000
+# The lexicon has each word that is at least one in this many words of a language, counted over
+# all labelled documents. So no language can have more words in it than this.
+LEXICON_WORDS = 100_000
 
 LANGUAGE = "lang string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 _HASH_BITS = 17
 _GRAM_SIZES = (2, 3, 4)
 _AFFIX_SIZES = (1, 2, 3, 4)
-_RANK_CLASSES = 8
+_CLASSES = 8
 _LEAST_COUNT = 3
 _SWITCHING_SHARE = 0.4
 
@@ -59,7 +61,7 @@ class Lexicon:
 
     @property
     def n_features(self) -> int:
-        return 2**_HASH_BITS + _RANK_CLASSES * self.classes.shape[1]
+        return 2**_HASH_BITS + _CLASSES * self.classes.shape[1]
 
     def chains(self, words: Words) -> tuple[Chains, np.ndarray]:
         """The words that have a letter, line by line, and which of all the words those are."""
@@ -82,7 +84,7 @@ class Lexicon:
         suffixes = [to_word_end[np.maximum(starts, ends - size)] for size in _AFFIX_SIZES]
         hashed = [_hash(values, kind) for kind, values in enumerate(grams + prefixes + suffixes)]
         listed = self.classes[pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()]
-        first_classes = np.arange(2**_HASH_BITS, self.n_features, _RANK_CLASSES)
+        first_classes = np.arange(2**_HASH_BITS, self.n_features, _CLASSES)
 
         per_byte = np.column_stack(hashed[: len(grams)])
         per_word = np.column_stack([*hashed[len(grams) :], first_classes + listed])
@@ -175,20 +177,23 @@ def _sample_passages(labelled: DataFrame, count: int) -> pa.Table:
 
 
 def _count_lexicon(labelled: DataFrame, languages: list[str], size: int) -> Lexicon:
-    counts = (
+    counts = materialize(
         labelled.where(F.col("lang").isin(languages))
         .mapInArrow(_count_words, "lang string, word string, count bigint")
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("count"))
         .where((F.col("count") >= _LEAST_COUNT) & F.length("word").between(1, PASSAGE_CHARACTERS))
     )
-    listed = top_rows(counts, ["lang"], [F.desc("count"), "word"], size, rank="rank").toArrow()
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    rarity = (F.col("total") / F.col("count")).alias("rarity")
+    rarities = lookup_join(counts, totals, ["lang"]).select("lang", "word", rarity)
+    listed = rarities.where(F.col("rarity") <= size).toArrow()
     coded = listed["word"].combine_chunks().cast(pa.large_string()).dictionary_encode()
     language = pc.index_in(listed["lang"], pa.array(languages)).to_numpy()
-    rank_class = np.minimum(1 + np.log2(listed["rank"].to_numpy()) // 2, _RANK_CLASSES - 1)
+    rarity_class = np.minimum(1 + np.log2(listed["rarity"].to_numpy()) // 3, _CLASSES - 1)
 
     classes = np.zeros((len(coded.dictionary) + 1, len(languages)), np.uint8)
-    classes[coded.indices.to_numpy(), language] = rank_class
+    classes[coded.indices.to_numpy(), language] = rarity_class
     return Lexicon(coded.dictionary, classes)
 
 
