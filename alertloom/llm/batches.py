@@ -26,12 +26,14 @@ def valid_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
-def map_texts(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_texts(
+    compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """The column that ``compute`` makes of slices of the column ``text``."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in text_slices(texts):
+            for part in text_slices(texts, slice_bytes):
                 yield compute(texts[part])
 
     return F.arrow_udf(apply, returns)(valid_text())
@@ -52,10 +54,10 @@ def per_worker(spark: SparkSession, build: Callable[..., Tool], *arguments) -> C
     return get
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive stretches of whole texts, each of about ``SLICE_BYTES`` or of one long text."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive stretches of whole texts, each of about ``slice_bytes`` or of one long text."""
     offsets, _ = unpack(texts)
-    return _equal_stretches(offsets[:-1] // SLICE_BYTES)
+    return _equal_stretches(offsets[:-1] // slice_bytes)
 
 
 def groups(

@@ -5,6 +5,7 @@ in a lexicon. Its transitions say how readily the language changes. Documents ha
 each, so it learns them from passages of different languages that are joined for the purpose.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.llm.batches import (
+    SLICE_BYTES,
     Words,
     bounds_of,
     map_texts,
@@ -46,6 +48,7 @@ _GRAM_SIZES = (2, 3, 4)
 _AFFIX_SIZES = (1, 2, 3, 4)
 _CLASSES = 8
 _LEAST_COUNT = 3
+_LANGUAGES_PER_SLICE = 8
 _SWITCHING_SHARE = 0.4
 
 
@@ -130,7 +133,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     same, in code points with the end excluded. A null text, or one without a letter, is ``und``
     with score 0. Each row is labelled on its own and in full, and nothing is shuffled.
     """
-    return docs.withColumn("language", map_texts(model.identify, LANGUAGE))
+    # A slice takes memory for each word and language.
+    slice_bytes = SLICE_BYTES // math.ceil(len(model.languages) / _LANGUAGES_PER_SLICE)
+    return docs.withColumn("language", map_texts(model.identify, LANGUAGE, slice_bytes))
 
 
 def fit_language_model(
