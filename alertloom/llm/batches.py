@@ -85,7 +85,9 @@ def unpack(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
     """One binary for each list of a flat array, holding the bytes of its values."""
-    offsets = bounds.astype(np.int64) * values.itemsize
+    offsets = np.ascontiguousarray(bounds, np.int64)
+    if values.itemsize > 1:
+        offsets = offsets * values.itemsize
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 

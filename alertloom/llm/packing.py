@@ -85,7 +85,9 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 def possible_cuts(encoded: Encoded, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     """The rising positions at which a sequence may end, from 0 on, and the penalty of each."""
-    natural = np.union1d(encoded.bounds, encoded.sentence_starts)
+    is_natural = np.zeros(len(encoded.ids) + 1, bool)
+    is_natural[encoded.bounds] = is_natural[encoded.sentence_starts] = True
+    natural = np.flatnonzero(is_natural)
     per_sentence = bounds_of(-(-np.diff(natural) // layout.stride))
     sentence = owners(per_sentence)
     strides = np.arange(len(sentence)) - per_sentence[sentence]

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from alertloom.llm.batches import bounds_of, map_texts, per_worker
+from alertloom.llm.batches import as_list, bounds_of, map_texts, pack, per_worker, unpack
+from alertloom.llm.memo import Memo
 from alertloom.llm.rows import text_or_empty
-from alertloom.llm.tokenizing import Memo, read_tokenizer, split_chunks
+from alertloom.llm.tokenizing import read_tokenizer, split_chunks
 
 # Options of a byte-pair model under which tokens are not simply symbols less merges.
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
@@ -86,13 +87,17 @@ class TokenCounter:
         }
         added = sorted((token["content"] for token in content["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
-        self._counts_of = Memo(lambda chunks: pa.array(map(self._count_chunk, chunks), pa.int32()))
+        self._counts_of = Memo(self._count_chunks)
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
         chunks = split_chunks(texts)
-        counts = self._counts_of(chunks.distinct).to_numpy()[chunks.codes]
-        return pa.array(np.diff(bounds_of(counts)[chunks.bounds]))
+        counts = unpack(self._counts_of(chunks.distinct))[1].view(np.int32)
+        return pa.array(np.diff(bounds_of(counts[chunks.codes])[chunks.bounds]))
+
+    def _count_chunks(self, chunks: pa.Array) -> pa.Array:
+        counts = np.fromiter(map(self._count_chunk, as_list(chunks)), np.int32)
+        return pack(np.arange(len(counts) + 1), counts)
 
     def _count_chunk(self, chunk: str) -> int:
         between_specials = self._special.split(chunk)

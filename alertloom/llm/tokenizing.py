@@ -4,9 +4,9 @@ A byte-pair tokenizer never merges across the cuts of its pre-tokenizer. Texts a
 into *chunks* at places where it is sure to cut too, and a chunk that was met before is looked up.
 """
 
-import os
 import string
-from collections.abc import Callable
+from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,13 +16,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from alertloom.llm.batches import as_list, bounds_of, byte_set, is_space, pack, text_slices, unpack
-
-# A worker remembers this many chunks at most, at about 40 bytes each.
-MEMO_CHUNKS = 2_000_000
+from alertloom.llm.memo import Memo
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNKS_PER_CALL = 2_000
+# Chunks of this form can be put one after another, and are then cut at the same places again.
+_JOINABLE = r"\A[ \n][\pL!-~]+\z"
+_CHUNKS_PER_CALL = 100
+
 _LETTER = byte_set(string.ascii_letters.encode())
 _SENTENCE_END = byte_set(b".!?")
 _CLOSER = byte_set(b"\"')]")
@@ -89,38 +90,10 @@ def split_chunks(texts: pa.Array) -> Chunks:
     return Chunks(data, cuts[:-1], bounds, distinct, coded.indices.to_numpy())
 
 
-class Memo:
-    """A function of arrays of distinct chunks that is called only for those it has not met."""
-
-    def __init__(self, compute: Callable[[list[str]], pa.Array]):
-        self._compute = compute
-        self._chunks = pa.array([], pa.large_string())
-        self._values = compute([])
-
-    def __call__(self, chunks: pa.Array) -> pa.Array:
-        if len(self._chunks) > MEMO_CHUNKS:
-            # The frequent chunks are among those that were met first.
-            half = slice(MEMO_CHUNKS // 2)
-            self._chunks, self._values = self._chunks[half], self._values[half]
-
-        places = pc.index_in(self._chunks, value_set=chunks)
-        entries = np.full(len(chunks), -1)
-        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._chunks) + np.arange(len(unknown))
-
-        new = chunks.take(unknown)
-        self._values = pa.concat_arrays([self._values, self._compute(as_list(new))])
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        return self._values.take(entries)
-
-
 class Encoder:
     """Encodes texts as ``tokenizers`` does without special tokens, and appends ``end_id``."""
 
     def __init__(self, definition: str, end_id: int):
-        # Spark runs a worker on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = _load(definition)
         self._end_id = end_id
         self._ids_of = Memo(self._tokenize)
@@ -137,27 +110,39 @@ class Encoder:
 
     def _encode_slice(self, texts: pa.Array) -> Encoded:
         chunks = split_chunks(texts)
-        chunk_ids = self._ids_of(chunks.distinct).take(chunks.codes)
-        ids_before = chunk_ids.offsets.to_numpy()
+        bytes_before, id_bytes = unpack(self._ids_of(chunks.distinct).take(chunks.codes))
+        ids_before = bytes_before // ID_TYPE.itemsize
         bounds = ids_before[chunks.bounds]
-        ids = np.insert(chunk_ids.flatten().to_numpy(), bounds[1:], self._end_id)
+        ids = np.insert(id_bytes.view(ID_TYPE), bounds[1:], self._end_id)
 
         openers = _sentence_openers(chunks)
         texts_before = np.searchsorted(chunks.bounds, openers, "right") - 1
-        return Encoded(
-            ids.astype(ID_TYPE, copy=False),
-            bounds + np.arange(len(bounds)),
-            ids_before[openers] + texts_before,
-        )
-
-    def _tokenize(self, chunks: list[str]) -> pa.Array:
-        ids, lengths = [], []
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            portion = chunks[first : first + _CHUNKS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(portion, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        return pa.LargeListArray.from_arrays(bounds_of(lengths), pa.array(ids, pa.uint32()))
+        return Encoded(ids, bounds + np.arange(len(bounds)), ids_before[openers] + texts_before)
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, as bytes."""
+        joinable = pc.match_substring_regex(chunks, _JOINABLE).to_numpy(zero_copy_only=False)
+        singles = self._tokenize_singly(chunks.filter(~joinable))
+        both = pa.concat_arrays([singles, self._tokenize_joined(chunks.filter(joinable))])
+        places = np.where(joinable, len(singles) + joinable.cumsum(), (~joinable).cumsum()) - 1
+        return both.take(places)
+
+    def _tokenize_singly(self, chunks: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        ids = [encode(chunk, add_special_tokens=False).ids for chunk in as_list(chunks)]
+        return pack(bounds_of([*map(len, ids)]), np.fromiter(chain.from_iterable(ids), ID_TYPE))
+
+    def _tokenize_joined(self, chunks: pa.Array) -> pa.Array:
+        """Starting on a text costs as much as a word does, so many chunks are made one text."""
+        listed, places = as_list(chunks), bounds_of(pc.utf8_length(chunks).to_numpy())
+        ids, bounds = [], np.zeros(len(places), np.int64)
+        for first in range(0, len(listed), _CHUNKS_PER_CALL):
+            part = slice(first, first + _CHUNKS_PER_CALL)
+            encoding = self._tokenizer.encode("".join(listed[part]), add_special_tokens=False)
+            starts = places[first] + np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            bounds[1:][part] = len(ids) + starts.searchsorted(places[1:][part])
+            ids += encoding.ids
+        return pack(bounds, np.array(ids, ID_TYPE))
 
 
 def _load(definition: str) -> Tokenizer:

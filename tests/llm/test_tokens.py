@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from alertloom.llm import queries, tokenizing, varbyte
+from alertloom.llm import memo, queries, varbyte
 from alertloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from alertloom.llm.token_counts import TokenCounter, count_merges, with_token_counts
 from alertloom.llm.token_files import decode_shard, read_token_files, write_token_files
@@ -35,10 +35,10 @@ FRAGMENTS = [
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_chunks_give_the_ids_and_counts_of_whole_texts(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "MEMO_CHUNKS", 1_000)
+    monkeypatch.setattr(memo, "MEMO_STRINGS", 8_000)
     definition, chance = read_tokenizer(tokenizer_file(name)), np.random.default_rng(0)
     encoder, counter = Encoder(definition, end_id=7), TokenCounter(definition)
-    for _ in range(4):
+    for _ in range(5):
         texts = ["".join(chance.choice(FRAGMENTS, n)) for n in chance.integers(12, size=3_000)]
         expected = library_ids(name, texts)
         ids, bounds, _ = encoder.encode(pa.array(texts))
