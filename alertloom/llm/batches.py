@@ -35,10 +35,17 @@ def map_texts(
         for texts in batches:
             for part in text_slices(texts, slice_bytes):
                 yield compute(texts[part])
+        release_memory()
 
     return F.arrow_udf(apply, returns)(valid_text())
 
 
+def release_memory() -> None:
+    """Give freed memory back at the end of a task, since its worker lives on after it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Tool], *arguments) -> Callable[[], Tool]:
     """A getter of ``build(*arguments)``, which each Python worker builds once for all its tasks.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertloom.llm.batches import groups, unpack, valid_text
+from alertloom.llm.batches import groups, release_memory, unpack, valid_text
 from alertloom.llm.rows import text_or_empty
 from alertloom.scaling.reuse import materialize
 from alertloom.sinks.tables import table_of
@@ -94,6 +94,7 @@ def _process_ranges(
             result = process(number, run["doc_id"], run["text"])
             number += len(result)
             yield result
+    release_memory()
 
 
 def _runs(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
