@@ -17,7 +17,7 @@ from alertloom.llm.rows import (
     text_or_empty,
     with_findings,
 )
-from alertloom.scaling.joins import lookup_join
+from alertloom.scaling.joins import MAX_BROADCAST_BYTES, lookup_join, measured_bytes
 from alertloom.scaling.reuse import materialize
 
 WINDOW_WORDS = 10
@@ -60,8 +60,11 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which no window of the benchmark occurs; see ``find_windows``."""
     key = free_name(docs, "contaminated_key")
-    keys = find_windows(docs, benchmark, window_words).select(F.col("row_key").alias(key))
-    return docs.join(materialize(keys.distinct()), row_key() == F.col(key), "left_anti")
+    hits = find_windows(docs, benchmark, window_words)
+    keys = materialize(hits.select(F.col("row_key").alias(key)).distinct())
+    if measured_bytes(keys) <= MAX_BROADCAST_BYTES:
+        keys = F.broadcast(keys)
+    return docs.join(keys, row_key() == F.col(key), "left_anti")
 
 
 def find_windows(
