@@ -21,6 +21,7 @@ from alertloom.llm.packing import pack_sequences, pieces_of
 from alertloom.llm.quality import drop_low_quality, fit_quality_model
 from alertloom.llm.rows import free_name
 from alertloom.llm.similarity import Similarity
+from alertloom.scaling.reuse import with_costly_column
 from alertloom.session import get_session
 from alertloom.sources.tables import table_path
 
@@ -36,6 +37,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     report = free_name(docs, "line_counts")
     changed = F.col(report)["n_dropped"] > 0
     shortened = remove_repeated_lines(docs, report=report)
+    shortened = with_costly_column(shortened, "text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
         shortened = shortened.withColumn("n_chars", n_chars)
