@@ -144,7 +144,7 @@ def fit_language_model(
     """Learn from the rows whose ``lang`` and ``text`` are not null; without any, all is ``und``.
 
     The lexicon is counted over all of them. Only ``passages`` passages and ``lexicon_words``
-    words of each language reach the driver.
+    words of each language are collected.
     """
     labelled = labelled.where(F.isnotnull("lang")).select("lang", valid_text().alias("text"))
     sample = _sample_passages(labelled, passages)

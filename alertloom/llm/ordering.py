@@ -62,7 +62,7 @@ def map_runs(docs: DataFrame, process: RunFunction, schema: str, run_bytes: int)
 def with_running_total(rows: DataFrame, order: str, value: str, name: str) -> tuple[DataFrame, int]:
     """Add the sum of ``value`` over the rows before each in ``order``; also give the whole sum.
 
-    Each partition of a range shuffle sums its own rows, and the driver adds one number for each.
+    Each partition of a range shuffle sums its own rows, and only their totals are collected.
     """
     parts = materialize(rows.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
     totals = sorted(parts.groupBy("part").sum(value).collect()) or [(0, 0)]

@@ -53,7 +53,7 @@ class Encoded(NamedTuple):
 
 
 def read_tokenizer(path: str) -> str:
-    """The content of a ``tokenizers`` file, which only the driver needs to have.
+    """The content of a ``tokenizers`` file, which the executors need not have.
 
     A tokenizer that gives other ids for a trial text's chunks than for the whole is refused.
     """
