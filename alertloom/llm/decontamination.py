@@ -23,8 +23,10 @@ from alertloom.scaling.reuse import materialize
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
-# A run of digits, ASCII letters and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of digits, ASCII letters and characters beyond ASCII. The rest are listed singly:
+# Java looks those up in one table, but tries ranges in turn, which is many times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def mark_contamination(
