@@ -166,8 +166,13 @@ def fit_language_model(
 
 
 def _sample_passages(labelled: DataFrame, count: int) -> pa.Table:
-    """Up to ``count`` distinct passages of each language, drawn from about as many documents."""
-    rates = labelled.groupBy("lang").agg((count / F.count("*")).alias("rate"))
+    """Up to ``count`` distinct passages of each language, drawn from about as many texts.
+
+    The rate goes by distinct texts with a letter, so copies and blanks cannot crowd a language out.
+    """
+    texts = F.approx_count_distinct(F.when(F.col("text").rlike(r"\pL"), text_draw()))
+    rate = F.try_divide(F.lit(count), texts).alias("rate")
+    rates = materialize(labelled.groupBy("lang").agg(rate))
     whole_words = rf"\S.{{0,{PASSAGE_CHARACTERS - 1}}}(?!\S)|\S{{1,{PASSAGE_CHARACTERS}}}"
     passage = F.explode(F.regexp_extract_all("text", F.lit(whole_words), 0))
     passages = (

@@ -60,6 +60,14 @@ def test_a_text_is_undetermined_only_without_a_letter(spark, model):
     assert_extras_untouched(result)
 
 
+@pytest.mark.parametrize("filler", [f"'{prose('cc', 60, 0)}'", "string(id)"], ids=["copy", "number"])
+def test_a_language_is_learnt_from_few_texts_among_many_rows(spark, filler):
+    rows = [{"lang": lang, "text": prose(lang, 60, n)} for lang in SYLLABLES for n in range(5)]
+    crowd = spark.range(5_000).selectExpr("'cc' AS lang", f"{filler} AS text")
+    labelled = frame(spark, "lang string, text string", rows).union(crowd)
+    assert fit_language_model(labelled, passages=20).languages == list(SYLLABLES)
+
+
 def test_without_labels_everything_is_undetermined(spark):
     unlabelled = frame(spark, TABLES["documents"], [{"doc_id": 1, "text": "some words"}])
     assert with_language(unlabelled, fit_language_model(unlabelled)).first().language.lang == "und"
