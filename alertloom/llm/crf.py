@@ -5,7 +5,6 @@ Arrays of scores have a row for each label and a column for each word.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -49,16 +48,19 @@ class Lattice:
     def __init__(self, bounds: np.ndarray):
         chain = owners(bounds)
         place = np.arange(len(chain)) - bounds[chain]
-        starts = bounds_of(np.bincount(place))
+        self._starts = bounds_of(np.bincount(place))
         rank_by_length = np.argsort(np.argsort(-np.diff(bounds), kind="stable"))
 
-        self.column_of_word = starts[place] + rank_by_length[chain]
+        self.column_of_word = self._starts[place] + rank_by_length[chain]
         self.word_of_column = np.empty_like(self.column_of_word)
         self.word_of_column[self.column_of_word] = np.arange(len(chain))
-        self.steps = [
-            (slice(earlier, earlier + end - start), slice(start, end))
-            for (earlier, start), (_, end) in pairwise(pairwise(starts.tolist()))
-        ]
+
+    def steps(self, backward: bool = False) -> Iterator[tuple[slice, slice]]:
+        """The predecessors and the words of each place. A long chain has too many to list."""
+        places = range(1, len(self._starts) - 1)
+        for place in reversed(places) if backward else places:
+            earlier, start, end = self._starts[place - 1 : place + 2].tolist()
+            yield slice(earlier, earlier + end - start), slice(start, end)
 
 
 class _Posterior(NamedTuple):
@@ -90,9 +92,9 @@ class ChainModel:
         """The likeliest labelling of each chain, by the Viterbi algorithm."""
         lattice = Lattice(chains.bounds)
         best = self._scores(chains, _views(chains, lattice, len(self.weights) // 2))
-        for before, now in lattice.steps:
+        for before, now in lattice.steps():
             best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
-        for before, now in reversed(lattice.steps):
+        for before, now in lattice.steps(backward=True):
             best[:, before] += self.transitions.take(best[:, now].argmax(axis=0), axis=1)
         return best.argmax(axis=0)[lattice.column_of_word]
 
@@ -112,12 +114,12 @@ class ChainModel:
         potentials, moves = np.exp(scores - highest), np.exp(self.transitions)
         scales = potentials.sum(axis=0)
         forward = potentials / scales
-        for before, now in lattice.steps:
+        for before, now in lattice.steps():
             reached = (moves.T @ forward[:, before]) * potentials[:, now]
             forward[:, now] = reached / reached.sum(axis=0, out=scales[now])
 
         backward, expected = np.ones_like(forward), np.zeros_like(moves)
-        for before, now in reversed(lattice.steps):
+        for before, now in lattice.steps(backward=True):
             onward = potentials[:, now] * backward[:, now]
             reached = moves @ onward
             backward[:, before] = reached / reached.sum(axis=0)
@@ -143,7 +145,7 @@ def fit_chain_model(
     lattice, type_of_feature = Lattice(chains.bounds), owners(chains.feature_bounds)
     views, labels = _views(chains, lattice, offsets // 2), labels[lattice.word_of_column]
     transitions = np.zeros((n_labels, n_labels))
-    for before, now in lattice.steps:
+    for before, now in lattice.steps():
         np.add.at(transitions, (labels[before], labels[now]), 1)
 
     def model_at(point: np.ndarray) -> ChainModel:

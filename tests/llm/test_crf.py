@@ -1,5 +1,6 @@
 """The conditional random field against enumerating every labelling."""
 
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
@@ -42,6 +43,18 @@ def test_marginals_and_best_labels_are_exact(seed):
         )
 
 
+def test_one_long_chain_takes_hardly_more_memory_than_many_short_ones():
+    def peak_bytes(lengths):
+        chains = chains_of(np.zeros(sum(lengths), int), lengths)
+        tracemalloc.start()
+        ChainModel(np.ones((1, 3, 5)), np.ones((3, 3))).best_labels(chains)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes([20_000]) < 1.5 * peak_bytes([20] * 1_000)
+
+
 def test_transitions_are_learnt_where_the_words_tell_nothing():
     # Only each chain's first word shows its label. After it the labels go round.
     firsts = np.arange(60) % 3
