@@ -7,7 +7,7 @@ so on. ``pii_examples`` has such a table to start from.
 
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,7 @@ _PUNCTUATION = ".,:;!?\"'"
 _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()}
 )
+_Finding = tuple[str, int, int, bool]
 
 # A byte's shape is 'A' for a capital, 'a' for a small letter or anything beyond ASCII, and '9' for
 # a digit. Any other byte stands for itself.
@@ -57,12 +58,19 @@ class Tagger:
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The ``SPANS`` of each text."""
+        return pa.array(self._spans(texts), pa.list_(_SPAN_TYPE))
+
+    def mask(self, texts: pa.Array) -> pa.Array:
+        """Each text with a marker in place of its spans."""
+        return pa.array(map(_masked, as_list(texts), self._spans(texts)), pa.string())
+
+    def _spans(self, texts: pa.Array) -> Iterator[list[_Finding]]:
         found = [[] for _ in range(len(texts))]
         for number, span in pattern_spans(texts):
             found[number].append((*span, False))
         for number, span in self._tagged_spans(texts):
             found[number].append((*span, True))
-        return pa.array(map(_arrange, found), pa.list_(_SPAN_TYPE))
+        return map(_arrange, found)
 
     def _tagged_spans(self, texts: pa.Array) -> list[tuple[int, Span]]:
         """Each run of words in a line that have the same label, without outer punctuation."""
@@ -99,6 +107,15 @@ def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("pii", map_texts(tagger.find, SPANS))
 
 
+def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """Replace the spans of ``with_personal_data`` in ``text`` by markers such as ``[EMAIL]``.
+
+    Spans that overlap become one marker, of the first one's kind. All else stays as it is, a null
+    text too, and nothing is shuffled.
+    """
+    return docs.withColumn("text", F.when(F.isnotnull("text"), map_texts(tagger.mask, "string")))
+
+
 def fit_tagger(examples: DataFrame, max_lines: int = MAX_LINES) -> Tagger:
     """Learn from up to ``max_lines`` rows of ``words`` and as many ``labels``.
 
@@ -128,7 +145,7 @@ def fit_tagger(examples: DataFrame, max_lines: int = MAX_LINES) -> Tagger:
     return Tagger(labels, features, field)
 
 
-def _arrange(spans: list[tuple[str, int, int, bool]]) -> list[tuple[str, int, int, bool]]:
+def _arrange(spans: list[_Finding]) -> list[_Finding]:
     arranged, covered_to = [], 0
     for span in sorted(spans, key=lambda span: span[1]):
         _, _, end, learned = span
@@ -139,6 +156,15 @@ def _arrange(spans: list[tuple[str, int, int, bool]]) -> list[tuple[str, int, in
     return arranged
 
 
+def _masked(text: str, spans: list[_Finding]) -> str:
+    parts, masked_to = [], 0
+    for kind, start, end, _ in spans:
+        if start >= masked_to:
+            parts += [text[masked_to:start], f"[{kind.upper()}]"]
+        masked_to = max(masked_to, end)
+    return "".join([*parts, text[masked_to:]])
+
+
 def _shape_chains(
     vocabulary: pa.Array,
     codes: np.ndarray,

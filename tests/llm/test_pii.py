@@ -3,12 +3,13 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from alertloom.llm import queries
-from alertloom.llm.pii import fit_tagger, with_personal_data
+from alertloom.llm.pii import fit_tagger, mask_personal_data, with_personal_data
 from alertloom.llm.pii_examples import OUTSIDE, labelled_examples
 from alertloom.llm.pii_patterns import pattern_spans
 from tests.llm.corpus import assert_extras_untouched, awkward_rows, documents
@@ -115,6 +116,20 @@ def test_awkward_rows_hold_no_personal_data(spark, tagger):
     assert_extras_untouched(result)
 
 
+def test_masking_replaces_the_spans_and_nothing_else(spark, tagger):
+    masked = {
+        "😀 Ask Dr. Zoë Quillfeather, or zoe@mail.example.": "😀 Ask Dr. [NAME], or [EMAIL].",
+        "root@10.0.0.1.example is inside": "[EMAIL] is inside",
+        "+1 555 010 0199@sms.example overlaps": "[PHONE] overlaps",
+    }
+    docs = documents(spark, [*awkward_rows(), *enumerate(masked, start=100)])
+    result = mask_personal_data(docs, tagger).collect()
+
+    expected = [*awkward_rows(), *enumerate(masked.values(), start=100)]
+    assert Counter((row.doc_id, row.text) for row in result) == Counter(expected)
+    assert_extras_untouched(result)
+
+
 def test_the_sample_keeps_its_fixed_spans_and_gains_only_its_secrets(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
     for row in queries.personal_data(spark, sample_dir).collect():
