@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertloom.llm.batches import pack
 from alertloom.scaling.ranking import top_rows
 
 # The vectors of a block have about this many components together.
@@ -26,7 +27,7 @@ TILE_QUERIES = 256
 TILE_CANDIDATES = 2048
 
 _MAX_CODE = 127
-_ROUNDING_SLACK = 1e-9
+_ROUNDING_SLACK = 1e-6
 _PAIRS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -52,9 +53,17 @@ class Block(NamedTuple):
         errors = np.linalg.norm(units - codes * steps[:, None], axis=1)
         return cls(ids, vectors, norms, codes, steps, errors)
 
+    def take(self, rows: np.ndarray | slice) -> "Block":
+        return Block(*(values[rows] for values in self))
+
+    def first_copies(self, count: int) -> "Block":
+        """The rows with the ``count`` smallest ids of each distinct vector."""
+        rows, width = self.vectors.shape
+        coded = pack(np.arange(rows + 1) * width, self.vectors.ravel()).dictionary_encode()
+        return self.take(_firsts(coded.indices.to_numpy(), [self.ids], count))
+
     def tiles(self, rows: int) -> list["Block"]:
-        starts = range(0, len(self.ids), rows)
-        return [Block(*(values[first : first + rows] for values in self)) for first in starts]
+        return [self.take(slice(first, first + rows)) for first in range(0, len(self.ids), rows)]
 
 
 def nearest_neighbours(
@@ -97,8 +106,13 @@ def cosine_bounds(queries: Block, candidates: Block) -> tuple[np.ndarray, np.nda
     # BLAS has no integer product, so the codes go through floats that hold every sum exactly.
     exact = np.float32 if _MAX_CODE**2 * queries.codes.shape[1] < 2**24 else np.float64
     products = queries.codes.astype(exact) @ candidates.codes.astype(exact).T
-    estimates = products * np.outer(queries.steps, candidates.steps)
-    margins = np.outer(1 + queries.errors, 1 + candidates.errors) - (1 - _ROUNDING_SLACK)
+    estimates = products.astype(np.float32, copy=False)
+    estimates *= queries.steps.astype(np.float32)[:, None]
+    estimates *= candidates.steps.astype(np.float32)
+
+    # The slack covers single precision, here and wherever a bound is compared with a score.
+    margins = (1 + queries.errors) * (1 + candidates.errors.max()) - (1 - _ROUNDING_SLACK)
+    margins = margins.astype(np.float32)[:, None]
     return estimates - margins, estimates + margins
 
 
@@ -135,6 +149,8 @@ def _search_blocks(rows: pa.Table, count: int) -> pa.Table:
         )
         for side in sides
     )
+    # Equal vectors tie, so only their first ids can win. One of those may be the query's own.
+    candidates = candidates.first_copies(count + 1)
     pairs = [
         {"query_id": query_id, "vec_id": -negated_id, "score": score}
         for tile in queries.tiles(TILE_QUERIES)
@@ -149,21 +165,49 @@ def _fill_heaps(queries: Block, candidates: Block, count: int) -> list[list[tupl
     heaps = [[] for _ in queries.ids]
     floors = np.full(len(heaps), -np.inf)
     for tile in candidates.tiles(TILE_CANDIDATES):
-        lower, upper = cosine_bounds(queries, tile)
-        allowed = queries.ids[:, None] != tile.ids
-        if len(tile.ids) >= count:
-            assured = np.partition(np.where(allowed, lower, -np.inf), -count, axis=1)[:, -count]
-            floors = np.maximum(floors, assured)
-        survives = allowed & (upper >= floors[:, None])
-
-        for query in np.flatnonzero(survives.any(axis=1)):
-            chosen, heap = np.flatnonzero(survives[query]), heaps[query]
-            # Unlike a matrix product, this sums equal vectors alike wherever they stand.
-            products = (tile.vectors[chosen] * queries.vectors[query]).sum(axis=1)
-            scores, ids = products / (tile.norms[chosen] * queries.norms[query]), tile.ids[chosen]
-            for best in np.lexsort((ids, -scores))[:count]:
-                push = heapq.heappush if len(heap) < count else heapq.heappushpop
-                push(heap, (float(scores[best]), -int(ids[best])))
+        asking, offered = _surviving_pairs(queries, tile, floors, count)
+        scores, ids = _cosines(queries, asking, tile, offered), tile.ids[offered]
+        best = _firsts(asking, [-scores, ids], count)
+        best = best[scores[best] >= floors[asking[best]]]
+        entries = (values[best].tolist() for values in (asking, scores, ids))
+        for query, score, vec_id in zip(*entries, strict=True):
+            heap = heaps[query]
+            push = heapq.heappush if len(heap) < count else heapq.heappushpop
+            push(heap, (score, -vec_id))
             if len(heap) == count:
-                floors[query] = max(floors[query], heap[0][0])
+                floors[query] = heap[0][0]
     return heaps
+
+
+def _surviving_pairs(
+    queries: Block, tile: Block, floors: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the pairs that may reach their query's floor.
+
+    A query without a floor takes the lower bound that ``count`` candidates of the tile reach.
+    """
+    lower, upper = cosine_bounds(queries, tile)
+    floors, unset = floors.astype(np.float32), np.isinf(floors)
+    if len(tile.ids) >= count:
+        assured = np.where(queries.ids[unset, None] != tile.ids, lower[unset], -np.inf)
+        floors[unset] = np.partition(assured, -count, axis=1)[:, -count]
+    asking, offered = np.divmod(np.flatnonzero(upper >= floors[:, None]), len(tile.ids))
+    allowed = queries.ids[asking] != tile.ids[offered]
+    return asking[allowed], offered[allowed]
+
+
+def _cosines(queries: Block, asking: np.ndarray, tile: Block, offered: np.ndarray) -> np.ndarray:
+    """The cosines of pairs of rows in double precision, a tile's worth of vectors at a time."""
+    products = np.empty(len(asking))
+    for first in range(0, len(asking), TILE_CANDIDATES):
+        part = slice(first, first + TILE_CANDIDATES)
+        # Unlike a matrix product, this sums equal vectors alike wherever they stand.
+        products[part] = (tile.vectors[offered[part]] * queries.vectors[asking[part]]).sum(axis=1)
+    return products / (tile.norms[offered] * queries.norms[asking])
+
+
+def _firsts(groups: np.ndarray, keys: list[np.ndarray], count: int) -> np.ndarray:
+    """The places of the ``count`` elements of each group that come first by the keys."""
+    order = np.lexsort([*reversed(keys), groups])
+    grouped = groups[order]
+    return order[np.arange(len(order)) - np.searchsorted(grouped, grouped) < count]

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from alertloom.llm import neighbours
@@ -39,6 +40,21 @@ def test_all_true_neighbours_are_found_among_copies_and_crowds(spark, monkeypatc
     assert_same_rows(found, by_brute_force(range(0, 600, 11), usable, 5))
 
 
+def test_only_the_first_copies_of_a_vector_are_scored(monkeypatch):
+    scored, cosines = [], neighbours._cosines
+
+    def recorded(queries, asking, tile, offered):
+        scored.extend(tile.ids[offered].tolist())
+        return cosines(queries, asking, tile, offered)
+
+    monkeypatch.setattr(neighbours, "_cosines", recorded)
+    seats = [(2, True), *((vec_id, False) for vec_id in reversed(range(5_000)))]
+    rows = [{"vec_id": i, "embedding": [1.0, 2.0], "is_query": asks} for i, asks in seats]
+    found = neighbours._search_blocks(pa.Table.from_pylist(rows), 5)
+
+    assert sorted(found["vec_id"].to_pylist()) == sorted(scored) == [0, 1, 3, 4, 5]
+
+
 def test_unusable_rows_take_no_part_and_an_id_counts_once(spark):
     usable = {-(2**63): [1.0, 0.0], 1: [3e200, 5e200], 2: [-1e-200, 1e-200], 3: [2.0, 1.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
