@@ -3,17 +3,19 @@
 Documents with equal shingle sets are one *node*. Nodes whose signatures agree in a band share a
 *bucket*, and are linked if their full sets prove similar. No pairs are ever listed:
 
-1. Each node is compared with one hub, the first node of the buckets it is in. That unites a group
-   of near copies, however large, with one comparison for each member.
+1. Each node is compared with one hub, the most typical node of the buckets it is in. That unites
+   the near copies of one original, however many, with one comparison for each.
 2. Buckets that still hold several components are cut into tiles of bounded size, in which every
    pair from different components is examined. So no bucket is capped and no candidate is lost.
-   A crowded bucket, as a common passage makes, first sheds the pairs that counting rules out.
+
+A crowded bucket would need very many tiles, so two steps of linear cost come between. Counting
+sheds the nodes that only share a passage, and a chain of a few tiles unites most of the rest.
 """
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,26 +92,43 @@ def _components(nodes: DataFrame, verifier: "_Verifier", similarity: Similarity)
     """(node, component) for the nodes that are linked with another."""
     buckets = materialize(_shared_buckets(nodes, similarity))
     followers = materialize(_hubs_and_followers(buckets))
-    stars = materialize(connected_components(verifier.links(followers)))
+    components = verifier.unite(followers)
 
     star = F.coalesce("component", "node")
-    unsettled = buckets.join(stars, "node", "left").select(
-        F.col("bucket").alias("group"),
-        "band",
-        "node",
-        "n_shingles",
-        star.alias("component"),
-        star.alias("party"),
+    members = materialize(
+        buckets.join(components, "node", "left").select(
+            F.col("bucket").alias("group"),
+            "band",
+            "node",
+            "n_shingles",
+            star.alias("component"),
+            star.alias("party"),
+        )
     )
-    thinned = verifier.thin_out(materialize(unsettled))
-    merged = materialize(connected_components(verifier.links(thinned)))
-    moved = salted_join(stars, merged.toDF("component", "merged"), ["component"], "left")
-    renamed = moved.select("node", F.coalesce("merged", "component").alias("component"))
-    return materialize(renamed.union(merged).distinct())
+    crowds = _crowds(members)
+    if not crowds.isEmpty():
+        members = verifier.thin_out(members, crowds)
+        crowds = _crowds(members)
+    if not crowds.isEmpty():
+        merges = verifier.unite(lookup_join(members, crowds, ["group"], "left_semi"), chained=True)
+        components = _merged(components, merges)
+        party = F.when(F.col("party") == _TOO_DISTINCT, _TOO_DISTINCT).otherwise(F.col("component"))
+        members = materialize(_renamed(members, merges).withColumn("party", party))
+    return _merged(components, verifier.unite(members))
+
+
+def _merged(components: DataFrame, merges: DataFrame) -> DataFrame:
+    """(node, component) after the merges, in which a node without a component stands for itself."""
+    return materialize(_renamed(components, merges).unionByName(merges).distinct())
+
+
+def _renamed(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    moved = salted_join(rows, merges.toDF("component", "merged"), ["component"], "left")
+    return moved.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each node and band in which it is not alone, with the bucket's least node."""
+    """A row for each node and band in which it is not alone, with the bucket's ``nodes``."""
     width = similarity.band_slots * SLOT_TYPE.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     values = F.substring("signature", F.col("band") * width + 1, width)
@@ -118,27 +137,30 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = nodes.select("node", "n_shingles", "signature", band).select(
         "node", "n_shingles", (bucket + F.col("band")).alias("bucket")
     )
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("nodes"), F.min("node").alias("hub"))
-        .where(F.col("nodes") > 1)
-    )
-    return (
-        salted_join(members, materialize(shared), ["bucket"], rows_per_key="nodes")
-        .withColumn("band", F.pmod("bucket", F.lit(similarity.bands)).cast("int"))
-        .drop("nodes")
-    )
+    shared = members.groupBy("bucket").agg(F.count("*").alias("nodes")).where(F.col("nodes") > 1)
+    in_company = salted_join(members, materialize(shared), ["bucket"], rows_per_key="nodes")
+    return in_company.withColumn("band", F.pmod("bucket", F.lit(similarity.bands)).cast("int"))
 
 
 def _hubs_and_followers(buckets: DataFrame) -> DataFrame:
-    """A group for each hub, with the nodes that share more buckets with it than with any other."""
+    """A group for each hub, with the nodes that share more buckets with it than with any other.
+
+    A bucket's hub is the node whose buckets are the fullest, as an original's are among its copies.
+    """
+    company = F.sum("nodes").over(Window.partitionBy("node"))
+    hubs = materialize(
+        buckets.withColumn("company", company)
+        .groupBy("bucket", "nodes")
+        .agg(F.max(F.struct("company", "node", "n_shingles")).alias("hub"))
+    )
     followers = (
-        buckets.where(F.col("node") != F.col("hub"))
+        salted_join(buckets.drop("nodes"), hubs, ["bucket"], rows_per_key="nodes")
+        .where(F.col("node") != F.col("hub.node"))
         .groupBy("node", "n_shingles")
-        .agg(F.mode("hub", deterministic=True).alias("group"))
+        .agg(F.mode("hub.node", deterministic=True).alias("group"))
     )
-    hubs = buckets.where(F.col("node") == F.col("hub")).select("node", "n_shingles", "hub")
-    return followers.union(hubs.distinct()).withColumns(
+    leaders = hubs.select("hub.node", "hub.n_shingles", F.col("hub.node").alias("group"))
+    return followers.union(leaders.distinct()).withColumns(
         {"band": F.lit(0), "component": F.col("node"), "party": F.col("node") == F.col("group")}
     )
 
@@ -151,17 +173,18 @@ class _Verifier:
         self._signatures = nodes.select("node", "row_key", "signature")
         self._similarity = similarity
 
-    def links(self, members: DataFrame) -> DataFrame:
-        """Links between the components of similar members of a group.
+    def unite(self, members: DataFrame, chained: bool = False) -> DataFrame:
+        """The components that similar members of a group link, as ``node``, each with its new one.
 
         ``members`` has ``group``, ``band``, ``node``, ``n_shingles``, ``component`` and ``party``.
-        Members of a group's heaviest party are not compared with each other.
+        For which members meet, and for ``chained``, see ``_deal_into_tiles``.
         """
-        seats = _deal_into_tiles(members).join(self._signatures, "node").drop("node")
+        seats = _deal_into_tiles(members, chained).join(self._signatures, "node").drop("node")
         needed = materialize(_map_tiles(seats, self._similarity.screen, seats.schema))
-        return _map_tiles(self._with_texts(needed), self._similarity.confirm, LINKS)
+        links = _map_tiles(self._with_texts(needed), self._similarity.confirm, LINKS)
+        return materialize(connected_components(links))
 
-    def thin_out(self, members: DataFrame) -> DataFrame:
+    def thin_out(self, members: DataFrame, crowds: DataFrame) -> DataFrame:
         """The members, with as much of each crowded group settled as counting shingles can settle.
 
         A node overlaps a node of another component by no more than the shingles that it shares
@@ -169,9 +192,6 @@ class _Verifier:
         of the smaller. So nodes short of the first leave, and those short of the second form one
         party, which is not compared with itself.
         """
-        crowds = materialize(_layouts(members).where(F.col("other_blocks") > CROWDED_BLOCKS))
-        if crowds.isEmpty():
-            return members
         crowded = lookup_join(members, crowds, ["group"], "left_semi")
         counted = crowded.join(self._shared_shingles(crowded), "node")
 
@@ -227,21 +247,27 @@ def _layouts(members: DataFrame) -> DataFrame:
     )
 
 
-def _deal_into_tiles(members: DataFrame) -> DataFrame:
+def _crowds(members: DataFrame) -> DataFrame:
+    return materialize(_layouts(members).where(F.col("other_blocks") > CROWDED_BLOCKS))
+
+
+def _deal_into_tiles(members: DataFrame, chained: bool) -> DataFrame:
     """Seat the members of each group of several parties in tiles of two blocks.
 
     The heaviest party fills the last blocks. A tile is made of each earlier block with each block
-    after it, so a large party costs tiles only in proportion to its size.
+    after it, so that party is not compared with itself and costs tiles in proportion to its size.
+    With ``chained`` a block meets only the next one, and a member gets two seats at most.
     """
     in_main, draw = F.col("party") == F.col("main_party"), F.xxhash64("node")
     others, block, partner = F.col("other_blocks"), F.col("block"), F.col("partner")
     own = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
-    partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
+    last = F.when(in_main, others).otherwise(others + F.col("main_blocks")) - 1
+    partners = F.array(block - 1, block + 1) if chained else F.sequence(F.lit(0), last)
     return (
         salted_join(members, materialize(_layouts(members)), ["group"], rows_per_key="nodes")
         .withColumn("block", own)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .where(block != partner)
+        .withColumn("partner", F.explode(partners))
+        .where((block != partner) & partner.between(0, last))
         .select(
             "group",
             (F.shiftleft(F.least(block, partner), 32) + F.greatest(block, partner)).alias("tile"),

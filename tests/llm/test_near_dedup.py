@@ -69,14 +69,21 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, size, block_weight):
     assert Counter(map(tuple, found)) == Counter(by_brute_force(rows, size))
 
 
-def test_a_common_passage_puts_nobody_into_tiles_of_a_crowd(spark, monkeypatch):
-    deal, seats = near_dedup._deal_into_tiles, []
+@pytest.fixture
+def seats(monkeypatch):
+    """A list that gets the number of seats each time that members are dealt into tiles."""
+    deal, counts = near_dedup._deal_into_tiles, []
 
-    def count_seats(members):
-        seats.append(deal(members).count())
-        return deal(members)
+    def count_seats(members, chained):
+        dealt = deal(members, chained)
+        counts.append(dealt.count())
+        return dealt
 
     monkeypatch.setattr(near_dedup, "_deal_into_tiles", count_seats)
+    return counts
+
+
+def test_a_common_passage_puts_nobody_into_tiles_of_a_crowd(spark, monkeypatch, seats):
     monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 1_000)
     monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", 0)
     passage = made_up_words(100, seed=0)
@@ -86,6 +93,31 @@ def test_a_common_passage_puts_nobody_into_tiles_of_a_crowd(spark, monkeypatch):
     assert seats[0] < 2 * len(rows) and seats[1] == 0
 
 
+def test_copies_that_resemble_only_their_original_take_one_seat_each(spark, seats):
+    words = made_up_words(300, seed=0)
+    rows = [(n, edited(words, 0 if n == 77 else 5, seed=n)) for n in range(400)]
+    found = find_near_duplicates(documents(spark, rows)).collect()
+
+    assert {row.component_id for row in found} == {0}
+    assert seats == [len(rows), 0]
+
+
+def test_a_chain_of_tiles_unites_a_crowd_without_an_original(spark, monkeypatch, seats):
+    def filled_form(seed):
+        chance, words = random.Random(seed), made_up_words(300, seed=0)
+        words[7::15] = chance.choices(["yes", "no"], k=20)
+        return " ".join(words)
+
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 30_000)
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", 1)
+    rows = [(n, filled_form(n)) for n in range(700)]
+    found = find_near_duplicates(documents(spark, rows)).collect()
+    _, in_chains, afterwards = seats
+
+    assert Counter(map(tuple, found)) == Counter(by_brute_force(rows, 5))
+    assert in_chains <= 2 * Similarity().bands * len(rows) and afterwards < in_chains / 10
+
+
 def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
     found = queries.near_duplicates(spark, sample_dir).collect()
