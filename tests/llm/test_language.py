@@ -60,7 +60,7 @@ def test_a_text_is_undetermined_only_without_a_letter(spark, model):
     assert_extras_untouched(result)
 
 
-@pytest.mark.parametrize("filler", [f"'{prose('cc', 60, 0)}'", "string(id)"], ids=["copy", "number"])
+@pytest.mark.parametrize("filler", [repr(prose("cc", 60, 0)), "string(id)"], ids=["copy", "number"])
 def test_a_language_is_learnt_from_few_texts_among_many_rows(spark, filler):
     rows = [{"lang": lang, "text": prose(lang, 60, n)} for lang in SYLLABLES for n in range(5)]
     crowd = spark.range(5_000).selectExpr("'cc' AS lang", f"{filler} AS text")
