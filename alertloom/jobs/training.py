@@ -54,13 +54,15 @@ def train_model(
     """
     records, fault = with_fault(read_label_folder(spark, dataset)), F.col("fault")
     if preprocessor := read_preprocessor(spark, clean, english_from):
-        records = (
-            preprocessor.judge(records, "tweet")
-            .withColumn("fault", F.coalesce(fault, F.nullif("outcome", F.lit(KEPT))))
-            .withColumn("tweet", F.coalesce(F.when(fault.isNull(), F.col("clean_text")), "tweet"))
-            .select(*records.columns)
-        )
-    records = materialize(records)
+        with preprocessor.judge(records, "tweet") as judged:
+            tweet = F.coalesce(F.when(fault.isNull(), F.col("clean_text")), "tweet")
+            records = materialize(
+                judged.withColumn("fault", F.coalesce(fault, F.nullif("outcome", F.lit(KEPT))))
+                .withColumn("tweet", tweet)
+                .select(*records.columns)
+            )
+    else:
+        records = materialize(records)
     write_table(records.where(fault.isNotNull()), quarantine, "unusable_labels")
     labelled = records.where(fault.isNull()).drop("fault", "record_no")
     preview(labelled, _PREVIEW_ROWS)

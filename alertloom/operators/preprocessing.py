@@ -1,6 +1,7 @@
 """The optional preprocessing of live messages and hand labels, which have no language field."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,46 +10,74 @@ from alertloom.functions.cleaning import cleaning_outcome
 from alertloom.functions.text import place_line
 from alertloom.ml.features import one_row_each
 from alertloom.operators.cleaning import with_clean_text
-from alertloom.scaling.reuse import cached, with_costly_column
+from alertloom.scaling.joins import lookup_join, measured_bytes
+from alertloom.scaling.reuse import cached, materialize, with_costly_column
 
 KEPT = "kept"
 
-# A word is English if it is at least one in this many words of the English sample. So there can
-# be no more English words than this, and a few stray foreign messages add none to a large sample.
-RAREST_ENGLISH_WORD = 100_000
+# Spanish, French and German stop words. Typing errors and stray messages put them into the labels.
+FOREIGN_STOP_WORDS = (
+    "al de del el en entre la las los por que un una "
+    "à au aux dans des du et le les près sur une "
+    "auf das dem der ein eine einem einer im und"
+).split()
 
 
-@dataclass(frozen=True)
 class Preprocessor:
     """Drops retweets and bare screen names and removes noise; with ``english``, keeps only English.
 
-    A text is English if at least half of the words after its place line are, or if it has none.
+    A text is English if at least half of the words after its place line are in the table
+    ``english``, or if it has none. ``FOREIGN_STOP_WORDS`` do not count towards that half in a text
+    with two different ones. Nor is a text English if at least two of those words, and at least a
+    fifth, have no Latin letter: known street names would let it pass.
     """
 
-    english: frozenset[str] | None = None
+    def __init__(self, english: DataFrame | None = None):
+        self._english = None if english is None else materialize(english)
+        self._english_bytes = 0 if english is None else measured_bytes(self._english)
 
-    def judge(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``clean_text`` and the ``outcome``: the first rule that drops the text, or 'kept'."""
+    @contextmanager
+    def judge(self, rows: DataFrame, text: str) -> Iterator[DataFrame]:
+        """Add ``clean_text`` and the ``outcome``: the first rule that drops the text, or 'kept'.
+
+        The language rule needs the cleaned rows twice, so they are cached while the block runs.
+        """
         cleaned, lang = with_clean_text(rows, text), F.lit("en")
-        if self.english:
-            clean_text = F.col("clean_text")
-            after_place = F.substr(clean_text, F.length(place_line(clean_text)) + 1)
-            cleaned = cleaned.withColumn("words", _letter_runs(after_place))
-            # Words have only letters. As one SQL text they reach the JVM in a single call.
-            listed = ", ".join(f"'{word}'" for word in sorted(self.english))
-            known = F.expr(f"size(filter(words, word -> word IN ({listed})))")
-            lang = F.when(2 * known >= F.size("words"), "en")
-        outcome = cleaning_outcome(F.col(text), lang)
-        return with_costly_column(cleaned, "outcome", outcome).drop("words")
-
-
-def english_words(labels: DataFrame) -> frozenset[str]:
-    """The words of hand-labelled messages, which are English, without noise and the very rare."""
+        with ExitStack() as caches:
+            if self._english_bytes:
+                digest = F.unhex(F.sha2("clean_text", 256))
+                cleaned = caches.enter_context(cached(cleaned.withColumn("_digest", digest)))
+                refused = caches.enter_context(cached(self._not_english(cleaned)))
+                cleaned = lookup_join(cleaned, refused, ["_digest"], "left")
+                lang = F.when(F.isnull("_refused"), "en")
+            outcome = cleaning_outcome(F.col(text), lang)
+            yield with_costly_column(cleaned, "outcome", outcome).drop("_digest", "_refused")
+
+    def _not_english(self, cleaned: DataFrame) -> DataFrame:
+        """One row per text that is not English. Copies of a text leave its share as it is."""
+        clean_text = F.col("clean_text")
+        after_place = F.substr(clean_text, F.length(place_line(clean_text)) + 1)
+        texts = with_costly_column(cleaned, "words", _letter_runs(after_place))
+        stop_words = F.array_intersect("words", F.lit(FOREIGN_STOP_WORDS))
+        not_latin = F.size(F.filter("words", lambda word: ~word.rlike(r"\p{IsLatin}")))
+        other_script = not_latin >= F.greatest(F.lit(2), F.size("words") / 5)
+        texts = texts.withColumns({"mixed": F.size(stop_words) > 1, "other_script": other_script})
+        words = one_row_each(texts, "words", "word", "_digest", "mixed", "other_script")
+        listed = self._english.withColumn("listed", F.lit(True))
+        foreign = F.col("mixed") & F.col("word").isin(FOREIGN_STOP_WORDS)
+        too_few = 2 * F.count_if(F.col("listed") & ~foreign) < F.count("*")
+        return (
+            lookup_join(words, listed, ["word"], "left", self._english_bytes)
+            .groupBy("_digest")
+            .agg((too_few | F.bool_or("other_script")).alias("_refused"))
+            .where("_refused")
+        )
+
+
+def english_words(labels: DataFrame) -> DataFrame:
+    """Every distinct ``word`` of hand-labelled messages, which are English, without their noise."""
     cleaned = with_clean_text(labels.select("tweet"), "tweet")
-    words = one_row_each(cleaned, _letter_runs(F.col("clean_text")), "word")
-    with cached(words.groupBy("word").count()) as counts:
-        common = F.col("count") * RAREST_ENGLISH_WORD >= counts.agg(F.sum("count")).scalar()
-        return frozenset(row.word for row in counts.where(common).collect())
+    return one_row_each(cleaned, _letter_runs(F.col("clean_text")), "word").distinct()
 
 
 def _letter_runs(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """The first step of every job that must account for each bus record it is given."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,18 @@ def good_messages(
     """Append a batch's bad records to the quarantine, and hand the decoded rest to the block.
 
     What a ``preprocessor`` drops is bad too, with the outcome as its reason, and the rest gets
-    its cleaned text. The bus is decoded once. Only bad records keep their payload in the cache.
+    its cleaned text. The bus is decoded once. Once judged, only bad records keep their payload.
     """
     decoded, status = decode_records(batch, needs_id).drop("key_text"), F.col("status")
-    if preprocessor:
-        dropped = (status == "ok") & (F.col("outcome") != KEPT)
-        verdict = F.when(dropped, F.col("outcome")).otherwise(status)
-        judged = preprocessor.judge(decoded, "text")
-        decoded = judged.withColumns({"status": verdict, "text": F.col("clean_text")})
-    raw_if_bad = F.when(status != "ok", F.col("payload"))
-    decoded = decoded.withColumn("payload", raw_if_bad).drop("outcome", "clean_text")
-    with cached(decoded):
+    with ExitStack() as caches:
+        if preprocessor:
+            dropped = (status == "ok") & (F.col("outcome") != KEPT)
+            verdict = F.when(dropped, F.col("outcome")).otherwise(status)
+            judged = caches.enter_context(preprocessor.judge(decoded, "text"))
+            decoded = judged.withColumns({"status": verdict, "text": F.col("clean_text")})
+        raw_if_bad = F.when(status != "ok", F.col("payload"))
+        decoded = decoded.withColumn("payload", raw_if_bad).drop("outcome", "clean_text")
+        caches.enter_context(cached(decoded))
         set_aside = AppendTable(batch.sparkSession, quarantine, schemas.REJECTED_RECORDS)
         set_aside.append(rejected(decoded), label)
         yield accepted(decoded).drop("payload")
