@@ -27,9 +27,12 @@ def valid_text() -> Column:
 
 
 def map_texts(
-    compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    compute: Callable[..., pa.Array],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
+    beside: Column | None = None,
 ) -> Column:
-    """The column that ``compute`` makes of slices of the column ``text``."""
+    """The column that ``compute`` makes of slices of the column ``text``, and of one ``beside``."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -37,6 +40,14 @@ def map_texts(
                 yield compute(texts[part])
         release_memory()
 
+    def apply_to_pairs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, others in batches:
+            for part in text_slices(texts, slice_bytes):
+                yield compute(texts[part], others[part])
+        release_memory()
+
+    if beside is not None:
+        return F.arrow_udf(apply_to_pairs, returns)(valid_text(), beside)
     return F.arrow_udf(apply, returns)(valid_text())
 
 

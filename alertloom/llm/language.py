@@ -7,7 +7,7 @@ each, so it learns them from passages of different languages that are joined for
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from alertloom.llm.batches import (
     valid_text,
 )
 from alertloom.llm.crf import ChainModel, Chains, fit_chain_model
-from alertloom.llm.rows import text_draw
-from alertloom.scaling.joins import lookup_join
+from alertloom.llm.rows import free_name, row_key, text_draw, with_findings
+from alertloom.scaling.joins import MAX_BROADCAST_BYTES, lookup_join, measured_bytes
 from alertloom.scaling.ranking import top_rows
 from alertloom.scaling.reuse import materialize
 
@@ -37,8 +37,8 @@ UNDETERMINED = "und"
 PASSAGES = 500
 PASSAGE_CHARACTERS = 200
 
-# The lexicon has each word that is at least one in this many words of a language, counted over
-# all labelled documents. So no language can have more words in it than this.
+# Of a lexicon that is too large to broadcast, the model holds each word that is at least one in
+# this many words of a language. The others stay in a table and are joined to the texts.
 LEXICON_WORDS = 100_000
 
 LANGUAGE = "lang string, score double, spans array<struct<start: int, end: int, lang: string>>"
@@ -62,10 +62,34 @@ class Lexicon:
     words: pa.Array
     classes: np.ndarray
 
+    @classmethod
+    def empty(cls, n_languages: int) -> "Lexicon":
+        return cls(pa.array([], pa.large_string()), np.zeros((1, n_languages), np.uint8))
+
     @property
     def n_features(self) -> int:
         return 2**_HASH_BITS + _CLASSES * self.classes.shape[1]
 
+    def extended(self, entries: pa.Table) -> "Lexicon":
+        """The lexicon with further rows of ``word`` and ``classes``, which may repeat."""
+        words = entries["word"].cast(pa.large_string())
+        classes = np.asarray(pc.list_flatten(entries["classes"])).astype(np.uint8)
+        return Lexicon(
+            pa.concat_arrays([*words.chunks, self.words]),
+            np.vstack([classes.reshape(-1, self.classes.shape[1]), self.classes]),
+        )
+
+    def missing_words(self, texts: pa.Array) -> pa.Array:
+        """For each text, the list of its distinct words that are not here."""
+        words = Words.split(texts)
+        coded = _letters(words.vocabulary).dictionary_encode()
+        types, n_types = coded.indices.to_numpy()[words.codes], max(len(coded.dictionary), 1)
+        missing = (self._rows(coded.dictionary) < 0)[types]
+        pairs = np.unique((owners(words.bounds) * n_types + types)[missing])
+        bounds = bounds_of(np.bincount(pairs // n_types, minlength=len(texts)))
+        found = coded.dictionary.take(pairs % n_types).cast(pa.string())
+        return pa.ListArray.from_arrays(bounds, found)
+
     def chains(self, words: Words) -> tuple[Chains, np.ndarray]:
         """The words that have a letter, line by line, and which of all the words those are."""
         letters = _letters(words.vocabulary)
@@ -75,6 +99,13 @@ class Lexicon:
         bounds = np.unique(np.searchsorted(kept, words.line_bounds()))
         return Chains(*self._features(coded.dictionary), types[kept], bounds), kept
 
+    def _rows(self, words: pa.Array) -> np.ndarray:
+        """The row of each of some distinct words, or -1. Only they are put into a hash table."""
+        places = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
+        rows, used = np.full(len(words), -1), np.flatnonzero(places >= 0)
+        rows[places[used]] = used
+        return rows
+
     def _features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's prefixes, suffixes and lexicon classes, followed by its n-grams."""
         bounds, data = unpack(words)
@@ -86,7 +117,7 @@ class Lexicon:
         prefixes = [to_word_end[starts] & _low_bytes(size) for size in _AFFIX_SIZES]
         suffixes = [to_word_end[np.maximum(starts, ends - size)] for size in _AFFIX_SIZES]
         hashed = [_hash(values, kind) for kind, values in enumerate(grams + prefixes + suffixes)]
-        listed = self.classes[pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()]
+        listed = self.classes[self._rows(words)]
         first_classes = np.arange(2**_HASH_BITS, self.n_features, _CLASSES)
 
         per_byte = np.column_stack(hashed[: len(grams)])
@@ -101,16 +132,22 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages that were learnt, and how to tell them apart."""
+    """The sorted languages that were learnt, and how to tell them apart.
+
+    ``rare_words`` is the rest of the lexicon, if the whole is too large to broadcast.
+    """
 
     languages: list[str]
     lexicon: Lexicon
     field: ChainModel
-
-    def identify(self, texts: pa.Array) -> pa.Array:
-        """A ``LANGUAGE`` for each text."""
-        words = Words.split(texts)
-        chains, kept = self.lexicon.chains(words)
+    rare_words: DataFrame | None = None
+
+    def identify(self, texts: pa.Array, entries: pa.Array | None = None) -> pa.Array:
+        """A ``LANGUAGE`` for each text. ``entries`` lists each text's rows of ``rare_words``."""
+        words, lexicon = Words.split(texts), self.lexicon
+        if entries is not None:
+            lexicon = lexicon.extended(pa.Table.from_struct_array(entries.flatten()))
+        chains, kept = lexicon.chains(words)
         posterior = self.field.marginals(chains)
         text = owners(words.bounds)[kept]
 
@@ -131,28 +168,51 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``lang`` is the language with the largest expected share of the words, the first by name on a
     tie, and ``score`` is that share. A span is a stretch of words whose likeliest language is the
     same, in code points with the end excluded. A null text, or one without a letter, is ``und``
-    with score 0. Each row is labelled on its own and in full, and nothing is shuffled.
+    with score 0. Each row is labelled on its own and in full. Nothing is shuffled, unless the
+    model has ``rare_words``: those are joined to the documents by ``row_key``.
     """
     # A slice takes memory for each word and language.
     slice_bytes = SLICE_BYTES // math.ceil(len(model.languages) / _LANGUAGES_PER_SLICE)
-    return docs.withColumn("language", map_texts(model.identify, LANGUAGE, slice_bytes))
+    if model.rare_words is None:
+        return docs.withColumn("language", map_texts(model.identify, LANGUAGE, slice_bytes))
+
+    missing = map_texts(model.lexicon.missing_words, "array<string>")
+    words = docs.select(row_key().alias("row_key"), missing.alias("words"))
+    words = words.select("row_key", F.explode_outer("words").alias("word"))
+    findings = materialize(
+        lookup_join(words, model.rare_words, ["word"])
+        .groupBy("row_key")
+        .agg(F.collect_set(F.struct("word", "classes")).alias("entries"))
+    )
+    found, identify = free_name(docs, "found"), replace(model, rare_words=None).identify
+    language = map_texts(identify, LANGUAGE, slice_bytes, beside=F.col(found)["entries"])
+    return with_findings(docs, findings, found).withColumn("language", language).drop(found)
 
 
 def fit_language_model(
-    labelled: DataFrame, passages: int = PASSAGES, lexicon_words: int = LEXICON_WORDS
+    labelled: DataFrame,
+    passages: int = PASSAGES,
+    lexicon_words: int = LEXICON_WORDS,
+    lexicon_bytes: int = MAX_BROADCAST_BYTES,
 ) -> LanguageModel:
     """Learn from the rows whose ``lang`` and ``text`` are not null; without any, all is ``und``.
 
-    The lexicon is counted over all of them. Only ``passages`` passages and ``lexicon_words``
-    words of each language are collected.
+    The lexicon has every word that they use three times in a language. It is collected if it
+    measures at most ``lexicon_bytes``, and otherwise only ``lexicon_words`` words of each language
+    are; neither bound changes a result. Only ``passages`` passages of each language are collected.
     """
     labelled = labelled.where(F.isnotnull("lang")).select("lang", valid_text().alias("text"))
     sample = _sample_passages(labelled, passages)
     languages = sorted(set(sample["lang"].to_pylist())) or [UNDETERMINED]
-    lexicon = _count_lexicon(labelled, languages, lexicon_words)
-
-    words = Words.split(sample["passage"].combine_chunks())
-    chains, kept = lexicon.chains(words)
+    entries, rare_words = _count_lexicon(labelled, languages), None
+    if measured_bytes(entries) > lexicon_bytes:
+        is_rare = F.col("rarity") > lexicon_words
+        entries, rare_words = entries.where(~is_rare), entries.where(is_rare).drop("rarity")
+    lexicon = Lexicon.empty(len(languages)).extended(entries.drop("rarity").toArrow())
+
+    texts = sample["passage"].combine_chunks()
+    words = Words.split(texts)
+    chains, kept = _completed_for(texts, lexicon, rare_words).chains(words)
     language_of_passage = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
     labels = language_of_passage[owners(words.bounds)[kept]]
 
@@ -162,7 +222,7 @@ def fit_language_model(
     switching = Chains(chains.features, chains.feature_bounds, chains.types, chains.bounds[stays])
     shape = (1, len(languages), lexicon.n_features)
     field = fit_chain_model(switching, labels, shape, penalty=10.0, max_steps=30)
-    return LanguageModel(languages, lexicon, field)
+    return LanguageModel(languages, lexicon, field, rare_words)
 
 
 def _sample_passages(labelled: DataFrame, count: int) -> pa.Table:
@@ -186,7 +246,17 @@ def _sample_passages(labelled: DataFrame, count: int) -> pa.Table:
     return top_rows(passages, ["lang"], ["draw"], count).toArrow().sort_by("draw")
 
 
-def _count_lexicon(labelled: DataFrame, languages: list[str], size: int) -> Lexicon:
+def _completed_for(texts: pa.Array, lexicon: Lexicon, rare_words: DataFrame | None) -> Lexicon:
+    """The lexicon with those of the rare words that the texts use."""
+    if rare_words is None:
+        return lexicon
+    missing = pa.table({"word": lexicon.missing_words(texts).flatten().unique()})
+    wanted = F.broadcast(rare_words.sparkSession.createDataFrame(missing))
+    return lexicon.extended(rare_words.join(wanted, "word", "left_semi").toArrow())
+
+
+def _count_lexicon(labelled: DataFrame, languages: list[str]) -> DataFrame:
+    """Each ``word`` with its ``classes`` by language, and its ``rarity`` where it is commonest."""
     counts = materialize(
         labelled.where(F.col("lang").isin(languages))
         .mapInArrow(_count_words, "lang string, word string, count bigint")
@@ -195,16 +265,20 @@ def _count_lexicon(labelled: DataFrame, languages: list[str], size: int) -> Lexi
         .where((F.col("count") >= _LEAST_COUNT) & F.length("word").between(1, PASSAGE_CHARACTERS))
     )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    rarity = (F.col("total") / F.col("count")).alias("rarity")
-    rarities = lookup_join(counts, totals, ["lang"]).select("lang", "word", rarity)
-    listed = rarities.where(F.col("rarity") <= size).toArrow()
-    coded = listed["word"].combine_chunks().cast(pa.large_string()).dictionary_encode()
-    language = pc.index_in(listed["lang"], pa.array(languages)).to_numpy()
-    rarity_class = np.minimum(1 + np.log2(listed["rarity"].to_numpy()) // 3, _CLASSES - 1)
-
-    classes = np.zeros((len(coded.dictionary) + 1, len(languages)), np.uint8)
-    classes[coded.indices.to_numpy(), language] = rarity_class
-    return Lexicon(coded.dictionary, classes)
+    rarity = F.col("total") / F.col("count")
+    # Each class is eight times as rare as the one before it.
+    rarity_class = 1 + sum((rarity >= 8**power).cast("int") for power in range(1, _CLASSES - 1))
+    classed = lookup_join(counts, totals, ["lang"]).select(
+        "lang", "word", rarity.alias("rarity"), rarity_class.alias("class")
+    )
+    lang = F.col("lang")
+    classes = [F.max(F.when(lang == name, F.col("class")).otherwise(0)) for name in languages]
+    return materialize(
+        classed.groupBy("word").agg(
+            F.array(*classes).cast("array<tinyint>").alias("classes"),
+            F.min("rarity").alias("rarity"),
+        )
+    )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,6 +68,26 @@ def test_a_language_is_learnt_from_few_texts_among_many_rows(spark, filler):
     assert fit_language_model(labelled, passages=20).languages == list(SYLLABLES)
 
 
+def test_rare_words_of_a_large_corpus_are_in_the_lexicon(spark):
+    rows = [{"lang": "aa", "text": "kato mira\n" * 1_000}] * 200
+    rows += [{"lang": "aa", "text": "nesu nesu nesu"}, {"lang": "bb", "text": prose("bb", 60, 0)}]
+    lexicon = fit_language_model(frame(spark, TABLES["documents"], rows)).lexicon
+    assert lexicon.classes[lexicon.words.to_pylist().index("nesu")].tolist() == [6, 0]
+
+
+@pytest.mark.parametrize("held", [0, 50])
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_labels(spark, model, held):
+    rows = [{"lang": lang, "text": prose(lang, 60, n)} for lang in SYLLABLES for n in range(30)]
+    labelled = frame(spark, TABLES["documents"], rows)
+    joined = fit_language_model(labelled, lexicon_words=held, lexicon_bytes=0)
+    assert len(joined.lexicon.words) < len(model.lexicon.words)
+
+    short = [(n, prose(lang, 2, n)) for lang in SYLLABLES for n in range(100, 120)]
+    docs = documents(spark, [*awkward_rows(), *short])
+    found, expected = (with_language(docs, one).collect() for one in (joined, model))
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_without_labels_everything_is_undetermined(spark):
     unlabelled = frame(spark, TABLES["documents"], [{"doc_id": 1, "text": "some words"}])
     assert with_language(unlabelled, fit_language_model(unlabelled)).first().language.lang == "und"
