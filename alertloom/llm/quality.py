@@ -7,7 +7,9 @@ loss on trusted texts. Training minimizes this unbiased risk and keeps it from g
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from alertloom.llm.rows import text_draw
 from alertloom.llm.text_style import measure_style
 from alertloom.scaling.reuse import materialize
 
-# The model is fitted on at most this many trusted texts and as many from the whole corpus.
+# At most this many trusted texts are learnt from. A corpus of no more texts is collected as well.
 SAMPLE_TEXTS = 20_000
 
 _EVEN = 0.5
@@ -30,6 +32,7 @@ _STEPS = 200
 _RATE = 0.1
 _LEAST_SPREAD = 0.05
 _SCORE_BINS = 100
+_TEXTS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,28 @@ class QualityModel:
         return np.where(styles[:, 0] > 0, _sigmoid(margins), 0)
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The styles of all ``size`` distinct texts: an array if they are few, else rows of blocks."""
+
+    size: int
+    styles: np.ndarray | DataFrame
+
+    def total(self, sum_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """A sum over all texts, of which ``sum_of`` gives the part for some rows of styles."""
+        if isinstance(self.styles, np.ndarray):
+            return sum_of(self.styles)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            blocks = (np.frombuffer(row["block"]).reshape(row["texts"], -1) for row in rows)
+            if sums := [sum_of(block) for block in blocks]:
+                yield pa.record_batch({"part": [np.sum(sums, axis=0, dtype=float)]})
+
+        parts = self.styles.mapInArrow(add_up, "part array<double>").collect()
+        return np.sum([row.part for row in parts], axis=0)
+
+
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality_score``, from 0 to 1. It depends on the whole text and on nothing else.
 
@@ -68,39 +93,52 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted_ids``, and from the corpus.
 
-    The weights are fitted on a sample of up to ``sample_texts`` texts of either kind. The share of
-    good texts is estimated over all documents. A text counts once however often it is repeated,
-    and a blank one not at all. With fewer than two trusted texts every text with words scores 0.5.
+    Up to ``sample_texts`` trusted texts are used. The loss on the corpus and the share of good
+    texts are taken over all documents. A text counts once however often it is repeated, and a blank
+    one not at all. With fewer than two trusted texts every text with words scores 0.5.
     """
-    trusted, unlabelled = _sample_styles(docs, trusted_ids, sample_texts)
+    trusted, corpus = _measure_styles(docs, trusted_ids, sample_texts)
     origin = np.zeros(2 * trusted.shape[1] + 1)
-    if len(trusted) < 2 or not len(unlabelled):
+    if len(trusted) < 2:
         return QualityModel(np.zeros(trusted.shape[1]), np.ones(trusted.shape[1]), origin, _EVEN)
 
     centre, spread = np.median(trusted, axis=0), np.maximum(trusted.std(axis=0), _LEAST_SPREAD)
-    good, mixed = (_deviations(styles, centre, spread) for styles in (trusted, unlabelled))
+    inputs = partial(_deviations, centre=centre, spread=spread)
 
     # With even odds the plain risk is that of telling trusted texts from the corpus. That needs no
     # prior, and it ranks the texts well enough to estimate one from the other half of them.
-    ranking = _minimize_risk(good[::2], mixed, _EVEN, origin, non_negative=False)
-    prior = _estimate_prior(docs, QualityModel(centre, spread, ranking, _EVEN), trusted[1::2])
+    ranking = _minimize_risk(trusted[::2], corpus, inputs, _EVEN, origin, non_negative=False)
+    prior = _estimate_prior(corpus, QualityModel(centre, spread, ranking, _EVEN), trusted[1::2])
 
     # A prior that is too high forces bad texts to pass, while one a little low does no harm.
     cautious = prior * (1 - 1 / math.sqrt(len(trusted)))
-    weights = _minimize_risk(good, mixed, cautious, ranking, non_negative=True)
+    weights = _minimize_risk(trusted, corpus, inputs, cautious, ranking, non_negative=True)
     return QualityModel(centre, spread, weights, prior)
 
 
 def _minimize_risk(
-    good: np.ndarray, mixed: np.ndarray, prior: float, start: np.ndarray, non_negative: bool
+    trusted: np.ndarray,
+    corpus: _Corpus,
+    inputs: Callable[[np.ndarray], np.ndarray],
+    prior: float,
+    start: np.ndarray,
+    non_negative: bool,
 ) -> np.ndarray:
-    """The weights of least risk under sigmoid loss, if ``prior`` of the mixed texts are good."""
+    """The weights of least risk under sigmoid loss, if ``prior`` of the corpus is good.
+
+    Every step sums over all texts, which for a large corpus takes one Spark job.
+    """
+    good = inputs(trusted)
     penalties = np.append(np.full(len(start) - 1, _PENALTY / math.sqrt(len(good))), 0)
 
     def gradient_at(weights: np.ndarray) -> np.ndarray:
+        def loss_as_bad(styles: np.ndarray) -> np.ndarray:
+            return len(styles) * np.append(*_sigmoid_loss(inputs(styles), weights, label=-1))
+
         _, of_good_as_good = _sigmoid_loss(good, weights, label=1)
         good_as_bad, of_good_as_bad = _sigmoid_loss(good, weights, label=-1)
-        mixed_as_bad, of_mixed_as_bad = _sigmoid_loss(mixed, weights, label=-1)
+        means = corpus.total(loss_as_bad) / corpus.size
+        mixed_as_bad, of_mixed_as_bad = means[0], means[1:]
         of_bad_as_bad = of_mixed_as_bad - prior * of_good_as_bad
         if non_negative and mixed_as_bad < prior * good_as_bad:
             # No true risk is negative, so the model has begun to fit the sample's noise.
@@ -110,7 +148,7 @@ def _minimize_risk(
     return descend(gradient_at, start, _STEPS, _RATE)
 
 
-def _estimate_prior(docs: DataFrame, ranker: QualityModel, trusted: np.ndarray) -> float:
+def _estimate_prior(corpus: _Corpus, ranker: QualityModel, trusted: np.ndarray) -> float:
     """The share of good texts, from texts that score so high that hardly a bad one is among them.
 
     Above such a score lies ``prior`` times as large a part of the corpus as of the trusted texts.
@@ -119,17 +157,12 @@ def _estimate_prior(docs: DataFrame, ranker: QualityModel, trusted: np.ndarray)
     """
     scores = ranker.probabilities(trusted)
     cuts = np.unique(np.quantile(scores, np.arange(_SCORE_BINS) / _SCORE_BINS, method="lower"))
-    cuts_passed = F.size(F.filter(F.lit(cuts), lambda cut: cut <= F.col("score")))
-    histogram = (
-        docs.where(F.col("text").rlike(r"\S"))
-        .select(ranker.score().alias("score"), text_draw().alias("draw"))
-        .groupBy(cuts_passed)
-        .agg(F.count_distinct("draw"))
-    )
-    counts = np.zeros(len(cuts) + 1)
-    for passed, texts in histogram.collect():
-        counts[passed] = texts
 
+    def histogram(styles: np.ndarray) -> np.ndarray:
+        cuts_passed = np.searchsorted(cuts, ranker.probabilities(styles), side="right")
+        return np.bincount(cuts_passed, minlength=len(cuts) + 1)
+
+    counts = corpus.total(histogram)
     corpus_part = 1 - counts.cumsum()[:-1] / counts.sum()
     trusted_part = (scores >= cuts[:, None]).mean(axis=1)
     doubt = 1 / math.sqrt(len(scores)) + 1 / math.sqrt(counts.sum())
@@ -137,24 +170,41 @@ def _estimate_prior(docs: DataFrame, ranker: QualityModel, trusted: np.ndarray)
     return min(float(corpus_part[best] / trusted_part[best]), 1.0)
 
 
-def _sample_styles(docs: DataFrame, trusted_ids: DataFrame, size: int) -> list[np.ndarray]:
-    """The styles of up to ``size`` trusted texts, and of up to ``size`` texts of any kind."""
+def _measure_styles(
+    docs: DataFrame, trusted_ids: DataFrame, size: int
+) -> tuple[np.ndarray, _Corpus]:
+    """The styles of up to ``size`` trusted texts and of the whole corpus, from one pass over it."""
     ids = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(size)
     flagged = F.broadcast(ids.withColumn("trusted", F.lit(True)))
-    sample = materialize(
-        docs.select("doc_id", "text", text_draw().alias("draw"))
+    style = map_texts(_style_lists, "array<double>")
+    styles = materialize(
+        docs.select("doc_id", "text")
         .join(flagged, "doc_id", "left")
-        .withColumn("drawn", F.col("draw") * docs.count() < size)
-        .where((F.col("trusted") | F.col("drawn")) & F.col("text").rlike(r"\S"))
-        .select("trusted", "drawn", "draw", map_texts(_style_lists, "array<double>").alias("style"))
+        .where(F.col("text").rlike(r"\S"))
+        .select("trusted", text_draw().alias("draw"), style.alias("style"))
+        .groupBy("draw", "style")
+        .agg(F.max("trusted").alias("trusted"))
     )
-    width = measure_style(pa.array([""])).shape[1]
-
-    def styles(kind: str) -> np.ndarray:
-        rows = sample.where(kind).select("draw", "style").distinct().orderBy("draw").limit(size)
-        return pc.list_flatten(rows.toArrow()["style"]).to_numpy().reshape(-1, width)
-
-    return [styles("trusted"), styles("drawn")]
+    count, width = styles.count(), measure_style(pa.array([""])).shape[1]
+
+    def collected(rows: DataFrame) -> np.ndarray:
+        first = rows.orderBy("draw").limit(size)
+        return pc.list_flatten(first.toArrow()["style"]).to_numpy().reshape(-1, width)
+
+    trusted = collected(styles.where("trusted"))
+    if count <= size:
+        return trusted, _Corpus(count, collected(styles))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, count // _TEXTS_PER_TASK)
+    ordered = styles.coalesce(tasks).sortWithinPartitions("draw").select("style")
+    blocks = ordered.mapInArrow(_style_blocks, "texts bigint, block binary")
+    return trusted, _Corpus(count, materialize(blocks))
+
+
+def _style_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one value, which reaches Python again without any work for each text."""
+    for batch in batches:
+        block = batch["style"].flatten().to_numpy().tobytes()
+        yield pa.record_batch({"texts": [len(batch)], "block": [block]})
 
 
 def _style_lists(texts: pa.Array) -> pa.Array:

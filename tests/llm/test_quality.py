@@ -6,6 +6,7 @@ import pytest
 
 from alertloom.llm import queries
 from alertloom.llm.quality import drop_low_quality, fit_quality_model, with_quality
+from alertloom.llm.rows import text_draw
 from tests.llm.corpus import (
     assert_extras_untouched,
     awkward_rows,
@@ -61,6 +62,22 @@ def test_the_share_of_good_texts_is_estimated_and_they_are_kept(spark, good):
     assert len(kept ^ set(range(good))) <= 6
 
 
+def test_a_kind_of_junk_that_a_sample_would_lack_is_learnt(spark):
+    texts = [made_up_prose(40 + seed % 160, seed) for seed in range(1_000)]
+    good, shouted = texts[:600], [text.upper() for text in texts[600:850]]
+    # Made-up junk with one word on each line, of which a sample of 300 texts would draw none.
+    broken = documents(spark, list(enumerate((t.replace(" ", "\n") for t in texts[850:]), 850)))
+    broken = broken.where(text_draw() > 0.6)
+    docs = documents(spark, list(enumerate(good + shouted))).union(broken)
+    trusted = spark.range(0, 600, 2).toDF("doc_id")
+    model = fit_quality_model(docs, trusted, sample_texts=300)
+    kept = {row.doc_id for row in drop_low_quality(docs, model, 0.3).collect()}
+
+    assert broken.count() > 40 and max(kept) < 600
+    assert len(kept) >= 594
+    assert model.weights == pytest.approx(fit_quality_model(docs, trusted).weights, abs=1e-3)
+
+
 @pytest.mark.parametrize("trusted", [0, 1, 100])
 def test_awkward_rows_get_a_score(spark, trusted):
     docs = documents(spark, awkward_rows())
