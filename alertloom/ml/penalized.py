@@ -1,21 +1,40 @@
-"""Fitting the classifier to convergence under an L2 penalty on unscaled TF-IDF features."""
+"""Fitting the classifier to convergence under an L2 penalty on unscaled TF-IDF features.
 
+MLlib's ``LogisticRegression`` searches in units of each feature's deviation, even when told not
+to standardize. In those units the penalty on a rare word is stiff, so it takes hundreds of passes,
+each of which sends all slopes to the driver. A search that is told the curvature takes far fewer.
+"""
+
+import logging
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, VectorSlicer
+from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions.classes import CLASS_NAMES
 from alertloom.ml.classifier import NEVER, Classifier
-from alertloom.ml.features import BUCKETS, TERM_COUNTS
+from alertloom.ml.features import BUCKETS, TERM_COUNTS, sparse_indices, sparse_values
+from alertloom.ml.log_loss import Loss, in_blocks, overlaps, summed_log_loss
 
-# Rare words make the penalty stiff in MLlib's coordinates, so a fit takes some hundred iterations.
 MAX_ITERATIONS = 5_000
 
+# The search knows of so many words how they go together. That only shortens its way.
+_COMMON_WORDS = 512
+# Keeps the curvature positive for words that always go together, although it is rounded.
+_SLACK = 1e-4
+_REMEMBERED_STEPS = 20
+# A step must bring this share of the gain that the slopes promise, up to rounding in the sum.
+_LEAST_GAIN = 1e-4
+_ROUNDING = 1e-13
+_STEP_LENGTHS = 0.25 ** np.arange(25)
+
+log = logging.getLogger(__name__)
+
 
 class Fit(NamedTuple):
     """A fitted classifier and how the search for it went."""
@@ -27,54 +46,119 @@ class Fit(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """Weighted TF-IDF vectors for any number of fits.
+    """Weighted TF-IDF vectors for any number of fits. Cache ``blocks``: every step reads them.
 
-    Labels are places in ``classes`` and features places in ``buckets``. Both list only what
-    occurs, since every iteration sends all coefficients to each task and back.
+    Labels are places in ``classes``, which lists only what occurs. The rows' weights add up to 1,
+    of which each class has its part in ``shares``. ``common`` marks the intercept and the most
+    frequent features, and ``overlap`` says how much those occur in the same rows.
     """
 
-    rows: DataFrame
+    blocks: DataFrame
     classes: list[int]
-    buckets: list[int]
+    shares: np.ndarray
     idf: np.ndarray
+    common: np.ndarray
+    overlap: np.ndarray
 
     @classmethod
     def of(cls, counted: DataFrame, balanced: bool = False) -> Self:
         """Learn the IDF of cached term counts. If ``balanced``, all classes weigh the same."""
-        sizes = dict(sorted(counted.groupBy("sentiment").count().collect()))
-        if not sizes:
+        found = dict(sorted(counted.groupBy("sentiment").count().collect()))
+        if not found:
             raise ValueError("there is no usable label to learn from")
-        label = F.array_position(F.lit(list(sizes)), F.col("sentiment")).cast("int") - 1
-        weight = 1 / F.get(F.lit(list(sizes.values())), label) if balanced else F.lit(1.0)
-
-        weigher = IDF(inputCol=TERM_COUNTS, outputCol="tfidf", minDocFreq=1).fit(counted)
-        idf = weigher.idf.toArray()
-        buckets = np.flatnonzero(idf).tolist() or [0]
-        slicer = VectorSlicer(inputCol="tfidf", outputCol="features", indices=buckets)
-        rows = slicer.transform(weigher.transform(counted)).select(
-            "features", label.alias("label"), weight.alias("weight")
+        classes, sizes = list(found), np.array(list(found.values()))
+        shares = np.full(len(classes), 1 / len(classes)) if balanced else sizes / sizes.sum()
+        label = F.array_position(F.lit(classes), F.col("sentiment")).cast("int") - 1
+        rows = counted.select(
+            label.alias("label"),
+            F.get(F.lit((shares / sizes).tolist()), label).alias("weight"),
+            sparse_indices(TERM_COUNTS).alias("buckets"),
+            sparse_values(TERM_COUNTS).alias("counts"),
         )
-        return cls(rows, list(sizes), buckets, idf)
+        idf = IDF(inputCol=TERM_COUNTS, outputCol="tfidf", minDocFreq=1).fit(counted).idf.toArray()
+        ranks = idf[idf != 0].argsort(kind="stable").argsort()
+        blocks, common = in_blocks(rows, idf), np.append(ranks < _COMMON_WORDS, True)
+        return cls(blocks, classes, shares, idf, common, overlaps(blocks, common))
 
     def fit(self, penalty: float, tolerance: float, max_iterations: int = MAX_ITERATIONS) -> Fit:
         """Minimize the mean log loss plus ``penalty`` / 2 times the sum of the squared weights.
 
-        ``tolerance`` is MLlib's: the relative gain at which its search has converged.
+        The search has converged when at most the share ``tolerance`` of that is left to gain.
         """
         if penalty <= 0:
             raise ValueError("without a positive penalty there may be no minimum to converge to")
-        model = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            regParam=penalty,
-            standardization=False,
-            tol=tolerance,
-            maxIter=max_iterations,
-        ).fit(self.rows)
+        buckets = np.flatnonzero(self.idf)
+        penalties = np.append(np.full(len(buckets), penalty), 0.0)
+
+        def objective(coefficients: np.ndarray) -> Loss:
+            value, slopes, curvature = summed_log_loss(self.blocks, coefficients)
+            pull = penalties * coefficients
+            return Loss(value + _dot(pull, coefficients) / 2, slopes + pull, curvature)
+
+        def over_curvature(slopes: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+            roots = np.sqrt(curvature[self.common])
+            joint = self.overlap * np.outer(roots, roots) + np.diag(penalty + _SLACK * roots**2)
+            step = slopes / (curvature + penalty)
+            step[:, self.common] = np.linalg.solve(joint, slopes[:, self.common].T).T
+            return step
+
+        def is_minimal(loss: Loss) -> bool:
+            # The penalty alone curves the objective enough to bound what the weights can gain.
+            return _dot(loss.slopes, loss.slopes) / (2 * penalty) <= tolerance * loss.value
+
+        start = np.zeros((len(self.classes), len(penalties)))
+        start[:, -1] = np.log(self.shares) - np.log(self.shares).mean()
+        best, steps, converged = _minimize(
+            objective, over_curvature, is_minimal, start, max_iterations
+        )
+        log.debug("%d iterations on %d buckets with the penalty %g", steps, len(buckets), penalty)
 
         intercepts = np.full(len(CLASS_NAMES), NEVER)
-        intercepts[self.classes] = np.clip(model.interceptVector.toArray(), NEVER, -NEVER)
+        intercepts[self.classes] = best[:, -1]
         weights = np.zeros((BUCKETS, len(CLASS_NAMES)))
-        weights[np.ix_(self.buckets, self.classes)] = model.coefficientMatrix.toArray().T
-        steps = model.summary.totalIterations
-        return Fit(Classifier(intercepts, self.idf, weights), steps, steps < max_iterations)
+        weights[np.ix_(buckets, self.classes)] = best[:, :-1].T
+        return Fit(Classifier(intercepts, self.idf, weights), steps, converged)
+
+
+def _minimize(
+    objective: Callable[[np.ndarray], Loss],
+    over_curvature: Callable,
+    is_minimal: Callable[[Loss], bool],
+    point: np.ndarray,
+    max_steps: int,
+) -> tuple[np.ndarray, int, bool]:
+    """Where a descent from ``point`` ends, after how many steps, and whether at the minimum."""
+    here, steps, history = objective(point), 0, deque(maxlen=_REMEMBERED_STEPS)
+    while steps < max_steps and not is_minimal(here):
+        direction = _direction(here, history, over_curvature)
+        for length in _STEP_LENGTHS:
+            step = length * direction
+            there = objective(point + step)
+            if there.value <= here.value * (1 + _ROUNDING) + _LEAST_GAIN * _dot(here.slopes, step):
+                break
+        else:
+            break
+        change = there.slopes - here.slopes
+        if (bend := _dot(step, change)) > 0:
+            history.append((step.astype(np.float32), change.astype(np.float32), bend))
+        point, here, steps = point + step, there, steps + 1
+    return point, steps, is_minimal(here)
+
+
+def _direction(here: Loss, history: Sequence[tuple], over_curvature: Callable) -> np.ndarray:
+    """The L-BFGS step: the slopes over the curvature, corrected by what the last steps showed."""
+    direction, parts = -here.slopes, []
+    for step, change, bend in reversed(history):
+        parts.append(_dot(step, direction) / bend)
+        direction -= parts[-1] * change
+    direction = over_curvature(direction, here.curvature)
+    if history:
+        _, change, bend = history[-1]
+        direction *= bend / _dot(change, over_curvature(change, here.curvature))
+    for step, change, bend in history:
+        direction += (parts.pop() - _dot(change, direction) / bend) * step
+    return direction
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    return float(np.einsum("ij,ij", left, right))

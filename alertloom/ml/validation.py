@@ -1,6 +1,7 @@
 """Measuring a way of fitting on labels that the fit has not seen."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
 from functools import reduce
@@ -84,7 +85,7 @@ def tune_penalty(
     """
     day = F.dayofmonth(utc_date(F.col("posted")))
     in_folds = _with_posting_time(labelled).withColumn("fold", day % folds)
-    with cached(count_terms(in_folds, "fold")) as counted:
+    with cached(count_terms(in_folds, "fold")) as counted, ExitStack() as caches:
         spark, fold_sizes = labelled.sparkSession, dict(counted.groupBy("fold").count().collect())
         if len(fold_sizes) < 2:
             return empty_table(spark, _TUNING)
@@ -99,6 +100,8 @@ def tune_penalty(
             return _log_loss(fit.classifier.score(counted.where(F.col("fold") == fold)))
 
         examples = dict(zip(fold_sizes, side_by_side(spark, without, fold_sizes), strict=True))
+        for of_fold in examples.values():
+            caches.enter_context(cached(of_fold.blocks))
         trials, total = list(product(penalties, sorted(fold_sizes))), sum(fold_sizes.values())
         found = side_by_side(spark, held_out_loss, *zip(*trials, strict=True))
     losses = dict(zip(trials, found, strict=True))

@@ -1,13 +1,14 @@
 """Building small tables, and comparing results with SQL or with plain Python."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -86,6 +87,26 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_run_by(spark, job):
+    """Spark's figures of every stage that a job ran.
+
+    A long session forgets skipped stages first, so only those may be missing from the record.
+    """
+    context = spark.sparkContext._jsc.sc()
+    scheduler, record = context.dagScheduler(), context.statusStore()
+    first_job, first_stage = scheduler.nextJobId(), scheduler.nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = []
+    for number in range(first_stage, scheduler.nextStageId()):
+        with suppress(Py4JJavaError):
+            stages.append(record.lastStageAttempt(number))
+    jobs = map(record.job, range(first_job, scheduler.nextJobId()))
+    completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert completed == sum(ended.numCompletedStages() for ended in jobs)
+    return stages
+
+
 def lose_executor_data(spark):
     """Forget all shuffle outputs and cached blocks, as Spark does when their executors die."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from itertools import product
 from statistics import fmean
 
@@ -19,6 +20,7 @@ from alertloom.ml import store as store_module
 from alertloom.ml.holdout import mark_held_out
 from alertloom.ml.store import ModelStore
 from alertloom.ml.training import count_terms, fit_classifier
+from alertloom.ml.validation import tune_penalty
 from alertloom.plans import live, training
 from alertloom.plans.catalog import QUERIES
 from alertloom.sources.tables import table_path
@@ -29,6 +31,7 @@ from tests.support import (
     frame,
     rows_of,
     run_sql,
+    stages_run_by,
     stated_rows,
     utc,
     write_tables,
@@ -57,6 +60,16 @@ def made_up_labels(count, classes=(0, 0, 0, 1, 2, 2, 3), seed=9):
     return rows
 
 
+def labels_with_rare_words(count):
+    """Made-up short messages, each with a word of its own."""
+    rows = made_up_labels(count + 3)[3:]
+    return [row | {"tweet": f"{row['tweet']} unit{row['columnid']}"} for row in rows]
+
+
+def megabytes_to_driver(spark, job):
+    return sum(stage.resultSize() for stage in stages_run_by(spark, job)) / 1e6
+
+
 def share_right(rows, column="prediction"):
     return fmean(row[column] == row["sentiment"] for row in rows)
 
@@ -180,6 +193,21 @@ def test_tuning_reports_the_losses_at_the_exact_minima(spark, tmp_path):
     assert all(line["chosen"] == (line["penalty"] == best) for line in report)
 
 
+def test_tuning_on_many_rare_words_sends_little_to_the_driver(spark):
+    labelled = frame(spark, schemas.LABELS, labels_with_rare_words(5_000)).coalesce(2)
+    assert megabytes_to_driver(spark, lambda: tune_penalty(labelled, [Decimal("0.1")])) < 12
+
+
+def test_a_penalized_fit_without_telling_words_gives_the_shares_of_the_classes(spark):
+    rows = [{"tweet": "fire", "sentiment": label} for label in (0, 0, 0, 3)]
+    labelled = frame(spark, schemas.LABELS, rows)
+    fit = penalized.Examples.of(count_terms(labelled)).fit(0.01, 1e-9)
+    assert fit.converged
+    assert fit.classifier.classify(labelled).first().probability == pytest.approx(
+        [0.75, 0, 0, 0.25]
+    )
+
+
 def test_held_out_labels_are_mostly_predicted_right(spark, sample_dir):
     scored = rows_of(training.holdout_evaluation(spark, sample_dir))
     sides = grouped(scored, "held_out")
