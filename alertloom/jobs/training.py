@@ -88,7 +88,9 @@ def train_balanced_model(
     """Fit a penalized model in which all classes weigh the same, save it, and score the labels."""
     labelled = _read_usable(spark, training_set)
     with cached(count_terms(labelled)) as counted:
-        fit = Examples.of(counted, balanced=True).fit(penalty, _BALANCED_TOLERANCE)
+        examples = Examples.of(counted, balanced=True)
+        with cached(examples.blocks):
+            fit = examples.fit(penalty, _BALANCED_TOLERANCE)
     model_id = ModelStore(spark, models).add(fit.classifier)
     if fit.converged:
         log.info("model %d converged after %d iterations", model_id, fit.iterations)

@@ -158,6 +158,14 @@ def test_the_balanced_fit_reaches_the_exact_minimum(spark, tmp_path, long_messag
         assert scored.prediction == np.argmax(scored.probability)
 
 
+def test_a_balanced_fit_on_many_rare_words_sends_little_to_the_driver(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, training_set=labels_with_rare_words(5_000))
+    with caplog.at_level("INFO", "alertloom"):
+        sent = megabytes_to_driver(spark, lambda: training.fit_balanced_model(spark, data_dir))
+    assert "model 1 converged" in caplog.text
+    assert sent < 6
+
+
 def test_a_fit_that_is_cut_short_says_so(spark):
     labelled = frame(spark, schemas.LABELS, made_up_labels(50))
     fit = penalized.Examples.of(count_terms(labelled)).fit(0.01, 1e-9, max_iterations=2)
