@@ -1,26 +1,21 @@
 """Counting the pairs of records and labels that share an id, as both arrive.
 
-A join of the two streams would keep every row and emit every pair. Here the state of an id is
-only how many records it has per day and class, and how many labels per class.
+A join of the two streams as they are would keep every row and emit every pair. So each batch is
+tallied first, and only the tallies are joined: how many records an id has per day and class, and
+how many labels per class.
 """
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# Labels are tallied like records, under a day number that no date has.
-_LABELS = -(2**31)
-
-_TALLIES = "id string, day int, class_no int, arrivals bigint"
-_STATE = "days array<int>, classes array<int>, arrivals array<bigint>"
-_PAIRS = "day int, class_no int, sentiment int, pair_count bigint"
+# How many Arrow batches a task holds to tally them together: by default half a million rows.
+_BATCHES_AT_ONCE = 50
 
 # Tasks carry this module's functions with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,41 +25,28 @@ def new_pairs(records: DataFrame, labels: DataFrame) -> DataFrame:
     """A stream of how many pairs each batch adds: ``sent_day``, ``class_no``, ``sentiment``.
 
     ``records`` has ``id``, ``sent_day`` and ``class_no``, and ``labels`` has ``id`` and
-    ``sentiment``. Each task tallies its rows before the shuffle, so a hot id loads no task.
+    ``sentiment``. The join has no watermark, so a tally waits for its partners for any time.
     """
-    arrivals = records.select("id", F.unix_date("sent_day").alias("day"), "class_no").union(
-        labels.select("id", F.lit(_LABELS), "sentiment")
-    )
-    return (
-        arrivals.where(F.isnotnull("id"))
-        .mapInArrow(_tally, _TALLIES)
-        .groupBy("id")
-        .applyInPandasWithState(_pair_up, _PAIRS, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumn("sent_day", F.date_from_unix_date("day"))
-    )
+    sent = _tallied(records.select("id", "sent_day", "class_no"), "records")
+    labelled = _tallied(labels.select("id", "sentiment"), "labels")
+    pair_count = (F.col("records") * F.col("labels")).alias("pair_count")
+    return sent.join(labelled, "id").select("sent_day", "class_no", "sentiment", pair_count)
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted = pa.table(batch).group_by(batch.column_names).aggregate([([], "count_all")])
-        yield from counted.rename_columns({"count_all": "arrivals"}).to_batches()
+def _tallied(rows: DataFrame, count: str) -> DataFrame:
+    """Count a batch's equal rows that have an id; ``groupBy`` would count over all batches.
 
+    The tally before the shuffle keeps a hot id from loading a task. The one after it keeps that
+    id's rows in the join from multiplying with the number of tasks.
+    """
+    ones = rows.where(F.isnotnull("id")).withColumn(count, F.lit(1).cast("bigint"))
+    schema = ones.schema.toNullable()
+    return ones.mapInArrow(_tally, schema).repartition("id").mapInArrow(_tally, schema)
 
-def _pair_up(
-    _: tuple, tallies: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Each tally of one id pairs with all that the other side has had before it."""
-    stored = zip(*state.get, strict=True) if state.exists else ()
-    seen, pairs = Counter({(day, class_no): count for day, class_no, count in stored}), Counter()
-    for frame in tallies:
-        for _, day, class_no, arrivals in frame.to_numpy().tolist():
-            for (other_day, other_class), others in seen.items():
-                if day != _LABELS and other_day == _LABELS:
-                    pairs[day, class_no, other_class] += arrivals * others
-                elif day == _LABELS and other_day != _LABELS:
-                    pairs[other_day, other_class, class_no] += arrivals * others
-            seen[day, class_no] += arrivals
-    state.update((*map(list, zip(*seen, strict=True)), list(seen.values())))
-    if pairs:
-        rows = [(*key, count) for key, count in pairs.items()]
-        yield pd.DataFrame(rows, columns=["day", "class_no", "sentiment", "pair_count"])
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        rows = pa.Table.from_batches(held)
+        *keys, count = rows.column_names
+        summed = rows.group_by(keys, use_threads=False).aggregate([(count, "sum")])
+        yield from summed.rename_columns({f"{count}_sum": count}).to_batches()

@@ -22,7 +22,15 @@ from alertloom.sources.tables import table_path
 from alertloom.streaming import collector, episodes, indexer, live_views, scoring
 from alertloom.streaming.notifications import NOTIFICATIONS, notify_saved_searches
 from alertloom.streaming.runner import Pace
-from tests.support import arrow_table, assert_same_rows, run_sql, stated_rows, stored_rows, utc
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    run_sql,
+    stages_run_by,
+    stated_rows,
+    stored_rows,
+    utc,
+)
 
 DELIVERIES = 3
 
@@ -207,6 +215,26 @@ def test_records_and_labels_wait_for_each_other(spark, odd_dir, at, run_with_sto
     assert_matches_statement(figures, odd_dir, "stream_live_accuracy")
 
 
+def test_pairing_keeps_only_tallies_and_calls_no_python_for_each_id(spark, odd_dir, at, capsys):
+    for part in range(4):
+        posts = [str(part), *["hot"] * 500]
+        deliver(at("bus"), "bus_records", [record(0, utc("2024-03-01"), id=post) for post in posts])
+        deliver(at("labels"), "training_set", [{"id": post, "sentiment": 0} for post in posts])
+    locations = at("bus"), at("labels"), odd_dir, at("figures"), at("checkpoint")
+    job = scoring.watch_accuracy(spark, *locations, Pace(interval_seconds=0.1))
+    try:
+        job.process_available()
+        [query] = spark.streams.active
+        query.explain()
+        [state] = query.recentProgress[0].stateOperators
+    finally:
+        job.stop()
+
+    assert scoring.accuracy_figures(spark, at("figures")).read().first().pair_count == 2_000**2 + 4
+    assert "InPandas" not in capsys.readouterr().out
+    assert state.numRowsUpdated == 2 * 5
+
+
 def test_a_resumed_scoring_job_keeps_its_model(spark, odd_dir, at, run_with_stops):
     labels, gazetteer = table_path(odd_dir, "training_set"), table_path(odd_dir, "gazetteer")
     inputs = labels, at("models"), at("bus_records"), gazetteer
@@ -394,12 +422,7 @@ def test_free_form_batches_leave_no_checkpoints(spark, odd_dir, at):
 
 def rows_read_by(spark, job):
     """How many rows all the stages of a job read, from files, caches and shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    job()
-    context.listenerBus().waitUntilEmpty()
-    numbers = range(first, context.dagScheduler().nextStageId())
-    stages = map(context.statusStore().lastStageAttempt, numbers)
+    stages = stages_run_by(spark, job)
     return sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages)
 
 
