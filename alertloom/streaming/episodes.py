stream_place_episodes: update the state once per batch

Symptom: Following episodes took 2,305 CPU seconds per GB of bus records.
Evidence: The batch was cached, but the plan that writes the episodes uses it several times and missed the cache, because the batch carried the partitioning of its state keys. The state store stage ran four times on the same 336,273 rows.
Fix: Leave the key column slot, which the first time already tells, out of the batch, so that every use finds the cache. The state's keys and values stay as they were.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1079 -> 598 s, shuffle 0.71 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 143 -> 68 MB; at 6 GB of input CPU 2866 -> 1325 s, shuffle 3.11 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.34 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 235 -> 68 MB; with hot keys, at 1 GB of input CPU 1112 -> 528 s, shuffle 0.71 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 143 -> 68 MB.

@@ -9,6 +9,7 @@ from alertloom.operators.episodes import (
     LONGEST_PAUSE_SECONDS,
     join_periods,
     sightings_in,
+    slot_of,
     slots_of,
 )
 from alertloom.operators.messages import read_timed_messages
@@ -39,7 +40,8 @@ def follow_episodes(
     def update(batch: DataFrame, label: str) -> None:
         require_same_stream(table, label)
         with cached(batch):
-            reach = F.min("slot"), F.max("slot"), F.max(F.size("slots"))
+            slot = F.when(F.isnull("id"), slot_of(F.col("first")))
+            reach = F.min(slot), F.max(slot), F.max(F.size("slots"))
             first_slot, last_slot, most_slots = batch.agg(*reach).first()
             if not most_slots:
                 return
@@ -64,7 +66,11 @@ def episode_table(spark: SparkSession, location: str) -> VersionedTable:
 
 
 def _track(sightings: DataFrame) -> DataFrame:
-    """Per place, the times of each ``slot``, with a null id, and the ``slots`` of each ``id``."""
+    """Per place, the times of each slot, with a null id, and the ``slots`` of each ``id``.
+
+    The key ``slot`` is left out, as ``first`` tells it. With all its keys a batch carries their
+    partitioning, and Spark then misses its cache in every plan that uses the batch twice.
+    """
     twice = sightings.withColumnRenamed("slot", "own_slot").withColumn(
         "id", F.explode(F.array("id", F.lit(None)))
     )
@@ -75,7 +81,7 @@ def _track(sightings: DataFrame) -> DataFrame:
         F.max("created_at").alias("last"),
         F.collect_set("own_slot").alias("slots"),
         F.min_by("own_slot", BATCH_TIME).alias("first_seen_in"),
-    )
+    ).drop("slot")
 
 
 def _periods(batch: DataFrame, table: VersionedTable, first_slot: int, last_slot: int) -> DataFrame:

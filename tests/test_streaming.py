@@ -30,6 +30,7 @@ from tests.support import (
     stated_rows,
     stored_rows,
     utc,
+    write_tables,
 )
 
 DELIVERIES = 3
@@ -208,6 +209,55 @@ def test_late_records_join_episodes(spark, odd_dir, at, run_with_stops):
     assert_matches_statement(table, odd_dir, "stream_place_episodes")
 
 
+def sighting(post, minute, **message):
+    posted = utc("2024-03-01") + timedelta(minutes=minute)
+    return record(minute, posted, **{"id": post, "created_at": posted.isoformat(), **message})
+
+
+def test_a_batch_updates_the_state_of_the_episodes_once(spark, at):
+    deliver(at("bus"), "bus_records", [sighting("1", 0), sighting("2", 5), sighting("3", 90)])
+    deliver(at("bus"), "bus_records", [sighting("1", 30), sighting("4", 35), sighting("5", 60)])
+    pace = Pace(interval_seconds=0.1, max_files=1)
+    job = episodes.follow_episodes(spark, at("bus"), at("episodes"), at("checkpoint"), pace)
+    try:
+        job.process_available()
+        [query] = spark.streams.active
+        batches = [batch for batch in query.recentProgress if batch.numInputRows]
+    finally:
+        job.stop()
+
+    posts, slots = 3, 2
+    assert [batch.stateOperators[0].numRowsUpdated for batch in batches] == [posts + slots] * 2
+
+
+def test_episodes_count_each_post_once_and_skip_odd_records(spark, at):
+    # The faulty records are made up for the test.
+    odd = [
+        sighting(None, 45),
+        sighting("7", 45, text=None),
+        sighting("7", 45, text=""),
+        sighting("7", 45, created_at="soon"),
+        sighting("7", 45) | {"payload": None},
+        sighting("7", 45) | {"payload": b"{"},
+    ]
+    elsewhere = sighting("1", 10, text="Mill Rd\ncrash")
+    deliveries = [
+        odd,
+        [*odd, elsewhere, sighting("1", 0), sighting("1", 0), sighting("2", -20)],
+        [sighting("1", 50), sighting("3", 55), sighting("3", 110), sighting("2", -25)],
+        [sighting("4", 25), elsewhere],
+        [sighting("1", 80), sighting("5", 81), sighting("5", 82), sighting("6", 141)],
+    ]
+    table, sent = episodes.episode_table(spark, at("episodes")), []
+    for number, records in enumerate(deliveries):
+        deliver(at("bus"), "bus_records", records)
+        episodes.follow_episodes(spark, at("bus"), at("episodes"), at("checkpoint"))
+        sent += records
+        so_far = write_tables(at(f"sent-{number}"), bus_records=sent)
+        assert_same_rows(table.read(), stated_rows(so_far, "stream_place_episodes"))
+    assert sorted(row.alerts for row in table.read().collect()) == [1, 1, 5]
+
+
 def test_records_and_labels_wait_for_each_other(spark, odd_dir, at, run_with_stops):
     locations = at("bus_records"), at("training_set"), odd_dir, at("figures"), at("checkpoint")
     run_with_stops(lambda: scoring.watch_accuracy(spark, *locations), "bus_records", "training_set")
