stream_place_episodes: count ordinary posts per slot, without a join

Symptom: Every batch broadcast all its half-hour slots, 29 MB for 19 MB of input, and the broadcast grew with the batch.
Evidence: Each new post was joined to its episode and shuffled by id into a set aggregate, although only a post that was seen in several slots can be counted twice.
Fix: Count a slot's new posts while its times are gathered. Only posts seen in several slots go through the join, and only against the slots of their places.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1079 -> 598 s, shuffle 0.71 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 143 -> 68 MB; at 6 GB of input CPU 2866 -> 1325 s, shuffle 3.11 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.34 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 235 -> 68 MB; with hot keys, at 1 GB of input CPU 1112 -> 528 s, shuffle 0.71 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 143 -> 68 MB.

@@ -87,32 +87,39 @@ def _track(sightings: DataFrame) -> DataFrame:
 def _periods(batch: DataFrame, table: VersionedTable, first_slot: int, last_slot: int) -> DataFrame:
     """The batch's slots and the stored episodes that they touch, with the episode each is now in.
 
+    A slot's ``new_posts`` are those that the batch first brought and that no other slot holds.
     The table is narrowed by time first, which lets the scan skip its older files.
     """
     earliest = F.timestamp_seconds(F.lit((first_slot - 1) * LONGEST_PAUSE_SECONDS))
     latest = F.timestamp_seconds(F.lit((last_slot + 2) * LONGEST_PAUSE_SECONDS))
     in_reach = (F.col("ended_at") >= earliest) & (F.col("started_at") < latest)
     stored = table.read(lambda rows: rows.where(in_reach)).toDF("place", "first", "last", "alerts")
-    slots = batch.where(F.isnull("id")).select("place", "first", "last")
+    new_posts = F.count_if(F.isnotnull("id") & F.col("is_new")).alias("new_posts")
+    slots = (
+        batch.where(F.size("slots") == 1)
+        .groupBy("place", slot_of(F.col("first")).alias("slot"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), new_posts)
+        .drop("slot")
+    )
     return join_periods(stored.unionByName(slots, allowMissingColumns=True), F.isnull("alerts"))
 
 
 def _posts_to_count(
     batch: DataFrame, periods: DataFrame, spread: VersionedTable, any_spread: bool
 ) -> DataFrame:
-    """The posts that can change a count, with their ``slots`` and the ``earlier_slots`` of them.
+    """The spread posts that can change a count, with their ``slots`` and ``earlier_slots``.
 
-    Those are new posts and spread ones, and where two episodes join, all spread posts there.
+    Those are the batch's own, and where two episodes join, all spread posts there.
     """
     joined = periods.groupBy("place", "started_at").agg(F.count("alerts").alias("stored"))
     joined = joined.where(F.col("stored") > 1).select("place").distinct()
-    posts = batch.where(F.isnotnull("id") & (F.col("is_new") | (F.size("slots") > 1)))
+    posts = batch.where(F.lit(any_spread) & (F.size("slots") > 1))
     first_seen = F.when(F.col("is_new"), F.array()).otherwise(F.array("first_seen_in"))
     posts = posts.select("place", "id", "slots", first_seen.alias("earlier_slots"))
     if spread.last_label() is None or (not any_spread and joined.isEmpty()):
         return posts
 
-    places = posts.where(F.size("slots") > 1).select("place").union(joined).distinct()
+    places = posts.select("place").union(joined).distinct()
     stored = spread.read(lambda rows: lookup_join(rows, places, ["place"], "left_semi"))
     return posts.join(stored.withColumnRenamed("slots", "stored"), ["place", "id"], "full").select(
         "place",
@@ -125,12 +132,14 @@ def _posts_to_count(
 def _changed_episodes(periods: DataFrame, posts: DataFrame) -> DataFrame:
     """The episodes as they are now, and a removal for each stored one that went into them.
 
-    A post counts once in an episode, less the times that the stored parts of it counted the post.
+    Only the spread ``posts`` are looked up; the periods have counted all others. Such a post counts
+    once in an episode, less the times that the stored parts of it counted the post.
     """
     episode = ["place", "started_at", "ended_at"]
     stored = periods.where(F.isnotnull("alerts"))
     stored_start = F.max(F.when(F.isnotnull("alerts"), F.col("first"))).alias("stored_start")
-    episode_of_slot = slots_of(periods).groupBy(*episode, "slot").agg(stored_start)
+    near_posts = lookup_join(periods, posts.select("place").distinct(), ["place"], "left_semi")
+    episode_of_slot = slots_of(near_posts).groupBy(*episode, "slot").agg(stored_start)
 
     sightings = posts.withColumn("slot", F.explode("slots")).select(
         "place", "id", "slot", F.array_contains("earlier_slots", F.col("slot")).alias("counted")
@@ -141,6 +150,8 @@ def _changed_episodes(periods: DataFrame, posts: DataFrame) -> DataFrame:
         .groupBy(*episode, "id")
         .agg((1 - times_counted).alias("alerts"))
     )
-    counts = periods.select(*episode, "alerts").union(gains.drop("id"))
+    counts = periods.select(*episode, F.coalesce("alerts", "new_posts").alias("alerts"))
+    totals = counts.union(gains.drop("id")).groupBy(*episode).agg(F.sum("alerts").alias("alerts"))
     removals = stored.select("place", "first", "last", F.lit(None))
-    return counts.groupBy(*episode).agg(F.sum("alerts").alias("alerts")).union(removals)
+    # Regrouped, so that a few changes do not become a file for each partition of the cache.
+    return totals.union(removals).repartition("place", "started_at")

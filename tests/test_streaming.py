@@ -230,6 +230,18 @@ def test_a_batch_updates_the_state_of_the_episodes_once(spark, at):
     assert [batch.stateOperators[0].numRowsUpdated for batch in batches] == [posts + slots] * 2
 
 
+def test_posts_that_keep_their_time_are_counted_without_a_join(spark, at, written_plans):
+    records = [sighting(str(n), n, text=f"{n % 20} Mill Rd\ncrash") for n in range(100)]
+    deliver(at("bus"), "bus_records", records * 2)
+    episodes.follow_episodes(spark, at("bus"), at("episodes"), at("checkpoint"))
+
+    [plan] = written_plans
+    table = episodes.episode_table(spark, at("episodes")).read()
+    assert "Join" not in plan
+    assert [row.alerts for row in table.collect()] == [5] * 20
+    assert len(table.inputFiles()) == 1
+
+
 def test_episodes_count_each_post_once_and_skip_odd_records(spark, at):
     # The faulty records are made up for the test.
     odd = [
