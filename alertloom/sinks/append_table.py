@@ -1,6 +1,6 @@
 """Parquet tables that take each named batch exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom import folders, schemas
@@ -46,7 +46,8 @@ class NumberedTable(AppendTable):
     """An append table with one writer that fills ``column`` with a number for each row.
 
     Numbers are unique, with gaps. They rise from batch to batch, and within a batch in the order
-    of its rows. Each task numbers its own; only a run's first batch reads the whole column.
+    of its rows. Each task numbers its own. Only a run's first batch reads the column; a batch's
+    size and highest number are noted while it is written.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, column: str):
@@ -54,14 +55,22 @@ class NumberedTable(AppendTable):
         self._column = column
         self._highest = 0
         self._last_added: str | None = None
+        self._last_size = 0
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Number and add a batch unless the table has one with that label. Says whether it did."""
-        unseen = self.read_batch(self._last_added) if self._last_added else self.read()
-        self._highest = max(self._highest, unseen.agg(F.max(self._column)).first()[0] or 0)
+        if self._last_added is None:
+            self._highest = max(0, self.read().agg(F.max(self._column)).first()[0] or 0)
 
-        number = self._highest + 1 + F.monotonically_increasing_id()
-        added = super().append(rows.withColumn(self._column, number), label)
+        number, written = self._highest + 1 + F.monotonically_increasing_id(), Observation()
+        totals = F.count("*").alias("size"), F.max(self._column).alias("highest")
+        numbered = rows.withColumn(self._column, number).observe(written, *totals)
+        added = super().append(numbered, label)
         if added:
-            self._last_added = label
+            self._last_added, self._last_size = label, written.get["size"]
+            self._highest = written.get["highest"] or self._highest
         return added
+
+    def batch_size(self, label: str) -> int:
+        """How many rows one batch added. Any but the one that was just written is counted."""
+        return self._last_size if label == self._last_added else self.read_batch(label).count()

@@ -191,6 +191,6 @@ def _start_indexing(
         if search_url:
             send_documents(added, search_url)
         preview(added, _PREVIEW_ROWS)
-        log.info("batch %s: indexed %d documents", label, added.count())
+        log.info("batch %s: indexed %d documents", label, table.batch_size(label))
 
     job.follow_bus("index", bus, append)

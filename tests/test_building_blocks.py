@@ -126,6 +126,18 @@ def test_rows_get_distinct_numbers_that_rise_across_batches_and_runs(spark, at):
     assert list(steps.values()) == [0] * 50 + [2] * 30 + [3] * 9
 
 
+def test_a_numbered_table_knows_the_size_of_new_empty_and_replayed_batches(spark, at):
+    for sizes in ({"a": 3, "b": 0, "c": 2}, {"c": 2, "d": 4}):
+        table = NumberedTable(spark, at("table"), "number bigint, id bigint", "number")
+        for label, size in sizes.items():
+            table.append(spark.range(size), label)
+            assert table.batch_size(label) == size
+
+    stored = spark.read.parquet(at("table")).orderBy("number").collect()
+    assert "".join(row.batch for row in stored) == "aaaccdddd"
+    assert len({row.number for row in stored}) == len(stored)
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, skewed):
     top = top_rows(skewed, ["key"], [F.desc("id")], 3)
     assert "3, Partial" in physical_plan(top)

@@ -488,6 +488,28 @@ def rows_read_by(spark, job):
     return sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages)
 
 
+def test_the_indexer_reports_and_numbers_its_batches_without_reading_them_back(
+    spark, odd_dir, at, monkeypatch, caplog
+):
+    # The faulty records are made up for the test.
+    odd = [sighting("7", 0, text=None), sighting("7", 1) | {"payload": None}]
+    repeated = [sighting(None, 2), *[sighting("7", 3)] * 999]
+    for records in (repeated + odd, odd, repeated):
+        deliver(at("bus"), "bus_records", records)
+    inputs = at("bus"), table_path(odd_dir, "gazetteer"), odd_dir
+    locations = *inputs, at("index"), at("bad"), at("checkpoint")
+    monkeypatch.setattr(indexer, "preview", lambda *_: None)
+    with caplog.at_level(logging.INFO, "alertloom"):
+        stages = stages_run_by(
+            spark, lambda: indexer.index_alerts(spark, *locations, pace=Pace(max_files=1))
+        )
+
+    sizes = [entry.args[1] for entry in caplog.records if "indexed" in entry.msg]
+    assert sorted(sizes) == [0, 1_000, 1_000]
+    assert spark.read.parquet(at("index")).select("doc_no").distinct().count() == 2_000
+    assert sum(stage.inputRecords() >= 1_000 for stage in stages) == 2
+
+
 @pytest.mark.parametrize("name", ["episodes", "accuracy"])
 def test_one_more_record_costs_the_same_after_any_history(spark, odd_dir, at, name):
     def alert(number, post):
