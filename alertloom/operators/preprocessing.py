@@ -1,6 +1,6 @@
 """The optional preprocessing of live messages and hand labels, which have no language field."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from alertloom.functions.cleaning import cleaning_outcome
 from alertloom.functions.text import place_line
 from alertloom.ml.features import one_row_each
 from alertloom.operators.cleaning import with_clean_text
+from alertloom.scaling import joins
 from alertloom.scaling.joins import lookup_join, measured_bytes
 from alertloom.scaling.reuse import cached, materialize, with_costly_column
 
@@ -37,21 +38,32 @@ class Preprocessor:
         self._english_bytes = 0 if english is None else measured_bytes(self._english)
 
     @contextmanager
-    def judge(self, rows: DataFrame, text: str) -> Iterator[DataFrame]:
+    def judge(
+        self, rows: DataFrame, text: str, reused_as: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Iterator[DataFrame]:
         """Add ``clean_text`` and the ``outcome``: the first rule that drops the text, or 'kept'.
 
         The language rule needs the cleaned rows twice, so they are cached while the block runs.
+        A block that reads its rows several times gets them from ``reused_as``, which is given the
+        result without the original text. They are cached unless the rule's cache serves them too.
         """
-        cleaned, lang = with_clean_text(rows, text), F.lit("en")
+        outcome = cleaning_outcome(F.col(text), F.lit("en"))
+        judged = with_costly_column(with_clean_text(rows, text), "outcome", outcome)
+        judged, from_cache = judged.drop(text) if reused_as else judged, False
         with ExitStack() as caches:
             if self._english_bytes:
                 digest = F.unhex(F.sha2("clean_text", 256))
-                cleaned = caches.enter_context(cached(cleaned.withColumn("_digest", digest)))
+                cleaned = caches.enter_context(cached(judged.withColumn("_digest", digest)))
                 refused = caches.enter_context(cached(self._not_english(cleaned)))
-                cleaned = lookup_join(cleaned, refused, ["_digest"], "left")
-                lang = F.when(F.isnull("_refused"), "en")
-            outcome = cleaning_outcome(F.col(text), lang)
-            yield with_costly_column(cleaned, "outcome", outcome).drop("_digest", "_refused")
+                refused_bytes = measured_bytes(refused)
+                judged = _refuse(lookup_join(cleaned, refused, ["_digest"], "left", refused_bytes))
+                # A larger table is joined by a shuffle, which each reading would repeat.
+                from_cache = refused_bytes <= joins.MAX_BROADCAST_BYTES
+            if reused_as:
+                judged = reused_as(judged)
+                if not from_cache:
+                    caches.enter_context(cached(judged))
+            yield judged
 
     def _not_english(self, cleaned: DataFrame) -> DataFrame:
         """One row per text that is not English. Copies of a text leave its share as it is."""
@@ -80,5 +92,12 @@ def english_words(labels: DataFrame) -> DataFrame:
     return one_row_each(cleaned, _letter_runs(F.col("clean_text")), "word").distinct()
 
 
+def _refuse(marked: DataFrame) -> DataFrame:
+    """The language rule comes last, so it drops only what the other rules keep."""
+    outcome = F.col("outcome")
+    final = F.when((outcome == KEPT) & F.col("_refused"), "not_english").otherwise(outcome)
+    return marked.withColumn("outcome", final).drop("_digest", "_refused")
+
+
 def _letter_runs(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)

@@ -1,14 +1,18 @@
 """The language rule knows every word of the labels, and tells foreign text by signs of its own."""
 
+import json
 from itertools import islice, product
 from string import ascii_lowercase
 
 import pytest
 
+from alertloom import schemas
+from alertloom.operators.preprocessing import Preprocessor
 from alertloom.scaling import joins
 from alertloom.sources.preprocessing import read_preprocessor
 from alertloom.sources.tables import table_path
-from tests.support import frame, run_sql, write_tables
+from alertloom.streaming.intake import good_messages
+from tests.support import frame, run_sql, stages_run_by, write_tables
 
 # All labels and messages here are made up for the test.
 RARE_LABELS = ["Theater burning", "medic en route", "fire at café", "de la un via", "на складе"]
@@ -50,3 +54,55 @@ def test_the_statement_keeps_the_same_texts(many_labels):
     offered = f"WITH sent AS (SELECT text, text AS original FROM (VALUES {values}) AS v(text))"
     kept = run_sql(many_labels, offered + " SELECT original FROM {sent | preprocessed}")
     assert {row["original"] for row in kept} == {t for t in OUTCOMES if OUTCOMES[t] == "kept"}
+
+
+@pytest.fixture
+def fire_only(spark):
+    return Preprocessor(frame(spark, "word string", [{"word": "fire"}]))
+
+
+def payload_of(text):
+    return json.dumps({"id": None, "text": text}).encode()
+
+
+def batch_of(spark, payloads):
+    records = [{"offset_no": 7, "payload": payload} for payload in payloads]
+    return frame(spark, schemas.BUS_RECORDS, records)
+
+
+def cached_bytes(spark):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    caches = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+    return {cache.id(): cache.memSize() + cache.diskSize() for cache in caches}
+
+
+def test_a_judged_batch_is_cached_once(spark, at, fire_only):
+    payloads = [payload_of(f"{number} {'fire ' * 1_000}") for number in range(200)]
+    before = cached_bytes(spark)
+    with good_messages(batch_of(spark, payloads), at("bad"), "a", preprocessor=fire_only) as good:
+        assert good.count() == len(payloads)
+        held = sum(size for cache, size in cached_bytes(spark).items() if cache not in before)
+    # Each text is there within its payload, for the quarantine, and in its cleaned form.
+    assert round(held / sum(map(len, payloads))) == 2
+
+
+@pytest.mark.parametrize("copies", [0, 3])
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_odd_and_repeated_records_are_judged_once(spark, at, fire_only, monkeypatch, limit, copies):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    kept = {"fire #now": "fire", "fire": "fire", "": "", "#now": ""}
+    reasons = {
+        None: "no_payload",
+        b"{": "bad_json",
+        payload_of(None): "no_text",
+        payload_of("@desk"): "name_only",
+        payload_of("RT @desk: incendio"): "retweet",
+        payload_of("RT : incendio"): "not_english",
+    }
+    batch = batch_of(spark, [*map(payload_of, kept), *reasons] * copies)
+    with good_messages(batch, at("bad"), "a", preprocessor=fire_only) as good:
+        assert not any(stage.shuffleWriteRecords() for stage in stages_run_by(spark, good.collect))
+        assert sorted(row.text for row in good.collect()) == sorted([*kept.values()] * copies)
+
+    set_aside = spark.read.parquet(at("bad")).select("payload", "reason").collect()
+    assert sorted(map(tuple, set_aside), key=repr) == sorted([*reasons.items()] * copies, key=repr)
