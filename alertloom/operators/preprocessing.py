@@ -66,13 +66,16 @@ class Preprocessor:
             yield judged
 
     def _not_english(self, cleaned: DataFrame) -> DataFrame:
-        """One row per text that is not English. Copies of a text leave its share as it is."""
+        """One row per kept text that is not English. Copies of a text leave its share as it is."""
         clean_text = F.col("clean_text")
         after_place = F.substr(clean_text, F.length(place_line(clean_text)) + 1)
-        texts = with_costly_column(cleaned, "words", _letter_runs(after_place))
-        stop_words = F.array_intersect("words", F.lit(FOREIGN_STOP_WORDS))
+        kept = cleaned.where(F.col("outcome") == KEPT)
+        texts = with_costly_column(kept, "words", _letter_runs(after_place))
+        # array_intersect would build the set of stop words anew for every text.
+        stop_words = F.array_distinct(F.filter("words", lambda word: word.isin(FOREIGN_STOP_WORDS)))
+        beyond_ascii = F.length(clean_text) < F.octet_length(clean_text)
         not_latin = F.size(F.filter("words", lambda word: ~word.rlike(r"\p{IsLatin}")))
-        other_script = not_latin >= F.greatest(F.lit(2), F.size("words") / 5)
+        other_script = beyond_ascii & (not_latin >= F.greatest(F.lit(2), F.size("words") / 5))
         texts = texts.withColumns({"mixed": F.size(stop_words) > 1, "other_script": other_script})
         words = one_row_each(texts, "words", "word", "_digest", "mixed", "other_script")
         listed = self._english.withColumn("listed", F.lit(True))

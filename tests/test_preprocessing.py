@@ -106,3 +106,35 @@ def test_odd_and_repeated_records_are_judged_once(spark, at, fire_only, monkeypa
 
     set_aside = spark.read.parquet(at("bad")).select("payload", "reason").collect()
     assert sorted(map(tuple, set_aside), key=repr) == sorted([*reasons.items()] * copies, key=repr)
+
+
+def test_texts_that_are_dropped_already_are_not_looked_up(spark, fire_only):
+    def rows_shuffled(retweets):
+        texts = ["fire", "incendio", *(f"RT @desk: incendio {n}" for n in range(retweets))]
+        rows = frame(spark, "text string", [{"text": text} for text in texts]).coalesce(2)
+
+        def judge():
+            with fire_only.judge(rows, "text") as judged:
+                outcomes = sorted(row.outcome for row in judged.collect())
+            assert outcomes == ["kept", "not_english", *["retweet"] * retweets]
+
+        return sum(stage.shuffleWriteRecords() for stage in stages_run_by(spark, judge))
+
+    assert rows_shuffled(retweets=500) == rows_shuffled(retweets=5)
+
+
+def test_stop_words_count_once_and_words_of_other_scripts_each_time(spark):
+    english = frame(spark, "word string", [{"word": word} for word in ("fire", "la", "de")])
+    outcomes = {
+        "la la la": "kept",
+        "la LA de": "not_english",
+        "fire fire la de": "kept",
+        "fire fire café naïve": "kept",
+        "fire fire fire на на": "not_english",
+        "на на\nfire": "kept",
+        "": "kept",
+        None: "no_text",
+    }
+    rows = frame(spark, "text string", [{"text": text} for text in outcomes] * 2)
+    with Preprocessor(english).judge(rows, "text") as judged:
+        assert [(row.text, row.outcome) for row in judged.collect()] == [*outcomes.items()] * 2
