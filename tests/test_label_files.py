@@ -1,10 +1,12 @@
 """Small label files share their tasks, and are read as each would be alone."""
 
+import gzip
+
 import pytest
 
 from alertloom.plans.catalog import QUERIES
 from alertloom.sources.label_files import read_label_folder
-from tests.support import assert_same_rows, settings, stated_rows, write_tables
+from tests.support import assert_same_rows, settings, stages_run_by, stated_rows, write_tables
 
 # All labels here are made up for the test.
 HEADER = "Columnid,id,created_at,Tweet,location,type_incident,sentiment"
@@ -61,3 +63,28 @@ def test_an_odd_file_does_not_affect_the_others_of_its_task(session, tmp_path):
     data_dir = write_tables(tmp_path, label_files=files)
     records = QUERIES["read_label_files"](session, data_dir)
     assert_same_rows(records, stated_rows(data_dir, "read_label_files"))
+
+
+def test_small_files_are_scanned_with_a_small_buffer(session, small_files):
+    plan = read_label_folder(session, small_files)._jdf.queryExecution().analyzed()
+    options = plan.collectLeaves().last().relation().options()
+    assert options.contains("inputBufferSize")
+    assert int(options.apply("inputBufferSize")) < 2**18
+
+
+def test_large_and_compressed_files_are_read_once_and_lose_nothing(session, tmp_path):
+    # A NUL in a quoted field is lost if the field goes on beyond the end of the parser's buffer.
+    short, long = "fire,\0 here", "fire,\0 here" * 30_000
+    files = [("a.csv", short), ("a.csv", long), ("a.csv.gz", long), ("a", short)]
+    for number, (name, tweet) in enumerate(files):
+        data = f'{HEADER}\n0,7,,"{tweet}",,,0\n\n0,7,,"",,,0\n'.encode()
+        (folder := tmp_path / f"file_id={number}").mkdir()
+        (folder / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+
+    rows = []
+    stages = stages_run_by(
+        session, lambda: rows.extend(read_label_folder(session, str(tmp_path)).collect())
+    )
+    rows.sort(key=lambda row: (row.file_id, row.record_no))
+    assert [row.tweet for row in rows] == [text for _, tweet in files for text in (tweet, None)]
+    assert sum(stage.inputRecords() for stage in stages) == len(rows)
